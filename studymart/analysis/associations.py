@@ -45,9 +45,10 @@ def condition_intervention_lift(model: Model, min_trials: int = 5) -> DataFrame:
     """
     conditions, interventions = _names_of_trials(model)
     frequent = Baskets(conditions, interventions).frequent_pairs(min_trials)
+    studied, treated = (it.select("trial_id").distinct() for it in (conditions, interventions))
     pairs, complete = materialize_all(
         frequent.toDF("condition_name", "intervention_name", "trials"),
-        conditions.select("trial_id").distinct().intersect(interventions.select("trial_id").distinct()),
+        studied.join(treated, "trial_id"),
     )
 
     scored = pairs

@@ -38,7 +38,8 @@ def condition_components(model: Model) -> DataFrame:
     components = connected_components(star_edges(materialize(_known_links(model))))
     conditions = _with_group(model["conditions"], components, "condition_id", "component_id")
     sizes = count_by(conditions, "component_id", name="component_size")
-    return skew_join(conditions, sizes, "component_id").select(*conditions.columns, "component_size")
+    sized = skew_join(conditions, sizes, "component_id")
+    return sized.select(*conditions.columns, "component_size")
 
 
 def condition_communities(model: Model) -> DataFrame:
@@ -83,7 +84,8 @@ def organization_name_clusters(model: Model) -> DataFrame:
     clusters = members.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), F.zeroifnull(F.sum("trials")).alias("cluster_trials")
     )
-    return skew_join(members, clusters, "cluster_id").select(*organizations.columns, *clusters.columns)
+    described = skew_join(members, clusters, "cluster_id")
+    return described.select(*organizations.columns, *clusters.columns)
 
 
 def similar_organizations(

@@ -47,11 +47,12 @@ GROUP BY ALL HAVING count(*) >= 2
 
 FREQUENT_INTERVENTION_SETS = f"""
 WITH RECURSIVE {TRIAL_NAMES},
+common AS (FROM tested QUALIFY count(*) OVER (PARTITION BY intervention_name) >= 5),
 sets AS (
-    SELECT trial_id, [intervention_name] AS names FROM tested
+    SELECT trial_id, [intervention_name] AS names FROM common
     UNION ALL
     SELECT trial_id, list_append(names, intervention_name)
-    FROM sets JOIN tested USING (trial_id)
+    FROM sets JOIN common USING (trial_id)
     WHERE intervention_name > names[-1] AND len(names) < 4
 )
 SELECT

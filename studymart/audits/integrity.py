@@ -1,18 +1,18 @@
 """Primary and foreign keys, checked by jobs because Parquet tables don't enforce them."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators.ranking import count_by
+from studymart.model import ReadTable
 from studymart.operators.reshape import stack
 from studymart.schemas import ForeignKey
 
 log = logging.getLogger(__name__)
 
-ReadTable = Callable[[str], DataFrame]
+PrimaryKeys = Mapping[str, Sequence[str]]
 
 
 class IntegrityError(RuntimeError):
@@ -22,29 +22,37 @@ class IntegrityError(RuntimeError):
 def row_counts(read: ReadTable, tables: Iterable[str]) -> DataFrame:
     """One (table_name, row_count) row per table, 0 for an empty one."""
     return stack(
-        read(table).agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+        read(table).selectExpr(f"'{table}' AS table_name", "count(*) AS row_count")
         for table in tables
     )
 
 
-def key_values(read: ReadTable, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def key_values(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
     """The key of every row as (table_name, key_1, key_2); `key_2` is null for a single key."""
-    unused = F.lit(None).cast("long")
-    return stack(
-        read(table)
-        .select(F.lit(table), key[0], key[1] if len(key) > 1 else unused)
-        .toDF("table_name", "key_1", "key_2")
-        for table, key in keys.items()
-    )
+    return _numbered_keys(read, keys).select(_table_name(keys), "key_1", "key_2")
 
 
-def primary_key_violations(read: ReadTable, keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Key values that are null in any part or repeated, with their `row_count` and `problem`."""
-    is_composite = F.col("table_name").isin([table for table, key in keys.items() if len(key) > 1])
-    has_null = F.col("key_1").isNull() | (is_composite & F.col("key_2").isNull())
+def primary_key_violations(
+    read: ReadTable, keys: PrimaryKeys, read_stored: ReadTable | None = None
+) -> DataFrame:
+    """Key values that are null in any part or repeated, with their `row_count` and `problem`.
+
+    Rows from `read_stored` count as repeats of the checked rows, but are not checked themselves.
+    """
+    values = [_numbered_keys(read, keys).withColumn("checked", F.lit(True))]
+    if read_stored:
+        values.append(_numbered_keys(read_stored, keys))
+    composite = [number for number, key in enumerate(keys.values()) if len(key) > 1]
+    lacks_second = F.col("table_no").isin(composite) & F.col("key_2").isNull()
+    has_null = F.col("key_1").isNull() | lacks_second
     problem = F.when(has_null, "null_key").when(F.col("row_count") > 1, "repeated")
-    counted = count_by(key_values(read, keys), "table_name", "key_1", "key_2", name="row_count")
-    return counted.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return (
+        stack(values)
+        .groupBy("table_no", "key_1", "key_2")
+        .agg(F.count("*").alias("row_count"), F.max("checked").alias("checked"))
+        .where(F.col("checked") & problem.isNotNull())
+        .select(_table_name(keys), "key_1", "key_2", "row_count", problem.alias("problem"))
+    )
 
 
 def foreign_key_violations(
@@ -52,30 +60,35 @@ def foreign_key_violations(
 ) -> DataFrame:
     """Non-null ids without a parent row: table_name, column_name, missing_id, row_count.
 
-    Ids are counted before they are looked up, so a very common one is a single row in the join.
+    Parents and children are counted per id in one aggregation, so a very common id is no burden.
     """
     read_parent = read_parent or read
-    used = stack(
-        read(key.table)
-        .select(F.lit(key.table), F.lit(key.column), F.lit(key.parent), key.column)
-        .toDF("table_name", "column_name", "parent", "id")
-        for key in keys
-    )
-    present = stack(
-        read_parent(parent).select(F.lit(parent), column).toDF("parent", "id")
-        for parent, column in sorted({(key.parent, key.column) for key in keys})
+    parents = sorted({(key.parent, key.column) for key in keys})
+
+    def ids(rows: DataFrame, parent: str, column: str, key_no: int) -> DataFrame:
+        parent_no = parents.index((parent, column))
+        return rows.select(F.lit(parent_no), column, F.lit(key_no)).toDF("parent", "id", "key_no")
+
+    offered = [ids(read_parent(parent), parent, column, -1) for parent, column in parents]
+    used = [ids(read(key.table), key.parent, key.column, n) for n, key in enumerate(keys)]
+    uses = ", ".join(
+        f"struct('{key.table}', '{key.column}', id, count_if(key_no = {n}))"
+        for n, key in enumerate(keys)
     )
     return (
-        count_by(used.where(F.col("id").isNotNull()), *used.columns, name="row_count")
-        .join(present, ["parent", "id"], "left_anti")
-        .select("table_name", "column_name", F.col("id").alias("missing_id"), "row_count")
+        stack([*offered, *used])
+        .groupBy("parent", "id")
+        .agg(F.min("key_no").alias("lowest_key_no"), F.expr(f"array({uses})").alias("uses"))
+        .where("id IS NOT NULL AND lowest_key_no >= 0")
+        .selectExpr("inline(uses) AS (table_name, column_name, missing_id, row_count)")
+        .where("row_count > 0")
     )
 
 
-def primary_key_report(violations: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+def primary_key_report(violations: DataFrame, keys: PrimaryKeys) -> DataFrame:
     """Pass or fail for each table's primary key."""
     checks = {
-        f"primary key {table}({', '.join(key)})": F.col("table_name") == table
+        f"primary key {table}({', '.join(key)})": f"table_name = '{table}'"
         for table, key in keys.items()
     }
     return _report(violations, checks)
@@ -83,10 +96,9 @@ def primary_key_report(violations: DataFrame, keys: Mapping[str, Sequence[str]])
 
 def foreign_key_report(violations: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     """Pass or fail for each foreign key."""
-    place = F.concat_ws(".", "table_name", "column_name")
     checks = {
-        f"foreign key {key.table}({key.column})": place == f"{key.table}.{key.column}"
-        for key in keys
+        f"foreign key {table}({column})": f"table_name = '{table}' AND column_name = '{column}'"
+        for table, column, _ in keys
     }
     return _report(violations, checks)
 
@@ -102,13 +114,30 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [line.check_name for line in lines if not line.passed]
 
 
-def _report(violations: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    lines = (
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.zeroifnull(F.sum(F.when(concerns, F.col("row_count")))).alias("violating_rows"),
+def _numbered_keys(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
+    """All keys, tagged with their table's number, which is far cheaper to shuffle than its name."""
+    return stack(
+        read(table).selectExpr(
+            f"{number} AS table_no",
+            f"{key[0]} AS key_1",
+            f"{key[1] if len(key) > 1 else 'bigint(NULL)'} AS key_2",
         )
+        for number, (table, key) in enumerate(keys.items())
+    )
+
+
+def _table_name(keys: PrimaryKeys) -> Column:
+    return F.lit(list(keys))[F.col("table_no")].alias("table_name")
+
+
+def _report(violations: DataFrame, checks: Mapping[str, str]) -> DataFrame:
+    """One line for each named check, given the condition that picks out its violations."""
+    lines = ", ".join(
+        f"struct('{name}', zeroifnull(sum(row_count) FILTER (WHERE {concerns})))"
         for name, concerns in checks.items()
     )
-    report = violations.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
-    return report.withColumn("passed", F.col("violating_rows") == 0)
+    return (
+        violations.selectExpr(f"array({lines}) AS lines")
+        .selectExpr("inline(lines) AS (check_name, violating_rows)")
+        .withColumn("passed", F.col("violating_rows") == 0)
+    )

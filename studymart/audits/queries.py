@@ -6,33 +6,34 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.audits import dimensions, integrity, staging
-from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, STAGING
-from studymart.sources.tables import read_model, read_staging, read_table
+from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, STAGING, ForeignKey
+from studymart.sources.tables import DataFolder, read_model, read_staging
 from studymart.sources.warehouse import scratch_warehouse
 
 # Links that wait to be loaded are held to the keys of the bridge that they are meant for.
 CHECKED_PRIMARY_KEYS = {**PRIMARY_KEYS, "pending_links": PRIMARY_KEYS["trial_conditions"]}
 CHECKED_FOREIGN_KEYS = (
     *FOREIGN_KEYS,
-    *(key._replace(table="pending_links") for key in FOREIGN_KEYS if key.table == "trial_conditions"),
+    ForeignKey("pending_links", "trial_id", "trials"),
+    ForeignKey("pending_links", "condition_id", "conditions"),
 )
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of staging and the six model tables."""
-    return integrity.row_counts(partial(read_table, spark, data_dir), [STAGING, *MODEL_TABLES])
+    return integrity.row_counts(DataFolder(spark, data_dir).read, [STAGING, *MODEL_TABLES])
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated primary keys. Pass or fail for each table is logged and stored."""
-    read = partial(read_table, spark, data_dir)
+    read = DataFolder(spark, data_dir).read
     violations = integrity.primary_key_violations(read, CHECKED_PRIMARY_KEYS)
     return _reported(violations, partial(integrity.primary_key_report, keys=CHECKED_PRIMARY_KEYS))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids without a parent row. Pass or fail for each foreign key is logged and stored."""
-    read = partial(read_table, spark, data_dir)
+    read = DataFolder(spark, data_dir).read
     violations = integrity.foreign_key_violations(read, CHECKED_FOREIGN_KEYS)
     return _reported(violations, partial(integrity.foreign_key_report, keys=CHECKED_FOREIGN_KEYS))
 

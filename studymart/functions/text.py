@@ -38,7 +38,8 @@ def named_items(text: Column | str, separator: str = LIST_SEPARATOR) -> Column:
 
 def squeeze_blanks(text: Column | str, blanks: str = BLANKS) -> Column:
     """Turn every run of `blanks` into one space and drop the outer spaces."""
-    return F.trim(F.regexp_replace(text, f"[{blanks}]+", " "))
+    # Lone spaces are left unmatched, which spares most of the work.
+    return F.trim(F.regexp_replace(text, f"[{blanks}](?:[{blanks}]++|(?<! ))", " "))
 
 
 def fold_name(name: Column | str, blanks: str = BLANKS) -> Column:

@@ -45,7 +45,8 @@ def predict_early_stop(model: Model, cutoff: date = DEFAULT_CUTOFF) -> Predictio
         (label.isNotNull() & started_before(cutoff)).alias("in_training"),
     )
     counts = materialize(count_by(trials, "design", "label", "in_training", name="trials"))
-    risks = materialize(_design_risks(counts.where("in_training"), counts.select("design").distinct()))
+    designs = counts.select("design").distinct()
+    risks = materialize(_design_risks(counts.where("in_training"), designs))
 
     scored = skew_join(trials.where("NOT in_training"), risks, "design")
     known = counts.where("NOT in_training AND label IS NOT NULL").join(risks, "design")
@@ -75,5 +76,7 @@ def _design_risks(training: DataFrame, designs: DataFrame) -> DataFrame:
 def _with_features(rows: DataFrame) -> DataFrame:
     # A missing value says something too, so it becomes a category of its own.
     categories = rows.select("*", "design.*").fillna("(missing)", list(DESIGN))
-    hasher = FeatureHasher(inputCols=list(DESIGN), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(DESIGN), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     return hasher.transform(categories)

@@ -34,8 +34,8 @@ def suggest_subject_headings(staging: DataFrame) -> Predictions:
         staging.where(in_training).select(*columns), staging.where(~in_training).select(*columns)
     )
 
-    base_rates = count_by(training.select(F.explode("headings").alias("heading")), "heading", name="n")
-    base_rates = base_rates.select("heading", (F.col("n") / training.count()).alias("base_rate"))
+    given = training.select(F.explode("headings").alias("heading"))
+    base_rates = given.groupBy("heading").agg((F.count("*") / training.count()).alias("base_rate"))
     terms = others.select("source_row", F.explode("terms").alias("term"))
     votes = skew_join(terms, materialize(_rules(training, base_rates)), "term")
     winners = (
@@ -51,7 +51,8 @@ def suggest_subject_headings(staging: DataFrame) -> Predictions:
     )
     is_hit = F.array_contains("headings", F.col("suggested_heading")).cast("int")
     indexed, hit_rate = rows.where(F.size("headings") > 0).agg(F.count("*"), F.avg(is_hit)).first()
-    return evaluated("subject headings", rows.drop("headings"), indexed_rows=indexed, hit_rate=hit_rate)
+    suggestions = rows.drop("headings")
+    return evaluated("subject headings", suggestions, indexed_rows=indexed, hit_rate=hit_rate)
 
 
 def _terms() -> Column:

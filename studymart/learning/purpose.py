@@ -46,5 +46,7 @@ def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
         inputCol="words", outputCol="features", minDF=MIN_WORD_SHARE, binary=True
     ).fit(training)
     classifier = NaiveBayes().fit(vocabulary.transform(purposes.transform(training)))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_purpose", labels=purposes.labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted_purpose", labels=purposes.labels
+    )
     return names.transform(classifier.transform(vocabulary.transform(others)))

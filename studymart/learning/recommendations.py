@@ -66,7 +66,9 @@ def _scored_candidates(history: DataFrame, conditions: DataFrame, k: int) -> Dat
     listed = stack([conditions, conditions.drop("area")]).withColumn("rarity", -F.col("reach"))
     listed = assign_ids(listed, ["area", "rarity", "condition_id"], "slot")
     lists = listed.groupBy("area").agg(
-        F.min("slot").alias("first"), F.max("slot").alias("last"), F.sum("reach").alias("area_reach")
+        F.min("slot").alias("first"),
+        F.max("slot").alias("last"),
+        F.sum("reach").alias("area_reach"),
     )
 
     by_area = skew_join(history, conditions, "condition_id")

@@ -1,16 +1,21 @@
 """Segments of organizations by the mix of trial phases that they run."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.ranking import count_by
 from studymart.schemas import NUMBERED_PHASES
+from studymart.session import in_parallel
 from studymart.sources.scratch import materialize
 
 PROFILE_PHASES = (*NUMBERED_PHASES, "NA")
 PROFILE = (*PROFILE_PHASES, "other")
+# K-means can settle in a poor optimum, so the best of several starts is kept.
+STARTS = 3
 
 
 def cluster_organizations(
@@ -43,8 +48,13 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     vectors = VectorAssembler(inputCols=list(PROFILE), outputCol="features")
     # Small organizations share few distinct profiles, so each is clustered once, with a weight.
-    distinct = count_by(profiles, *PROFILE, name="organizations")
-    kmeans = KMeans(
-        k=segments, predictionCol="segment", weightCol="organizations", maxIter=50, seed=seed
-    )
-    return kmeans.fit(vectors.transform(distinct)).transform(vectors.transform(profiles))
+    points = vectors.transform(materialize(count_by(profiles, *PROFILE, name="organizations")))
+
+    def fit(start: int) -> KMeansModel:
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        kmeans = KMeans(k=segments, weightCol="organizations", maxIter=100, solver="row")
+        return kmeans.setSeed(seed + start).setPredictionCol("segment").fit(points)
+
+    models = in_parallel(profiles.sparkSession, [partial(fit, start) for start in range(STARTS)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors.transform(profiles))

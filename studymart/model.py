@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from studymart.operators.joins import skew_join
 from studymart.schemas import Listing
 
+ReadTable = Callable[[str], DataFrame]
+
 
 class Model:
     """Trials with their organizations, conditions and interventions.
@@ -17,7 +19,7 @@ class Model:
     that it needs.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: ReadTable):
         self.read = cache(read)
 
     def __getitem__(self, table: str) -> DataFrame:

@@ -69,7 +69,8 @@ def louvain(edges: DataFrame) -> DataFrame:
         for _ in range(SWEEPS_PER_LEVEL):
             level = _sweep(level, level_edges, all_weight)
         moves = level.selectExpr("node AS community", "community AS merged")
-        labels = skew_join(best, moves, "community").selectExpr("node", "degree", "merged AS community")
+        moved = skew_join(best, moves, "community")
+        labels = moved.selectExpr("node", "degree", "merged AS community")
         labels, level, level_edges = materialize_all(labels, *_coarsen(level, level_edges))
 
         gain = _modularity(level, level_edges, all_weight) - best_modularity

@@ -54,7 +54,8 @@ def with_previous(blocks: DataFrame, by: Sequence[str], *columns: str) -> DataFr
     """
     value = F.struct(*columns)
     endings = blocks.groupBy(*by, BLOCK).agg(F.max_by(value, POSITION).alias("ending"))
-    inherited = endings.select(*by, BLOCK, F.lag("ending").over(across_blocks(by)).alias("previous"))
+    last_before = F.lag("ending").over(across_blocks(by))
+    inherited = endings.select(*by, BLOCK, last_before.alias("previous"))
     previous = F.coalesce(F.lag(value).over(within_block(by)), "previous")
     joined = blocks.join(inherited.dropna(subset="previous"), [*by, BLOCK], "left")
     return joined.withColumn("previous", previous)

@@ -28,7 +28,8 @@ class Baskets:
 
     Each side has the columns (basket, item) in that order, unique together, and optionally a
     third with a positive weight. A pair's `together` sums the product of its weights over its
-    baskets. Both sides are read more than once, so pass materialized tables.
+    baskets. Results have the columns left_item, right_item and together. Both sides are read
+    more than once, so pass materialized tables.
 
     Without `right`, the left items are paired among themselves, the lower one first.
     """
@@ -41,10 +42,6 @@ class Baskets:
         self._one_kind = right is None
         self._narrow_items = narrow_items
 
-    def all_pairs(self) -> DataFrame:
-        """Every pair that occurs: left_item, right_item, together."""
-        return self._count(self._left, self._right)
-
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs of unweighted items that share at least `min_baskets` baskets.
 
@@ -52,7 +49,7 @@ class Baskets:
         each item skips its widest ones (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
         """
         if self._wide is None or min_baskets < 2:
-            pairs = self.all_pairs()
+            pairs = self._count(self._left, self._right)
         else:
             deferred = self._widest_baskets(min(min_baskets - 1, MAX_DEFERRED_BASKETS))
             pairs = self._add_deferred(self._count_without(deferred), deferred)
@@ -65,7 +62,7 @@ class Baskets:
         that basket's k lowest can place.
         """
         if self._wide is None:
-            pairs = self.all_pairs()
+            pairs = self._count(self._left, self._right)
         else:
             deferred = self._widest_baskets(1)
             in_wide = skew_join(self._right, self._wide, "basket", "left_semi")
@@ -95,7 +92,8 @@ class Baskets:
             if len(leaders) == k:
                 bar, bound, item = leaders[-1], F.col("bound"), F.col("left_item")
                 wins_tie = (bound == bar.together) & (item.isNull() | (item <= bar.left_item))
-                left = _only(left, left_bounds.where((bound > bar.together) | wins_tie), "left_item")
+                may_place = (bound > bar.together) | wins_tie
+                left = _only(left, left_bounds.where(may_place), "left_item")
                 right = _only(right, right_bounds.where(bound >= bar.together), "right_item")
         return top_k(self._count(left, right), "together", k)
 
@@ -105,25 +103,27 @@ class Baskets:
 
     def _wide_baskets(self, left: DataFrame, right: DataFrame) -> DataFrame | None:
         """The wide baskets with the size of both sides; None if there are none."""
-        entries = stack([left.select("basket", "left_weight"), right.select("basket", "right_weight")])
+        entries = stack([left, right])
         sizes = entries.groupBy("basket").agg(
             F.count("left_weight").alias("left_size"), F.count("right_weight").alias("right_size")
         )
-        wide = materialize(sizes.where(F.greatest("left_size", "right_size") > self._narrow_items))
-        return None if wide.isEmpty() else wide
+        wide = sizes.where(F.greatest("left_size", "right_size") > self._narrow_items)
+        return materialize(wide) if wide.count() else None
 
     def _count(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Pair up some of the entries. What is left of a wide basket is spread over tasks."""
         wide = self._wide
         if wide is not None:
-            wide = self._wide_baskets(left, right)
+            remains = (skew_join(side, wide, "basket", "left_semi") for side in (left, right))
+            wide = self._wide_baskets(*remains)
         if wide is None:
             pairs = left.join(right, "basket")
         else:
             tiled_left = self._tiled(left, wide, "left", "right")
             tiled_right = self._tiled(right, wide, "right", "left")
+            tile = ["basket", "left_tile", "right_tile"]
             # A broadcast join would pair all of a basket's tiles in the task that scans it.
-            pairs = tiled_left.join(tiled_right.hint("merge"), ["basket", "left_tile", "right_tile"])
+            pairs = tiled_left.join(tiled_right.hint("merge"), tile)
         if self._one_kind:
             pairs = pairs.where(F.col("left_item") < F.col("right_item"))
         together = F.sum(F.col("left_weight") * F.col("right_weight"))

@@ -10,7 +10,6 @@ from studymart.operators import ordering, ranking, reshape
 from studymart.operators.joins import skew_join
 from studymart.operators.sampling import first_rows
 from studymart.plans import normalize
-from studymart.reports.standard import PAIR_COLUMNS, link_baskets
 from studymart.schemas import CONDITIONS, INTERVENTIONS, LISTINGS, STUDY_KEY
 from studymart.sources.tables import read_model, read_staging, read_table
 
@@ -67,7 +66,7 @@ def join_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_on_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each piece of staging's condition lists with the id of every stored condition of that name."""
+    """Each piece of staging's condition lists with every stored condition id of that name."""
     pieces = normalize.listed_values(read_staging(spark, data_dir), CONDITIONS, "source_row")
     matched = skew_join(pieces, read_table(spark, data_dir, "conditions"), "condition_name")
     return matched.select("source_row", "condition_name", "condition_id")
@@ -80,8 +79,14 @@ def join_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every condition and intervention that meet in a trial, with their combinations of links."""
-    return link_baskets(read_model(spark, data_dir)).all_pairs().toDF(*PAIR_COLUMNS)
+    """Each trial's named links of both kinds, and the combinations it adds to the pair counts."""
+    model = read_model(spark, data_dir)
+    conditions, interventions = (
+        ranking.count_by(model.named_links(listing), "trial_id", name=listing.dimension)
+        for listing in LISTINGS
+    )
+    combinations = F.col("conditions") * F.col("interventions")
+    return conditions.join(interventions, "trial_id").withColumn("combinations", combinations)
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:

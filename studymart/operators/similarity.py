@@ -9,6 +9,7 @@ from studymart.operators.components import star_edges
 from studymart.operators.joins import skew_join
 from studymart.operators.ordering import range_blocks, with_previous
 from studymart.operators.ranking import count_by
+from studymart.operators.reshape import spread
 from studymart.sources.scratch import materialize
 
 MIN_HASHES = 64
@@ -23,7 +24,7 @@ def one_edit_edges(names: DataFrame) -> DataFrame:
     names with the same cut match, and a star of edges connects them.
     """
     cuts = (
-        names.toDF("id", "name")
+        spread(names.toDF("id", "name"), "id")
         .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS cut")
         .selectExpr("id", "left(name, cut div 2) AS head", "substr(name, (cut + 3) div 2) AS tail")
     )
@@ -64,9 +65,12 @@ def _likely_pairs(members: DataFrame, min_similarity: float, min_size: int) -> D
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
         .where(F.col("size") >= min_size)
     )
-    rotated = signatures.selectExpr(
-        "*", f"explode(sequence(1, {MIN_HASHES}, {MIN_HASHES // ORDERINGS})) AS turn"
-    ).selectExpr("turn", f"slice(signature || signature, turn, {MIN_HASHES}) AS hashes", "id", "size")
+    rotated = (
+        spread(signatures, "id")
+        .selectExpr("*", f"explode(sequence(1, {MIN_HASHES}, {MIN_HASHES // ORDERINGS})) AS turn")
+        .withColumn("hashes", F.expr(f"slice(signature || signature, turn, {MIN_HASHES})"))
+        .drop("signature")
+    )
     adjacent = with_previous(
         range_blocks(rotated, ["turn", "hashes", "id"]), ["turn"], "hashes", "id", "size"
     )

@@ -61,9 +61,15 @@ FROM trials JOIN organizations USING (organization_id)
 """
 
 JOIN_BRIDGES = """
-SELECT condition_name, intervention_name, count(*) AS usage
-FROM (trial_conditions JOIN conditions USING (condition_id))
-JOIN (trial_interventions JOIN interventions USING (intervention_id)) USING (trial_id)
+SELECT
+    trial_id,
+    count(DISTINCT studied.link) AS conditions,
+    count(DISTINCT tested.link) AS interventions,
+    count(*) AS combinations
+FROM (SELECT *, row_number() OVER () AS link FROM trial_conditions) studied
+JOIN (SELECT *, row_number() OVER () AS link FROM trial_interventions) tested USING (trial_id)
+JOIN conditions USING (condition_id)
+JOIN interventions USING (intervention_id)
 GROUP BY ALL
 """
 

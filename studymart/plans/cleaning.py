@@ -9,18 +9,13 @@ The model compares text exactly and accepts two date shapes. Cleaning is optiona
 - keeps the first of each set of records that are equal afterwards
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import repair_date_text
-from studymart.functions.text import (
-    BLANKS,
-    LIST_SEPARATOR,
-    NULL_WORDS,
-    list_items,
-    split_list,
-    squeeze_blanks,
-)
+from studymart.functions.text import BLANKS, LIST_SEPARATOR, NULL_WORDS, split_list, squeeze_blanks
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import count_by, leader
 from studymart.operators.reshape import stack
@@ -28,9 +23,12 @@ from studymart.schemas import RECORD_COLUMNS
 from studymart.sources.scratch import materialize
 
 # Left in place, this title would make a load by title pool the lists of unrelated studies.
-WITHHELD_TITLE = "[TITLE WITHHELD]"
+WITHHELD_TITLE = "[Title withheld]"
 
-_NAME_COLUMNS = ("organization_full_name", "conditions", "interventions", "medical_subject_headings")
+_PLACEHOLDER = rf"(?i)\A(?:{'|'.join(map(re.escape, (*NULL_WORDS, WITHHELD_TITLE)))})\z"
+_PROSE_COLUMNS = ("intervention_description", "outcome_measure")
+_LIST_COLUMNS = ("conditions", "interventions", "medical_subject_headings")
+_NAME_COLUMNS = ("organization_full_name", *_LIST_COLUMNS)
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
@@ -40,12 +38,11 @@ def clean_records(raw: DataFrame) -> DataFrame:
     `changed_columns`, the fields of that first copy that cleaning altered.
     """
     extra = [column for column in raw.columns if column not in RECORD_COLUMNS]
+    raw_hashes = F.struct(*(F.xxhash64(it).alias(it) for it in RECORD_COLUMNS))
     tidy = materialize(
-        raw.select(
-            *extra,
-            F.struct(*(F.xxhash64(it).alias(it) for it in RECORD_COLUMNS)).alias("raw_hashes"),
-            *(_TIDY[it](F.col(it)).alias(it) for it in RECORD_COLUMNS),
-        )
+        raw.withColumn("raw_hashes", raw_hashes)
+        .withColumns({it: _tidy_blanks(it) for it in RECORD_COLUMNS})
+        .withColumns({it: _TIDY[it](F.col(it)) for it in RECORD_COLUMNS})
     )
     first_copy = F.min_by(F.struct(*extra, "raw_hashes"), "source_row")
     altered = (F.when(F.xxhash64(it) != F.col(f"raw_hashes.{it}"), it) for it in RECORD_COLUMNS)
@@ -58,59 +55,56 @@ def clean_records(raw: DataFrame) -> DataFrame:
     )
 
 
-def _unless_placeholder(text: Column) -> Column:
-    return F.when(~F.upper(text).isin(*NULL_WORDS, WITHHELD_TITLE), text)
-
-
-def _tidy_name(text: Column) -> Column:
-    return _unless_placeholder(squeeze_blanks(text))
+def _tidy_blanks(column: str) -> Column:
+    """Prose keeps its inner line breaks; all other fields are single lines."""
+    return F.btrim(column, F.lit(BLANKS)) if column in _PROSE_COLUMNS else squeeze_blanks(column)
 
 
-def _tidy_prose(text: Column) -> Column:
-    return _unless_placeholder(F.btrim(text, F.lit(BLANKS)))
+def _tidy_text(text: Column) -> Column:
+    return F.when(~text.rlike(_PLACEHOLDER), text)
 
 
 def _tidy_codes(text: Column) -> Column:
     """Upper-case codes with underscores, several of them separated by a comma and a space."""
-    separated = F.regexp_replace(F.upper(_tidy_name(text)), " ?[,/|] ?", ",")
+    separated = F.regexp_replace(F.upper(_tidy_text(text)), " ?[,/|] ?", ",")
     return F.replace(F.translate(separated, " -", "__"), F.lit(","), F.lit(", "))
 
 
 def _tidy_phases(text: Column) -> Column:
     # For a phase, "not applicable" is an answer and not a gap.
-    not_applicable = F.upper(squeeze_blanks(text)).isin("NA", "N/A")
+    not_applicable = F.upper(text).isin("NA", "N/A")
     return F.when(not_applicable, "NA").otherwise(
         F.regexp_replace(_tidy_codes(text), "PHASE_([0-9])", "PHASE$1")
     )
 
 
 def _tidy_list(text: Column) -> Column:
-    pieces = F.filter(list_items(squeeze_blanks(text)), lambda piece: ~piece.isin(*NULL_WORDS))
+    pieces = F.array_except(F.split(text, f" ?{LIST_SEPARATOR} ?"), F.lit(list(NULL_WORDS)))
     return F.nullif(F.array_join(pieces, LIST_SEPARATOR), F.lit(""))
 
 
 _TIDY = {
-    "organization_full_name": _tidy_name,
+    "organization_full_name": _tidy_text,
     "organization_class": _tidy_codes,
     "responsible_party": _tidy_codes,
-    "brief_title": _tidy_name,
-    "full_title": _tidy_name,
+    "brief_title": _tidy_text,
+    "full_title": _tidy_text,
     "overall_status": _tidy_codes,
     "start_date": repair_date_text,
     "standard_age": _tidy_codes,
     "conditions": _tidy_list,
     "primary_purpose": _tidy_codes,
     "interventions": _tidy_list,
-    "intervention_description": _tidy_prose,
+    "intervention_description": _tidy_text,
     "study_type": _tidy_codes,
     "phases": _tidy_phases,
-    "outcome_measure": _tidy_prose,
+    "outcome_measure": _tidy_text,
     "medical_subject_headings": _tidy_list,
 }
 
 
 def _names_in(column: str) -> Column:
-    return F.array(column) if column == "organization_full_name" else split_list(column)
+    return split_list(column) if column in _LIST_COLUMNS else F.array(column)
 
 
 def _with_common_spellings(tidy: DataFrame) -> DataFrame:
@@ -141,4 +135,4 @@ def _with_common_spellings(tidy: DataFrame) -> DataFrame:
         return F.when(F.col(column).isNotNull(), F.array_join(names, LIST_SEPARATOR))
 
     fixable = tidy.join(fixes, "source_row", "left")
-    return fixable.withColumns({column: respelled(column) for column in _NAME_COLUMNS}).drop("fixes")
+    return fixable.withColumns({it: respelled(it) for it in _NAME_COLUMNS}).drop("fixes")

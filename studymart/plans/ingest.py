@@ -70,7 +70,7 @@ def stage_lines(draft: Draft, lines: DataFrame, rules: IngestRules = AS_DELIVERE
     draft.append(
         export_files=_file_report(lines, records, rules.on_bad_record),
         quarantined_records=records.where("NOT is_good").selectExpr(
-            "file_name", "record_no", "first_line", "part_no", "text AS raw_text"
+            "file_name", "record_no", "first_line", "text_line", "text AS raw_text"
         ),
     )
     files = draft.added("export_files")
@@ -86,7 +86,7 @@ def stage_lines(draft: Draft, lines: DataFrame, rules: IngestRules = AS_DELIVERE
 def _file_report(lines: DataFrame, records: DataFrame, on_bad_record: OnBadRecord) -> DataFrame:
     """One row per file, those with only a header included."""
     is_good = F.col("is_good")
-    is_bad = ~is_good & (F.col("part_no") == 1)
+    is_bad = ~is_good & (F.col("text_line") == F.col("first_line"))
     entries = stack([records, lines.select("file_name")])
     report = entries.groupBy("file_name").agg(
         F.count_if(is_good).alias("good_records"),

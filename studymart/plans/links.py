@@ -31,13 +31,13 @@ def append_links(
                 F.col(parent).isNull(), f"unknown {column}"
             )
         )
-    judged = materialize(
+    checked = materialize(
         pairs.select(*parents, "copies", F.concat_ws(", ", *problems).alias("reason"))
     )
 
-    valid = judged.where(F.col("reason") == "").select(*parents)
+    valid = checked.where(F.col("reason") == "").select(*parents)
     draft.append(**{listing.bridge: unseen_keys(valid, draft.stored(listing.bridge))})
-    draft.replace(refused_links=judged.where(F.col("reason") != ""))
+    draft.replace(refused_links=checked.where(F.col("reason") != ""))
     draft.publish()
     return draft.added(listing.bridge)
 

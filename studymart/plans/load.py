@@ -11,12 +11,13 @@ hold. Beside the model it leaves:
 
 import logging
 from collections.abc import Collection
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.audits import integrity
+from studymart.model import ReadTable
 from studymart.operators.keys import new_members, next_id, unseen_keys
 from studymart.operators.ordering import assign_ids
 from studymart.operators.reshape import stack
@@ -26,6 +27,7 @@ from studymart.schemas import (
     FOREIGN_KEYS,
     LISTINGS,
     MODEL_TABLES,
+    ORGANIZATION_COLUMNS,
     PRIMARY_KEYS,
     SCHEMAS,
     Listing,
@@ -112,18 +114,24 @@ def load_tables(
 
 
 def verify_load(draft: Draft, tables: Collection[str] = MODEL_TABLES) -> None:
-    """Record the load's row counts and key checks; raise `IntegrityError` if a key is broken.
+    """Record the load's row counts and key checks; raise `IntegrityError` if it breaks a key.
 
-    Foreign keys are checked for the added rows only, so an old flaw doesn't block new loads.
+    Only the added rows are held to the keys, so an old flaw doesn't block every new load.
     """
+
+    def read_stored(table: str) -> DataFrame:
+        stored = draft.stored(table)
+        return added(table).limit(0) if stored is None else stored
+
+    added, before, after = cache(draft.added), cache(read_stored), cache(draft.read)
     primary = {table: key for table, key in PRIMARY_KEYS.items() if table in tables}
     foreign = [key for key in FOREIGN_KEYS if key.table in tables]
-    repeated = integrity.primary_key_violations(draft.read, primary)
+    repeated = integrity.primary_key_violations(added, primary, before)
     reports = [integrity.primary_key_report(repeated, primary)]
     if foreign:
-        dangling = integrity.foreign_key_violations(draft.added, foreign, draft.read)
+        dangling = integrity.foreign_key_violations(added, foreign, after)
         reports.append(integrity.foreign_key_report(dangling, foreign))
-    draft.replace(key_checks=stack(reports), load_audit=_load_audit(draft, tables))
+    draft.replace(key_checks=stack(reports), load_audit=_load_audit(before, added, tables))
     failed = integrity.failed_checks(draft.read("key_checks"))
     if failed:
         raise integrity.IntegrityError(f"not published, because of: {'; '.join(failed)}")
@@ -142,12 +150,15 @@ def _load_trials(draft: Draft, staging: DataFrame, rules: LoadRules, knows_all_n
     def write_trials() -> None:
         if draft.has_written("trials", "trial_sources"):
             return
-        rows = normalize.with_organization_id(normalize.typed_records(staging), organizations, rules)
+        # Only the keys are matched and sorted, so the long texts cross the network once.
+        typed = normalize.typed_records(staging)
+        sponsors = typed.select("source_row", *ORGANIZATION_COLUMNS)
+        keys = normalize.with_organization_id(sponsors, organizations, rules)
         start = next_id(draft.stored("trials"), "trial_id")
-        trials = assign_ids(rows, ["source_row", "organization_id"], "trial_id", start)
+        numbered = assign_ids(keys, ["source_row", "organization_id"], "trial_id", start)
         draft.append(
-            trials=conform(trials, SCHEMAS["trials"]),
-            trial_sources=trials.select("trial_id", "source_row"),
+            trials=conform(typed.join(numbered, "source_row"), SCHEMAS["trials"]),
+            trial_sources=numbered.select("trial_id", "source_row"),
         )
 
     def write_findings() -> None:
@@ -173,18 +184,11 @@ def _load_bridge(draft: Draft, staging: DataFrame, listing: Listing, rules: Load
     draft.append(**{listing.bridge: new_links})
 
 
-def _load_audit(draft: Draft, tables: Collection[str]) -> DataFrame:
-    counts = [integrity.row_counts(draft.added, tables).withColumn("is_new", F.lit(True))]
-    kept = [table for table in tables if draft.stored(table) is not None]
-    if kept:
-        counts.append(integrity.row_counts(draft.stored, kept).withColumn("is_new", F.lit(False)))
-    rows, is_new = F.col("row_count"), F.col("is_new")
+def _load_audit(before: ReadTable, added: ReadTable, tables: Collection[str]) -> DataFrame:
+    counts = {"rows_before": before, "rows_added": added}
     return (
-        stack(counts)
+        stack(integrity.row_counts(counts[it], tables).toDF("table_name", it) for it in counts)
         .groupBy("table_name")
-        .agg(
-            F.sum(F.when(is_new, 0).otherwise(rows)).alias("rows_before"),
-            F.sum(F.when(is_new, rows).otherwise(0)).alias("rows_added"),
-            F.sum(rows).alias("rows_after"),
-        )
+        .agg(*(F.sum(it).alias(it) for it in counts))
+        .withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
     )

@@ -18,7 +18,7 @@ from studymart.functions.dates import is_impossible_date, parse_partial_date
 from studymart.functions.text import LIST_SEPARATOR
 from studymart.operators.joins import skew_join
 from studymart.operators.reshape import explode_list
-from studymart.schemas import Listing
+from studymart.schemas import ORGANIZATION_COLUMNS, Listing
 
 
 class Matching(StrEnum):
@@ -54,7 +54,7 @@ def organization_values(staging: DataFrame) -> DataFrame:
 def listed_values(
     staging: DataFrame, listing: Listing, *keep: str, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One row per list piece: the `keep` columns, then the dimension's columns other than its id."""
+    """One row per list piece: the `keep` columns, then the dimension's columns but for its id."""
     details = [F.col(source).alias(column) for column, source in listing.details.items()]
     pieces = explode_list(
         staging, listing.dimension, listing.name_column, *keep, *details, separator=rules.separator
@@ -88,10 +88,10 @@ def with_organization_id(
     A record whose organization is null or unknown drops out, unless `how` is "left".
     """
     exact = rules.matching == Matching.EXACT
-    key = ["organization_name", "organization_class"] if exact else ["organization_name"]
+    key = ORGANIZATION_COLUMNS if exact else ["organization_name"]
     named = organizations.where(F.col("organization_name").isNotNull())
     matched = skew_join(typed, named.select("organization_id", *key), key, how, match_nulls=exact)
-    return matched.drop("organization_name", "organization_class")
+    return matched.drop(*ORGANIZATION_COLUMNS)
 
 
 def rows_without_trial(staging: DataFrame, organizations: DataFrame | None = None) -> DataFrame:

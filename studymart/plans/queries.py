@@ -18,14 +18,21 @@ from studymart.plans import ingest, links, load, normalize, refresh, revisions
 from studymart.plans.ingest import IngestRules, OnBadRecord
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.reports.dashboard import joined_names
-from studymart.schemas import CONDITIONS, INTERVENTIONS, LISTINGS, MODEL_TABLES, STAGING, Listing
+from studymart.schemas import (
+    CONDITIONS,
+    INTERVENTIONS,
+    LISTINGS,
+    MODEL_TABLES,
+    ORGANIZATION_COLUMNS,
+    STAGING,
+    Listing,
+)
 from studymart.sources import exports
-from studymart.sources.tables import read_model, read_staging, read_table
-from studymart.sources.warehouse import Release, scratch_warehouse, working_copy
+from studymart.sources.tables import read_model, read_staging, read_table, working_copy
+from studymart.sources.warehouse import Release, scratch_warehouse
 
 SAMPLE_ROWS = 1000
 
-_ORGANIZATION = ("organization_name", "organization_class")
 _LINK_COUNTS = {"condition_links": CONDITIONS, "intervention_links": INTERVENTIONS}
 
 
@@ -112,7 +119,9 @@ def normalize_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize all of staging, matching by name and title; show each trial's link counts."""
     release = load.rebuild_model(scratch_warehouse(spark), read_staging(spark, data_dir))
     trials = _with_link_counts(_traced_trials(release), release)
-    return trials.select("source_row", *_ORGANIZATION, "brief_title", *_LINK_COUNTS, "trial_id")
+    return trials.select(
+        "source_row", *ORGANIZATION_COLUMNS, "brief_title", *_LINK_COUNTS, "trial_id"
+    )
 
 
 def normalize_exact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def normalize_exact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         names = _described_links(release, listing).groupBy("trial_id")
         trials = trials.join(names.agg(joined_names(listing), *details), "trial_id", "left")
     listed = ("condition_names", "intervention_names", "description")
-    return trials.select("source_row", *_ORGANIZATION, *listed, "trial_id")
+    return trials.select("source_row", *ORGANIZATION_COLUMNS, *listed, "trial_id")
 
 
 def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +154,7 @@ def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append staged trials of known organizations to a copy of the trial table; show those added."""
+    """Append staged trials of known organizations to a copy of the trials; show those added."""
     warehouse = working_copy(spark, data_dir, "organizations", "trials")
     release = load.extend_model(warehouse, read_staging(spark, data_dir), STAGING, ["trials"])
     added = release.read("trial_sources").join(release.read("trials"), "trial_id")
@@ -159,7 +168,7 @@ def merge_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, merged = _merge_dimension(spark, data_dir, "organizations")
     row_id = F.col("organization_id")
     stored_id = F.when(row_id < next_id(stored, "organization_id"), row_id)
-    return merged.select(row_id, stored_id.alias("stored_id"), *_ORGANIZATION)
+    return merged.select(row_id, stored_id.alias("stored_id"), *ORGANIZATION_COLUMNS)
 
 
 def merge_interventions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +191,7 @@ def append_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "trials", "conditions", "trial_conditions")
     stored = warehouse.read("trial_conditions")
     added = links.append_links(warehouse, read_table(spark, data_dir, "pending_links"))
-    return stack([stored.withColumn("is_new", F.lit(False)), added.withColumn("is_new", F.lit(True))])
+    return stored.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
 
 
 def consolidate_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +257,7 @@ def _traced_trials(release: Release) -> DataFrame:
     _, *attributes, _ = release.read("trials").columns
     trials = release.model().sponsored_trials(*attributes)
     return trials.join(release.read("trial_sources"), "trial_id").select(
-        "trial_id", "source_row", *attributes, "organization_id", *_ORGANIZATION
+        "trial_id", "source_row", *attributes, "organization_id", *ORGANIZATION_COLUMNS
     )
 
 

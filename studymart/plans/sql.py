@@ -15,7 +15,8 @@ body AS (
     QUALIFY line_id > min(line_id) OVER (PARTITION BY file_name)
 ),
 begun AS (
-    SELECT *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS begins
+    SELECT
+        *, (sum(quotes) OVER (PARTITION BY file_name ORDER BY line_id) - quotes) % 2 = 0 AS begins
     FROM body
 ),
 records AS (
@@ -24,7 +25,8 @@ records AS (
         string_agg(line_text, chr(10) ORDER BY line_id) AS raw,
         regexp_full_match(raw, '{CSV_FIELD}(,{CSV_FIELD}){{15}}') AS good
     FROM (
-        SELECT *, count(*) FILTER (begins) OVER (PARTITION BY file_name ORDER BY line_id) AS record_no
+        SELECT
+            *, count(*) FILTER (begins) OVER (PARTITION BY file_name ORDER BY line_id) AS record_no
         FROM begun
     )
     GROUP BY file_name, record_no
@@ -93,9 +95,11 @@ built_trial_conditions AS (
 ),
 built_trial_interventions AS (
     SELECT DISTINCT
-        trial_id, intervention_id, t.source_row, organization_class, intervention_name, i.description
+        trial_id, intervention_id, t.source_row, organization_class,
+        intervention_name, i.description
     FROM built_trials t
-    JOIN listed_interventions USING (brief_title) JOIN built_interventions i USING (intervention_name)
+    JOIN listed_interventions USING (brief_title)
+    JOIN built_interventions i USING (intervention_name)
 )
 """
 
@@ -225,7 +229,8 @@ UNION ALL BY NAME FROM added_organizations
 
 MERGE_INTERVENTIONS = f"""
 {_ADDITIONS}
-SELECT *, EXISTS (FROM interventions WHERE intervention_name = added.intervention_name) AS known_name
+SELECT
+    *, EXISTS (FROM interventions WHERE intervention_name = added.intervention_name) AS known_name
 FROM added_interventions added
 """
 
@@ -291,7 +296,8 @@ SELECT
         ELSE 'unchanged'
     END AS change_kind,
     {_CURRENT_VALUES}
-FROM staging_trials old FULL JOIN ({LATEST_VERSIONS}) new USING (organization_full_name, brief_title)
+FROM staging_trials old
+FULL JOIN ({LATEST_VERSIONS}) new USING (organization_full_name, brief_title)
 """
 
 TRIAL_STATUS_HISTORY = """

@@ -25,7 +25,8 @@ def select_trials(model: Model, selection: Column) -> Model:
         return model[table].join(users.select(id_column).distinct(), id_column, "left_semi")
 
     trials = model["trials"].where(selection)
-    tables = {"trials": trials, "organizations": used_by("organizations", trials, "organization_id")}
+    organizations = used_by("organizations", trials, "organization_id")
+    tables = {"trials": trials, "organizations": organizations}
     for listing in LISTINGS:
         links = skew_join(model[listing.bridge], trials, "trial_id", "left_semi")
         tables[listing.bridge] = links

@@ -11,7 +11,7 @@ from studymart.plans.refresh import publish_activity_view
 from studymart.reports import dashboard, sponsors, staging, standard, trends
 from studymart.schemas import PRIMARY_KEYS
 from studymart.sources import catalog
-from studymart.sources.tables import read_model, read_staging, read_table
+from studymart.sources.tables import attach_tables, read_model, read_staging, read_table
 from studymart.sources.warehouse import scratch_warehouse
 
 
@@ -82,7 +82,7 @@ def top_condition_intervention_pairs(spark: SparkSession, data_dir: str) -> Data
 
 def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the live view of trials per organization name over the folder's tables; read it."""
-    database = catalog.attach_folder(spark, data_dir, ["trials", "organizations"])
+    database = attach_tables(spark, data_dir, ["trials", "organizations"])
     return catalog.scan_table(spark, publish_activity_view(spark, database))
 
 

@@ -47,7 +47,7 @@ def portfolios(model: Model) -> DataFrame:
 
 
 def concentration(model: Model) -> DataFrame:
-    """Per condition: its leading sponsor, the Herfindahl index of its sponsors, industry's share."""
+    """Per condition: its leading sponsor, its sponsors' Herfindahl index and industry's share."""
     trials = (
         model.sponsored_trials()
         .where(F.col("organization_name").isNotNull())

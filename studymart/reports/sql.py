@@ -1,7 +1,6 @@
 """DuckDB SQL that states what the queries in this package return. The tests compare both."""
 
 from studymart.functions.sql import pieces_of
-from studymart.operators.sql import JOIN_BRIDGES
 
 _SPONSORED = "trials JOIN organizations USING (organization_id)"
 _ALL_TRIALS = "trials LEFT JOIN organizations USING (organization_id)"
@@ -65,7 +64,11 @@ SELECT intervention_name, count(*) AS usage_count
 FROM {INTERVENTION_LINKS} GROUP BY ALL {_LARGEST_FIRST} LIMIT 10
 """
 
-TOP_CONDITION_INTERVENTION_PAIRS = f"{JOIN_BRIDGES} {_TOP_PAIRS}"
+TOP_CONDITION_INTERVENTION_PAIRS = f"""
+SELECT condition_name, intervention_name, count(*) AS usage
+FROM ({CONDITION_LINKS}) JOIN ({INTERVENTION_LINKS}) USING (trial_id)
+GROUP BY ALL {_TOP_PAIRS}
+"""
 
 PHASES_FOR_TOP_CONDITIONS = f"""
 SELECT condition_name, phase, count(*) AS trials
@@ -282,7 +285,8 @@ GROUP BY ALL {_TOP_PAIRS}
 SUBJECT_HEADING_COUNTS = f"""
 WITH indexed AS (
     FROM (
-        SELECT source_row, organization_full_name, {pieces_of("medical_subject_headings")} AS heading
+        SELECT
+            source_row, organization_full_name, {pieces_of("medical_subject_headings")} AS heading
         FROM staging_trials
     )
     WHERE heading <> ''

@@ -35,7 +35,7 @@ def overview_totals(model: Model) -> DataFrame:
 
 
 def trials_by_organization(model: Model, attribute: str, *trial_columns: str) -> DataFrame:
-    """`trials` per value of an organization column. Trials without a known organization drop out."""
+    """`trials` per value of an organization column. Trials of no known organization drop out."""
     per_id = count_by(model["trials"], "organization_id", *trial_columns, name="trials")
     named = per_id.join(model["organizations"], "organization_id")
     return sum_by(named, attribute, *trial_columns, name="trials")

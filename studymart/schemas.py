@@ -47,6 +47,9 @@ RECORD = _schema(**_RECORD_FIELDS)
 # The registry issues no study identifier, so sponsor and title stand in for one.
 STUDY_KEY = ("organization_full_name", "brief_title")
 
+# What tells one organization row from another.
+ORGANIZATION_COLUMNS = ("organization_name", "organization_class")
+
 STAGING = "staging_trials"
 
 SCHEMAS = {

@@ -6,9 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.schemas import MODEL_TABLES, SCHEMAS, STAGING
-from studymart.sources.files import Folder
 from studymart.sources.scratch import scratch_path
-from studymart.sources.tables import table_path
 
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
@@ -33,13 +31,9 @@ def create_tables(
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet")
 
 
-def attach_folder(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
-    """Name a data folder's tables in a new scratch database, without copying; return its name."""
-    database = scratch_database(spark)
-    for table in tables:
-        path = table_path(Folder(spark, data_dir).path, table)
-        spark.catalog.createTable(f"{database}.{table}", path, "parquet", SCHEMAS[table])
-    return database
+def attach_table(spark: SparkSession, database: str, table: str, path: str) -> None:
+    """Name existing Parquet data as an external table, without copying it."""
+    spark.catalog.createTable(f"{database}.{table}", path, "parquet", SCHEMAS[table])
 
 
 def append_rows(table: str, rows: DataFrame) -> None:

@@ -70,48 +70,45 @@ def archived_lines(export_lines: DataFrame) -> DataFrame:
 
 
 def assemble_records(lines: DataFrame, crlf: bool = False) -> DataFrame:
-    """Join lines into records and judge each record. The first line of a file is skipped.
+    """Join lines into records and check each record. The first line of a file is skipped.
 
     A record ends at the first line end outside quotes. It is good if it has exactly the declared
     number of well-quoted fields. With `crlf`, a carriage return before that line end is dropped.
 
-    Returns file_name, record_no, first_line, line_count, is_good, part_no and text. `first_line`
-    is the archive's line id, or else the line number. An unclosed quote can swallow most of a
-    file, so a bad record that spans splits stays in several rows, numbered by `part_no`.
+    Returns file_name, record_no, first_line, line_count, is_good, text and text_line. Lines go by
+    the archive's line id, or else by their number. An unclosed quote can swallow most of a file,
+    so a bad record that spans splits stays in several rows, each with the text from `text_line` on.
     """
     fragments = materialize(_fragments(_trace_quotes(lines), crlf))
     fragments = continue_numbering(fragments, _FILE, "local_no", "record_no")
-    field_separators = len(RECORD_COLUMNS) - 1
+    is_good = F.expr(f"closed AND well_quoted AND separators = {len(RECORD_COLUMNS) - 1}")
     is_whole = (F.col("local_no") > 0) & F.col("closed")
     whole = fragments.where(is_whole).withColumns(
-        {
-            "is_good": F.col("well_quoted") & (F.col("separators") == field_separators),
-            "part_no": F.lit(1),
-        }
+        {"first_line": F.col("text_line"), "is_good": is_good}
     )
+    columns = ["file_name", "record_no", "first_line", "line_count", "is_good"]
+    records = whole.select(*columns, "text", "text_line")
 
-    record = ["file_name", "record_no"]
     cut = fragments.where(~is_whole)
-    verdicts = cut.groupBy(*record).agg(
-        (
-            F.bool_and("well_quoted")
-            & F.bool_or("closed")
-            & (F.sum("separators") == field_separators)
-        ).alias("is_good"),
-        F.min("first_line").alias("first_line"),
-        F.sum("line_count").alias("line_count"),
+    verdicts = (
+        cut.groupBy("file_name", "record_no")
+        .agg(
+            F.min("text_line").alias("first_line"),
+            F.sum("line_count").alias("line_count"),
+            F.bool_and("well_quoted").alias("well_quoted"),
+            F.sum("separators").alias("separators"),
+            F.bool_or("closed").alias("closed"),
+        )
+        .withColumn("is_good", is_good)
     )
-    place = F.row_number().over(across_blocks(record))
-    parts = cut.select(*record, BLOCK).join(verdicts, record)
-    parts = parts.withColumn("part_no", F.when(F.col("is_good"), 1).otherwise(place))
-    columns = [*record, "first_line", "line_count", "is_good", "part_no"]
+    texts = cut.selectExpr("file_name", "record_no", "text", "text_line AS own_line")
+    # There is at most one verdict per input split, so they are no larger than the list of splits.
     stitched = (
-        cut.select(*record, BLOCK, "text")
-        .join(parts, [*record, BLOCK])
-        .groupBy(*columns)
-        .agg(_joined_in_order("text", BLOCK).alias("text"))
+        texts.join(F.broadcast(verdicts), ["file_name", "record_no"])
+        .groupBy(*columns, F.expr("if(is_good, first_line, own_line) AS text_line"))
+        .agg(_joined_in_order("text", "own_line").alias("text"))
     )
-    return whole.select(*columns, "text").unionByName(stitched)
+    return records.unionByName(materialize(stitched))
 
 
 def _file_name(folder: str) -> Column:
@@ -170,7 +167,7 @@ def _fragments(lines: DataFrame, crlf: bool) -> DataFrame:
         .withColumn("balanced", balance_quotes(F.col("line_text"), starts_quoted, ends_quoted))
         .groupBy(*_FILE, BLOCK, "local_no")
         .agg(
-            F.min("line_id").alias("first_line"),
+            F.min("line_id").alias("text_line"),
             F.count("*").alias("line_count"),
             F.bool_and(is_well_quoted(F.col("balanced"))).alias("well_quoted"),
             F.sum(separator_count(F.col("balanced"))).alias("separators"),

@@ -12,7 +12,7 @@ from studymart.plans.normalize import organization_values
 from studymart.schemas import MODEL_TABLES, STAGING
 from studymart.session import in_parallel
 from studymart.sources import catalog
-from studymart.sources.tables import read_staging, read_table
+from studymart.sources.tables import attach_tables, read_staging, read_table
 
 SPONSORED_TRIALS_QUERY = """
 SELECT trial_id, brief_title, status, organization_name, organization_class
@@ -50,7 +50,7 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define a view of the trials with their organizations, and read it."""
-    database = catalog.attach_folder(spark, data_dir, ["trials", "organizations"])
+    database = attach_tables(spark, data_dir, ["trials", "organizations"])
     view = f"{database}.sponsored_trials"
     catalog.create_view(spark, view, SPONSORED_TRIALS_QUERY.format(database=database))
     return catalog.scan_table(spark, view)
@@ -58,5 +58,5 @@ def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the whole trial table through its catalog name."""
-    database = catalog.attach_folder(spark, data_dir, ["trials"])
+    database = attach_tables(spark, data_dir, ["trials"])
     return catalog.scan_table(spark, f"{database}.trials")

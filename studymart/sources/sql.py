@@ -22,7 +22,9 @@ SELECT
         + row_number() OVER (ORDER BY name NULLS FIRST, class NULLS FIRST),
     name,
     class
-FROM (SELECT DISTINCT organization_full_name AS name, organization_class AS class FROM staging_trials)
+FROM (
+    SELECT DISTINCT organization_full_name AS name, organization_class AS class FROM staging_trials
+)
 """
 
 CREATE_VIEW = """

@@ -1,24 +1,39 @@
-"""A data folder: one `<table>.parquet` file or directory per registry table."""
+"""Reading the registry's tables from a data folder."""
 
-from functools import partial
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from studymart.model import Model
 from studymart.schemas import SCHEMAS, STAGING
+from studymart.sources import catalog
+from studymart.sources.warehouse import Warehouse, scratch_warehouse
 
 # A backlog is worked off in micro-batches of this much input, so a failure repeats little work.
-BATCH_BYTES = 64 * 2**30
+BATCH_BYTES = 16 * 2**30
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a data folder keeps a table."""
-    return f"{data_dir}/{table}.parquet"
+class DataFolder:
+    """Either a warehouse, as of now, or one `<table>.parquet` file or directory per table."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self._spark = spark
+        self._release = Warehouse(spark, data_dir).latest()
+
+    def path(self, table: str) -> str:
+        """Where Spark finds a table's files."""
+        if table in self._release:
+            return self._release.path(table)
+        return f"{self._release.warehouse.root}/{table}.parquet"
+
+    def read(self, table: str) -> DataFrame:
+        """A table with its declared schema."""
+        return self._spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a registry table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    """Read one registry table."""
+    return DataFolder(spark, data_dir).read(table)
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +43,29 @@ def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_model(spark: SparkSession, data_dir: str) -> Model:
     """Open the six normalized tables."""
-    return Model(partial(read_table, spark, data_dir))
+    return Model(DataFolder(spark, data_dir).read)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Read a registry table as a stream of its files, present and future."""
+    """Read a registry table as a stream of its files."""
     # Given as a glob, the path may be a single file; a plain path would have to be a directory.
-    pattern = table_path(data_dir, f"{{{table}}}")
+    parent, name = DataFolder(spark, data_dir).path(table).rsplit("/", 1)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(pattern)
+    return reader.parquet(f"{parent}/{{{name}}}")
+
+
+def attach_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) -> str:
+    """Name some tables in a new scratch database, without copying them; return its name."""
+    folder, database = DataFolder(spark, data_dir), catalog.scratch_database(spark)
+    for table in tables:
+        catalog.attach_table(spark, database, table, folder.path(table))
+    return database
+
+
+def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
+    """A scratch warehouse with copies of some tables, so that a job leaves the originals alone."""
+    folder, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
+    warehouse.publish(**{table: folder.read(table) for table in tables})
+    return warehouse

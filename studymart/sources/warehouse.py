@@ -26,7 +26,6 @@ from studymart.session import in_parallel
 from studymart.sources import catalog
 from studymart.sources.files import Folder
 from studymart.sources.scratch import scratch_path
-from studymart.sources.tables import read_table
 
 _publishing = Lock()
 
@@ -56,18 +55,27 @@ class Release:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows as of this release."""
-        if table not in self:
-            raise KeyError(f"{table} has not been published in {self.warehouse.root}")
-        return self.warehouse.read_parts(table, self.tables[table])
+        return self.warehouse.read_parts(table, self._entry(table))
 
     def folders(self, table: str) -> list[str]:
         """The Parquet folders of a table, for tools that import files."""
-        return [self.warehouse.part_path(table, part) for part in self.tables[table].parts]
+        return [self.warehouse.part_path(table, part) for part in self._entry(table).parts]
+
+    def path(self, table: str) -> str:
+        """One path from which Spark reads the whole table: a folder, or a glob of several."""
+        parts = self._entry(table).parts
+        pattern = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        return self.warehouse.part_path(table, pattern)
 
     def model(self) -> Model:
         """The six normalized tables as of this release."""
         return Model(self.read)
 
+    def _entry(self, table: str) -> StoredTable:
+        if table not in self:
+            raise KeyError(f"{table} has not been published in {self.warehouse.root}")
+        return self.tables[table]
+
 
 class Warehouse:
     """A folder of published tables, also exposed to SQL clients if a `database` is named."""
@@ -125,8 +133,7 @@ class Warehouse:
         """Point the database's views of these tables at the release's folders."""
 
         def point_view(table: str) -> None:
-            parts = "{" + ",".join(release.tables[table].parts) + "}"
-            query = f"SELECT * FROM parquet.`{self.part_path(table, parts)}`"
+            query = f"SELECT * FROM parquet.`{release.path(table)}`"
             catalog.create_view(self.spark, f"{self.database}.{table}", query)
 
         catalog.create_database(self.spark, self.database, f"{self.root}/database")
@@ -156,7 +163,8 @@ class Draft:
     @property
     def is_published(self) -> bool:
         """Whether this named load, or this batch of it, is in the warehouse already."""
-        return any(batch <= self.base.applied.get(load, -1) for load, batch in self._applied.items())
+        published = self.base.applied
+        return any(batch <= published.get(load, -1) for load, batch in self._applied.items())
 
     def has_written(self, *tables: str) -> bool:
         """Whether this draft, or an earlier attempt at it, has completed all these tables."""
@@ -224,10 +232,3 @@ class Draft:
 def scratch_warehouse(spark: SparkSession, database: str | None = None) -> Warehouse:
     """A new, empty warehouse in the checkpoint folder."""
     return Warehouse(spark, scratch_path(spark, "warehouse"), database)
-
-
-def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse with copies of some tables, so that a job leaves the originals alone."""
-    warehouse = scratch_warehouse(spark)
-    warehouse.publish(**{table: read_table(spark, data_dir, table) for table in tables})
-    return warehouse

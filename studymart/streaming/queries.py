@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from studymart.operators.keys import next_id, unseen_keys
 from studymart.operators.reshape import stack
 from studymart.schemas import STAGING
-from studymart.sources.tables import stream_table
-from studymart.sources.warehouse import scratch_warehouse, working_copy
+from studymart.sources.tables import stream_table, working_copy
+from studymart.sources.warehouse import scratch_warehouse
 from studymart.streaming import loads, monitors
 
 
