@@ -1,7 +1,9 @@
 """Building small tables, and comparing results with each other and with SQL."""
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from studymart.schemas import SCHEMAS, STAGING
+from studymart.schemas import RECORD_COLUMNS, SCHEMAS, STAGING
 
 _SQL_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
 
@@ -89,3 +91,25 @@ def _in_order(rows: pa.Table) -> list[tuple]:
 
     tuples = zip(*(map(plain, column.to_pylist()) for column in rows.columns))
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
+
+
+def csv_record(record: Mapping, quote_all: bool = False) -> str:
+    """A record as CSV text without its line end; missing columns are null."""
+
+    def field(value: str | None) -> str:
+        if value is None:
+            return ""
+        needs_quotes = quote_all or value == "" or any(mark in value for mark in '",\n')
+        return '"' + value.replace('"', '""') + '"' if needs_quotes else value
+
+    return ",".join(field(record.get(column)) for column in RECORD_COLUMNS)
+
+
+@contextmanager
+def started_together(tasks: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
+    """Start tasks in the background. Small Spark jobs mostly wait, so several fit side by side."""
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(task) for name, task in tasks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
