@@ -58,6 +58,11 @@ def shared_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.shared_titles(read_staging(spark, data_dir))
 
 
+def model_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each model table would be if staging were matched by name, and if exactly."""
+    return staging.model_sizes(read_staging(spark, data_dir))
+
+
 def intervention_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each intervention's reported usage against its distinct trials."""
     return dimensions.intervention_inflation(read_model(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from studymart.audits.queries import CHECKED_FOREIGN_KEYS, CHECKED_PRIMARY_KEYS
 from studymart.functions.sql import pieces_of
+from studymart.plans.sql import BUILT_COUNTS, BUILT_MODEL
 from studymart.reports.sql import INTERVENTION_LINKS
 from studymart.schemas import MODEL_TABLES, RECORD_COLUMNS, STAGING
 
@@ -87,6 +88,23 @@ WHERE brief_title IS NOT NULL
 GROUP BY brief_title HAVING staging_rows > 1
 """
 
+MODEL_SIZE_FORECAST = f"""
+WITH source AS (FROM staging_trials), {BUILT_MODEL},
+sponsored AS (FROM source WHERE organization_full_name IS NOT NULL)
+SELECT table_name, row_count AS rows_by_name, CASE table_name
+    WHEN 'trials' THEN (SELECT count(*) FROM sponsored)
+    WHEN 'trial_conditions' THEN (
+        SELECT count(DISTINCT own) FROM listed_conditions own SEMI JOIN sponsored USING (source_row)
+    )
+    WHEN 'trial_interventions' THEN (
+        SELECT count(DISTINCT own)
+        FROM listed_interventions own SEMI JOIN sponsored USING (source_row)
+    )
+    ELSE row_count
+END AS rows_exact
+FROM ({BUILT_COUNTS})
+"""
+
 INTERVENTION_INFLATION_AUDIT = f"""
 SELECT
     intervention_name,

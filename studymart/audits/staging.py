@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.text import fingerprint, list_items
-from studymart.operators.ranking import count_by, leader
+from studymart.operators.ranking import count_by, leader, sum_by
 from studymart.operators.reshape import explode_list, stack
-from studymart.schemas import RECORD_COLUMNS, STUDY_KEY
+from studymart.plans import normalize
+from studymart.schemas import LISTINGS, RECORD_COLUMNS, STUDY_KEY
+from studymart.sources.scratch import materialize
 
 
 def column_profile(staging: DataFrame) -> DataFrame:
@@ -86,3 +88,35 @@ def shared_titles(staging: DataFrame) -> DataFrame:
         .withColumn("borrowed", F.col("staging_rows") * F.col("condition_count") - F.col("own"))
         .drop("own")
     )
+
+
+def model_sizes(staging: DataFrame) -> DataFrame:
+    """The exact rows that each model table would have under either matching, without building it.
+
+    Matching by name can make the bridges vastly larger than staging. This tells beforehand, at a
+    cost that grows only with staging.
+    """
+
+    def sized(table: str, rows: DataFrame, **sizes: str) -> DataFrame:
+        measures = (f"{measure} AS {matching}" for matching, measure in sizes.items())
+        return rows.selectExpr(f"'{table}' AS table_name", *measures)
+
+    sponsored = staging.where(F.col("organization_full_name").isNotNull())
+    trials = materialize(normalize.trials_per_title(staging))
+    dimensions = {"organizations": normalize.organization_values(staging)}
+    parts = [
+        sized("trials", trials, name="sum(trials)"),
+        sized("trials", sponsored, exact="count(*)"),
+    ]
+    for listing in LISTINGS:
+        dimensions[listing.dimension] = normalize.listed_values(staging, listing)
+        shared = sum_by(normalize.links_per_trial(staging, listing), "brief_title", name="links")
+        own = sponsored.select(F.size(list_items(listing.dimension)).alias("links"))
+        parts += [
+            sized(listing.bridge, shared.join(trials, "brief_title"), name="sum(trials * links)"),
+            sized(listing.bridge, own, exact="sum(links)"),
+        ]
+    for table, values in dimensions.items():
+        parts.append(sized(table, values.distinct(), name="count(*)", exact="count(*)"))
+    totals = (F.sum("name").alias("rows_by_name"), F.sum("exact").alias("rows_exact"))
+    return stack(parts).groupBy("table_name").agg(*totals).fillna(0)

@@ -17,22 +17,28 @@ from studymart.operators.communities import basket_communities
 from studymart.operators.joins import skew_join
 from studymart.operators.ordering import assign_ids
 from studymart.operators.ranking import count_by, top_k_per_group
-from studymart.operators.reshape import stack
+from studymart.operators.reshape import spread, stack
 from studymart.schemas import CONDITIONS
 from studymart.sources.scratch import materialize
 
 # Interest in the field at large, as a number of imagined conditions in each history.
 GENERAL_INTEREST = 3.0
+# Rough areas will do: late merges only move rare conditions, which are seldom recommended.
+AREA_MIN_GAIN = 0.1
+# The candidates of an organization with a huge history are listed by several tasks.
+SLOTS_PER_CHUNK = 10_000
 
 
 def recommend_conditions(model: Model, k: int = 10, cutoff: date = DEFAULT_CUTOFF) -> Predictions:
     """For each organization active before the cutoff, the k best conditions it hadn't studied.
 
-    Returns organization_id, place and condition_id. Later trials serve only to measure hits.
+    Returns organization_id, place and condition_id. Later trials serve only to measure how many
+    of the organizations that took up a known condition were offered one of theirs.
     """
     earlier = model["trials"].where(started_before(cutoff))
     history = materialize(studied_conditions(model, earlier).drop("trials"))
-    areas = basket_communities(model.linked_trials(CONDITIONS, earlier.select("trial_id")))
+    links = model.linked_trials(CONDITIONS, earlier.select("trial_id"))
+    areas = basket_communities(links, min_gain=AREA_MIN_GAIN)
     conditions = materialize(
         count_by(history, "condition_id", name="reach")
         .join(areas.toDF("condition_id", "area"), "condition_id", "left")
@@ -50,6 +56,7 @@ def recommend_conditions(model: Model, k: int = 10, cutoff: date = DEFAULT_CUTOF
         .join(rows, history.columns, "left")
         .groupBy("organization_id")
         .agg((F.count("place") > 0).cast("int").alias("hit"))
+        .join(rows.where("place = 1"), "organization_id", "left_semi")
         .agg(F.count("*"), F.avg("hit"))
         .first()
     )
@@ -73,11 +80,18 @@ def _scored_candidates(history: DataFrame, conditions: DataFrame, k: int) -> Dat
 
     by_area = skew_join(history, conditions, "condition_id")
     known = count_by(stack([by_area, history]), "organization_id", "area", name="known")
-    wanted = skew_join(materialize(known), lists, "area", match_nulls=True).selectExpr(
-        "organization_id",
-        "if(area IS NULL, 0, known / area_reach) AS affinity",
-        f"explode(sequence(first, least(last, first + known + {k - 1}))) AS slot",
+    chunks = (
+        skew_join(materialize(known), lists, "area", match_nulls=True)
+        .withColumn("last", F.expr(f"least(last, first + known + {k - 1})"))
+        .selectExpr(
+            "organization_id",
+            "if(area IS NULL, 0, known / area_reach) AS affinity",
+            f"explode(sequence(first, last, {SLOTS_PER_CHUNK})) AS first",
+            "last",
+        )
     )
+    slots = F.expr(f"explode(sequence(first, least(last, first + {SLOTS_PER_CHUNK - 1})))")
+    wanted = spread(chunks, "organization_id", "first").withColumn("slot", slots)
     general_affinity = GENERAL_INTEREST / max(history.count(), 1)
     return (
         skew_join(wanted, listed, "slot")

@@ -16,14 +16,14 @@ SWEEPS_PER_LEVEL = 2
 MIN_MODULARITY_GAIN = 0.01
 
 
-def basket_communities(entries: DataFrame) -> DataFrame:
+def basket_communities(entries: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
     """Group items that share baskets. `entries` are distinct (basket, item) rows, with id items.
 
     Returns each `item` that shares a basket with another, and its group's lowest item as
     `community`.
     """
     entries = materialize(entries.toDF("basket", "item"))
-    labels = louvain(_ties(entries)).toDF("item", "label")
+    labels = louvain(_ties(entries), min_gain).toDF("item", "label")
     labels = materialize(labels.join(entries.select("item").distinct(), "item", "left_semi"))
     lowest = labels.groupBy("label").agg(F.min("item").alias("community"))
     return skew_join(labels, lowest, "label").select("item", "community")
@@ -52,12 +52,13 @@ def _ties(entries: DataFrame) -> DataFrame:
     return sum_by(ties, "node", "neighbour", name="weight")
 
 
-def louvain(edges: DataFrame) -> DataFrame:
+def louvain(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
     """Label each `node` with a `community` so that modularity is high.
 
     `edges` are (node, neighbour, weight) rows, in both directions and without loops. Nodes move
     to their best neighbouring community, communities then become the nodes of a smaller graph,
-    and so on while that pays. A last sweep on the full graph corrects early mistakes.
+    and so on until a level adds less than `min_gain`. A last sweep on the full graph corrects
+    early mistakes.
     """
     edges = materialize(edges)
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
@@ -73,10 +74,12 @@ def louvain(edges: DataFrame) -> DataFrame:
         labels = moved.selectExpr("node", "degree", "merged AS community")
         labels, level, level_edges = materialize_all(labels, *_coarsen(level, level_edges))
 
-        gain = _modularity(level, level_edges, all_weight) - best_modularity
+        modularity, cut = _quality(level, level_edges, all_weight)
+        gain = modularity - best_modularity
         if gain > 0:
-            best, best_modularity = labels, best_modularity + gain
-        if gain < MIN_MODULARITY_GAIN:
+            best, best_modularity = labels, modularity
+        # Further merging can win no more than the weight that is still cut.
+        if min(gain, cut) < min_gain:
             return _sweep(best, edges, all_weight).select("node", "community")
 
 
@@ -90,17 +93,12 @@ def _sweep(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
     options = sum_by(ties, "node", "community", "volume", name="weight")
     movers = members.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
 
-    degree, is_home = F.col("degree"), F.col("community") == F.col("home")
     # Two lone nodes would swap places for ever, so a lone node joins only something larger.
-    is_larger = F.expr("volume > degree OR (volume = degree AND community <= home)")
-    others = F.col("volume") - F.when(is_home, degree).otherwise(0)
-    merit = F.struct(F.col("weight") - degree / all_weight * others, is_home, "community")
-    return materialize(
-        skew_join(options, movers, "node", probe=edges)
-        .where((F.col("home_volume") > degree) | is_larger)
-        .groupBy("node", "degree")
-        .agg(F.max_by("community", merit).alias("community"))
-    )
+    may_join = "home_volume > degree OR volume > degree OR (volume = degree AND community <= home)"
+    gain = f"weight - degree / {all_weight}D * (volume - if(community = home, degree, 0))"
+    best = f"max_by(community, struct({gain}, community = home, community)) AS community"
+    allowed = skew_join(options, movers, "node", probe=edges).where(may_join)
+    return materialize(allowed.groupBy("node", "degree").agg(F.expr(best)))
 
 
 def _coarsen(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,9 +114,11 @@ def _coarsen(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _modularity(communities: DataFrame, crossing: DataFrame, all_weight: float) -> float:
-    losses = stack([communities, crossing]).agg(
-        F.zeroifnull(F.sum("weight")) / all_weight,
-        F.zeroifnull(F.sum(F.pow(F.col("degree") / all_weight, 2))),
+def _quality(communities: DataFrame, crossing: DataFrame, all_weight: float) -> tuple[float, float]:
+    """The modularity of a partition, and the share of the weight that lies between communities."""
+    cut, by_chance = (
+        stack([communities, crossing])
+        .selectExpr(f"sum(weight) / {all_weight}D", f"sum(pow(degree / {all_weight}D, 2))")
+        .first()
     )
-    return 1 - sum(losses.first())
+    return 1 - (cut or 0) - (by_chance or 0), cut or 0

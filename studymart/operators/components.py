@@ -1,13 +1,19 @@
 """Connected components by randomized contraction (Boegeholz, Brand and Todor, 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
 from studymart.sources.scratch import materialize
 
+# A task holds this many Arrow batches of edges at once: two million edges by default.
+BATCHES_PER_CHUNK = 200
+
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges that connect each group's members, from (group, member) rows read more than once.
@@ -26,14 +32,14 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has an edge to another, with its component's lowest node as `component`.
 
-    In each step every node merges into the neighbour, or itself, that draws the lowest lot. The
-    graph shrinks by a constant factor, so even a long chain takes logarithmically many steps, and
-    together they cost a small multiple of the first.
+    In each step all nodes draw lots, and each merges into the lowest lot in sight: a neighbour, or
+    a node that the edges within one task lead to. The graph shrinks by at least a constant factor,
+    so even a long chain takes logarithmically many steps, which cost less and less.
     """
-    edges = _simple_graph(edges.toDF("node", "neighbour"))
+    edges = _simple_graph(edges)
     merges = []
     for step in count():
-        merged = materialize(_merge_targets(edges, step))
+        merged = _merge_targets(edges, step)
         merges.append(merged)
         contracted = edges
         for end in edges.columns:
@@ -45,21 +51,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merged in reversed(merges):
         followed = skew_join(merged, roots.toDF("target", "root"), "target", "left")
-        roots = followed.select("node", F.coalesce("root", "target").alias("target"))
+        roots = followed.selectExpr("node", "coalesce(root, target) AS target")
     roots = materialize(roots)
     lowest = roots.groupBy("target").agg(F.min("node").alias("component"))
     return skew_join(roots, lowest, "target").select("node", "component")
 
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
-    low, high = F.least(*edges.columns), F.greatest(*edges.columns)
-    ordered = edges.where(low < high).select(low.alias("node"), high.alias("neighbour"))
+    """Each edge once, without loops."""
+    proper = edges.toDF("a", "b").where("a <> b")
+    ordered = proper.selectExpr("least(a, b) AS node", "greatest(a, b) AS neighbour")
     return materialize(ordered.distinct())
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    node_wins = F.xxhash64(F.lit(step), "node") < F.xxhash64(F.lit(step), "neighbour")
-    winner = F.when(node_wins, F.col("node")).otherwise(F.col("neighbour"))
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), winner.alias("winner"))
-    lot = F.xxhash64(F.lit(step), "winner")
-    return offers.groupBy("node").agg(F.min_by("winner", lot).alias("target"))
+    """For each node, the node of lowest lot that any one task can see it connected to."""
+
+    def local_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+            ids, lots = np.array(pa.Table.from_batches(chunk).columns).reshape(2, -1)
+            _, first_seen, ranks = np.unique(lots, return_index=True, return_inverse=True)
+            root, ends = np.arange(len(first_seen)), ranks.reshape(2, -1)
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            nodes = ids[first_seen]
+            yield pa.record_batch({"node": nodes, "winner": nodes[root]})
+
+    drawn = edges.selectExpr("*", f"xxhash64({step}, node)", f"xxhash64({step}, neighbour)")
+    offers = drawn.mapInArrow(local_winners, "node long, winner long")
+    lowest = F.expr(f"min_by(winner, xxhash64({step}, winner)) AS target")
+    return materialize(offers.groupBy("node").agg(lowest))

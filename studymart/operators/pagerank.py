@@ -1,6 +1,7 @@
 """PageRank of a weighted, undirected network with two kinds of node."""
 
-import math
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from studymart.sources.scratch import checkpoint, materialize, materialize_all
 EDGES_PER_SLOT = 10_000
 MAX_SWEEPS = 200
 
+_NODE = ("node_id", "total_weight", "slots")
+
 
 def bipartite_pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4
@@ -20,77 +23,83 @@ def bipartite_pagerank(
     """Score the nodes of distinct (one kind, other kind, weight) edges; the scores sum to 1.
 
     Returns node_kind, which is the name of the node's column, node_id, total_weight and score.
-    Sweeps end when no score moves by more than `tolerance` of itself.
+    Sweeps end when each score agrees with what its neighbours give it to within `tolerance`.
 
-    Each kind's scores depend only on the other's, so they are updated in turn with Young's optimal
-    over-relaxation. At damping 0.85 the error shrinks to 0.31 per sweep instead of 0.85.
+    The second kind's scores follow from the first's, so a sweep goes there and back and only the
+    first kind is kept. Chebyshev acceleration (Golub and Varga, 1961) then needs about a dozen
+    sweeps where plain iteration would need sixty steps.
     """
-    *kinds, weight = edges.columns
+    one_kind, other_kind, weight = edges.columns
     edges = materialize(edges)
-    outgoing = [
-        edges.select(source, target, weight).toDF("node_id", "target", "weight")
-        for source, target in (kinds, kinds[::-1])
-    ]
-    nodes = materialize_all(*map(_nodes, outgoing))
-    node_count, all_weight = stack(nodes).agg(F.count("*"), F.sum("total_weight")).first()
+    forth = edges.toDF("node_id", "target", "weight")
+    back = edges.select(other_kind, one_kind, weight).toDF(*forth.columns)
+    ones, others = materialize_all(_nodes(forth), _nodes(back))
+    node_count, all_weight = ones.union(others).selectExpr("count(*)", "sum(total_weight)").first()
     teleport = (1 - damping) / max(node_count, 1)
-    first_guess = teleport + damping * F.col("total_weight") / (all_weight or 1)
-    scores = [side.withColumn("score", first_guess) for side in nodes]
 
-    relaxation = 2 / (1 + math.sqrt(1 - damping**2))
     # The cache keeps the edges partitioned between sweeps; what is lost is rebuilt from storage.
-    routes = [_routes(*side).persist() for side in zip(outgoing, nodes)]
+    forth, back = _routes(forth, ones, others).persist(), _routes(back, others, ones).persist()
+
+    def scores_of_others(scores: DataFrame) -> DataFrame:
+        given = F.expr(f"{teleport}D + {damping}D * sum(inflow) AS score")
+        return _inflow(forth, scores).groupBy(*_NODE).agg(given)
+
+    guess = f"{teleport}D + {damping}D * total_weight / {all_weight or 1}"
+    scores = ones.selectExpr("*", f"{guess} AS score", f"{guess} AS earlier")
     try:
-        for _ in range(MAX_SWEEPS):
-            for side, other in ((0, 1), (1, 0)):
-                inflow = _inflow(routes[other], scores[other], damping)
-                scores[side] = checkpoint(_relax(scores[side], inflow, teleport, relaxation))
-            if stack(scores).where(F.col("change") > tolerance).isEmpty():
-                break
-        else:
-            raise RuntimeError(f"scores still move after {MAX_SWEEPS} sweeps")
+        for step, momentum in islice(_chebyshev_steps(damping**2), MAX_SWEEPS):
+            scores = checkpoint(
+                stack([scores, _inflow(back, scores_of_others(scores))])
+                .groupBy(*_NODE)
+                .agg(
+                    F.expr(f"{teleport}D + {damping}D * sum(inflow) - max(score) AS residual"),
+                    F.expr("max(score) - max(earlier) AS last_move"),
+                    F.expr("max(score) AS earlier"),
+                )
+                .selectExpr("*", f"earlier + {step}D * residual + {momentum}D * last_move AS score")
+            )
+            if scores.where(f"abs(residual) > {tolerance}D * earlier").isEmpty():
+                sides = {one_kind: scores, other_kind: checkpoint(scores_of_others(scores))}
+                return stack(
+                    side.select(F.lit(kind).alias("node_kind"), "node_id", "total_weight", "score")
+                    for kind, side in sides.items()
+                )
     finally:
-        for cached in routes:
-            cached.unpersist()
-    return stack(
-        side.select(F.lit(kind).alias("node_kind"), "node_id", "total_weight", "score")
-        for kind, side in zip(kinds, scores)
-    )
+        forth.unpersist()
+        back.unpersist()
+    raise RuntimeError(f"scores still move after {MAX_SWEEPS} sweeps")
 
 
-def _nodes(outgoing: DataFrame) -> DataFrame:
-    return outgoing.groupBy("node_id").agg(
+def _chebyshev_steps(radius: float) -> Iterator[tuple[float, float]]:
+    """The (step, momentum) of each sweep, for an iteration with eigenvalues from 0 to `radius`."""
+    centre, half_width = 1 - radius / 2, radius / 2
+    spread = (half_width / centre) ** 2
+    yield 1 / centre, 0.0
+    boost = 2.0
+    while True:
+        boost = 1 / (1 - spread * boost / 4)
+        yield boost / centre, boost - 1
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node_id").agg(
         F.sum("weight").alias("total_weight"), F.ceil(F.count("*") / EDGES_PER_SLOT).alias("slots")
     )
 
 
-def _routes(outgoing: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The share of a node's score that each of its edges carries."""
-    return (
-        skew_join(outgoing, nodes, "node_id")
-        .select(
-            "node_id",
-            (F.pmod(F.xxhash64("target"), "slots") + 1).alias("slot"),
-            "target",
-            (F.col("weight") / F.col("total_weight")).alias("share"),
-        )
-        .repartition("node_id", "slot")
+def _routes(edges: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each edge with its slot, the share of its source's score that it carries, and its target."""
+    shares = skew_join(edges, sources, "node_id").selectExpr(
+        "node_id",
+        "pmod(xxhash64(target), slots) + 1 AS slot",
+        "weight / total_weight AS share",
+        "target",
     )
+    described = targets.selectExpr("node_id AS target", "struct(*) AS receiver")
+    return skew_join(shares, described, "target", probe=edges).repartition("node_id", "slot")
 
 
-def _inflow(routes: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+def _inflow(routes: DataFrame, scores: DataFrame) -> DataFrame:
     slotted = scores.selectExpr("node_id", "score", "explode(sequence(1, slots)) AS slot")
     carried = routes.join(slotted, ["node_id", "slot"])
-    return carried.selectExpr("target AS node_id", f"{damping}D * share * score AS inflow")
-
-
-def _relax(scores: DataFrame, inflow: DataFrame, teleport: float, relaxation: float) -> DataFrame:
-    """Move each score towards, and a little past, what its neighbours now give it."""
-    own = ("total_weight", "slots", "score")
-    step = relaxation * (teleport + F.col("inflow") - F.col("score"))
-    return (
-        stack([scores.select("node_id", *own), inflow])
-        .groupBy("node_id")
-        .agg(*(F.max(column).alias(column) for column in own), F.sum("inflow").alias("inflow"))
-        .withColumns({"score": F.col("score") + step, "change": F.abs(step / F.col("score"))})
-    )
+    return carried.selectExpr("receiver.*", "share * score AS inflow")

@@ -34,9 +34,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of a step that multiplies them.
 
     Spark sizes tasks by their input, and would leave such a step to too few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

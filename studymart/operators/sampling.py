@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import count_by
 from studymart.sources.scratch import materialize
 
-# Lots are counted in 2**16 slices of their range; only one slice per stratum is ever sorted.
-SLICE_BITS = 16
+SLICES_PER_DOUBLING = 4
 
 
 def first_rows(rows: DataFrame, order: str, n: int) -> DataFrame:
@@ -27,7 +26,7 @@ def stratified_sample(
     lots finds each stratum's last winner, so the rows are filtered rather than sorted.
     """
     lots = rows.withColumns({"stratum": F.struct(*strata), "lot": F.xxhash64(F.lit(seed), key)})
-    sliced = lots.select("stratum", "lot", key, F.shiftright("lot", 64 - SLICE_BITS).alias("slice"))
+    sliced = lots.select("stratum", "lot", key, _slice_of_lot(one_in).alias("slice"))
 
     stratum = Window.partitionBy("stratum")
     lower_rows = F.sum("rows").over(stratum.orderBy("slice")) - F.col("rows")
@@ -48,3 +47,13 @@ def stratified_sample(
     )
     drawn = skew_join(lots, materialize(last_winners), "stratum")
     return drawn.where(ticket <= F.col("last_winner")).select(*rows.columns, "stratum_rows")
+
+
+def _slice_of_lot(one_in: int) -> Column:
+    """Cut the range of lots into a few hundred ordered slices, finest where the cutoff is expected.
+
+    A large stratum's cutoff falls very close to that point. So the one slice that has to be sorted
+    holds on the order of the square root of the stratum's rows.
+    """
+    distance = F.col("lot") - 2.0**64 * (1 / one_in - 1 / 2)
+    return F.floor(F.signum(distance) * SLICES_PER_DOUBLING * F.log2(1 + F.abs(distance)))

@@ -3,7 +3,7 @@
 A load goes into a draft, table by table, and is published only when it is whole and its keys
 hold. Beside the model it leaves:
 
-- `trial_sources`: the staging row that each trial came from
+- `trial_sources`: the load and the staging row that each trial came from
 - `rows_without_trial` and `impossible_dates`: rows of this load that need a person's attention
 - `load_audit`: each table's rows before, added and after
 - `key_checks`: pass or fail for each primary and foreign key
@@ -156,9 +156,10 @@ def _load_trials(draft: Draft, staging: DataFrame, rules: LoadRules, knows_all_n
         keys = normalize.with_organization_id(sponsors, organizations, rules)
         start = next_id(draft.stored("trials"), "trial_id")
         numbered = assign_ids(keys, ["source_row", "organization_id"], "trial_id", start)
+        load_id = F.lit(draft.load_id).cast("string").alias("load_id")
         draft.append(
             trials=conform(typed.join(numbered, "source_row"), SCHEMAS["trials"]),
-            trial_sources=numbered.select("trial_id", "source_row"),
+            trial_sources=numbered.select("trial_id", load_id, "source_row"),
         )
 
     def write_findings() -> None:

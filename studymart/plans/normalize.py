@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from studymart.functions.dates import is_impossible_date, parse_partial_date
 from studymart.functions.text import LIST_SEPARATOR
 from studymart.operators.joins import skew_join
+from studymart.operators.ranking import count_by, sum_by
 from studymart.operators.reshape import explode_list
 from studymart.schemas import ORGANIZATION_COLUMNS, Listing
 
@@ -116,6 +117,31 @@ def require_possible_dates(staging: DataFrame) -> None:
         raise ImpossibleDateError(f"row {example.source_row} starts on {example.start_date}")
 
 
+def trials_per_title(staging: DataFrame) -> DataFrame:
+    """How many `trials` a load by name makes for each `brief_title`, the null one included."""
+    classes = count_by(organization_values(staging).distinct(), "organization_name", name="trials")
+    named = typed_records(staging).select("source_row", "brief_title", "organization_name")
+    return sum_by(skew_join(named, classes, "organization_name"), "brief_title", name="trials")
+
+
+def title_names(
+    records: DataFrame, listing: Listing, rules: LoadRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each non-null `brief_title` once with every name that a record of that title lists."""
+    listed = listed_values(records, listing, "brief_title", rules=rules)
+    return listed.select("brief_title", listing.name_column).dropna().distinct()
+
+
+def links_per_trial(staging: DataFrame, listing: Listing) -> DataFrame:
+    """`title_names` with the `links` that each trial of the title gets for the name."""
+    pairs, name = title_names(staging, listing), listing.name_column
+    if not listing.details:
+        return pairs.withColumn("links", F.lit(1))
+    listed = listed_values(staging, listing)
+    rows_of_name = count_by(listed.distinct(), name, name="links")
+    return skew_join(pairs, rows_of_name, name, probe=listed).select(*pairs.columns, "links")
+
+
 def names_by_title(
     records: DataFrame, trials: DataFrame, listing: Listing, rules: LoadRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -124,11 +150,9 @@ def names_by_title(
     Records are reduced to distinct (title, name) first, so that m records and m trials of one
     title never meet as m * m rows.
     """
-    name = listing.name_column
-    listed = listed_values(records, listing, "brief_title", rules=rules)
-    title_names = listed.select("brief_title", name).distinct()
     titled = trials.select("trial_id", "brief_title")
-    return skew_join(titled, title_names, "brief_title").select("trial_id", name)
+    named = skew_join(titled, title_names(records, listing, rules), "brief_title")
+    return named.select("trial_id", listing.name_column)
 
 
 def links_by_title(

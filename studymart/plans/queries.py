@@ -14,7 +14,7 @@ from studymart.operators.joins import skew_join
 from studymart.operators.keys import next_id
 from studymart.operators.ranking import count_by
 from studymart.operators.reshape import stack
-from studymart.plans import ingest, links, load, normalize, refresh, revisions
+from studymart.plans import ingest, links, load, normalize, revisions
 from studymart.plans.ingest import IngestRules, OnBadRecord
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.reports.dashboard import joined_names
@@ -28,7 +28,7 @@ from studymart.schemas import (
     Listing,
 )
 from studymart.sources import exports
-from studymart.sources.tables import read_model, read_staging, read_table, working_copy
+from studymart.sources.tables import read_staging, read_table, working_copy
 from studymart.sources.warehouse import Release, scratch_warehouse
 
 SAMPLE_ROWS = 1000
@@ -212,12 +212,6 @@ def trial_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_warehouse(spark).publish(status_history=periods).read("status_history")
 
 
-def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all standard reports over the model, and list their lines together."""
-    release = refresh.refresh_reports(read_model(spark, data_dir), scratch_warehouse(spark))
-    return refresh.report_lines(refresh.stored_reports(release))
-
-
 def _stage_archive(spark: SparkSession, data_dir: str, clean: bool = False) -> Release:
     draft = scratch_warehouse(spark).draft()
     lines = exports.archived_lines(read_table(spark, data_dir, "export_lines"))

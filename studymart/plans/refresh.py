@@ -44,18 +44,12 @@ def process_export(
     ingest.stage_folder(draft, export_folder, ingest_rules)
     load.load_tables(draft, draft.read(STAGING), rules=load_rules)
     load.verify_load(draft)
-    _write_reports(draft, Model(draft.read))
-    release = draft.publish()
-    if warehouse.database:
-        publish_activity_view(warehouse.spark, warehouse.database)
-    return release
+    return _publish_with_reports(draft, Model(draft.read))
 
 
 def refresh_reports(model: Model, warehouse: Warehouse) -> Release:
     """Replace the standard reports in one release, each as a table named `report_<name>`."""
-    draft = warehouse.draft()
-    _write_reports(draft, model)
-    return draft.publish()
+    return _publish_with_reports(warehouse.draft(), model)
 
 
 def stored_reports(release: Release) -> dict[str, DataFrame]:
@@ -83,9 +77,13 @@ def publish_activity_view(spark: SparkSession, database: str) -> str:
     return view
 
 
-def _write_reports(draft: Draft, model: Model) -> None:
+def _publish_with_reports(draft: Draft, model: Model) -> Release:
     def write(name: str) -> None:
         draft.replace(**{REPORT_PREFIX + name: standard.REPORTS[name](model)})
 
     with scratch_scope(draft.spark):
         in_parallel(draft.spark, [partial(write, name) for name in standard.REPORTS])
+    release = draft.publish()
+    if release.warehouse.database and "trials" in release:
+        publish_activity_view(draft.spark, release.warehouse.database)
+    return release

@@ -4,7 +4,6 @@ Generated ids are stated too, since the jobs assign them in a fixed order.
 """
 
 from studymart.functions.sql import PARSED_START, START_SHAPE, pieces_of
-from studymart.reports import sql as reports
 from studymart.schemas import MODEL_TABLES, RECORD_COLUMNS
 
 CSV_FIELD = '("(?:[^"]|"")*"|[^",]*)'
@@ -328,28 +327,3 @@ SELECT
     count(*) AS submissions
 FROM numbered GROUP BY organization_full_name, brief_title, period_no, overall_status
 """
-
-_TOTALS = {
-    "total_trials": reports.TOTAL_TRIALS,
-    "total_organizations": reports.TOTAL_ORGANIZATIONS,
-    "total_conditions": reports.TOTAL_CONDITIONS,
-    "total_interventions": reports.TOTAL_INTERVENTIONS,
-}
-_LABELLED = {
-    "by_phase": reports.TRIALS_BY_PHASE,
-    "by_study_type": reports.TRIALS_BY_STUDY_TYPE,
-    "by_class": reports.TRIALS_BY_ORGANIZATION_CLASS,
-    "organization_activity": reports.ORGANIZATION_ACTIVITY,
-    "top_organizations": reports.TOP_ORGANIZATIONS,
-    "top_conditions": reports.TOP_CONDITIONS,
-    "top_interventions": reports.TOP_INTERVENTIONS,
-}
-_REPORT_LINES = " UNION ALL ".join(
-    [
-        f"SELECT 'top_pairs', * FROM ({reports.TOP_CONDITION_INTERVENTION_PAIRS})",
-        *(f"SELECT '{name}', #1, NULL, #2 FROM ({query})" for name, query in _LABELLED.items()),
-        *(f"SELECT '{name}', NULL, NULL, #1 FROM ({query})" for name, query in _TOTALS.items()),
-    ]
-)
-
-REPORT_SUITE = f"FROM ({_REPORT_LINES}) lines(report, label, label_2, total)"

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymart.functions.text import LIST_SEPARATOR
+from studymart.functions.text import LIST_SEPARATOR, named_items
 from studymart.model import Model
 from studymart.operators.joins import skew_join
-from studymart.operators.ranking import count_by, sum_by, top_k
+from studymart.operators.ranking import count_by, largest_first, sum_by, top_k
 from studymart.operators.reshape import stack
 from studymart.reports import standard
 from studymart.reports.standard import TOP_NAMES
@@ -57,6 +57,19 @@ def _among_leaders(rows: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
     return rows.join(names, F.col(name).eqNullSafe(F.col("leader")), "left_semi")
 
 
+def trials_by_age_group(model: Model) -> DataFrame:
+    """Per age group: the trials that admit it, and those that admit no other."""
+    combinations = count_by(model["trials"], "standard_age", name="trials")
+    groups = named_items("standard_age", ",")
+    only_group = F.when(F.size(groups) == 1, F.col("trials")).otherwise(0)
+    counts = (
+        combinations.withColumn("age_group", F.explode(groups))
+        .groupBy("age_group")
+        .agg(F.sum("trials").alias("trials"), F.sum(only_group).alias("exclusive_trials"))
+    )
+    return largest_first(counts, "trials")
+
+
 def joined_names(listing: Listing) -> Column:
     """Aggregate: a trial's distinct names in order, as one list text named `<name column>s`."""
     names = F.sort_array(F.collect_set(listing.name_column))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from studymart.audits.integrity import key_values
 from studymart.operators.sampling import first_rows
-from studymart.plans.refresh import publish_activity_view
+from studymart.plans import refresh
+from studymart.plans.revisions import status_periods
 from studymart.reports import dashboard, sponsors, staging, standard, trends
 from studymart.schemas import PRIMARY_KEYS
 from studymart.sources import catalog
@@ -83,7 +84,13 @@ def top_condition_intervention_pairs(spark: SparkSession, data_dir: str) -> Data
 def organization_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the live view of trials per organization name over the folder's tables; read it."""
     database = attach_tables(spark, data_dir, ["trials", "organizations"])
-    return catalog.scan_table(spark, publish_activity_view(spark, database))
+    return catalog.scan_table(spark, refresh.publish_activity_view(spark, database))
+
+
+def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all standard reports over the model, and list their lines together."""
+    release = refresh.refresh_reports(read_model(spark, data_dir), scratch_warehouse(spark))
+    return refresh.report_lines(refresh.stored_reports(release))
 
 
 def phases_for_top_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +103,11 @@ def study_types_for_top_organizations(spark: SparkSession, data_dir: str) -> Dat
     return dashboard.study_types_for_top_organizations(read_model(spark, data_dir))
 
 
+def trials_by_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trials admit children, adults and older adults, and how many only those."""
+    return dashboard.trials_by_age_group(read_model(spark, data_dir))
+
+
 def filter_model(spark: SparkSession, data_dir: str, selection: Column | None = None) -> DataFrame:
     """The keys of all rows that a selection keeps; by default, interventional trials from 2015."""
     if selection is None:
@@ -141,6 +153,11 @@ def intervention_phase_progression(spark: SparkSession, data_dir: str) -> DataFr
     return trends.phase_progression(read_model(spark, data_dir))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often studies move from one recruitment status to another, and after how long."""
+    return trends.status_transitions(status_periods(read_table(spark, data_dir, "staging_feed")))
+
+
 def organization_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organization's volume, time span, breadth and leading condition."""
     return sponsors.portfolios(read_model(spark, data_dir))

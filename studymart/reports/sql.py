@@ -1,6 +1,7 @@
 """DuckDB SQL that states what the queries in this package return. The tests compare both."""
 
 from studymart.functions.sql import pieces_of
+from studymart.plans.sql import TRIAL_STATUS_HISTORY
 
 _SPONSORED = "trials JOIN organizations USING (organization_id)"
 _ALL_TRIALS = "trials LEFT JOIN organizations USING (organization_id)"
@@ -85,6 +86,16 @@ SEMI JOIN ({TOP_ORGANIZATIONS}) leaders(leader) ON organization_name IS NOT DIST
 GROUP BY ALL
 """
 
+TRIALS_BY_AGE_GROUP = """
+WITH admitted AS (
+    SELECT DISTINCT trial_id, trim(unnest(string_split(standard_age, ',')), ' ') AS age_group
+    FROM trials
+)
+SELECT age_group, count(*) AS trials, count(*) FILTER (n = 1) AS exclusive_trials
+FROM (SELECT *, count(*) OVER (PARTITION BY trial_id) AS n FROM admitted WHERE age_group <> '')
+GROUP BY ALL
+"""
+
 FILTER_MODEL = """
 WITH kept AS (FROM trials WHERE study_type = 'INTERVENTIONAL' AND start_date >= DATE '2015-01-01'),
 studied AS (FROM trial_conditions SEMI JOIN kept USING (trial_id)),
@@ -208,6 +219,19 @@ WHERE regexp_full_match(part, 'PHASE[1-4]')
 GROUP BY intervention_name
 """
 
+STATUS_TRANSITIONS = f"""
+SELECT
+    status AS from_status, to_status, count(*) AS moves,
+    avg(floor(epoch(valid_to)) - floor(epoch(valid_from))) / 86400 AS mean_days
+FROM (
+    SELECT *, lead(status) OVER (
+        PARTITION BY organization_full_name, brief_title ORDER BY period_no
+    ) AS to_status
+    FROM ({TRIAL_STATUS_HISTORY})
+)
+WHERE valid_to IS NOT NULL GROUP BY ALL
+"""
+
 ORGANIZATION_PORTFOLIO = f"""
 WITH {TRIAL_NAMES},
 favourite AS (
@@ -298,3 +322,28 @@ SELECT
     records / (SELECT count(DISTINCT source_row) FROM indexed) AS record_share
 FROM indexed GROUP BY heading
 """
+
+_TOTALS = {
+    "total_trials": TOTAL_TRIALS,
+    "total_organizations": TOTAL_ORGANIZATIONS,
+    "total_conditions": TOTAL_CONDITIONS,
+    "total_interventions": TOTAL_INTERVENTIONS,
+}
+_LABELLED = {
+    "by_phase": TRIALS_BY_PHASE,
+    "by_study_type": TRIALS_BY_STUDY_TYPE,
+    "by_class": TRIALS_BY_ORGANIZATION_CLASS,
+    "organization_activity": ORGANIZATION_ACTIVITY,
+    "top_organizations": TOP_ORGANIZATIONS,
+    "top_conditions": TOP_CONDITIONS,
+    "top_interventions": TOP_INTERVENTIONS,
+}
+_REPORT_LINES = " UNION ALL ".join(
+    [
+        f"SELECT 'top_pairs', * FROM ({TOP_CONDITION_INTERVENTION_PAIRS})",
+        *(f"SELECT '{name}', #1, NULL, #2 FROM ({query})" for name, query in _LABELLED.items()),
+        *(f"SELECT '{name}', NULL, NULL, #1 FROM ({query})" for name, query in _TOTALS.items()),
+    ]
+)
+
+REPORT_SUITE = f"FROM ({_REPORT_LINES}) lines(report, label, label_2, total)"

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from studymart.functions.text import named_items
 from studymart.operators.joins import skew_join
 from studymart.operators.pairs import Baskets
-from studymart.operators.ranking import count_by
-from studymart.plans.normalize import listed_values, organization_values
+from studymart.plans import normalize
 from studymart.reports.standard import PAIR_COLUMNS, TOP_PAIRS
 from studymart.schemas import CONDITIONS, INTERVENTIONS
 from studymart.sources.scratch import materialize_all
@@ -19,25 +18,13 @@ def top_pairs(staging: DataFrame, k: int = TOP_PAIRS) -> DataFrame:
     That model's bridges grow with the square of a shared title's rows, and with trials times
     descriptions of a name. Here each title is one basket, and both factors become weights.
     """
-    classes = count_by(organization_values(staging).distinct(), "organization_name", name="classes")
-    titles = staging.select(
-        "brief_title", F.col("organization_full_name").alias("organization_name")
-    ).dropna()
-    title_trials = (
-        skew_join(titles, classes, "organization_name")
-        .groupBy("brief_title")
-        .agg(F.sum("classes").alias("trials"))
+    conditions = normalize.title_names(staging, CONDITIONS)
+    trials = normalize.trials_per_title(staging)
+    listed = normalize.listed_values(staging, CONDITIONS, "brief_title")
+    sides = materialize_all(
+        skew_join(conditions, trials, "brief_title", probe=listed),
+        normalize.links_per_trial(staging, INTERVENTIONS),
     )
-    conditions = listed_values(staging, CONDITIONS, "brief_title")
-    left = skew_join(conditions.distinct(), title_trials, "brief_title", probe=conditions)
-
-    interventions = listed_values(staging, INTERVENTIONS, "brief_title")
-    described = interventions.select("intervention_name", "description").distinct()
-    descriptions = count_by(described, "intervention_name", name="descriptions")
-    title_names = interventions.select("brief_title", "intervention_name").dropna().distinct()
-    right = skew_join(title_names, descriptions, "intervention_name", probe=interventions)
-
-    sides = materialize_all(left, right.select("brief_title", "intervention_name", "descriptions"))
     return Baskets(*sides).top_pairs(k).toDF(*PAIR_COLUMNS)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.functions.dates import SECONDS_PER_DAY
 from studymart.functions.text import list_items
 from studymart.model import Model
 from studymart.operators.ranking import count_by, top_k_per_group
-from studymart.schemas import CONDITIONS, INTERVENTIONS, NUMBERED_PHASES
+from studymart.schemas import CONDITIONS, INTERVENTIONS, NUMBERED_PHASES, STUDY_KEY
+from studymart.sources.scratch import materialize
 
 
 def trials_by_start_year(model: Model) -> DataFrame:
@@ -106,3 +108,15 @@ def phase_progression(model: Model) -> DataFrame:
         .agg(F.count("*").alias("trials"), *(F.min(entry).alias(entry) for entry in entries))
         .withColumn("days_1_to_3", F.datediff("first_phase3", "first_phase1"))
     )
+
+
+def status_transitions(periods: DataFrame) -> DataFrame:
+    """From a status history: the moves between each two statuses, and the mean days before them."""
+    periods, period = materialize(periods), [*STUDY_KEY, "period_no"]
+    following = periods.selectExpr(*STUDY_KEY, "period_no - 1 AS period_no", "status AS to_status")
+    seconds = F.unix_seconds("valid_to") - F.unix_seconds("valid_from")
+    return (
+        periods.join(following, period)
+        .groupBy(F.col("status").alias("from_status"), "to_status")
+        .agg(F.count("*").alias("moves"), (F.avg(seconds) / SECONDS_PER_DAY).alias("mean_days"))
+    )

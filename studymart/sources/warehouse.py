@@ -129,15 +129,17 @@ class Warehouse:
         paths = [self.part_path(table, part) for part in stored.parts]
         return self.spark.read.schema(stored.schema).parquet(*paths)
 
-    def expose(self, release: Release, tables: Collection[str]) -> None:
-        """Point the database's views of these tables at the release's folders."""
+    def expose(self, release: Release, changed: Collection[str]) -> None:
+        """Give each table of a release a view in the database, repointing those that changed."""
 
         def point_view(table: str) -> None:
-            query = f"SELECT * FROM parquet.`{release.path(table)}`"
-            catalog.create_view(self.spark, f"{self.database}.{table}", query)
+            view = f"{self.database}.{table}"
+            if table in changed or not self.spark.catalog.tableExists(view):
+                query = f"SELECT * FROM parquet.`{release.path(table)}`"
+                catalog.create_view(self.spark, view, query)
 
         catalog.create_database(self.spark, self.database, f"{self.root}/database")
-        in_parallel(self.spark, [partial(point_view, table) for table in tables])
+        in_parallel(self.spark, [partial(point_view, table) for table in release.tables])
 
 
 class Draft:
@@ -147,6 +149,7 @@ class Draft:
         self, base: Release, load_id: str | None, batch: int | None, replacing: Collection[str]
     ):
         self.base = base
+        self.load_id = load_id
         self.spark = base.warehouse.spark
         self._warehouse = base.warehouse
         self._replacing = set(replacing)

@@ -13,6 +13,7 @@ from studymart.schemas import CONDITIONS, Listing
 from studymart.sources import exports
 from studymart.sources.scratch import materialize
 from studymart.sources.warehouse import Draft, Warehouse
+from studymart.streaming.redelivery import first_deliveries
 from studymart.streaming.sink import publish_stream
 
 
@@ -68,7 +69,6 @@ def look_up_trials(
     """Turn each submission, once, into typed trial rows with their stored organization.
 
     They are appended to `submitted_trials`, or to `unmatched_submissions` if the name is unknown.
-    Redelivery has no time limit, so the ids seen are kept without a watermark.
     """
 
     def look_up(draft: Draft, batch: DataFrame) -> None:
@@ -80,5 +80,5 @@ def look_up_trials(
             unmatched_submissions=trials.where(~is_matched),
         )
 
-    submissions = normalize.typed_records(feed, "submission_id").dropDuplicates(["submission_id"])
+    submissions = first_deliveries(normalize.typed_records(feed, "submission_id"))
     return publish_stream(submissions, warehouse, "submitted_trials", look_up, every=every)

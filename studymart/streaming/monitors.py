@@ -11,6 +11,7 @@ from studymart.plans.revisions import latest_versions, recency
 from studymart.schemas import STUDY_KEY
 from studymart.sources.scratch import materialize
 from studymart.sources.warehouse import Draft, Release, Warehouse
+from studymart.streaming.redelivery import first_deliveries
 from studymart.streaming.sink import publish_stream
 
 LATE_AFTER_HOURS = 168
@@ -58,15 +59,14 @@ def track_daily_submissions(
         draft.replace(daily_submissions=counts)
 
     delay = F.unix_micros("posted_at") - F.unix_micros("submitted_at")
+    submissions = feed.where(F.col("submitted_at").isNotNull()).select(
+        "submission_id",
+        utc_day("submitted_at").alias("submitted_day"),
+        "organization_class",
+        (delay > late_after_hours * MICROSECONDS_PER_HOUR).alias("is_late"),
+    )
     counts = (
-        feed.where(F.col("submitted_at").isNotNull())
-        .select(
-            "submission_id",
-            utc_day("submitted_at").alias("submitted_day"),
-            "organization_class",
-            (delay > late_after_hours * MICROSECONDS_PER_HOUR).alias("is_late"),
-        )
-        .dropDuplicates(["submission_id"])
+        first_deliveries(submissions)
         .groupBy("submitted_day", "organization_class")
         .agg(F.count_if(~F.col("is_late")).alias("on_time"), F.count_if("is_late").alias("late"))
     )

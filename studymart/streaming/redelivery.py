@@ -1,0 +1,22 @@
+"""Dropping the copies that a feed with at-least-once delivery sends."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each `submission_id` once. A copy may come at any time, so no watermark expires the ids seen.
+
+    Spark's streaming deduplication sends all copies of an id to one task. They are thinned out
+    where they are read, so that a storm of redeliveries doesn't pile up there.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_copies = np.unique(batch["submission_id"], return_index=True)
+            yield batch.take(first_copies)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["submission_id"])

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from studymart.operators import pagerank
+from studymart.operators import components, pagerank
 from studymart.operators.communities import basket_communities
 from studymart.operators.components import connected_components, star_edges
 from studymart.operators.similarity import one_edit_edges, similar_sets
@@ -14,12 +14,17 @@ from tests.brute_force import edit_distance, exact_pagerank, lowest_reachable
 from tests.helpers import frame, rows_of
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("edges_seen_at_once", [1, 10_000])
+def test_components_of_a_long_chain_a_hub_and_stray_edges(spark, monkeypatch, edges_seen_at_once):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_seen_at_once)
+    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 1)
+
     rng = Random(0)
-    chain = rng.sample(range(2**40, 2**40 + 1000), 200)
+    chain = rng.sample(range(2**60, 2**60 + 1000), 200)
     edges = [*zip(chain, chain[1:]), *((-5, leaf) for leaf in range(1000, 1300))]
     edges += [tuple(rng.sample(range(200), 2)) for _ in range(100)]
-    found = connected_components(frame(spark, "a long, b long", edges))
+    found = connected_components(frame(session, "a long, b long", edges))
     assert dict(rows_of(found)) == lowest_reachable(edges)
 
 

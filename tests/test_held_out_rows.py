@@ -1,5 +1,7 @@
 """What a model is scored against never reaches it, and it copes with very little to learn from."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from studymart.learning import early_stop, headings, purpose, recommendations, s
 from studymart.learning.evaluation import DEFAULT_CUTOFF, started_before
 from studymart.model import Model
 from studymart.sources.tables import read_model, read_staging
-from tests.helpers import bag, rows_of
+from tests.helpers import bag, rows_of, table
 
 
 @pytest.fixture
@@ -52,12 +54,23 @@ def test_suggestions_ignore_the_headings_of_scored_records(spark, awkward_dir):
     assert original.quality["hit_rate"] > altered.quality["hit_rate"] == 0
 
 
-def test_recommendations_ignore_later_trials(model):
-    original, altered = (
-        recommendations.recommend_conditions(it).rows
-        for it in (model, rewrite_later_trials(model, "organization_id", None))
-    )
-    assert bag(original) == bag(altered)
+def test_later_trials_decide_the_hit_rate_but_not_the_recommendations(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SLOTS_PER_CHUNK", 2)
+    earlier = [(1, [10, 11]), (2, [10, 11]), (3, [10]), (4, [20, 21]), (5, [20])]
+    # Organization 3 takes up what it is offered, 5 something else, and 9 has no history.
+    later = [(3, [11]), (5, [11]), (9, [10]), (1, [10, 99]), *[(9, [20, 10])] * 5]
+    studies = [(date(2019, 12, 31), *it) for it in earlier]
+    studies += [(DEFAULT_CUTOFF, *it) for it in later]
+    trials = [
+        {"trial_id": n, "start_date": start, "organization_id": sponsor}
+        for n, (start, sponsor, _) in enumerate(studies)
+    ]
+    links = [(n, condition) for n, (*_, listed) in enumerate(studies) for condition in listed]
+    tables = {"trials": trials, "trial_conditions": links}
+
+    result = recommendations.recommend_conditions(Model(lambda it: table(spark, it, tables[it])), 1)
+    assert dict(rows_of(result.rows.drop("place"))) == {1: 20, 2: 20, 3: 11, 4: 10, 5: 10}
+    assert result.quality == {"testable_organizations": 2, "hit_rate": 0.5}
 
 
 def test_trials_that_are_all_alike_can_be_learned_from(model):
