@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studymart.model import Model
 from studymart.operators.itemsets import frequent_itemsets
 from studymart.operators.joins import skew_join
-from studymart.operators.pairs import Baskets
+from studymart.operators.pairs import Baskets, frequent_inner_pairs
 from studymart.operators.ranking import count_by
 from studymart.schemas import CONDITIONS, INTERVENTIONS
 from studymart.sources.scratch import materialize, materialize_all
@@ -66,7 +66,7 @@ def condition_intervention_lift(model: Model, min_trials: int = 5) -> DataFrame:
 def condition_cooccurrence(model: Model, min_trials: int = 2) -> DataFrame:
     """Pairs of conditions studied in the same trials, with the Jaccard overlap of their trials."""
     conditions = materialize(model.trial_names(CONDITIONS))
-    frequent = Baskets(conditions).frequent_pairs(min_trials)
+    frequent = frequent_inner_pairs(conditions, min_trials)
     pairs, totals = materialize_all(
         frequent.toDF("condition_a", "condition_b", "trials"),
         count_by(conditions, "condition_name", name="trials"),

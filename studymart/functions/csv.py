@@ -17,9 +17,6 @@ _FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 # With a null marker that no export holds, only an unquoted empty field is read as null.
 _READ_OPTIONS = {"escape": '"', "nullValue": "\x00", "mode": "FAILFAST"}
 
-# Spark's parser drops NUL inside quotes and takes U+FFFF for the end of its input.
-_MISREAD_CHARACTERS = "\x00\uffff"
-
 
 def quote_count(text: Column) -> Column:
     """The number of double quotes in the text."""
@@ -43,7 +40,8 @@ def separator_count(text: Column) -> Column:
 
 def parse_record(text: Column, schema: StructType) -> Column:
     """A well-formed record as a struct of the schema's text fields, with no value altered."""
-    misread = text.rlike(f"[{_MISREAD_CHARACTERS}]")
+    # Spark's parser drops NUL inside quotes and takes U+FFFF for the end of its input.
+    misread = text.contains("\x00") | text.contains("\uffff")
     return F.when(misread, _split_fields(text, schema)).otherwise(
         F.from_csv(text, schema.simpleString(), _READ_OPTIONS)
     )

@@ -1,6 +1,8 @@
 """Delimited lists and name folding."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,13 +40,16 @@ def named_items(text: Column | str, separator: str = LIST_SEPARATOR) -> Column:
 
 def squeeze_blanks(text: Column | str, blanks: str = BLANKS) -> Column:
     """Turn every run of `blanks` into one space and drop the outer spaces."""
-    # Lone spaces are left unmatched, which spares most of the work.
-    return F.trim(F.regexp_replace(text, f"[{blanks}](?:[{blanks}]++|(?<! ))", " "))
+    text = as_column(text)
+    # Most text needs nothing done, and a search for bytes tells that much faster than a pattern.
+    signs = ["  ", *blanks.replace(" ", "")]
+    is_untidy = reduce(or_, map(text.contains, signs))
+    return F.trim(F.when(is_untidy, F.regexp_replace(text, f"[{blanks}]+", " ")).otherwise(text))
 
 
 def fold_name(name: Column | str, blanks: str = BLANKS) -> Column:
     """A key under which spellings that differ only in case or spacing are equal."""
-    return squeeze_blanks(F.lower(name), blanks)
+    return F.lower(squeeze_blanks(name, blanks))
 
 
 def words(text: Column | str) -> Column:

@@ -2,9 +2,10 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ DESIGN = (
     "standard_age",
     "organization_class",
 )
-HASHED_FEATURES = 2**14
+# The registry's codes make a few dozen traits; the limit only keeps stray values out of the model.
+MAX_TRAITS = 1000
 # Precision of the Gaussian prior on each coefficient; its pull fades as the data grows.
 PRIOR_PRECISION = 5.0
 
@@ -40,7 +42,7 @@ def predict_early_stop(model: Model, cutoff: date = DEFAULT_CUTOFF) -> Predictio
     own_columns = [column for column in DESIGN if column != "organization_class"]
     trials = model.sponsored_trials(*own_columns, "status", "start_date", how="left").select(
         "trial_id",
-        F.struct(*DESIGN).alias("design"),
+        F.array(*(F.concat_ws("=", F.lit(column), column) for column in DESIGN)).alias("design"),
         label.alias("label"),
         (label.isNotNull() & started_before(cutoff)).alias("in_training"),
     )
@@ -66,17 +68,10 @@ def _design_risks(training: DataFrame, designs: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to fit; Laplace's rule gives a flat risk.
         return designs.withColumn("risk", F.lit(((stopped or 0) + 1) / ((trials or 0) + 2)))
 
+    traits = CountVectorizer(inputCol="design", outputCol="features", vocabSize=MAX_TRAITS)
     regression = LogisticRegression(
         weightCol="trials", regParam=PRIOR_PRECISION / trials, standardization=False, tol=1e-4
-    ).fit(_with_features(training))
-    risk = vector_to_array(F.col("probability"))[1]
-    return regression.transform(_with_features(designs)).select("design", risk.alias("risk"))
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    # A missing value says something too, so it becomes a category of its own.
-    categories = rows.select("*", "design.*").fillna("(missing)", list(DESIGN))
-    hasher = FeatureHasher(
-        inputCols=list(DESIGN), outputCol="features", numFeatures=HASHED_FEATURES
     )
-    return hasher.transform(categories)
+    fitted = Pipeline(stages=[traits, regression]).fit(training)
+    risk = vector_to_array(F.col("probability"))[1]
+    return fitted.transform(designs).select("design", risk.alias("risk"))

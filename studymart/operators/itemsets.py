@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
-from studymart.operators.pairs import Baskets
+from studymart.operators.pairs import frequent_inner_pairs
 from studymart.operators.ranking import count_by
 from studymart.operators.reshape import stack
 from studymart.sources.scratch import materialize
@@ -29,7 +29,7 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int, max_size: int) -> Da
     for size in range(2, max_size + 1):
         # Two frequent sets that differ only in their last item make a set one larger.
         family = F.struct("basket", F.slice("items", 1, size - 2).alias("stem"))
-        pairs = Baskets(held.select(family.alias("family"), "items")).frequent_pairs(min_baskets)
+        pairs = frequent_inner_pairs(held.select(family.alias("family"), "items"), min_baskets)
         larger = materialize(
             pairs.withColumn("items", F.array_union("left_item", "right_item"))
         ).withColumnRenamed("together", "baskets")

@@ -1,8 +1,8 @@
 """Exact counts of items that occur together in baskets, such as the conditions of a trial.
 
 An ordinary basket is narrow, so listing its pairs costs a bounded amount per item. A wide basket
-has too many pairs to list. It still counts in full: each operation rules out, exactly, the pairs
-that can't be in its result, and looks the remaining ones up in the wide basket.
+has too many pairs to list. It still counts in full: items put off their widest baskets, the pairs
+that can be in the result are found without them, and those pairs are then looked up in them.
 """
 
 from functools import cached_property
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import sum_by, top_k, top_k_per_group
 from studymart.operators.reshape import stack
-from studymart.sources.scratch import materialize
+from studymart.sources.scratch import materialize, materialize_all
 
 # A basket is wide if either side has more items than this. It is also the side of a tile.
 NARROW_ITEMS = 128
-# Up to this limit Spark trims a per-group ranking before the shuffle.
-MAX_DEFERRED_BASKETS = 1000
+# Each basket put off costs a lookup per pair. An item's further wide baskets are paired in tiles.
+MAX_DEFERRED_BASKETS = 16
 
 _PAIR = ("left_item", "right_item")
 
@@ -27,151 +27,154 @@ class Baskets:
     """Two kinds of item in shared baskets. A pair is one left and one right item of a basket.
 
     Each side has the columns (basket, item) in that order, unique together, and optionally a
-    third with a positive weight. A pair's `together` sums the product of its weights over its
-    baskets. Results have the columns left_item, right_item and together. Both sides are read
-    more than once, so pass materialized tables.
-
-    Without `right`, the left items are paired among themselves, the lower one first.
+    third with a positive weight. Results have the columns left_item, right_item and `together`,
+    which sums the product of the two weights over the pair's baskets. Both sides are read more
+    than once, so pass materialized tables.
     """
 
-    def __init__(
-        self, left: DataFrame, right: DataFrame | None = None, narrow_items: int = NARROW_ITEMS
-    ):
+    def __init__(self, left: DataFrame, right: DataFrame):
         self._left = _as_side(left, "left")
-        self._right = _as_side(left if right is None else right, "right")
-        self._one_kind = right is None
-        self._narrow_items = narrow_items
+        self._right = _as_side(right, "right")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """The pairs of unweighted items that share at least `min_baskets` baskets.
 
-        Such a pair still meets somewhere if its left item skips any `min_baskets - 1` baskets, so
-        each item skips its widest ones (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+        Such a pair still meets somewhere if its left item puts off any `min_baskets - 1` baskets
+        (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
         """
-        if self._wide is None or min_baskets < 2:
-            pairs = self._count(self._left, self._right)
+        if self._wide is None:
+            pairs = self._count(self._left)
         else:
-            deferred = self._widest_baskets(min(min_baskets - 1, MAX_DEFERRED_BASKETS))
-            pairs = self._add_deferred(self._count_without(deferred), deferred)
+            deferred, listed = self._defer_widest(min_baskets - 1)
+            pairs = self._add_deferred(self._count(listed), deferred)
         return pairs.where(F.col("together") >= min_baskets)
 
     def top_partners(self, k: int) -> DataFrame:
-        """For each unweighted left item, the k right items it meets most, with their `place`.
-
-        Partners that an item meets only in its widest basket all tie at one, so of these only
-        that basket's k lowest can place.
-        """
-        if self._wide is None:
-            pairs = self._count(self._left, self._right)
-        else:
-            deferred = self._widest_baskets(1)
-            in_wide = skew_join(self._right, self._wide, "basket", "left_semi")
-            lowest = top_k_per_group(in_wide, ["basket"], "right_weight", "right_item", k)
-            fillers = skew_join(deferred, lowest, "basket").select(
-                *_PAIR, F.lit(0).alias("together")
-            )
-            candidates = stack([self._count_without(deferred), fillers])
-            pairs = self._add_deferred(sum_by(candidates, *_PAIR, name="together"), deferred)
-        return top_k_per_group(pairs, ["left_item"], "together", "right_item", k)
+        """For each left item, the k right items with the largest `together`, and their `place`."""
+        return _best_partners(self._contenders(k), k)
 
     def top_pairs(self, k: int) -> DataFrame:
-        """The k pairs with the largest `together`, largest first. Items may be null.
-
-        If there are wide baskets, the most promising items are counted first. Their k-th pair sets
-        a bar, and items whose best conceivable pair stays below it are never paired.
-        """
-        left, right = self._left, self._right
-        if self._wide is not None:
-            left_bounds = _upper_bounds(left, "left", right, "right")
-            right_bounds = _upper_bounds(right, "right", left, "left")
-            promising = self._count(
-                _only(left, top_k(left_bounds, "bound", k), "left_item"),
-                _only(right, top_k(right_bounds, "bound", k), "right_item"),
+        """The k pairs with the largest `together`, largest first."""
+        baskets = self if self._wide is None else self._without_rare_items(k)
+        return top_k(baskets._contenders(k), "together", k)
+
+    def _without_rare_items(self, k: int) -> "Baskets":
+        """Leave out items too rare to reach the k-th best pair among the commonest items."""
+        sides = {"left": self._left, "right": self._right}
+        totals = materialize_all(*(_item_totals(entries, side) for side, entries in sides.items()))
+
+        def among(*items: DataFrame) -> Baskets:
+            kept = (
+                skew_join(entries, own, f"{side}_item", "left_semi", match_nulls=True)
+                for (side, entries), own in zip(sides.items(), items)
             )
-            leaders = top_k(promising, "together", k).collect()
-            if len(leaders) == k:
-                bar, bound, item = leaders[-1], F.col("bound"), F.col("left_item")
-                wins_tie = (bound == bar.together) & (item.isNull() | (item <= bar.left_item))
-                may_place = (bound > bar.together) | wins_tie
-                left = _only(left, left_bounds.where(may_place), "left_item")
-                right = _only(right, right_bounds.where(bound >= bar.together), "right_item")
-        return top_k(self._count(left, right), "together", k)
+            return Baskets(*materialize_all(*kept))
+
+        commonest = among(*(top_k(own, "total", k) for own in totals))
+        leaders = top_k(commonest._contenders(k), "together", k).collect()
+        if len(leaders) < k:
+            return self
+        bar = leaders[-1].together
+        heaviest = [partners.agg(F.max("heaviest")).first()[0] for partners in reversed(totals)]
+        least_totals = [bar // weight for weight in heaviest]
+        return among(*(own.where(f"total >= {least}") for own, least in zip(totals, least_totals)))
+
+    def _contenders(self, k: int) -> DataFrame:
+        """Pairs with their exact counts, among them each left item's best k.
+
+        Items that put off the same baskets gain the same from them. So the best k partners by
+        those baskets alone are found once for all such items, and no other partner that is met
+        only there can place.
+        """
+        if self._wide is None:
+            return self._count(self._left)
+        deferred, listed = self._defer_widest(MAX_DEFERRED_BASKETS)
+        signature = F.sort_array(F.collect_list(F.struct("basket", "left_weight")))
+        items = materialize(deferred.groupBy("left_item").agg(signature.alias("signature")))
+        kinds = items.select("signature").distinct()
+        stand_ins = materialize(kinds.selectExpr("signature AS left_item", "inline(signature)"))
+        best = _best_partners(self._count(stand_ins), k).withColumnRenamed("left_item", "signature")
+        fillers = skew_join(items, best, "signature").selectExpr(*_PAIR, "0 AS together")
+        candidates = sum_by(stack([self._count(listed), fillers]), *_PAIR, name="together")
+        return self._add_deferred(candidates, deferred)
 
     @cached_property
     def _wide(self) -> DataFrame | None:
-        return self._wide_baskets(self._left, self._right)
-
-    def _wide_baskets(self, left: DataFrame, right: DataFrame) -> DataFrame | None:
         """The wide baskets with the size of both sides; None if there are none."""
-        entries = stack([left, right])
-        sizes = entries.groupBy("basket").agg(
-            F.count("left_weight").alias("left_size"), F.count("right_weight").alias("right_size")
-        )
-        wide = sizes.where(F.greatest("left_size", "right_size") > self._narrow_items)
+        sizes = _basket_sizes(self._left, self._right)
+        wide = sizes.where(F.greatest("left_size", "right_size") > NARROW_ITEMS)
         return materialize(wide) if wide.count() else None
 
-    def _count(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Pair up some of the entries. What is left of a wide basket is spread over tasks."""
-        wide = self._wide
-        if wide is not None:
-            remains = (skew_join(side, wide, "basket", "left_semi") for side in (left, right))
-            wide = self._wide_baskets(*remains)
-        if wide is None:
-            pairs = left.join(right, "basket")
+    def _defer_widest(self, per_item: int) -> tuple[DataFrame, DataFrame]:
+        """Split the left entries into those in each item's widest baskets, and the others."""
+        in_wide = skew_join(self._left, self._wide, "basket")
+        most = min(per_item, MAX_DEFERRED_BASKETS)
+        widest = top_k_per_group(in_wide, ["left_item"], "right_size", "basket", most)
+        deferred = materialize(widest.select(self._left.columns))
+        entry = ["basket", "left_item"]
+        listed = skew_join(self._left, deferred, entry, "left_anti", match_nulls=True)
+        return deferred, materialize(listed)
+
+    def _count(self, left: DataFrame) -> DataFrame:
+        """Pair some left entries with the right side, spreading wide baskets over many tasks."""
+        if self._wide is None:
+            pairs = left.join(self._right, "basket")
         else:
-            tiled_left = self._tiled(left, wide, "left", "right")
-            tiled_right = self._tiled(right, wide, "right", "left")
-            tile = ["basket", "left_tile", "right_tile"]
+            sides = [skew_join(it, self._wide, "basket", "left_semi") for it in (left, self._right)]
+            sizes = materialize(_basket_sizes(*sides))
             # A broadcast join would pair all of a basket's tiles in the task that scans it.
-            pairs = tiled_left.join(tiled_right.hint("merge"), tile)
-        if self._one_kind:
-            pairs = pairs.where(F.col("left_item") < F.col("right_item"))
-        together = F.sum(F.col("left_weight") * F.col("right_weight"))
-        return pairs.groupBy(*_PAIR).agg(together.alias("together"))
-
-    def _tiled(self, entries: DataFrame, wide: DataFrame, side: str, other: str) -> DataFrame:
-        def tiles(of: str) -> Column:
-            return F.greatest(F.ceil(F.col(f"{of}_size") / self._narrow_items), F.lit(1))
-
-        return skew_join(entries, wide, "basket", "left").select(
-            *entries.columns,
-            (F.pmod(F.xxhash64(f"{side}_item"), tiles(side)) + 1).alias(f"{side}_tile"),
-            F.explode(F.sequence(F.lit(1), tiles(other))).alias(f"{other}_tile"),
-        )
-
-    def _widest_baskets(self, per_item: int) -> DataFrame:
-        in_wide = skew_join(self._left, self._wide, "basket")
-        widest = top_k_per_group(in_wide, ["left_item"], "right_size", "basket", per_item)
-        return materialize(widest.select("basket", "left_item"))
-
-    def _count_without(self, deferred: DataFrame) -> DataFrame:
-        listed = self._left.join(deferred, ["basket", "left_item"], "left_anti")
-        return self._count(materialize(listed), self._right)
+            pairs = _tiled(left, sizes, "left", "right").join(
+                _tiled(self._right, sizes, "right", "left").hint("merge"),
+                ["basket", "left_tile", "right_tile"],
+            )
+        return pairs.groupBy(*_PAIR).agg(F.expr("sum(left_weight * right_weight) AS together"))
 
     def _add_deferred(self, candidates: DataFrame, deferred: DataFrame) -> DataFrame:
         """Complete the candidates' counts by looking each one up in its deferred baskets."""
         candidates = materialize(candidates)
-        lookups = skew_join(candidates.select(*_PAIR), deferred, "left_item")
-        found = skew_join(lookups, self._right, ["basket", "right_item"], "left_semi")
-        late = found.select(*_PAIR, F.lit(1).alias("together"))
+        lookups = skew_join(candidates.select(*_PAIR), deferred, "left_item", match_nulls=True)
+        found = skew_join(lookups, self._right, ["basket", "right_item"], match_nulls=True)
+        late = found.selectExpr(*_PAIR, "left_weight * right_weight AS together")
         return sum_by(stack([candidates, late]), *_PAIR, name="together")
 
 
+def frequent_inner_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """`Baskets.frequent_pairs` among items of one kind: each pair once, the lower item first."""
+    return Baskets(entries, entries).frequent_pairs(min_baskets).where("left_item < right_item")
+
+
 def _as_side(entries: DataFrame, side: str) -> DataFrame:
     basket, item, *weight = entries.columns
-    return entries.select(
-        F.col(basket).alias("basket"),
-        F.col(item).alias(f"{side}_item"),
-        (F.col(weight[0]) if weight else F.lit(1)).cast("long").alias(f"{side}_weight"),
+    return entries.selectExpr(
+        f"{basket} AS basket",
+        f"{item} AS {side}_item",
+        f"bigint({weight[0] if weight else 1}) AS {side}_weight",
     )
 
 
-def _upper_bounds(entries: DataFrame, side: str, partners: DataFrame, other: str) -> DataFrame:
-    """What each item would reach if one partner were the heaviest in all of its baskets."""
-    heaviest = partners.groupBy("basket").agg(F.max(f"{other}_weight").alias("heaviest"))
-    bound = F.sum(F.col(f"{side}_weight") * F.col("heaviest")).alias("bound")
-    return materialize(skew_join(entries, heaviest, "basket").groupBy(f"{side}_item").agg(bound))
+def _item_totals(entries: DataFrame, side: str) -> DataFrame:
+    return entries.groupBy(f"{side}_item").agg(
+        F.sum(f"{side}_weight").alias("total"), F.max(f"{side}_weight").alias("heaviest")
+    )
+
+
+def _basket_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    sizes = (F.count(f"{side}_weight").alias(f"{side}_size") for side in ("left", "right"))
+    return stack([left, right]).groupBy("basket").agg(*sizes)
+
+
+def _tiled(entries: DataFrame, sizes: DataFrame, side: str, other: str) -> DataFrame:
+    """Put each entry in one row or column of its basket's grid. A narrow basket is one tile."""
+
+    def tiles(of: str) -> Column:
+        return F.greatest(F.ceil(F.col(f"{of}_size") / NARROW_ITEMS), F.lit(1))
+
+    return skew_join(entries, sizes, "basket", "left").select(
+        *entries.columns,
+        (F.pmod(F.xxhash64(f"{side}_item"), tiles(side)) + 1).alias(f"{side}_tile"),
+        F.explode(F.sequence(F.lit(1), tiles(other))).alias(f"{other}_tile"),
+    )
 
 
-def _only(entries: DataFrame, items: DataFrame, item: str) -> DataFrame:
-    return materialize(skew_join(entries, items, item, "left_semi", match_nulls=True))
+def _best_partners(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k_per_group(pairs, ["left_item"], "together", "right_item", k)

@@ -132,7 +132,8 @@ def _with_common_spellings(tidy: DataFrame) -> DataFrame:
             return F.coalesce(F.try_element_at("fixes", key), name)
 
         names = F.array_distinct(F.transform(_names_in(column), fixed))
-        return F.when(F.col(column).isNotNull(), F.array_join(names, LIST_SEPARATOR))
+        untouched = F.expr(f"fixes IS NULL OR {column} IS NULL")
+        return F.when(untouched, F.col(column)).otherwise(F.array_join(names, LIST_SEPARATOR))
 
     fixable = tidy.join(fixes, "source_row", "left")
     return fixable.withColumns({it: respelled(it) for it in _NAME_COLUMNS}).drop("fixes")

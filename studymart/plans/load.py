@@ -72,11 +72,13 @@ def extend_model(
 ) -> Release:
     """Add an export to the stored tables. Stored rows keep their ids and new ids follow them.
 
-    Trials have no natural key, so it is `load_id` that keeps an export from being loaded twice.
+    Dimensions and bridges never gain a row twice. Trials have no natural key, so an export is
+    skipped if the model has trials from its `load_id`.
     """
     draft = warehouse.draft(load_id)
-    if draft.is_published:
-        log.info("load %s is already published", load_id)
+    sources = draft.stored("trial_sources")
+    if sources is not None and not sources.where(F.col("load_id") == load_id).isEmpty():
+        log.info("the model already has the trials of load %s", load_id)
         return draft.base
     load_tables(draft, staging, tables, rules)
     verify_load(draft, tables)

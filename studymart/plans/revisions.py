@@ -67,16 +67,13 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
 
 def _merge_versions(staging: DataFrame, winners: DataFrame) -> DataFrame:
-    record, revision = F.struct(*RECORD_COLUMNS), F.col("revision")
-    revisions = winners.select(*STUDY_KEY, "submission_id", record.alias("revision"))
-    change_kind = (
-        F.when(revision.isNull(), "kept").when(revision == record, "unchanged").otherwise("updated")
-    )
-    bookkeeping = [column for column in staging.columns if column not in RECORD_COLUMNS]
-    existing = (
-        skew_join(staging, revisions, STUDY_KEY, "left")
-        .withColumns({"change_kind": change_kind, "record": F.coalesce(revision, record)})
-        .select(*bookkeeping, "submission_id", "change_kind", "record.*")
+    revisions = winners.select(*STUDY_KEY, "submission_id", F.struct(*RECORD_COLUMNS).alias("new"))
+    is_same = " AND ".join(f"{column} <=> new.{column}" for column in RECORD_COLUMNS)
+    existing = skew_join(staging, revisions, STUDY_KEY, "left").selectExpr(
+        *(column for column in staging.columns if column not in RECORD_COLUMNS),
+        *(f"if(new IS NULL, {column}, new.{column}) AS {column}" for column in RECORD_COLUMNS),
+        f"if(new IS NULL, 'kept', if({is_same}, 'unchanged', 'updated')) AS change_kind",
+        "submission_id",
     )
     unknown = winners.join(staging.select(*STUDY_KEY).distinct(), list(STUDY_KEY), "left_anti")
     inserted = unknown.select("submission_id", *RECORD_COLUMNS)

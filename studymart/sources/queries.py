@@ -14,9 +14,11 @@ from studymart.session import in_parallel
 from studymart.sources import catalog
 from studymart.sources.tables import attach_tables, read_staging, read_table
 
-SPONSORED_TRIALS_QUERY = """
-SELECT trial_id, brief_title, status, organization_name, organization_class
-FROM {database}.trials JOIN {database}.organizations USING (organization_id)
+CONDITION_ACTIVITY_QUERY = """
+SELECT condition_name, sum(links) AS links
+FROM (SELECT condition_id, count(*) AS links FROM {database}.trial_conditions GROUP BY condition_id)
+JOIN {database}.conditions USING (condition_id)
+GROUP BY condition_name
 """
 
 
@@ -49,10 +51,10 @@ def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Define a view of the trials with their organizations, and read it."""
-    database = attach_tables(spark, data_dir, ["trials", "organizations"])
-    view = f"{database}.sponsored_trials"
-    catalog.create_view(spark, view, SPONSORED_TRIALS_QUERY.format(database=database))
+    """Define a view of the links per condition name, and read it."""
+    database = attach_tables(spark, data_dir, ["trial_conditions", "conditions"])
+    view = f"{database}.condition_activity"
+    catalog.create_view(spark, view, CONDITION_ACTIVITY_QUERY.format(database=database))
     return catalog.scan_table(spark, view)
 
 

@@ -28,8 +28,8 @@ FROM (
 """
 
 CREATE_VIEW = """
-SELECT trial_id, brief_title, status, organization_name, organization_class
-FROM trials JOIN organizations USING (organization_id)
+SELECT condition_name, count(*) AS links
+FROM trial_conditions JOIN conditions USING (condition_id) GROUP BY ALL
 """
 
 SCAN_TABLE = "FROM trials"

@@ -5,7 +5,7 @@ which folders make up which table. Readers go by the latest release, so they nev
 load, and a rerun replaces a table without overwriting or deleting anything.
 
     <root>/tables/<table>/<part>/   Parquet, written once
-    <root>/releases/<number>.json   the parts of each table, and the loads applied so far
+    <root>/releases/<number>.json   the parts of each table, and each stream's last batch
     <root>/drafts/<load>/           the tables that an unfinished load has completed
     <root>/streams/<name>/          saved progress of streaming jobs
 """
@@ -48,7 +48,7 @@ class Release:
     warehouse: "Warehouse"
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
-    applied: Mapping[str, int] = field(default_factory=dict)
+    last_batches: Mapping[str, int] = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
@@ -93,26 +93,19 @@ class Warehouse:
             return Release(self)
         saved = json.loads(text)
         tables = {table: StoredTable(*entry) for table, entry in saved["tables"].items()}
-        return Release(self, saved["number"], tables, saved["applied"])
+        return Release(self, saved["number"], tables, saved["batches"])
 
     def read(self, table: str) -> DataFrame:
         """A table of the newest release."""
         return self.latest().read(table)
 
-    def draft(
-        self,
-        load_id: str | None = None,
-        *,
-        batch: int | None = None,
-        replacing: Collection[str] = (),
-    ) -> "Draft":
+    def draft(self, load_id: str | None = None, replacing: Collection[str] = ()) -> "Draft":
         """Begin the next release, with the tables in `replacing` starting out empty.
 
         A draft with a `load_id` can be resumed: it takes over the tables that an earlier,
-        unpublished attempt at the same load has completed. The id must stand for one input.
-        A numbered `batch` of a stream is not resumed but always written in full.
+        unpublished attempt has completed. The id must stand for one input and one set of rules.
         """
-        return Draft(self.latest(), load_id, batch, replacing)
+        return Draft(self.latest(), load_id, replacing)
 
     def publish(self, **tables: DataFrame) -> Release:
         """Replace the given tables in one release."""
@@ -145,29 +138,17 @@ class Warehouse:
 class Draft:
     """Tables written for the next release, each at most once. Readers see none until `publish`."""
 
-    def __init__(
-        self, base: Release, load_id: str | None, batch: int | None, replacing: Collection[str]
-    ):
+    def __init__(self, base: Release, load_id: str | None, replacing: Collection[str]):
         self.base = base
         self.load_id = load_id
         self.spark = base.warehouse.spark
         self._warehouse = base.warehouse
         self._replacing = set(replacing)
-        self._applied = {} if load_id is None else {load_id: batch or 0}
-        self._written: dict[str, StoredTable] = {}
-        self._progress = None
-        if load_id is not None and batch is None:
-            # Work done on top of another release is stale, so the base is part of the name.
-            self._progress = f"drafts/{quote(load_id, safe='')}-{base.number}"
-            for marker in self._warehouse.folder.read_all(f"{self._progress}/*.json"):
-                table, entry = json.loads(marker)
-                self._written[table] = StoredTable(*entry)
-
-    @property
-    def is_published(self) -> bool:
-        """Whether this named load, or this batch of it, is in the warehouse already."""
-        published = self.base.applied
-        return any(batch <= published.get(load, -1) for load, batch in self._applied.items())
+        # Work done on top of another release is stale, so the base is part of the name.
+        self._progress = load_id and f"drafts/{quote(load_id, safe='')}-{base.number}"
+        markers = self._warehouse.folder.read_all(f"{self._progress}/*.json") if load_id else []
+        self._resumed = {table: StoredTable(*entry) for table, entry in map(json.loads, markers)}
+        self._written = dict(self._resumed)
 
     def has_written(self, *tables: str) -> bool:
         """Whether this draft, or an earlier attempt at it, has completed all these tables."""
@@ -188,8 +169,8 @@ class Draft:
         return self._warehouse.read_parts(table, self._outcome(table))
 
     def append(self, **tables: DataFrame) -> None:
-        """Add rows to tables, creating those that don't exist."""
-        due = [table for table in tables if table not in self._written]
+        """Add rows to tables, new or stored. Those that an earlier attempt wrote are skipped."""
+        due = [table for table in tables if table not in self._resumed]
         in_parallel(self.spark, [partial(self._write, table, tables[table]) for table in due])
 
     def replace(self, **tables: DataFrame) -> None:
@@ -197,8 +178,8 @@ class Draft:
         self._replacing.update(tables)
         self.append(**tables)
 
-    def publish(self) -> Release:
-        """Make everything written visible at once."""
+    def publish(self, last_batches: Mapping[str, int] | None = None) -> Release:
+        """Make everything written visible at once, noting which batch of a stream it came from."""
         with _publishing:
             latest = self._warehouse.latest()
             for table in self._written:
@@ -206,10 +187,10 @@ class Draft:
                     raise ConflictError(f"{table} was changed by another job; run this one again")
             number = latest.number + 1
             tables = {**latest.tables, **{table: self._outcome(table) for table in self._written}}
-            applied = {**latest.applied, **self._applied}
-            saved = json.dumps({"number": number, "tables": tables, "applied": applied}, indent=1)
+            batches = {**latest.last_batches, **(last_batches or {})}
+            saved = json.dumps({"number": number, "tables": tables, "batches": batches}, indent=1)
             self._warehouse.folder.create(f"releases/{number:010d}.json", saved)
-            release = Release(self._warehouse, number, tables, applied)
+            release = Release(self._warehouse, number, tables, batches)
             if self._warehouse.database:
                 self._warehouse.expose(release, self._written)
         return release
@@ -223,6 +204,8 @@ class Draft:
         return StoredTable(written.schema, self._kept_parts(table) + written.parts)
 
     def _write(self, table: str, rows: DataFrame) -> None:
+        if table in self._written:
+            raise ValueError(f"this draft has already written {table}")
         part = f"{self.base.number + 1:010d}-{uuid4().hex[:12]}"
         rows.write.parquet(self._warehouse.part_path(table, part))
         entry = StoredTable(rows.schema.toNullable().toDDL(), [part])

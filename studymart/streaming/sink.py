@@ -28,14 +28,14 @@ def publish_stream(
     """
 
     def publish_batch(batch: DataFrame, number: int) -> None:
-        draft = warehouse.draft(f"stream {name}", batch=number)
-        if draft.is_published:
+        draft = warehouse.draft()
+        if number <= draft.base.last_batches.get(name, -1):
             # Spark saves a stream's state only for batches that are read to their end.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark):
             write_batch(draft, batch)
-        draft.publish()
+        draft.publish({name: number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

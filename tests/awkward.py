@@ -114,6 +114,8 @@ def _export_lines(rng: Random) -> list[tuple]:
         "plain.csv": ["a,b", *good(60), blank],
         "all quoted+100%.csv": ['\ufeffodd " header', *good(10, quote_all=True)],
         "header only.csv": ["a,b"],
+        "_früh/医学:1.csv": ["a,b", *good(1)],
+        "": ["a,b", *good(1)],
         "miscounted.csv": ["", *good(2), blank[1:], blank + ",", "", *good(2)],
         "misquoted.csv": ["h", f'a"b"{blank}', f'"a"b{blank}', f' "a"{blank}', *good(2)],
         "broken off.csv": ["h", *good(2), '"never closed', *[blank] * 60],

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from studymart.operators.itemsets import frequent_itemsets
-from studymart.operators.pairs import Baskets
+from studymart.operators.pairs import Baskets, frequent_inner_pairs
 from studymart.sources.scratch import materialize
 from tests.helpers import bag, frame, rows_of
 
@@ -34,8 +34,9 @@ def brute_force(left, right):
 
 
 @pytest.fixture(params=[4, 1000], ids=["many wide baskets", "no wide basket"])
-def narrow_items(request):
-    return request.param
+def any_width(request, monkeypatch):
+    monkeypatch.setattr("studymart.operators.pairs.NARROW_ITEMS", request.param)
+    monkeypatch.setattr("studymart.operators.pairs.MAX_DEFERRED_BASKETS", 5)
 
 
 @pytest.fixture
@@ -45,21 +46,21 @@ def sides():
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3])
-def test_frequent_pairs(spark, sides, narrow_items, min_baskets):
-    baskets = Baskets(*(frame(spark, ENTRIES, side) for side in sides), narrow_items)
+def test_frequent_pairs(spark, sides, any_width, min_baskets):
+    baskets = Baskets(*(frame(spark, ENTRIES, side) for side in sides))
     expected = [(*pair, n) for pair, n in brute_force(*sides).items() if n >= min_baskets]
     assert expected
     assert bag(baskets.frequent_pairs(min_baskets)) == bag(expected)
 
 
-def test_items_of_one_kind_pair_once(spark, sides, narrow_items):
+def test_items_of_one_kind_pair_once(spark, sides, any_width):
     entries = sides[0]
-    pairs = Baskets(frame(spark, ENTRIES, entries), narrow_items=narrow_items).frequent_pairs(2)
+    pairs = frequent_inner_pairs(frame(spark, ENTRIES, entries), 2)
     counts = brute_force(entries, entries)
     assert bag(pairs) == bag((a, b, n) for (a, b), n in counts.items() if a < b and n >= 2)
 
 
-def test_top_partners(spark, sides, narrow_items):
+def test_top_partners(spark, sides, any_width):
     left = sides[0] + [(99, item) for item in names("lone", 6)]
     right = sides[1] + [(99, item) for item in names("b", 9)]
     expected = []
@@ -67,12 +68,12 @@ def test_top_partners(spark, sides, narrow_items):
     for item in {a for a, _ in counts}:
         partners = sorted((-n, b) for (a, b), n in counts.items() if a == item)[:3]
         expected += [(item, b, -n, place) for place, (n, b) in enumerate(partners, 1)]
-    baskets = Baskets(frame(spark, ENTRIES, left), frame(spark, ENTRIES, right), narrow_items)
+    baskets = Baskets(frame(spark, ENTRIES, left), frame(spark, ENTRIES, right))
     assert bag(baskets.top_partners(3)) == bag(expected)
 
 
 @pytest.mark.parametrize("weights", [[1], [1, 2, 7]], ids=["many ties", "weighted"])
-def test_top_pairs_with_null_items(spark, narrow_items, weights):
+def test_top_pairs_with_null_items(spark, any_width, weights):
     rng = Random(5)
     left, right = (
         [(*entry, rng.choice(weights)) for entry in random_entries(rng, [None, "", *names(prefix)])]
@@ -80,7 +81,7 @@ def test_top_pairs_with_null_items(spark, narrow_items, weights):
     )
     counted = [(*pair, n) for pair, n in brute_force(left, right).items()]
     counted.sort(key=lambda row: (-row[2], row[0] is not None, row[0], row[1] is not None, row[1]))
-    baskets = Baskets(frame(spark, WEIGHTED, left), frame(spark, WEIGHTED, right), narrow_items)
+    baskets = Baskets(frame(spark, WEIGHTED, left), frame(spark, WEIGHTED, right))
     assert rows_of(baskets.top_pairs(7)) == counted[:7]
 
 
@@ -89,10 +90,12 @@ def test_a_basket_with_billions_of_pairs_counts_in_full(spark):
     entries = [(1, item) for item in items] + [(2, second), (2, third)]
     side = materialize(frame(spark, ENTRIES, entries))
 
-    assert rows_of(Baskets(side).frequent_pairs(2)) == [(second, third, 2)]
+    assert rows_of(frequent_inner_pairs(side, 2)) == [(second, third, 2)]
     assert rows_of(Baskets(side, side).top_pairs(5))[3:] == [(third, third, 2), (first, first, 1)]
-    partners = Baskets(side, side).top_partners(1).groupBy("right_item", "together").count()
-    assert bag(partners) == bag([(second, 2, 2), (first, 1, len(items) - 2)])
+
+    twice = materialize(side.union(side.selectExpr("basket + 2", "item")))
+    partners = Baskets(twice, twice).top_partners(1).groupBy("right_item", "together").count()
+    assert bag(partners) == bag([(second, 4, 2), (first, 2, len(items) - 2)])
 
 
 def test_frequent_itemsets(spark):

@@ -20,9 +20,9 @@ def crash(start_stream, after_publishing):
     """Run a stream that fails in its next batch, just before or just after publishing it."""
     publish = Draft.publish
 
-    def fail(draft):
+    def fail(draft, last_batches):
         if after_publishing:
-            publish(draft)
+            publish(draft, last_batches)
         raise OSError("made-up outage")
 
     expected_failure = pytest.raises(StreamingQueryException, match="outage")

@@ -43,9 +43,17 @@ def test_a_failed_write_never_counts(spark, warehouse):
 
     restarted = warehouse.draft("load")
     assert restarted.has_written("whole") and not restarted.has_written("numbers")
-    restarted.append(numbers=spark.range(1))
-    assert ids(restarted.publish().read("numbers")) == [0]
-    assert warehouse.draft("load").is_published
+    restarted.append(whole=spark.range(9), numbers=spark.range(1))
+    release = restarted.publish()
+    assert ids(release.read("numbers")) == [0]
+    assert ids(release.read("whole")) == [0, 1]
+
+
+def test_a_draft_takes_each_table_once(spark, warehouse):
+    draft = warehouse.draft()
+    draft.append(numbers=spark.range(1))
+    with pytest.raises(ValueError, match="already written numbers"):
+        draft.append(numbers=spark.range(2))
 
 
 def test_work_done_on_an_older_release_is_not_resumed(spark, warehouse):
