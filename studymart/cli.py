@@ -56,7 +56,7 @@ def rebuild(spark: SparkSession, options: Options) -> None:
 
 
 def extend(spark: SparkSession, options: Options) -> None:
-    """Add the warehouse's staging table to its model, keeping all stored ids."""
+    """Add all of the warehouse's staging table to its model, keeping all stored ids."""
     warehouse, rules = _warehouse(spark, options), _load_rules(options)
     release = load.extend_model(warehouse, warehouse.read(STAGING), options.load_id, rules=rules)
     release.read("load_audit").show()
@@ -101,7 +101,6 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument(
         "--on-bad-record", type=OnBadRecord, choices=OnBadRecord, default=OnBadRecord.REJECT_FILE
     )
-    files.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
     files.add_argument("--clean", action="store_true", help="tidy values and merge repeats")
 
     rules = argparse.ArgumentParser(add_help=False)
@@ -140,7 +139,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _ingest_rules(options: Options) -> IngestRules:
-    return IngestRules(options.on_bad_record, options.crlf, options.clean)
+    return IngestRules(options.on_bad_record, clean=options.clean)
 
 
 def _load_rules(options: Options) -> LoadRules:

@@ -14,6 +14,9 @@ LARGEST_CLIQUE = 16
 BASKET_WEIGHT = 10_000
 SWEEPS_PER_LEVEL = 2
 MIN_MODULARITY_GAIN = 0.01
+# A hub has this share of all weight, so there are at most ten, and dwarfs the average node.
+HUB_SHARE = 0.1
+HUB_MEAN_DEGREES = 10
 
 
 def basket_communities(entries: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
@@ -62,8 +65,27 @@ def louvain(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFram
     """
     edges = materialize(edges)
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    all_weight = float(nodes.agg(F.sum("degree")).first()[0] or 1)
+    all_weight, mean_degree = nodes.selectExpr("nvl(sum(degree), 1)", "nvl(avg(degree), 1)").first()
+
+    # All nodes move at once, so a hub would draw everything into one community. It is placed last.
+    hub_degree = max(HUB_SHARE * all_weight, HUB_MEAN_DEGREES * mean_degree)
+    hubs = [hub.node for hub in nodes.where(F.col("degree") > hub_degree).collect()]
+    if not hubs:
+        merged = _merge_in_levels(nodes, edges, all_weight, min_gain)
+        return _sweep(merged, edges, all_weight).select("node", "community")
+
+    others = edges.where(~F.col("node").isin(hubs) & ~F.col("neighbour").isin(hubs))
+    settled = louvain(others, min_gain)
+    labels = nodes.join(settled, "node", "left").withColumn(
+        "community", F.coalesce("community", "node")
+    )
+    latecomers = _sweep(labels, edges, all_weight).join(settled, "node", "left_anti")
+    return settled.union(latecomers.select("node", "community"))
+
 
+def _merge_in_levels(
+    nodes: DataFrame, edges: DataFrame, all_weight: float, min_gain: float
+) -> DataFrame:
     level, level_edges = nodes.withColumn("community", F.col("node")), edges
     best, best_modularity = level, -1.0
     while True:
@@ -80,7 +102,7 @@ def louvain(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFram
             best, best_modularity = labels, modularity
         # Further merging can win no more than the weight that is still cut.
         if min(gain, cut) < min_gain:
-            return _sweep(best, edges, all_weight).select("node", "community")
+            return best
 
 
 def _sweep(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
@@ -93,8 +115,8 @@ def _sweep(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
     options = sum_by(ties, "node", "community", "volume", name="weight")
     movers = members.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
 
-    # Two lone nodes would swap places for ever, so a lone node joins only something larger.
-    may_join = "home_volume > degree OR volume > degree OR (volume = degree AND community <= home)"
+    # Two nodes could swap places for ever, so a node joins only what is heavier than itself.
+    may_join = "volume > degree OR (volume = degree AND community <= home)"
     gain = f"weight - degree / {all_weight}D * (volume - if(community = home, degree, 0))"
     best = f"max_by(community, struct({gain}, community = home, community)) AS community"
     allowed = skew_join(options, movers, "node", probe=edges).where(may_join)

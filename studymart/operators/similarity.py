@@ -12,8 +12,10 @@ from studymart.operators.ranking import count_by
 from studymart.operators.reshape import spread
 from studymart.sources.scratch import materialize
 
-MIN_HASHES = 64
-ORDERINGS = 32
+MIN_HASHES = 128
+# Each ordering sorts the sets by a run of hashes that starts elsewhere in the signature.
+ORDERINGS = 64
+KEY_HASHES = 32
 
 
 def one_edit_edges(names: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def one_edit_edges(names: DataFrame) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:
-    """Pairs of sets with a Jaccard similarity of at least `min_similarity`, aiming at each's best.
+    """For each set, its closest partners with a Jaccard similarity of at least `min_similarity`.
 
-    `members` are distinct (set, element) rows, read more than once. Returns set_a, size_a, set_b,
-    size_b and the exact `similarity`; a close pair may be missed.
+    `members` are distinct (set, element) rows, read more than once. Returns each pair once, as
+    set_a, size_a, set_b, size_b and the exact `similarity`. A close pair may be missed.
 
     Sets are sorted by several rotations of their MinHash signature, and compared with their
     neighbour in each order, which is the set sharing the longest run of hashes (LSH Forest; Bawa,
@@ -60,15 +62,17 @@ def _likely_pairs(members: DataFrame, min_similarity: float, min_size: int) -> D
     minima = ", ".join(
         f"smallint(min(xxhash64({seed}, element)) % 32768)" for seed in range(MIN_HASHES)
     )
+    # A signature is far larger than a member row, so a set's rows are brought together first.
     signatures = materialize(
-        members.groupBy(F.col("set_a").alias("id"))
+        members.repartitionByRange("set_a", "element")
+        .groupBy(F.col("set_a").alias("id"))
         .agg(F.count("*").alias("size"), F.expr(f"array({minima})").alias("signature"))
         .where(F.col("size") >= min_size)
     )
     rotated = (
         spread(signatures, "id")
         .selectExpr("*", f"explode(sequence(1, {MIN_HASHES}, {MIN_HASHES // ORDERINGS})) AS turn")
-        .withColumn("hashes", F.expr(f"slice(signature || signature, turn, {MIN_HASHES})"))
+        .withColumn("hashes", F.expr(f"slice(signature || signature, turn, {KEY_HASHES})"))
         .drop("signature")
     )
     adjacent = with_previous(
@@ -76,11 +80,11 @@ def _likely_pairs(members: DataFrame, min_similarity: float, min_size: int) -> D
     )
 
     # A pair at the threshold agrees on fewer hashes than this about once in a thousand.
-    deviation = math.sqrt(MIN_HASHES * min_similarity * (1 - min_similarity))
+    deviation = math.sqrt(KEY_HASHES * min_similarity * (1 - min_similarity))
     agreeing = F.expr("size(filter(hashes, (hash, place) -> hash = previous.hashes[place]))")
     ends = ("struct(size, id)", "struct(previous.size, previous.id)")
     return (
-        adjacent.where(agreeing >= MIN_HASHES * min_similarity - 3 * deviation)
+        adjacent.where(agreeing >= KEY_HASHES * min_similarity - 3 * deviation)
         .dropna(subset="previous")
         .selectExpr(f"least({', '.join(ends)}) AS a", f"greatest({', '.join(ends)}) AS b")
         .where(F.col("a.size") >= min_similarity * F.col("b.size"))

@@ -28,6 +28,7 @@ from studymart.sources.warehouse import Draft, Release, Warehouse
 log = logging.getLogger(__name__)
 
 INGESTED_TABLES = (STAGING, "export_files", "quarantined_records")
+LOGGED_FILES = 20
 
 
 class OnBadRecord(StrEnum):
@@ -39,10 +40,14 @@ class OnBadRecord(StrEnum):
 
 @dataclass(frozen=True)
 class IngestRules:
-    """Choices of an ingest. Set `crlf` for files with Windows line ends, `clean` to tidy values."""
+    """Choices of an ingest.
+
+    With `crlf`, Windows line ends are accepted too; without it, a carriage return is always data.
+    With `clean`, values are tidied and repeated records merged.
+    """
 
     on_bad_record: OnBadRecord = OnBadRecord.REJECT_FILE
-    crlf: bool = False
+    crlf: bool = True
     clean: bool = False
 
 
@@ -74,9 +79,7 @@ def stage_lines(draft: Draft, lines: DataFrame, rules: IngestRules = AS_DELIVERE
         ),
     )
     files = draft.added("export_files")
-    flawed, rejected = files.agg(F.count("first_bad_line_id"), F.count_if("rejected")).first()
-    if flawed:
-        log.warning("%d files have bad records, %d rejected; see export_files", flawed, rejected)
+    _log_flawed(files)
 
     first_row = next_id(draft.stored(STAGING), "source_row")
     rows = _staging_rows(records.where("is_good"), files.where("NOT rejected"), first_row)
@@ -98,6 +101,15 @@ def _file_report(lines: DataFrame, records: DataFrame, on_bad_record: OnBadRecor
     return report.withColumn("rejected", rejects_files & (F.col("bad_records") > 0))
 
 
+def _log_flawed(files: DataFrame) -> None:
+    flawed = files.where("bad_records > 0").orderBy("file_name").take(LOGGED_FILES + 1)
+    for file in flawed[:LOGGED_FILES]:
+        outcome = "rejected" if file.rejected else "loaded in part"
+        log.warning("%s %s: bad record at line %d", file.file_name, outcome, file.first_bad_line_id)
+    if len(flawed) > LOGGED_FILES:
+        log.warning("more files have bad records; export_files lists them all")
+
+
 def _staging_rows(records: DataFrame, files: DataFrame, first_row: int) -> DataFrame:
     """Parse the given files' records. Each file reserves a range of numbers, so none is sorted."""
     sizes = files.selectExpr("file_name", "good_records + bad_records AS records")

@@ -215,7 +215,7 @@ def trial_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stage_archive(spark: SparkSession, data_dir: str, clean: bool = False) -> Release:
     draft = scratch_warehouse(spark).draft()
     lines = exports.archived_lines(read_table(spark, data_dir, "export_lines"))
-    ingest.stage_lines(draft, lines, IngestRules(OnBadRecord.SKIP_RECORD, clean=clean))
+    ingest.stage_lines(draft, lines, IngestRules(OnBadRecord.SKIP_RECORD, crlf=False, clean=clean))
     return draft.publish()
 
 

@@ -69,7 +69,7 @@ def archived_lines(export_lines: DataFrame) -> DataFrame:
     return range_blocks(counted, ["file_name", "line_id"])
 
 
-def assemble_records(lines: DataFrame, crlf: bool = False) -> DataFrame:
+def assemble_records(lines: DataFrame, crlf: bool = True) -> DataFrame:
     """Join lines into records and check each record. The first line of a file is skipped.
 
     A record ends at the first line end outside quotes. It is good if it has exactly the declared

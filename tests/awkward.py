@@ -111,7 +111,7 @@ def _export_lines(rng: Random) -> list[tuple]:
 
     blank = "," * 15
     files = {
-        "plain.csv": ["a,b", *good(60), blank],
+        "plain.csv": ["a,b", *good(60), blank, blank + "\r"],
         "all quoted+100%.csv": ['\ufeffodd " header', *good(10, quote_all=True)],
         "header only.csv": ["a,b"],
         "_früh/医学:1.csv": ["a,b", *good(1)],

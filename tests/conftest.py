@@ -5,24 +5,23 @@ import os
 import pytest
 
 from studymart.operators import joins
-from studymart.session import build_session
+from studymart.session import SMALL_DATA_SETTINGS, build_session
 from studymart.sources.warehouse import Warehouse
 from tests.awkward import awkward_registry
 from tests.helpers import write_data_folder
 
+# Tests run many tiny jobs, for which compiling quickly beats compiling well.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            **SMALL_DATA_SETTINGS,
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            # Tests run many tiny jobs, for which compiling quickly beats compiling well.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }

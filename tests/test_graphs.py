@@ -71,6 +71,16 @@ def test_communities_recover_planted_groups_despite_strays_and_a_wide_basket(spa
     assert dict(rows_of(found)) == {item: group[0] for group in groups for item in group}
 
 
+def test_an_item_in_nearly_every_basket_does_not_fuse_the_communities(spark):
+    rng = Random(4)
+    groups = [range(start, start + 15) for start in (0, 100, 200)]
+    baskets = [[999, *rng.sample(group, 1 + n % 2)] for group in groups for n in range(400)]
+    entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = dict(rows_of(basket_communities(frame(spark, "basket long, item long", entries))))
+    assert found.pop(999) is not None
+    assert found == {item: group[0] for group in groups for item in group}
+
+
 def test_thousands_of_equal_sets_each_find_a_twin_without_all_being_paired(spark):
     members = materialize(frame(spark, "id long, element long", product(range(3000), range(6))))
     pairs = similar_sets(members, min_similarity=0.5).collect()

@@ -92,7 +92,7 @@ def test_bad_records_can_be_skipped_and_line_ends_can_be_crlf(warehouse, tmp_pat
     record = csv_record({"full_title": "two\r\nlines", "medical_subject_headings": "a,b"})
     path = tmp_path / "windows.csv"
     path.write_bytes(csv_file("too,few", record, EMPTY_RECORD, line_end="\r\n"))
-    rules = IngestRules(OnBadRecord.SKIP_RECORD, crlf=True)
+    rules = IngestRules(OnBadRecord.SKIP_RECORD)
     release = load_export_folder(warehouse, str(path), rules)
 
     staged = release.read(STAGING).select("record_no", "full_title", "medical_subject_headings")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from studymart.audits.integrity import IntegrityError
@@ -132,8 +133,15 @@ def test_a_stopped_build_resumes_with_its_complete_tables(built, staging, wareho
     assert contents(resumed) == contents(built)
 
 
-def test_a_rerun_replaces_the_model(built, staging):
-    rerun = load.rebuild_model(built.warehouse, staging.repartition(3))
+def test_a_rerun_gives_the_same_model_although_tasks_are_lost(built, staging):
+    def fail_first_attempt(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() == 0 and task.attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    unreliable = staging.repartition(2).mapInArrow(fail_first_attempt, staging.schema)
+    rerun = load.rebuild_model(built.warehouse, unreliable)
     assert rerun.number > built.number
     assert contents(rerun) == contents(built)
 
