@@ -35,9 +35,8 @@ class Model:
         return skew_join(self[listing.bridge], trials, "trial_id")
 
     def named_links(self, listing: Listing) -> DataFrame:
-        """Bridge rows with the name that they point to. Links to unknown ids drop out."""
-        names = self[listing.dimension].select(listing.id_column, listing.name_column)
-        return skew_join(self[listing.bridge], names, listing.id_column)
+        """Bridge rows with the dimension row that they point to. Links to unknown ids drop out."""
+        return skew_join(self[listing.bridge], self[listing.dimension], listing.id_column)
 
     def trial_names(self, listing: Listing) -> DataFrame:
         """Each `trial_id` once with each of its names, leaving out null and empty names."""

@@ -12,9 +12,17 @@ from studymart.sources.scratch import materialize
 SLICES_PER_DOUBLING = 4
 
 
-def first_rows(rows: DataFrame, order: str, n: int) -> DataFrame:
-    """The n rows lowest in `order`, whatever the physical order of the table."""
-    return rows.orderBy(order).limit(n)
+def first_rows(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """The n rows with the lowest non-null `key`, whatever the physical order of the table.
+
+    With a plain limit, every task would read whole rows and send its best n to one task. The n-th
+    lowest of the tasks' first keys bounds the result, so only n tasks have anything to send.
+    """
+    first_keys = rows.groupBy(F.spark_partition_id()).agg(F.min(key).alias(key))
+    lowest = first_keys.orderBy(key).take(n)
+    if lowest and len(lowest) == n:
+        rows = rows.where(F.col(key) <= lowest[-1][key])
+    return rows.orderBy(key).limit(n)
 
 
 def stratified_sample(

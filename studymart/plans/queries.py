@@ -1,7 +1,7 @@
 """The batch jobs, run on a data folder.
 
-Each writes to a new warehouse in the checkpoint folder and returns rows read from what it wrote.
-The data folder is never changed.
+Each publishes to a new warehouse in the checkpoint folder and returns an account of what it did.
+The data folder is never changed. To keep the tables, call the job with a warehouse of your own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,7 @@ from studymart.schemas import (
     LISTINGS,
     MODEL_TABLES,
     ORGANIZATION_COLUMNS,
+    SCHEMAS,
     STAGING,
     Listing,
 )
@@ -131,7 +132,7 @@ def normalize_exact_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     trials = _traced_trials(release)
     for listing in LISTINGS:
         details = (F.max(column).alias(column) for column in listing.details)
-        names = _described_links(release, listing).groupBy("trial_id")
+        names = release.model().named_links(listing).groupBy("trial_id")
         trials = trials.join(names.agg(joined_names(listing), *details), "trial_id", "left")
     listed = ("condition_names", "intervention_names", "description")
     return trials.select("source_row", *ORGANIZATION_COLUMNS, *listed, "trial_id")
@@ -248,18 +249,13 @@ def _merge_dimension(spark: SparkSession, data_dir: str, table: str) -> tuple[Da
 
 def _traced_trials(release: Release) -> DataFrame:
     """Written trials with their staging row and their organization's name and class."""
-    _, *attributes, _ = release.read("trials").columns
+    attributes = [column for column in SCHEMAS["trials"].names if not column.endswith("_id")]
     trials = release.model().sponsored_trials(*attributes)
     return trials.join(release.read("trial_sources"), "trial_id").select(
         "trial_id", "source_row", *attributes, "organization_id", *ORGANIZATION_COLUMNS
     )
 
 
-def _described_links(release: Release, listing: Listing) -> DataFrame:
-    bridge, dimension = release.read(listing.bridge), release.read(listing.dimension)
-    return skew_join(bridge, dimension, listing.id_column)
-
-
 def _with_link_counts(trials: DataFrame, release: Release) -> DataFrame:
     for name, listing in _LINK_COUNTS.items():
         counts = count_by(release.read(listing.bridge), "trial_id", name=name)

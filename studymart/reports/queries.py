@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.audits.integrity import key_values
-from studymart.operators.sampling import first_rows
 from studymart.plans import refresh
 from studymart.plans.revisions import status_periods
 from studymart.reports import dashboard, sponsors, staging, standard, trends
@@ -18,7 +17,7 @@ from studymart.sources.warehouse import scratch_warehouse
 
 def preview_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the condition dimension."""
-    return first_rows(read_table(spark, data_dir, "conditions"), "condition_id", 10)
+    return read_table(spark, data_dir, "conditions").orderBy("condition_id").limit(10)
 
 
 def total_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,12 @@ def test_new_members_continue_the_sequence_and_treat_null_as_a_value(spark):
     assert bag(added) == bag([(42, None, "x"), (43, "a", "")])
 
 
+@pytest.mark.parametrize("n", [0, 3, 20, 500])
+def test_first_rows_of_a_table_in_many_parts(spark, n):
+    scattered = spark.range(100, numPartitions=10).selectExpr("id * 37 % 100 AS id")
+    assert rows_of(sampling.first_rows(scattered, "id", n)) == [(it,) for it in range(100)][:n]
+
+
 def test_stratified_sample_is_exact_repeatable_and_unbiased(spark):
     sizes = {"large": 200_001, "ten": 10, "eleven": 11, None: 1}
     labels = [label for label, size in sizes.items() for _ in range(size)]
