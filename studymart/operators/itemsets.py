@@ -23,13 +23,14 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int, max_size: int) -> Da
     singles = entries.select(F.col(basket).alias("basket"), F.array(item).alias("items"))
     counted = count_by(singles, "items", name="baskets")
     sets = materialize(counted.where(F.col("baskets") >= min_baskets))
-    held = materialize(skew_join(singles, sets, "items", "left_semi"))
+    held = _merge_copies(skew_join(singles, sets, "items", "left_semi"))
 
     found = []
     for size in range(2, max_size + 1):
         # Two frequent sets that differ only in their last item make a set one larger.
         family = F.struct("basket", F.slice("items", 1, size - 2).alias("stem"))
-        pairs = frequent_inner_pairs(held.select(family.alias("family"), "items"), min_baskets)
+        siblings = held.select(family.alias("family"), "items", "copies")
+        pairs = frequent_inner_pairs(siblings, min_baskets)
         larger = materialize(
             pairs.withColumn("items", F.array_union("left_item", "right_item"))
         ).withColumnRenamed("together", "baskets")
@@ -40,6 +41,18 @@ def frequent_itemsets(entries: DataFrame, min_baskets: int, max_size: int) -> Da
     return stack(found)
 
 
+def _merge_copies(held: DataFrame) -> DataFrame:
+    """Keep one of the baskets that hold the same items, with their number as `copies`."""
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "items")).alias(half) for half in "ab")
+    kept = (
+        held.groupBy("basket")
+        .agg(F.struct(*digest).alias("digest"))
+        .groupBy("digest")
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    return materialize(skew_join(held, kept.drop("digest"), "basket"))
+
+
 def _baskets_holding(larger: DataFrame, parents: DataFrame, held: DataFrame) -> DataFrame:
     """Where each new set occurs: the baskets of its rarer parent that hold the other one too."""
     sized = larger
@@ -53,7 +66,7 @@ def _baskets_holding(larger: DataFrame, parents: DataFrame, held: DataFrame) ->
         F.when(left_is_rarer, left).otherwise(right).alias("items"),
         F.when(left_is_rarer, right).otherwise(left).alias("other"),
     )
-    candidates = skew_join(held, routes, "items").select("basket", "other", "larger")
+    candidates = skew_join(held, routes, "items").select("basket", "copies", "other", "larger")
     others = held.withColumnRenamed("items", "other")
     confirmed = candidates.join(others, ["basket", "other"], "left_semi")
-    return confirmed.select("basket", F.col("larger").alias("items"))
+    return confirmed.select("basket", F.col("larger").alias("items"), "copies")

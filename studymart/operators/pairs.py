@@ -37,15 +37,17 @@ class Baskets:
         self._right = _as_side(right, "right")
 
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs of unweighted items that share at least `min_baskets` baskets.
+        """The pairs that share at least `min_baskets` baskets.
 
-        Such a pair still meets somewhere if its left item puts off any `min_baskets - 1` baskets
-        (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+        Only the left side may have weights, which count copies of a basket. A frequent pair still
+        meets somewhere if its left item puts off any `min_baskets - 1` single baskets (prefix
+        filtering; Chaudhuri, Ganti and Kaushik, 2006).
         """
         if self._wide is None:
             pairs = self._count(self._left)
         else:
-            deferred, listed = self._defer_widest(min_baskets - 1)
+            single = self._left.where("left_weight = 1")
+            deferred, listed = self._defer_widest(single, min_baskets - 1)
             pairs = self._add_deferred(self._count(listed), deferred)
         return pairs.where(F.col("together") >= min_baskets)
 
@@ -88,7 +90,7 @@ class Baskets:
         """
         if self._wide is None:
             return self._count(self._left)
-        deferred, listed = self._defer_widest(MAX_DEFERRED_BASKETS)
+        deferred, listed = self._defer_widest(self._left, MAX_DEFERRED_BASKETS)
         signature = F.sort_array(F.collect_list(F.struct("basket", "left_weight")))
         items = materialize(deferred.groupBy("left_item").agg(signature.alias("signature")))
         kinds = items.select("signature").distinct()
@@ -105,9 +107,9 @@ class Baskets:
         wide = sizes.where(F.greatest("left_size", "right_size") > NARROW_ITEMS)
         return materialize(wide) if wide.count() else None
 
-    def _defer_widest(self, per_item: int) -> tuple[DataFrame, DataFrame]:
-        """Split the left entries into those in each item's widest baskets, and the others."""
-        in_wide = skew_join(self._left, self._wide, "basket")
+    def _defer_widest(self, eligible: DataFrame, per_item: int) -> tuple[DataFrame, DataFrame]:
+        """Split the left entries into each item's widest eligible ones, and the others."""
+        in_wide = skew_join(eligible, self._wide, "basket")
         most = min(per_item, MAX_DEFERRED_BASKETS)
         widest = top_k_per_group(in_wide, ["left_item"], "right_size", "basket", most)
         deferred = materialize(widest.select(self._left.columns))
@@ -140,7 +142,8 @@ class Baskets:
 
 def frequent_inner_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """`Baskets.frequent_pairs` among items of one kind: each pair once, the lower item first."""
-    return Baskets(entries, entries).frequent_pairs(min_baskets).where("left_item < right_item")
+    baskets = Baskets(entries, entries.select(entries.columns[:2]))
+    return baskets.frequent_pairs(min_baskets).where("left_item < right_item")
 
 
 def _as_side(entries: DataFrame, side: str) -> DataFrame:
