@@ -2,7 +2,7 @@
 
 A hidden label makes each voter fire or stay silent. Voters that look at the same evidence agree
 for reasons other than the label, so each may also depend on one other voter. Expectation
-maximization estimates their accuracies and, as in Chow and Liu (1968), that tree of dependencies.
+maximization estimates their accuracies and, as in Chow and Liu (1968), that forest of dependencies.
 Only the number of documents with each pattern of votes is needed.
 """
 
@@ -15,6 +15,9 @@ UNKNOWN = -1
 # What is presumed of a voter before any document is seen: how often it fires under label 0 and
 # under label 1, with the weight of so many documents.
 PRESUMED_RATES, PRESUMED_DOCUMENTS = np.array([0.01, 0.3]), 1.0
+# Weaker agreement is put down to the label. If all of it could be put down to dependencies, the
+# label would be left with nothing to explain.
+MIN_CORRELATION = 0.4
 MAX_ITERATIONS, TOLERANCE = 500, 1e-6
 
 
@@ -23,7 +26,8 @@ class LabelModel:
     """The estimates. Arrays are indexed by label first, then by voter.
 
     `rates` says how often a voter fires, `correlations` how two go together within a label, and
-    `given_parent` how often one fires if the voter that `parents` names is silent or fires.
+    `given_parent` how often one fires if the voter that `parents` names is silent or fires. An
+    independent voter is its own parent.
     """
 
     priors: np.ndarray
@@ -33,15 +37,25 @@ class LabelModel:
     given_parent: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray) -> Self:
-        """Estimate from rows of boolean votes, their counts, and their label or `UNKNOWN`."""
-        beliefs, settled = 1 - 0.5 ** votes.sum(axis=1), None
+    def fit(
+        cls, votes: np.ndarray, counts: np.ndarray, known: np.ndarray, quorum: float = np.inf
+    ) -> Self:
+        """Estimate from rows of boolean votes, their counts, and their label or `UNKNOWN`.
+
+        However large the corpus, the rows with a label weigh as much as all others together.
+        Votes alone cannot tell a rare kind of positive from voters that err together, so rows
+        without a label are taken for positive if a `quorum` of voters fires.
+        """
+        is_open, firing = known == UNKNOWN, votes.sum(axis=1)
+        lift = max(counts[is_open].sum() / max(counts[~is_open].sum(), 1), 1)
+        weights = counts * np.where(is_open, 1, lift)
+        beliefs = np.where(is_open, 1 - 0.5**firing, known)
         for _ in range(MAX_ITERATIONS):
-            beliefs = np.where(known == UNKNOWN, beliefs, known)
-            model = cls._maximize(votes.astype(float), counts * np.stack([1 - beliefs, beliefs]))
-            if settled is not None and counts @ abs(beliefs - settled) <= TOLERANCE * counts.sum():
+            model = cls._maximize(votes.astype(float), weights * np.stack([1 - beliefs, beliefs]))
+            inferred = np.where(firing >= quorum, 1, model.posterior(votes))
+            earlier, beliefs = beliefs, np.where(is_open, inferred, known)
+            if weights @ abs(beliefs - earlier) <= TOLERANCE * weights.sum():
                 break
-            beliefs, settled = model.posterior(votes), beliefs
         return model
 
     @property
@@ -68,21 +82,24 @@ class LabelModel:
         joint = pairs / totals[:, None, None, None, None]
         single = joint[:, :, 0].sum(axis=3)
         independent = np.einsum("lia,ljb->lijab", single, single)
-        parents = _heaviest_tree((pairs * np.log(joint / independent)).sum(axis=(0, 3, 4)))
-
         rates, spread = single[:, :, 1], np.sqrt(single.prod(axis=2))
         correlations = (joint - independent)[..., 1, 1] / np.einsum("li,lj->lij", spread, spread)
-        given_parent = joint[:, np.arange(len(parents)), parents, 1] / single[:, parents]
-        given_parent[:, 0] = rates[:, :1]
+        information = (pairs * np.log(joint / independent)).sum(axis=(0, 3, 4))
+        parents = _heaviest_forest(information * (correlations.max(axis=0) >= MIN_CORRELATION))
+
+        voters = np.arange(len(parents))
+        given_parent = joint[:, voters, parents, 1] / single[:, parents]
+        given_parent[:, parents == voters] = rates[:, parents == voters, None]
         return cls(totals / totals.sum(), rates, correlations, parents, given_parent)
 
 
-def _heaviest_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of most mutual information. Voter 0 is the root."""
-    parents = np.zeros(len(information), int)
-    is_outside = np.arange(len(information)) > 0
+def _heaviest_forest(weights: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the spanning forest of most weight, which has no edge of weight 0."""
+    parents, is_outside = np.arange(len(weights)), np.ones(len(weights), bool)
     while is_outside.any():
-        crossing = np.where(~is_outside[:, None] & is_outside, information, -np.inf)
+        crossing = weights * (~is_outside[:, None] & is_outside)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
+        if crossing[parent, child] <= 0:
+            parent = child = is_outside.argmax()
         parents[child], is_outside[child] = parent, False
     return parents

@@ -1,7 +1,6 @@
 """The voters that weakly label a text as toxic: word lists, a learned lexicon, and patterns."""
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -11,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.llm.arrays import distinct_per_row, mix, owners_of
+from studymart.llm.arrays import mix, owners_of
 from studymart.llm.batches import lists, over_texts, with_fields
 from studymart.llm.words import ALPHANUMERIC, Words
 from studymart.sources.scratch import materialize
@@ -39,8 +38,8 @@ PATTERNS = {
 
 # A word counts for its stems too, so that inflections share their evidence.
 STEM_BYTES = (4, 5, 6)
-# The share of toxic texts among those with a telling term, and the least log Bayes factor of a
-# term in each tier of the learned lexicon.
+# The share of a telling term's uses that are toxic, and the least log Bayes factor of a term in
+# each tier of the learned lexicon. The listed words belong to every tier.
 TELLING_PRECISION = 0.98
 TIERS = {"hinted": 6.0, "likely": 12.0, "proven": 30.0}
 # A lexicon's second voter asks for two hits, and for one in so many words.
@@ -52,7 +51,10 @@ VOTERS = (*LEXICONS, *(f"dense_{name}" for name in LEXICONS), *PATTERNS)
 
 @dataclass(frozen=True)
 class LearnedLexicon:
-    """Hashed words and stems in ascending order, with how many toxic and clean texts have each."""
+    """Hashed words and stems in ascending order, with their uses in toxic and in clean texts.
+
+    A text uses a term once for each distinct word that has it, so repeating a word adds nothing.
+    """
 
     terms: np.ndarray
     toxic: np.ndarray
@@ -65,11 +67,15 @@ class LearnedLexicon:
         A text that the lexicon was fitted on is judged by the other texts alone, or the voters
         would seem more accurate than they are.
         """
-        best, owners = np.zeros(len(words.starts)), owners_of(words.bounds)
-        for terms in _terms(words):
+        owners, all_terms = owners_of(words.bounds), _terms(words)
+        best = np.zeros(len(owners))
+        for terms in all_terms:
             found, entries = _look_up(terms, self.terms)
-            own = learned_labels[owners[found]]
-            toxic, clean = self.toxic[entries] - (own == 1), self.clean[entries] - (own == 0)
+            _, group = np.unique(owners[found] * len(self.terms) + entries, return_inverse=True)
+            own_uses = np.bincount(group[_first_uses(owners[found], all_terms[0][found])])[group]
+            label = learned_labels[owners[found]]
+            toxic = self.toxic[entries] - own_uses * (label == 1)
+            clean = self.clean[entries] - own_uses * (label == 0)
             best[found] = np.maximum(best[found], _log_bayes_factor(toxic, clean, self.base_rate))
         return best
 
@@ -113,6 +119,7 @@ class Signs:
         found, entries = _look_up(words.hashes(), listed.hashes()[order])
         sources = owners_of(listed.bounds)[order[entries]]
         evidence, owners = lexicon.evidence(words, learned_labels), owners_of(words.bounds)
+        evidence[found] = math.inf
 
         chosen = [found[sources == number] for number in range(len(WORD_LISTS))]
         chosen += [evidence >= least for least in TIERS.values()]
@@ -133,18 +140,25 @@ def _log_bayes_factor(toxic, clean, base_rate: float):
     return toxic * for_toxic + clean * for_clean
 
 
-def _terms(words: Words) -> Iterator[np.ndarray]:
-    yield mix(words.hashes()).view(np.int64)
-    for size in STEM_BYTES:
-        yield mix(words.stems(size).hashes() + size).view(np.int64)
+def _terms(words: Words) -> list[np.ndarray]:
+    """The hashes of the words, and then of their stems of each size."""
+    hashes = [words.hashes(), *(words.stems(size).hashes() + size for size in STEM_BYTES)]
+    return [mix(it).view(np.int64) for it in hashes]
+
+
+def _first_uses(owners: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The places, in order, at which a text uses a hashed word for the first time."""
+    return np.sort(np.unique(words + owners, return_index=True)[1])
 
 
 def _family_and_terms(texts: pa.Array) -> tuple:
     words = Words.of(texts, ALPHANUMERIC)
     bounds, shingles = words.shingle_sets(5)
     lowest = np.where(words.counts > 0, np.append(shingles.view(np.int64), 0)[bounds[:-1]], 0)
-    terms = np.column_stack(list(_terms(words)))
-    return lowest, lists(*distinct_per_row(words.bounds * terms.shape[1], terms.ravel())[:2])
+    terms = np.column_stack(_terms(words))
+    distinct = _first_uses(owners_of(words.bounds), terms[:, 0])
+    term_bounds = np.searchsorted(distinct, words.bounds) * terms.shape[1]
+    return lowest, lists(term_bounds, terms[distinct].ravel())
 
 
 def _look_up(hashes: np.ndarray, ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

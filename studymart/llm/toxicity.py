@@ -33,6 +33,8 @@ THRESHOLD = 0.7
 MAX_HAND_LABELS = 20_000
 MAX_TRAINING_ROWS = 10_000
 
+# One listed word sets off four voters. More than that takes further evidence.
+QUORUM = 6
 WORD_BUCKETS = 2**13
 SIGN_FEATURES = 3 * len(LEXICONS) + len(PATTERNS)
 SIGN_PENALTY, WORD_PENALTY = 1e-4, 3e-3
@@ -73,11 +75,12 @@ class ToxicityClassifier:
         tally = _with_votes(corpus, lexicon).groupBy("votes", "label").count()
         patterns = tally.toArrow().sort_by([("votes", "ascending"), ("label", "ascending")])
         counts, known = patterns["count"].to_numpy(), patterns["label"].to_numpy()
-        label_model = LabelModel.fit(_unpacked(patterns["votes"]), counts, known)
+        label_model = LabelModel.fit(_unpacked(patterns["votes"]), counts, known, QUORUM)
 
         chosen = sample_ids(inputs.select("id").distinct(), max_rows)
         examples = _examples(sampled_documents(corpus, chosen), lexicon)
-        posterior = label_model.posterior(_unpacked(examples["votes"]))
+        given, inferred = examples["label"], label_model.posterior(_unpacked(examples["votes"]))
+        posterior = np.where(given.to_numpy() == UNKNOWN, inferred, given)
         penalties = np.repeat([SIGN_PENALTY, WORD_PENALTY], [SIGN_FEATURES, WORD_BUCKETS])
         linear = FactorizationMachine.fit(
             examples.append_column("target", [posterior]), penalties, rank=0, steps=800
@@ -110,15 +113,15 @@ def _with_votes(corpus: DataFrame, lexicon: LearnedLexicon) -> DataFrame:
 
 
 def _examples(sample: DataFrame, lexicon: LearnedLexicon) -> pa.Table:
-    """The votes and features of a bounded sample, in a fixed but random order."""
+    """The labels, votes and features of a bounded sample, in a fixed but random order."""
 
     def kernel(texts: pa.Array, labels: pa.Array) -> tuple:
         signs = Signs.of(texts, lexicon, labels.to_numpy())
         return _packed(signs), *_features(signs).to_arrow()
 
     read = over_texts(lambda: kernel, f"votes long, {FEATURE_FIELDS}", "text", F.col("label"))
-    examples = sample.select(F.xxhash64("id").alias("lot"), read.alias("read"))
-    return examples.select("lot", "read.*").toArrow().sort_by("lot")
+    examples = sample.select(F.xxhash64("id").alias("lot"), "label", read.alias("read"))
+    return examples.select("lot", "label", "read.*").toArrow().sort_by("lot")
 
 
 def _features(signs: Signs) -> Features:
