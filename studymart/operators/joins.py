@@ -1,21 +1,33 @@
-"""Equi-joins that stay parallel when one key holds a large share of the rows."""
+"""Equi-joins that stay parallel when one key holds a large share of the input or of the output.
+
+A hot key gets a grid of tiles. Each left row goes to one row of the grid and each right row to one
+column, so every pair meets in exactly one tile. Rows are placed by their hash and not at random,
+so that a retried task places them alike.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Below this much input, even a key that holds every row is quick work for one task.
-SMALL_INPUT_BYTES = 4 * 2**20
+from studymart.operators.reshape import spread, stack
+from studymart.session import shuffle_partitions
+
+# The rows and columns of tiles for each hot key, indexed by the key's hash.
+Grids = Mapping[int, tuple[int, int]]
 
+# Tiles land on partitions at random; many small ones per partition even that out. A key is hot if
+# it fills more than one, so there are never more hot keys than tiles.
+TILES_PER_PARTITION = 16
 PROBE_FRACTION = 0.01
-# Fewest probed rows that justify giving a key one more task.
-MIN_PROBED_ROWS_PER_SLOT = 100
-# Keys beyond these hold under 1/MAX_SALTED_KEYS of the rows each and are joined unsalted.
-MAX_SALTED_KEYS = 256
+# A key that a sample shows fewer times than this may be there by chance.
+MIN_SIGHTINGS = 10
 
-_KEY, _SALT = "_join_key", "_salt"
+_KEY, _HASH, _ROW, _COLUMN = "_join_key", "_key_hash", "_tile_row", "_tile_column"
 
 
 def skew_join(
@@ -30,9 +42,9 @@ def skew_join(
     """Join `many`, in which a key may be very frequent, to `few`. The rows are a plain join's.
 
     If `few` is within Spark's broadcast limit, `many` is not shuffled and nothing more is needed.
-    Otherwise a sample of the keys finds the hot ones. Their rows are spread over several tasks by
-    a salt, and only their partners in `few` are repeated. Spark's adaptive skew handling does not
-    replace this, as it passes over joins whose input is an aggregate on the join key.
+    Otherwise a sample of the keys finds the hot ones. Their rows are spread over several tasks,
+    and only their partners in `few` are repeated. Spark's adaptive skew handling does not replace
+    this, as it passes over joins whose input is an aggregate on the join key.
 
     `how` is inner, left, left_semi or left_anti. With `match_nulls`, null equals null. If `many`
     is costly to compute, `probe` names a cheaper DataFrame with about the same key frequencies.
@@ -47,42 +59,101 @@ def skew_join(
         many, few = many.withColumn(_KEY, key), few.withColumn(_KEY, key).drop(*keys)
         return skew_join(many, few, _KEY, how, probe=probe.select(key.alias(_KEY))).drop(_KEY)
 
-    slots = _slots_of_hot_keys(probe, keys) if _may_be_skewed(many, few) else {}
-    if not slots:
+    grids = {} if _fits_broadcast(few) else _grids_by_input(_KeyHashes.of(probe, keys))
+    if not grids:
         return many.join(few, keys, how)
+    left, right = _tiled(many, few, keys, grids)
+    return left.join(right, [*keys, _ROW, _COLUMN], how).drop(_ROW, _COLUMN)
 
-    key_hash = F.xxhash64(*keys)
-    slot_counts = F.create_map(*(F.lit(n).cast("long") for entry in slots.items() for n in entry))
-    is_hot, width = key_hash.isin(list(slots)), slot_counts[key_hash]
-    # The salt is a hash of the row, not a random number, so a retried task routes rows alike.
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*many.columns), width)).otherwise(0)
-    every_salt = F.sequence(F.lit(0).cast("long"), F.when(is_hot, width - 1).otherwise(0))
-    return (
-        many.withColumn(_SALT, salt)
-        .join(few.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides, split evenly by its output.
 
-def _may_be_skewed(many: DataFrame, few: DataFrame) -> bool:
-    settings = many.sparkSession._jsparkSession.sessionState().conf()
-    is_broadcast = _input_bytes(few) <= settings.autoBroadcastJoinThreshold()
-    return not is_broadcast and _input_bytes(many) > SMALL_INPUT_BYTES
+    A few thousand rows of one key give millions, and Spark, which goes by input, would leave them
+    all to one task. Here the left side is dealt out if the right one can be broadcast. Otherwise
+    both sides are counted, and each key gets as many tiles as its share of the output deserves.
+    """
+    if _fits_broadcast(right):
+        return spread(left, *left.columns).join(F.broadcast(right), key)
+    left, right = left.dropna(subset=key), right.dropna(subset=key)
+    tile = [key]
+    if grids := _grids_by_output(left, right, key):
+        left, right = _tiled(left, right, [key], grids)
+        tile += [_ROW, _COLUMN]
+    return spread(left, *tile).join(spread(right, *tile), tile).drop(_ROW, _COLUMN)
+
+
+@dataclass(frozen=True)
+class _KeyHashes:
+    """A column of key hashes, equal to any other that the same plan gives on the same input."""
+
+    plan: int
+    input_bytes: int
+    tiles: int
+    rows: DataFrame = field(compare=False)
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "_KeyHashes":
+        hashes = rows.select(F.xxhash64(*keys).alias(_HASH))
+        return cls(hashes.semanticHash(), _input_bytes(rows), _tile_count(rows), hashes)
+
+
+@lru_cache(maxsize=64)
+def _grids_by_input(keys: _KeyHashes) -> Grids:
+    """Sample a table's keys once, however many joins use them. Any grids give the right rows."""
+    counts = keys.rows.sample(PROBE_FRACTION, seed=0).rollup(_HASH).count()
+    frequent = dict(counts.orderBy(F.desc("count"), _HASH).take(keys.tiles + 1))
+    per_tile = max(frequent.pop(None, 0) / keys.tiles, MIN_SIGHTINGS)
+    return {key: (math.ceil(n / per_tile), 1) for key, n in frequent.items() if n > per_tile}
+
+
+def _grids_by_output(left: DataFrame, right: DataFrame, key: str) -> Grids:
+    """Grids of nearly square tiles, which repeat the fewest rows."""
+    sides = {"n_left": left, "n_right": right}
+    marks = stack(it.select(F.xxhash64(key), F.lit(1)).toDF(_HASH, n) for n, it in sides.items())
+    sizes = marks.groupBy(_HASH).agg(*(F.count(side).alias(side) for side in sides))
+    output = F.expr("sum(double(n_left) * n_right) AS output")
+    outputs = sizes.rollup(_HASH).agg(output, *map(F.sum, sides)).where("output > 0")
+    tiles = _tile_count(left)
+    largest = outputs.orderBy(F.desc("output"), _HASH).take(tiles + 1)
+
+    grids = {}
+    for key_hash, own_output, n_left, n_right in largest[1:]:
+        deserved = min(tiles * own_output / largest[0].output, own_output)
+        if deserved > 1:
+            rows = math.ceil(min(math.sqrt(deserved * n_left / n_right), deserved))
+            grids[key_hash] = (rows, math.ceil(deserved / rows))
+    return grids
+
+
+def _tiled(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], grids: Grids
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a copy of each row for every tile that it belongs to."""
+    columns = [list(grids), *([shape[axis] for shape in grids.values()] for axis in (0, 1))]
+    table = pa.table([pa.array(it, pa.int64()) for it in columns], [_HASH, _ROW, _COLUMN])
+    shapes = F.broadcast(left.sparkSession.createDataFrame(table))
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(shapes, F.xxhash64(*keys) == F.col(_HASH), "left").select(
+            *rows.columns,
+            F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), own)).alias(own),
+            F.expr(f"explode(sequence(0L, zeroifnull({other} - 1)))").alias(other),
+        )
+
+    return placed(left, _ROW, _COLUMN), placed(right, _COLUMN, _ROW)
+
+
+def _tile_count(rows: DataFrame) -> int:
+    return TILES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def _input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` is computed from. Runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(n).computeStats().sizeInBytes()) for n in range(inputs.size()))
-
-
-def _slots_of_hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """How many tasks each hot key deserves by its share of the rows, indexed by the key's hash."""
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    counts = sampled.rollup("key").count().orderBy(F.desc("count"), "key")
-    frequent = dict(counts.limit(MAX_SALTED_KEYS + 1).collect())
-    total = frequent.pop(None, 0)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Slots land on partitions at random; several small ones per partition even that out.
-    slot_rows = max(total / (8 * partitions), MIN_PROBED_ROWS_PER_SLOT)
-    return {key: math.ceil(n / slot_rows) for key, n in frequent.items() if n > slot_rows}

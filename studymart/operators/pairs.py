@@ -36,19 +36,19 @@ class Baskets:
         self._left = _as_side(left, "left")
         self._right = _as_side(right, "right")
 
-    def frequent_pairs(self, min_baskets: int) -> DataFrame:
-        """The pairs that share at least `min_baskets` baskets.
+    def frequent_pairs(self, min_baskets: int, wanted: str = "true") -> DataFrame:
+        """The pairs that meet the condition `wanted` and share at least `min_baskets` baskets.
 
         Only the left side may have weights, which count copies of a basket. A frequent pair still
         meets somewhere if its left item puts off any `min_baskets - 1` single baskets (prefix
         filtering; Chaudhuri, Ganti and Kaushik, 2006).
         """
         if self._wide is None:
-            pairs = self._count(self._left)
+            pairs = self._count(self._left).where(wanted)
         else:
             single = self._left.where("left_weight = 1")
             deferred, listed = self._defer_widest(single, min_baskets - 1)
-            pairs = self._add_deferred(self._count(listed), deferred)
+            pairs = self._add_deferred(self._count(listed).where(wanted), deferred)
         return pairs.where(F.col("together") >= min_baskets)
 
     def top_partners(self, k: int) -> DataFrame:
@@ -143,7 +143,7 @@ class Baskets:
 def frequent_inner_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
     """`Baskets.frequent_pairs` among items of one kind: each pair once, the lower item first."""
     baskets = Baskets(entries, entries.select(entries.columns[:2]))
-    return baskets.frequent_pairs(min_baskets).where("left_item < right_item")
+    return baskets.frequent_pairs(min_baskets, wanted="left_item < right_item")
 
 
 def _as_side(entries: DataFrame, side: str) -> DataFrame:

@@ -48,7 +48,7 @@ def stratified_sample(
     ticket = F.struct("lot", key)
     place = F.row_number().over(Window.partitionBy("stratum", "slice").orderBy("lot", key))
     last_winners = (
-        sliced.join(last_slices, ["stratum", "slice"])
+        skew_join(sliced, last_slices, ["stratum", "slice"])
         .withColumn("place", place)
         .where(F.col("place") == F.col("wanted"))
         .select("stratum", "stratum_rows", ticket.alias("last_winner"))

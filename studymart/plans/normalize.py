@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from studymart.functions.dates import is_impossible_date, parse_partial_date
 from studymart.functions.text import LIST_SEPARATOR
-from studymart.operators.joins import skew_join
+from studymart.operators.joins import fan_out_join, skew_join
 from studymart.operators.ranking import count_by, sum_by
 from studymart.operators.reshape import explode_list
 from studymart.schemas import ORGANIZATION_COLUMNS, Listing
@@ -151,7 +151,7 @@ def names_by_title(
     title never meet as m * m rows.
     """
     titled = trials.select("trial_id", "brief_title")
-    named = skew_join(titled, title_names(records, listing, rules), "brief_title")
+    named = fan_out_join(titled, title_names(records, listing, rules), "brief_title")
     return named.select("trial_id", listing.name_column)
 
 
@@ -162,15 +162,17 @@ def links_by_title(
     listing: Listing,
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Link each trial to every dimension row of its `names_by_title`.
+    """Link each trial to every dimension row of its `names_by_title`."""
+    return links_by_name(names_by_title(records, trials, listing, rules), dimension, listing)
+
+
+def links_by_name(names: DataFrame, dimension: DataFrame, listing: Listing) -> DataFrame:
+    """Turn distinct (trial_id, name) rows into links to every dimension row of the name.
 
     An id has one name, so the links are unique as they leave the join and need no last shuffle.
     """
-    names = names_by_title(records, trials, listing, rules)
     ids = dimension.select(listing.id_column, listing.name_column)
-    listed = listed_values(records, listing, rules=rules)
-    links = skew_join(names, ids, listing.name_column, probe=listed)
-    return links.select("trial_id", listing.id_column)
+    return fan_out_join(names, ids, listing.name_column).select("trial_id", listing.id_column)
 
 
 def links_by_row(

@@ -41,9 +41,8 @@ def stressed_spark(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(joins, "SMALL_INPUT_BYTES", 0)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
-        patch.setattr(joins, "MIN_PROBED_ROWS_PER_SLOT", 3)
+        patch.setattr(joins, "MIN_SIGHTINGS", 3)
         yield session
 
 
@@ -52,14 +51,20 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
