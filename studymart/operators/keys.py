@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators.ordering import assign_ids
+from studymart.operators.ordering import number_distinct
 
 
 def next_id(stored: DataFrame | None, id_column: str) -> int:
@@ -22,4 +22,4 @@ def new_members(values: DataFrame, stored: DataFrame | None, id_column: str) ->
     missing = values.distinct()
     if stored is not None:
         missing = missing.subtract(stored.select(values.columns).distinct())
-    return assign_ids(missing, values.columns, id_column, next_id(stored, id_column))
+    return number_distinct(missing, id_column, next_id(stored, id_column))

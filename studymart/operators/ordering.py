@@ -6,12 +6,16 @@ block needs from the earlier ones comes from a summary with one row per group an
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from studymart.session import shuffle_partitions
 from studymart.sources.scratch import materialize
 
 BLOCK, POSITION = "block", "position"
+_SHIFT = "_shift"
 
 
 def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -20,9 +24,7 @@ def range_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     The result is written out, because the block bounds come from a sample and could move if
     the rows were computed a second time.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = {BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(placed))
+    return _blocks(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def within_block(by: Sequence[str]) -> WindowSpec:
@@ -78,28 +80,45 @@ def assign_ids(rows: DataFrame, order: Sequence[str], id_column: str, start: int
 
     If `order` is unique, every run gives each row the same id, however the input is split.
     """
-    blocks = range_blocks(rows, order)
-    sizes = blocks.groupBy(BLOCK).agg(F.count("*"), F.min(POSITION))
-    row_id = F.col(POSITION) + _block_shift(sizes, start)
-    return blocks.select(row_id.alias(id_column), *rows.columns)
+    return _numbered(range_blocks(rows, order), id_column, start)
+
+
+def number_distinct(rows: DataFrame, id_column: str, start: int = 1) -> DataFrame:
+    """Number the result of a `distinct` from `start` without gaps, where its shuffle left it.
+
+    The order means nothing. It follows the shuffle's own hash, so that it is the same however many
+    of the partitions a task is given.
+    """
+    partition = F.pmod(F.hash(*rows.columns), shuffle_partitions(rows.sparkSession))
+    return _numbered(_blocks(rows.sortWithinPartitions(partition, *rows.columns)), id_column, start)
 
 
 def reserve_ids(
     rows: DataFrame, order: Sequence[str], size: str, first_id: str, start: int = 1
 ) -> DataFrame:
     """Give each row, in order, a range of `size` consecutive ids that begins at `first_id`."""
-    blocks = range_blocks(rows, order)
-    sizes = blocks.groupBy(BLOCK).agg(F.sum(size), F.lit(0))
-    first = running_sum_in_block(size, []) - F.col(size) + _block_shift(sizes, start)
-    return blocks.select(*rows.columns, first.alias(first_id))
-
-
-def _block_shift(sizes: DataFrame, start: int) -> Column:
-    """What to add to a block's own numbers, from one (block, ids, first number) row per block."""
-    known = {block: (size, first) for block, size, first in sizes.collect()}
-    shifts, next_id = [], start
-    for block in range(max(known, default=0) + 1):
-        size, first = known.get(block, (0, 0))
-        shifts.append(f"{next_id - first}L")
-        next_id += size
-    return F.expr(f"array({', '.join(shifts)})")[F.col(BLOCK)]
+    shifted = _with_shift(range_blocks(rows, order), F.sum(size), F.lit(0), start)
+    first = running_sum_in_block(size, []) - F.col(size) + F.col(_SHIFT)
+    return shifted.select(*rows.columns, first.alias(first_id))
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    placed = {BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(placed))
+
+
+def _numbered(blocks: DataFrame, id_column: str, start: int) -> DataFrame:
+    shifted = _with_shift(blocks, F.count("*"), F.min(POSITION), start)
+    row_id = (F.col(POSITION) + F.col(_SHIFT)).alias(id_column)
+    return shifted.select(row_id, *(it for it in blocks.columns if it not in (BLOCK, POSITION)))
+
+
+def _with_shift(blocks: DataFrame, ids: Column, first: Column, start: int) -> DataFrame:
+    """Add what turns a block's own numbers into ids, from aggregates for their count and first.
+
+    The table of shifts has one row per shuffle partition at most.
+    """
+    summary = blocks.groupBy(BLOCK).agg(ids, first).toArrow().sort_by(BLOCK)
+    block, sizes, firsts = (column.to_numpy() for column in summary.columns)
+    shifts = pa.table({BLOCK: block, _SHIFT: start + np.cumsum(sizes) - sizes - firsts})
+    return blocks.join(F.broadcast(blocks.sparkSession.createDataFrame(shifts)), BLOCK)

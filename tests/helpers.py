@@ -1,10 +1,11 @@
 """Building small tables, and comparing results with each other and with SQL."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -70,19 +71,35 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Require the same column names, column types and rows as the SQL gives."""
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, generated_ids: Sequence[str] = ()
+) -> None:
+    """Require the same column names, column types and rows as the SQL gives.
+
+    The `generated_ids` may be handed out in another order, but must be the same ids, one for one.
+    """
+    fixed = [name for name in result.columns if name not in generated_ids]
     with duck(data_dir) as connection:
         stated = connection.sql(sql)
         types = [(name, _SQL_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
         assert types == list(zip(stated.columns, map(str, stated.types)))
-        expected = _in_order(stated.to_arrow_table())
-    actual = _in_order(result.toArrow())
+        expected = _in_order(stated.to_arrow_table().select([*fixed, *generated_ids]))
+    actual = _in_order(result.toArrow().select([*fixed, *generated_ids]))
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):
-        if got != wanted:
-            near = (pytest.approx(it, rel=1e-9) if isinstance(it, float) else it for it in wanted)
-            assert got == tuple(near)
+        if got[: len(fixed)] != wanted[: len(fixed)]:
+            near = [pytest.approx(it, rel=1e-9) if isinstance(it, float) else it for it in wanted]
+            assert got[: len(fixed)] == tuple(near[: len(fixed)])
+    for column in range(len(fixed), len(result.columns)):
+        pairs = {(got[column], wanted[column]) for got, wanted in zip(actual, expected)}
+        assert len(dict(pairs)) == len(pairs) and set(dict(pairs).values()) == set(dict(pairs))
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def _in_order(rows: pa.Table) -> list[tuple]:

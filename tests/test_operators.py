@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studymart.operators import keys, ordering, ranking, sampling
-from studymart.operators.joins import skew_join
+from studymart.operators.joins import fan_out_join, skew_join
 from studymart.sources.scratch import materialize
 from tests.helpers import bag, frame, rows_of
 
@@ -44,6 +44,21 @@ class TestSkewJoin:
         assert per_task.total() == 20_000
         assert max(per_task.values()) < 10_000
 
+    def test_fanning_out_gives_the_rows_of_a_plain_join(self, sides):
+        many, few = sides
+        for right in (few, many.toDF("other", "key"), few.limit(0)):
+            assert bag(fan_out_join(many, right, "key")) == bag(many.join(right, "key"))
+
+    def test_splits_every_hot_key_however_many_there_are(self, stressed_spark):
+        session = stressed_spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", "100")
+        many = session.range(30_000).select((F.col("id") % 300).alias("key"), "id")
+        joined = skew_join(many, session.range(300).toDF("key"), "key")
+        tasks = Counter(key for key, _ in bag(joined.select("key", F.spark_partition_id())))
+        assert len(tasks) == 300 and min(tasks.values()) > 1
+
     def test_refuses_joins_that_salting_would_falsify(self, sides):
         with pytest.raises(ValueError, match="full join"):
             skew_join(*sides, "key", "full")
@@ -89,7 +104,8 @@ def test_new_members_continue_the_sequence_and_treat_null_as_a_value(spark):
     stored = frame(spark, "id long, name string, kind string", [(41, "a", None), (7, None, None)])
     arriving = [("a", None), (None, None), ("a", ""), ("a", ""), (None, "x")]
     added = keys.new_members(frame(spark, "name string, kind string", arriving), stored, "id")
-    assert bag(added) == bag([(42, None, "x"), (43, "a", "")])
+    assert bag(added.select("id")) == bag([(42,), (43,)])
+    assert bag(added.drop("id")) == bag([(None, "x"), ("a", "")])
 
 
 @pytest.mark.parametrize("n", [0, 3, 20, 500])

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from studymart.queries import QUERIES
+from tests.helpers import plan_text
 
 DECLARATIVE = [
     "overview_totals",
@@ -27,15 +28,10 @@ DECLARATIVE = [
 
 
 @pytest.fixture
-def plan_of(spark, medium_dir, capsys):
+def plan_of(spark, medium_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-
-    def explain(name):
-        QUERIES[name](session, medium_dir).explain()
-        return capsys.readouterr().out
-
-    return explain
+    return lambda name: plan_text(QUERIES[name](session, medium_dir))
 
 
 @pytest.mark.parametrize("name", DECLARATIVE)
