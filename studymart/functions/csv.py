@@ -1,13 +1,15 @@
 """Strict checks and lossless parsing of CSV text.
 
 Spark's CSV reader silently repairs wrong quoting, so quoting is checked here before parsing.
-The checks work on one physical line at a time: a broken record never has to be put together.
+The checks work on pieces of a record too, so a broken one never has to be put together.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BYTE_ORDER_MARK = "\ufeff"
+
 # A doubled quote reads as two quoted runs side by side. Possessive quantifiers keep the regex
 # engine from recursing on long fields.
 _QUOTED_RUN = '"[^"]*+"'
@@ -18,14 +20,9 @@ _FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _READ_OPTIONS = {"escape": '"', "nullValue": "\x00", "mode": "FAILFAST"}
 
 
-def quote_count(text: Column) -> Column:
-    """The number of double quotes in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-
-
-def balance_quotes(line: Column, starts_quoted: Column, ends_quoted: Column) -> Column:
-    """Supply the quotes that a line of a multi-line record has on its neighbouring lines."""
-    return F.concat_ws("", F.when(starts_quoted, '"'), line, F.when(ends_quoted, '"'))
+def balance_quotes(piece: Column, starts_quoted: Column, ends_quoted: Column) -> Column:
+    """Supply the quotes that a piece of a multi-line record has in its neighbouring pieces."""
+    return F.concat_ws("", F.when(starts_quoted, '"'), piece, F.when(ends_quoted, '"'))
 
 
 def is_well_quoted(text: Column) -> Column:
@@ -33,6 +30,11 @@ def is_well_quoted(text: Column) -> Column:
     return text.rlike(_FIELDS)
 
 
+def has_fields(text: Column, count: int) -> Column:
+    """Whether the text is well quoted and has exactly `count` fields."""
+    return text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}+\z")
+
+
 def separator_count(text: Column) -> Column:
     """The number of commas outside quotes, in text whose quotes are balanced."""
     return F.octet_length(F.regexp_replace(text, f'{_QUOTED_RUN}|[^",]++', ""))
@@ -40,8 +42,8 @@ def separator_count(text: Column) -> Column:
 
 def parse_record(text: Column, schema: StructType) -> Column:
     """A well-formed record as a struct of the schema's text fields, with no value altered."""
-    # Spark's parser drops NUL inside quotes and takes U+FFFF for the end of its input.
-    misread = text.contains("\x00") | text.contains("\uffff")
+    # Spark's parser drops NUL inside quotes and a leading U+FEFF, and stops at U+FFFF.
+    misread = text.contains("\x00") | text.startswith(BYTE_ORDER_MARK) | text.contains("\uffff")
     return F.when(misread, _split_fields(text, schema)).otherwise(
         F.from_csv(text, schema.simpleString(), _READ_OPTIONS)
     )

@@ -3,7 +3,8 @@
 The model compares text exactly and accepts two date shapes. Cleaning is optional, and does this:
 
 - tidies white space, and turns words that stand for "no value" into null
-- spells codes such as phases in one way, and rewrites dates into the accepted shapes
+- spells codes such as phases in one way
+- rewrites dates that name a month into the accepted shapes; a bare year stays, and loads as null
 - drops empty and repeated list pieces
 - gives names that differ only in case or Unicode form their commonest spelling
 - keeps the first of each set of records that are equal afterwards
@@ -15,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.dates import repair_date_text
-from studymart.functions.text import BLANKS, LIST_SEPARATOR, NULL_WORDS, split_list, squeeze_blanks
+from studymart.functions.text import (
+    BLANKS,
+    LIST_SEPARATOR,
+    NULL_WORDS,
+    fingerprint,
+    split_list,
+    squeeze_blanks,
+)
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import count_by, leader
 from studymart.operators.reshape import stack
@@ -37,20 +45,19 @@ def clean_records(raw: DataFrame) -> DataFrame:
     Each keeps the `source_row` and other extra columns of its first copy, and gains `copies` and
     `changed_columns`, the fields of that first copy that cleaning altered.
     """
-    extra = [column for column in raw.columns if column not in RECORD_COLUMNS]
     raw_hashes = F.struct(*(F.xxhash64(it).alias(it) for it in RECORD_COLUMNS))
     tidy = materialize(
         raw.withColumn("raw_hashes", raw_hashes)
         .withColumns({it: _tidy_blanks(it) for it in RECORD_COLUMNS})
         .withColumns({it: _TIDY[it](F.col(it)) for it in RECORD_COLUMNS})
     )
-    first_copy = F.min_by(F.struct(*extra, "raw_hashes"), "source_row")
+    first_copy = F.min_by(F.struct(*tidy.columns), "source_row")
     altered = (F.when(F.xxhash64(it) != F.col(f"raw_hashes.{it}"), it) for it in RECORD_COLUMNS)
     return (
         _with_common_spellings(tidy)
-        .groupBy(*RECORD_COLUMNS)
+        .groupBy(fingerprint(*RECORD_COLUMNS))
         .agg(first_copy.alias("first_copy"), F.count("*").alias("copies"))
-        .select("*", "first_copy.*")
+        .select("copies", "first_copy.*")
         .select(*raw.columns, "copies", F.concat_ws(",", *altered).alias("changed_columns"))
     )
 

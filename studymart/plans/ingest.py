@@ -3,13 +3,15 @@
 A load writes three tables:
 
 - `staging_trials`: a `source_row` in file and record order, the 16 fields, and their origin
-- `export_files`: each file's good and bad records, and whether it was rejected
+- `export_files`: each file's good and bad records, whether it was rejected, and its problem
 - `quarantined_records`: the raw text of every bad record, and where it begins
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ from studymart.operators.ordering import reserve_ids
 from studymart.operators.reshape import stack
 from studymart.plans.cleaning import clean_records
 from studymart.schemas import RECORD, STAGING
+from studymart.session import in_parallel
 from studymart.sources import exports
+from studymart.sources.files import Folder
+from studymart.sources.records import assemble_records
 from studymart.sources.scratch import scratch_scope
 from studymart.sources.warehouse import Draft, Release, Warehouse
 
@@ -64,50 +69,54 @@ def load_export_folder(
 
 
 def stage_folder(draft: Draft, folder: str, rules: IngestRules = AS_DELIVERED) -> None:
-    """`stage_lines` for the CSV files under a folder."""
+    """`stage_chunks` for the CSV files under a folder."""
+    hidden = Folder(draft.spark, folder).hidden_entries()
     with scratch_scope(draft.spark):
-        stage_lines(draft, exports.read_lines(draft.spark, folder), rules)
+        stage_chunks(draft, exports.read_chunks(draft.spark, folder), rules, hidden)
 
 
-def stage_lines(draft: Draft, lines: DataFrame, rules: IngestRules = AS_DELIVERED) -> None:
-    """Append the records in export lines to a draft's staging table and report the bad ones."""
-    records = exports.assemble_records(lines, rules.crlf)
-    draft.append(
-        export_files=_file_report(lines, records, rules.on_bad_record),
-        quarantined_records=records.where("NOT is_good").selectExpr(
-            "file_name", "record_no", "first_line", "text_line", "text AS raw_text"
-        ),
-    )
+def stage_chunks(
+    draft: Draft, chunks: DataFrame, rules: IngestRules = AS_DELIVERED, hidden: Sequence[str] = ()
+) -> None:
+    """Append the records in export chunks to a draft's staging table and report the bad ones.
+
+    The `hidden` files, which Spark does not read, are reported as rejected.
+    """
+    records = assemble_records(chunks, rules.crlf)
+    report = _file_report(records.files, hidden, rules.on_bad_record)
+    draft.append(export_files=report, quarantined_records=records.bad)
     files = draft.added("export_files")
-    _log_flawed(files)
 
-    first_row = next_id(draft.stored(STAGING), "source_row")
-    rows = _staging_rows(records.where("is_good"), files.where("NOT rejected"), first_row)
-    draft.append(**{STAGING: clean_records(rows) if rules.clean else rows})
+    def write_rows() -> None:
+        first_row = next_id(draft.stored(STAGING), "source_row")
+        rows = _staging_rows(records.good, files.where("NOT rejected"), first_row)
+        draft.append(**{STAGING: clean_records(rows) if rules.clean else rows})
+
+    in_parallel(draft.spark, [write_rows, partial(_log_flawed, files)])
 
 
-def _file_report(lines: DataFrame, records: DataFrame, on_bad_record: OnBadRecord) -> DataFrame:
+def _file_report(files: DataFrame, hidden: Sequence[str], on_bad_record: OnBadRecord) -> DataFrame:
     """One row per file, those with only a header included."""
-    is_good = F.col("is_good")
-    is_bad = ~is_good & (F.col("text_line") == F.col("first_line"))
-    entries = stack([records, lines.select("file_name")])
-    report = entries.groupBy("file_name").agg(
-        F.count_if(is_good).alias("good_records"),
-        F.count_if(is_bad).alias("bad_records"),
-        F.count_if(is_good & (F.col("line_count") > 1)).alias("multiline_records"),
-        F.min(F.when(is_bad, F.col("first_line"))).alias("first_bad_line_id"),
+    has_bad = F.col("bad_records") > 0
+    rejected = F.col("one_line") | (has_bad & F.lit(on_bad_record == OnBadRecord.REJECT_FILE))
+    problem = F.when(F.col("one_line"), "its lines end without a line feed").when(
+        has_bad, F.format_string("bad record at line %d", "first_bad_line_id")
     )
-    rejects_files = F.lit(on_bad_record == OnBadRecord.REJECT_FILE)
-    return report.withColumn("rejected", rejects_files & (F.col("bad_records") > 0))
+    read = files.withColumns({"rejected": rejected, "problem": problem}).drop("one_line")
+    if not hidden:
+        return read
+    unread = [(name, True, "a name that starts with _ or . is not read") for name in hidden]
+    columns = "file_name string, rejected boolean, problem string"
+    return stack([read, files.sparkSession.createDataFrame(unread, columns)])
 
 
 def _log_flawed(files: DataFrame) -> None:
-    flawed = files.where("bad_records > 0").orderBy("file_name").take(LOGGED_FILES + 1)
+    flawed = files.dropna(subset="problem").orderBy("file_name").take(LOGGED_FILES + 1)
     for file in flawed[:LOGGED_FILES]:
         outcome = "rejected" if file.rejected else "loaded in part"
-        log.warning("%s %s: bad record at line %d", file.file_name, outcome, file.first_bad_line_id)
+        log.warning("%s %s: %s", file.file_name, outcome, file.problem)
     if len(flawed) > LOGGED_FILES:
-        log.warning("more files have bad records; export_files lists them all")
+        log.warning("more files have problems; export_files lists them all")
 
 
 def _staging_rows(records: DataFrame, files: DataFrame, first_row: int) -> DataFrame:

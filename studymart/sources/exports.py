@@ -1,114 +1,80 @@
-"""Read CSV export files in parallel, although their records span lines.
+"""Find CSV export files and read them in parallel, as chunks of consecutive lines.
 
 Spark reads a multi-line CSV file in one task, because a split can't tell whether it begins inside
-quotes. Here files are read as splittable text. The quotes in the earlier splits of a file settle
-that question, so one huge file is worked on by as many tasks as it has splits.
+quotes. Here files are read as splittable text, once, and the quotes are counted on the way.
+`records` then settles that question from the counts of the earlier splits.
 
 A file is known by its path below the export folder. One that is too large to ship in one piece
-may come as a folder `file_name=<name>/` of consecutive parts, cut at line ends.
+may come as a folder `file_name=<name>/` of consecutive, uncompressed parts, cut at line ends.
 """
 
+import re
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studymart.functions.csv import balance_quotes, is_well_quoted, quote_count, separator_count
-from studymart.operators.ordering import (
-    BLOCK,
-    POSITION,
-    across_blocks,
-    continue_numbering,
-    range_blocks,
-    running_sum_in_block,
-    sum_of_earlier_blocks,
-)
-from studymart.schemas import RECORD_COLUMNS
+from studymart.operators.ordering import BLOCK
 from studymart.sources.files import Folder
 from studymart.sources.scratch import materialize
 
-_FILE = ["file_name"]
+CHUNK_BYTES = 2**18
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_TEXT_COLUMNS = ("value", "_metadata.file_path", "_metadata.file_block_start")
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _PARTS_FOLDER = r"\Afile_name=([^/]*)/"
+_COMPRESSED = r"\.(?:gz|bz2|zst|zstd|deflate|lz4|snappy)\z"
+# Counts run from the start of the split. A line is `odd` if the quotes up to its end are.
+_CHUNK = """split long, lines_before long, odd_before long, quotes_before long, first_is_odd boolean,
+    line_count long, odd_count long, quotes long, bytes long,
+    lines array<string>, odd array<boolean>, line_ids array<long>"""
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every export file under a folder, ready for `assemble_records`."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(folder)
-    return locate_lines(text.select(*_TEXT_COLUMNS), folder)
-
-
-def stream_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The text of export files as they arrive; pass each micro-batch to `locate_lines`.
-
-    Leave `max_files` unset if files come in parts, so that no batch ends between two parts.
-    """
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder).select(*_TEXT_COLUMNS)
+def read_chunks(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> DataFrame:
+    """The chunks of every export file under a folder, or `only` of those at the given paths."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in only]
+    text = spark.read.options(**_TEXT_OPTIONS).text(paths or folder)
+    origin = F.struct("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_size")
+    chunks = _chunks(text.select(origin, F.lit(None).cast("long"), "value"))
 
-
-def locate_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Give freshly scanned lines their file, split and position, which a shuffle would lose."""
     part = F.substring_index("file_path", "/", -1)
-    split = F.struct(F.length(part).alias("width"), part.alias("part"), "file_block_start")
-    return materialize(
-        text.select(
-            _file_name(Folder(text.sparkSession, folder).path).alias("file_name"),
-            split.alias(BLOCK),
-            F.monotonically_increasing_id().alias(POSITION),
-            F.col("value").alias("line_text"),
-            quote_count(F.col("value")).alias("quotes"),
-        )
-    )
-
-
-def archived_lines(export_lines: DataFrame) -> DataFrame:
-    """Lines kept as a table of (line_id, file_name, line_text), ready for `assemble_records`."""
-    counted = export_lines.withColumn("quotes", quote_count(F.col("line_text")))
-    return range_blocks(counted, ["file_name", "line_id"])
-
-
-def assemble_records(lines: DataFrame, crlf: bool = True) -> DataFrame:
-    """Join lines into records and check each record. The first line of a file is skipped.
-
-    A record ends at the first line end outside quotes. It is good if it has exactly the declared
-    number of well-quoted fields. With `crlf`, a carriage return before that line end is dropped.
-
-    Returns file_name, record_no, first_line, line_count, is_good, text and text_line. Lines go by
-    the archive's line id, or else by their number. An unclosed quote can swallow most of a file,
-    so a bad record that spans splits stays in several rows, each with the text from `text_line` on.
+    located = {
+        "file_name": _file_name(Folder(spark, folder).path),
+        BLOCK: F.struct(F.length(part).alias("width"), part.alias("part"), "file_block_start"),
+        "part": part,
+        "part_bytes": F.when(~part.rlike(_COMPRESSED), F.col("file_size")),
+    }
+    return materialize(chunks.withColumns(located).drop("file_path"))
+
+
+def archived_chunks(export_lines: DataFrame) -> DataFrame:
+    """The chunks of files that are kept as a table of (line_id, file_name, line_text)."""
+    order = ("file_name", "line_id")
+    ordered = export_lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    chunks = _chunks(ordered.select(F.struct("file_name"), "line_id", "line_text"))
+    located = {
+        BLOCK: F.col("split"),
+        "part": F.lit(""),
+        "part_bytes": F.lit(None).cast("long"),
+    }
+    return materialize(chunks.withColumns(located))
+
+
+def arriving_files(spark: SparkSession, folder: str, batch_bytes: int) -> DataFrame:
+    """A stream with the `file_name` and `path` of each arrival, about `batch_bytes` at a time.
+
+    A part announces its whole folder, so that no batch ends between two parts of a file.
     """
-    fragments = materialize(_fragments(_trace_quotes(lines), crlf))
-    fragments = continue_numbering(fragments, _FILE, "local_no", "record_no")
-    is_good = F.expr(f"closed AND well_quoted AND separators = {len(RECORD_COLUMNS) - 1}")
-    is_whole = (F.col("local_no") > 0) & F.col("closed")
-    whole = fragments.where(is_whole).withColumns(
-        {"first_line": F.col("text_line"), "is_good": is_good}
+    reader = spark.readStream.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
+    listed = reader.load(folder, "binaryFile", _LISTING).select("path", "_metadata.file_path")
+    return listed.select(
+        _file_name(Folder(spark, folder).path).alias("file_name"),
+        F.regexp_replace("path", r"(/file_name=[^/]*)/[^/]*\z", "$1").alias("path"),
     )
-    columns = ["file_name", "record_no", "first_line", "line_count", "is_good"]
-    records = whole.select(*columns, "text", "text_line")
-
-    cut = fragments.where(~is_whole)
-    verdicts = (
-        cut.groupBy("file_name", "record_no")
-        .agg(
-            F.min("text_line").alias("first_line"),
-            F.sum("line_count").alias("line_count"),
-            F.bool_and("well_quoted").alias("well_quoted"),
-            F.sum("separators").alias("separators"),
-            F.bool_or("closed").alias("closed"),
-        )
-        .withColumn("is_good", is_good)
-    )
-    texts = cut.selectExpr("file_name", "record_no", "text", "text_line AS own_line")
-    # There is at most one verdict per input split, so they are no larger than the list of splits.
-    stitched = (
-        texts.join(F.broadcast(verdicts), ["file_name", "record_no"])
-        .groupBy(*columns, F.expr("if(is_good, first_line, own_line) AS text_line"))
-        .agg(_joined_in_order("text", "own_line").alias("text"))
-    )
-    return records.unionByName(materialize(stitched))
 
 
 def _file_name(folder: str) -> Column:
@@ -123,59 +89,39 @@ def _file_name(folder: str) -> Column:
     ).otherwise(below)
 
 
-def _trace_quotes(lines: DataFrame) -> DataFrame:
-    """Drop the headers and tell for each other line whether it starts and ends inside quotes."""
-    blocks = lines.groupBy(*_FILE, BLOCK).agg(
-        F.count("*").alias("lines"),
-        F.min(POSITION).alias("first_position"),
-        F.sum("quotes").alias("quotes"),
-        F.min_by("quotes", POSITION).alias("first_quotes"),
-    )
-    header_quotes = F.first("first_quotes").over(across_blocks(_FILE))
-    carried = blocks.select(
-        *_FILE,
-        BLOCK,
-        (sum_of_earlier_blocks("lines", _FILE) + 1 - F.col("first_position")).alias("line_shift"),
-        (sum_of_earlier_blocks("quotes", _FILE) - header_quotes).alias("earlier_quotes"),
-    )
-    line_no = F.col(POSITION) + F.col("line_shift")
-    quotes_so_far = F.col("earlier_quotes") + running_sum_in_block("quotes", _FILE)
-    return (
-        lines.join(carried, [*_FILE, BLOCK])
-        .withColumn("quotes_so_far", quotes_so_far)
-        .where(line_no > 1)
-        .withColumns(
-            {
-                "line_id": F.col("line_id") if "line_id" in lines.columns else line_no,
-                "starts_quoted": (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1,
-                "ends_quoted": F.col("quotes_so_far") % 2 == 1,
-            }
-        )
-    )
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Pack ordered (origin, line id, text) rows where they lie; a window would shuffle them all.
 
+    A split is what one task holds of one origin. A chunk is a single row, so it keeps its lines in
+    order wherever it goes.
+    """
 
-def _fragments(lines: DataFrame, crlf: bool) -> DataFrame:
-    """What each block holds of each record. `local_no` 0 continues an earlier block's record."""
-    starts_quoted, ends_quoted = F.col("starts_quoted"), F.col("ends_quoted")
-    if crlf:
-        stripped = F.regexp_replace("line_text", r"\r\z", "")
-        lines = lines.withColumn(
-            "line_text", F.when(ends_quoted, F.col("line_text")).otherwise(stripped)
-        )
-    return (
-        lines.withColumn("local_no", running_sum_in_block((~starts_quoted).cast("int"), _FILE))
-        .withColumn("balanced", balance_quotes(F.col("line_text"), starts_quoted, ends_quoted))
-        .groupBy(*_FILE, BLOCK, "local_no")
-        .agg(
-            F.min("line_id").alias("text_line"),
-            F.count("*").alias("line_count"),
-            F.bool_and(is_well_quoted(F.col("balanced"))).alias("well_quoted"),
-            F.sum(separator_count(F.col("balanced"))).alias("separators"),
-            F.bool_or(~ends_quoted).alias("closed"),
-            _joined_in_order("line_text", POSITION).alias("text"),
-        )
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // CHUNK_BYTES
+            cuts = np.flatnonzero(np.diff(filled) | np.diff(batch["origin_hash"])) + 1
+            yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin = None
+        for piece in pieces(batches):
+            text = piece["text"]
+            quotes = np.cumsum(pc.count_substring(text, '"').to_numpy())
+            if piece["origin_hash"][0].as_py() != origin:
+                origin, split = piece["origin_hash"][0].as_py(), piece["position"][0].as_py()
+                before, first_is_odd = np.zeros(3, np.int64), quotes[0] % 2 == 1
+            odd = (before[2] + quotes) % 2 == 1
+            counts = [len(text), odd.sum(), quotes[-1]]
+            size = pc.sum(pc.binary_length(text)).as_py() + len(text)
+            figures = [pa.array([it]) for it in (split, *before, first_is_odd, *counts, size)]
+            listed = (text, pa.array(odd), piece["line_id"])
+            lists = [pa.ListArray.from_arrays([0, len(text)], it) for it in listed]
+            columns = [piece["origin"][:1], *figures, *lists]
+            yield pa.record_batch(columns, names=list(map(str, range(len(columns)))))
+            before += counts
+
+    named = lines.toDF("origin", "line_id", "text").withColumns(
+        {"origin_hash": F.xxhash64("origin"), "position": F.monotonically_increasing_id()}
     )
-
-
-def _joined_in_order(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n")
+    chunks = named.mapInArrow(pack, f"{named.select('origin').schema.toDDL()}, {_CHUNK}")
+    return chunks.select("origin.*", *chunks.columns[1:])

@@ -36,6 +36,26 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return self._text(matches[len(matches) - 1].getPath()) if matches else None
 
+    def read(self, name: str) -> str | None:
+        """The content of a file, if it exists."""
+        return self._text(self._child(name)) if self._fs.exists(self._child(name)) else None
+
+    def names(self, pattern: str) -> list[str]:
+        """The last segments of the paths that match a glob."""
+        return [it.getPath().getName() for it in self._fs.globStatus(self._child(pattern)) or []]
+
+    def hidden_entries(self) -> list[str]:
+        """The relative paths of the folders and non-empty files that Spark's readers pass over."""
+        found, level = [], ""
+        while self._fs.globStatus(self._child(f"{level}*")):
+            for entry in self._fs.globStatus(self._child(f"{level}[_.]*")):
+                name = entry.getPath().getName()
+                is_hidden = name != "_SUCCESS" and (name.startswith(".") or "=" not in name)
+                if is_hidden and (entry.isDirectory() or entry.getLen()):
+                    found.append(entry.getPath().toString().removeprefix(f"{self.path}/"))
+            level += "*/"
+        return found
+
     def create(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all. An existing file is an error."""
         target, pending = self._child(name), self._child(f"{name}.{uuid4().hex}.pending")

@@ -1,6 +1,7 @@
 """CSV files reach staging unaltered, and malformed ones are reported. All records are made up."""
 
 import gzip
+import re
 from random import Random
 
 import pytest
@@ -9,18 +10,18 @@ from studymart.plans.cleaning import clean_records
 from studymart.plans.ingest import IngestRules, OnBadRecord, load_export_folder
 from studymart.queries import QUERIES
 from studymart.schemas import RECORD_COLUMNS, SCHEMAS, STAGING
-from studymart.sources import exports
+from studymart.sources import exports, records
 from studymart.sources.scratch import materialize
 from studymart.sources.warehouse import Warehouse
 from tests.awkward import awkward_record
-from tests.helpers import bag, csv_record, rows_of, staging_table
+from tests.helpers import bag, csv_record, plan_text, rows_of, staging_table
 
 EMPTY_RECORD = "," * 15
 HEADER = '\ufeffany "wording'
 
 
-def csv_file(*records: str, line_end: str = "\n") -> bytes:
-    return "".join(line + line_end for line in (HEADER, *records)).encode()
+def csv_file(*lines: str, line_end: str = "\n") -> bytes:
+    return "".join(line + line_end for line in (HEADER, *lines)).encode()
 
 
 class TestFilesReadInManySplits:
@@ -44,9 +45,9 @@ class TestFilesReadInManySplits:
     def folder(cls, tmp_path_factory):
         folder = tmp_path_factory.mktemp("exports")
         (folder / "later").mkdir()
-        texts = {name: map(csv_record, records) for name, records in cls.GOOD_FILES.items()}
-        for name, records in {**texts, **cls.BAD_FILES, "header only.csv": []}.items():
-            content = csv_file(*records)
+        texts = {name: map(csv_record, own) for name, own in cls.GOOD_FILES.items()}
+        for name, own in {**texts, **cls.BAD_FILES, "header only.csv": []}.items():
+            content = csv_file(*own)
             (folder / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
         return str(folder)
 
@@ -58,26 +59,26 @@ class TestFilesReadInManySplits:
         return load_export_folder(warehouse, folder)
 
     def test_one_file_is_read_by_several_tasks(self, release, folder):
-        lines = exports.read_lines(release.warehouse.spark, folder)
-        assert lines.where("file_name = 'a 100%+.csv'").select("block").distinct().count() > 3
+        chunks = exports.read_chunks(release.warehouse.spark, folder)
+        assert chunks.where("file_name = 'a 100%+.csv'").select("block").distinct().count() > 3
 
     def test_values_and_order_are_kept(self, release):
-        records = [
+        in_order = [
             (*record.values(), name, number)
-            for name, records in self.GOOD_FILES.items()
-            for number, record in enumerate(records, 1)
+            for name, own in self.GOOD_FILES.items()
+            for number, record in enumerate(own, 1)
         ]
-        expected = [(source_row, *record) for source_row, record in enumerate(records, 1)]
+        expected = [(source_row, *record) for source_row, record in enumerate(in_order, 1)]
         assert rows_of(release.read(STAGING).orderBy("source_row")) == expected
 
     def test_files_with_a_bad_record_are_rejected(self, release):
         report = release.read("export_files").where("good_records < 10").drop("multiline_records")
         assert bag(report) == bag(
             [
-                ("short.csv", 2, 1, 3, True),
-                ("misquoted.csv", 0, 1, 2, True),
-                ("broken off.csv", 1, 1, 3, True),
-                ("header only.csv", 0, 0, None, False),
+                ("short.csv", 2, 1, 3, True, "bad record at line 3"),
+                ("misquoted.csv", 0, 1, 2, True, "bad record at line 2"),
+                ("broken off.csv", 1, 1, 3, True, "bad record at line 3"),
+                ("header only.csv", 0, 0, None, False, None),
             ]
         )
 
@@ -100,6 +101,49 @@ def test_bad_records_can_be_skipped_and_line_ends_can_be_crlf(warehouse, tmp_pat
     assert rows_of(release.read("quarantined_records")) == [("windows.csv", 1, 2, 2, "too,few")]
 
 
+def test_a_leading_byte_order_mark_survives_every_cut(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "CHUNK_BYTES", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    names = [f"\ufeffname {n}" if n % 7 else f"name\n{n}" for n in range(60)]
+    lines = [HEADER, *(csv_record({"organization_full_name": name}) for name in names)]
+    parts = tmp_path / "exports" / "file_name=large.csv"
+    parts.mkdir(parents=True)
+    for number, start in enumerate(range(0, len(lines), 5)):
+        ending = "\n" if number % 2 else ""
+        (parts / f"{number}.csv").write_text("\n".join(lines[start : start + 5]) + ending, "utf-8")
+
+    release = load_export_folder(Warehouse(session, str(tmp_path / "warehouse")), str(parts.parent))
+    staged = release.read(STAGING).orderBy("source_row").collect()
+    assert [row.organization_full_name for row in staged] == names
+
+
+def test_files_that_cannot_be_read_are_reported(warehouse, tmp_path):
+    folder = tmp_path / "exports"
+    (folder / "later").mkdir(parents=True)
+    for name in ("a.csv", "_b.csv", "later/.c.csv", "_SUCCESS"):
+        (folder / name).write_bytes(csv_file(EMPTY_RECORD))
+    (folder / "old mac.csv").write_bytes(csv_file(EMPTY_RECORD, line_end="\r"))
+
+    files = load_export_folder(warehouse, str(folder)).read("export_files").collect()
+    assert {file.file_name: (file.rejected, bool(file.problem)) for file in files} == {
+        "a.csv": (False, False),
+        **dict.fromkeys(["_b.csv", "later/.c.csv", "old mac.csv"], (True, True)),
+    }
+
+
+def test_lines_are_copied_once_and_never_shuffled(spark, tmp_path, monkeypatch):
+    copied = []
+    for module in (exports, records):
+        monkeypatch.setattr(module, "materialize", lambda it: copied.append(it) or materialize(it))
+    (tmp_path / "a.csv").write_bytes(csv_file(*[EMPTY_RECORD] * 100))
+    good = records.assemble_records(exports.read_chunks(spark, str(tmp_path))).good
+
+    chunks, *summaries = copied
+    assert good.count() == 100 and all(summary.count() <= 2 for summary in summaries)
+    assert not re.search(r"\bExchange ", plan_text(chunks) + plan_text(good))
+
+
 def test_cleaning_tidies_values_unifies_spellings_and_merges_repeats(spark):
     tidy = {
         "organization_full_name": "Hôpital; Nord",
