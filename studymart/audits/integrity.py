@@ -1,14 +1,15 @@
 """Primary and foreign keys, checked by jobs because Parquet tables don't enforce them."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.model import ReadTable
 from studymart.operators.reshape import stack
-from studymart.schemas import ForeignKey
+from studymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
 
 log = logging.getLogger(__name__)
 
@@ -32,25 +33,17 @@ def key_values(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
     return _numbered_keys(read, keys).select(_table_name(keys), "key_1", "key_2")
 
 
-def primary_key_violations(
-    read: ReadTable, keys: PrimaryKeys, read_stored: ReadTable | None = None
-) -> DataFrame:
-    """Key values that are null in any part or repeated, with their `row_count` and `problem`.
-
-    Rows from `read_stored` count as repeats of the checked rows, but are not checked themselves.
-    """
-    values = [_numbered_keys(read, keys).withColumn("checked", F.lit(True))]
-    if read_stored:
-        values.append(_numbered_keys(read_stored, keys))
+def primary_key_violations(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
+    """Key values that are null in any part or repeated, with their `row_count` and `problem`."""
     composite = [number for number, key in enumerate(keys.values()) if len(key) > 1]
     lacks_second = F.col("table_no").isin(composite) & F.col("key_2").isNull()
     has_null = F.col("key_1").isNull() | lacks_second
     problem = F.when(has_null, "null_key").when(F.col("row_count") > 1, "repeated")
     return (
-        stack(values)
+        _numbered_keys(read, keys)
         .groupBy("table_no", "key_1", "key_2")
-        .agg(F.count("*").alias("row_count"), F.max("checked").alias("checked"))
-        .where(F.col("checked") & problem.isNotNull())
+        .agg(F.count("*").alias("row_count"))
+        .where(problem.isNotNull())
         .select(_table_name(keys), "key_1", "key_2", "row_count", problem.alias("problem"))
     )
 
@@ -87,22 +80,72 @@ def foreign_key_violations(
 
 def primary_key_report(violations: DataFrame, keys: PrimaryKeys) -> DataFrame:
     """Pass or fail for each table's primary key."""
-    checks = {
-        f"primary key {table}({', '.join(key)})": f"table_name = '{table}'"
-        for table, key in keys.items()
-    }
+    checks = {primary_key_name(it, key): f"table_name = '{it}'" for it, key in keys.items()}
     return _report(violations, checks)
 
 
 def foreign_key_report(violations: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     """Pass or fail for each foreign key."""
     checks = {
-        f"foreign key {table}({column})": f"table_name = '{table}' AND column_name = '{column}'"
-        for table, column, _ in keys
+        foreign_key_name(key): f"table_name = '{key.table}' AND column_name = '{key.column}'"
+        for key in keys
     }
     return _report(violations, checks)
 
 
+def primary_key_name(table: str, key: Sequence[str]) -> str:
+    """What reports call a primary key."""
+    return f"primary key {table}({', '.join(key)})"
+
+
+def foreign_key_name(key: ForeignKey) -> str:
+    """What reports call a foreign key."""
+    return f"foreign key {key.table}({key.column})"
+
+
+def key_report(
+    checked: Mapping[str, DataFrame], other_rows: Callable[[str], DataFrame | None]
+) -> DataFrame:
+    """Pass or fail for every key of the model tables that the `checked` rows are written to.
+
+    `other_rows` gives the rest of a table, if it has any. Those rows count as repeats and parents
+    but are not checked themselves, which the report's `scope` says. Only those whose keys the
+    checked rows mention are counted, so a small write to a large table shuffles little.
+    """
+    other_rows = cache(other_rows)
+    primary = {table: key for table, key in PRIMARY_KEYS.items() if table in checked}
+    foreign = [key for key in FOREIGN_KEYS if key.table in checked]
+
+    def with_mentioned(table: str, *mentioning: str) -> DataFrame:
+        key = list(PRIMARY_KEYS[table])
+        mentioned = stack(checked[it].select(key) for it in mentioning)
+        own = checked[table].select(key) if table in checked else mentioned.limit(0)
+        if other_rows(table) is None:
+            return own
+        return own.union(other_rows(table).select(key).join(mentioned.distinct(), key, "left_semi"))
+
+    def parents(table: str) -> DataFrame:
+        return with_mentioned(table, *(key.table for key in foreign if key.parent == table))
+
+    repeated = primary_key_violations(lambda table: with_mentioned(table, table), primary)
+    reports = [primary_key_report(repeated, primary)]
+    if foreign:
+        dangling = foreign_key_violations(checked.get, foreign, parents)
+        reports.append(foreign_key_report(dangling, foreign))
+
+    in_part = [table for table in checked if other_rows(table) is not None]
+    names = [primary_key_name(table, primary[table]) for table in in_part]
+    names += [foreign_key_name(key) for key in foreign if key.table in in_part]
+    scope = F.when(F.col("check_name").isin(names), "written rows only").otherwise("all rows")
+    return stack(reports).withColumn("scope", scope)
+
+
+def require_passed(report: DataFrame) -> None:
+    """Log a key report, and raise `IntegrityError` if any check failed."""
+    if failed := failed_checks(report):
+        raise IntegrityError(f"not published, because of: {'; '.join(failed)}")
+
+
 def failed_checks(report: DataFrame) -> list[str]:
     """Log every line of a key report and return the names of the checks that failed."""
     lines = report.collect()

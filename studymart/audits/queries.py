@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studymart.audits import dimensions, integrity, staging
+from studymart.audits import dimensions, integrity, reconciliation, staging
 from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, STAGING, ForeignKey
 from studymart.sources.tables import DataFolder, read_model, read_staging
 from studymart.sources.warehouse import scratch_warehouse
@@ -38,6 +38,13 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reported(violations, partial(integrity.foreign_key_report, keys=CHECKED_FOREIGN_KEYS))
 
 
+def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each study is new in staging, absent from it, changed or the same as in the model."""
+    export, model = read_staging(spark, data_dir), read_model(spark, data_dir)
+    release = reconciliation.reconcile(export, model, scratch_warehouse(spark))
+    return release.read("reconciled_studies")
+
+
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding, variety and length of every staging column."""
     return staging.column_profile(read_staging(spark, data_dir))

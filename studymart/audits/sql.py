@@ -142,3 +142,54 @@ SELECT
     first(condition_name ORDER BY own_trials DESC, condition_name) AS preferred_name
 FROM uses WHERE folded_name <> '' GROUP BY folded_name HAVING spellings > 1
 """
+
+RECONCILE_EXPORT = """
+WITH staged AS (
+    SELECT
+        organization_full_name AS organization_name, brief_title, count(*) AS n,
+        list(DISTINCT [overall_status]) AS statuses,
+        list_transform(flatten(list(string_split(conditions, ';'))), lambda it: trim(it, ' '))
+            AS conditions,
+        list_transform(flatten(list(string_split(interventions, ';'))), lambda it: trim(it, ' '))
+            AS interventions
+    FROM staging_trials GROUP BY 1, 2
+),
+stored AS (
+    SELECT
+        organization_name, brief_title, count(*) AS n, list(DISTINCT [status]) AS statuses,
+        flatten(list(c.listed)) AS conditions, flatten(list(i.listed)) AS interventions
+    FROM trials JOIN organizations USING (organization_id)
+    LEFT JOIN (
+        SELECT trial_id, list(condition_name) AS listed
+        FROM trial_conditions JOIN conditions USING (condition_id) GROUP BY 1
+    ) c USING (trial_id)
+    LEFT JOIN (
+        SELECT trial_id, list(intervention_name) AS listed
+        FROM trial_interventions JOIN interventions USING (intervention_id) GROUP BY 1
+    ) i USING (trial_id)
+    GROUP BY 1, 2
+)
+SELECT
+    organization_name, brief_title,
+    coalesce(staged.n, 0) AS staging_rows, coalesce(stored.n, 0) AS stored_trials,
+    staging_rows > 0 AND stored_trials > 0
+        AND list_sort(staged.statuses) IS DISTINCT FROM list_sort(stored.statuses) AS status_changed,
+    {},
+    CASE
+        WHEN stored_trials = 0 THEN 'new'
+        WHEN staging_rows = 0 THEN 'absent'
+        WHEN status_changed OR conditions_added + conditions_dropped + interventions_added
+            + interventions_dropped > 0 THEN 'changed'
+        ELSE 'same'
+    END AS outcome
+FROM staged FULL JOIN stored USING (organization_name, brief_title)
+WHERE organization_name IS NOT NULL AND brief_title IS NOT NULL
+""".format(
+    ", ".join(
+        f"""coalesce(len(list_distinct(list_filter(
+            {own}.{kind}, lambda it: it <> '' AND NOT list_contains(coalesce({other}.{kind}, []), it)
+        ))), 0) AS {kind}_{change}"""
+        for kind in ("conditions", "interventions")
+        for change, own, other in (("added", "staged", "stored"), ("dropped", "stored", "staged"))
+    )
+)

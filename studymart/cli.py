@@ -7,14 +7,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from studymart.audits import reconciliation
 from studymart.operators.sampling import first_rows
-from studymart.plans import ingest, load, refresh
+from studymart.plans import corrections, ingest, load, refresh
 from studymart.plans.ingest import IngestRules, OnBadRecord
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.queries import QUERIES
 from studymart.schemas import STAGING
 from studymart.session import build_session
-from studymart.sources.tables import read_model
+from studymart.sources.tables import read_model, read_table
 from studymart.sources.warehouse import Warehouse
 from studymart.streaming.loads import ingest_exports
 
@@ -62,6 +63,21 @@ def extend(spark: SparkSession, options: Options) -> None:
     release.read("load_audit").show()
 
 
+def reconcile(spark: SparkSession, options: Options) -> None:
+    """Compare the warehouse's staging table with its model, study by study."""
+    warehouse = _warehouse(spark, options)
+    stored = warehouse.latest()
+    release = reconciliation.reconcile(stored.read(STAGING), stored.model(), warehouse)
+    release.read("reconciled_studies").groupBy("outcome").count().show()
+
+
+def revise(spark: SparkSession, options: Options) -> None:
+    """Correct the warehouse's model by the latest versions in a data folder's feed."""
+    feed = read_table(spark, options.data, "staging_feed")
+    release = corrections.revise_model(_warehouse(spark, options), feed)
+    release.read("trial_revisions").groupBy("added").count().show()
+
+
 def reports(spark: SparkSession, options: Options) -> None:
     """Store the standard reports over a model in a warehouse."""
     refresh.refresh_reports(read_model(spark, options.data), _warehouse(spark, options))
@@ -126,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     add(extend, target, rules).add_argument(
         "--load-id", required=True, help="name the export, so that it is never loaded twice"
     )
+    add(reconcile, target)
+    add(revise, data, target)
     add(reports, data, target)
     named = argparse.ArgumentParser(add_help=False)
     named.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")

@@ -6,25 +6,23 @@ hold. Beside the model it leaves:
 - `trial_sources`: the load and the staging row that each trial came from
 - `rows_without_trial` and `impossible_dates`: rows of this load that need a person's attention
 - `load_audit`: each table's rows before, added and after
-- `key_checks`: pass or fail for each primary and foreign key
+- `key_checks`: pass or fail for each primary and foreign key, and which rows were held to it
 """
 
 import logging
-from collections.abc import Collection
-from functools import cache, partial
+from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.audits import integrity
-from studymart.model import ReadTable
 from studymart.operators.keys import new_members, next_id, unseen_keys
 from studymart.operators.ordering import assign_ids
 from studymart.operators.reshape import stack
 from studymart.plans import normalize
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.schemas import (
-    FOREIGN_KEYS,
     LISTINGS,
     MODEL_TABLES,
     ORGANIZATION_COLUMNS,
@@ -120,23 +118,19 @@ def verify_load(draft: Draft, tables: Collection[str] = MODEL_TABLES) -> None:
 
     Only the added rows are held to the keys, so an old flaw doesn't block every new load.
     """
+    added = {table: draft.added(table) for table in tables}
+    report = integrity.key_report(added, draft.stored)
+    draft.replace(key_checks=report, load_audit=_load_audit(draft, added))
+    integrity.require_passed(draft.read("key_checks"))
 
-    def read_stored(table: str) -> DataFrame:
-        stored = draft.stored(table)
-        return added(table).limit(0) if stored is None else stored
 
-    added, before, after = cache(draft.added), cache(read_stored), cache(draft.read)
-    primary = {table: key for table, key in PRIMARY_KEYS.items() if table in tables}
-    foreign = [key for key in FOREIGN_KEYS if key.table in tables]
-    repeated = integrity.primary_key_violations(added, primary, before)
-    reports = [integrity.primary_key_report(repeated, primary)]
-    if foreign:
-        dangling = integrity.foreign_key_violations(added, foreign, after)
-        reports.append(integrity.foreign_key_report(dangling, foreign))
-    draft.replace(key_checks=stack(reports), load_audit=_load_audit(before, added, tables))
-    failed = integrity.failed_checks(draft.read("key_checks"))
-    if failed:
-        raise integrity.IntegrityError(f"not published, because of: {'; '.join(failed)}")
+def load_batch(draft: Draft, records: DataFrame, table: str) -> None:
+    """Write what a stream's batch adds to one table, and raise `IntegrityError` if it breaks a key.
+
+    The checks are logged and not stored, so that streams into different tables never conflict.
+    """
+    load_tables(draft, records, [table])
+    integrity.require_passed(integrity.key_report({table: draft.added(table)}, draft.stored))
 
 
 def _load_dimension(draft: Draft, table: str, values: DataFrame) -> None:
@@ -159,8 +153,9 @@ def _load_trials(draft: Draft, staging: DataFrame, rules: LoadRules, knows_all_n
         start = next_id(draft.stored("trials"), "trial_id")
         numbered = assign_ids(keys, ["source_row", "organization_id"], "trial_id", start)
         load_id = F.lit(draft.load_id).cast("string").alias("load_id")
+        trials = typed.join(numbered.hint("shuffle_hash"), "source_row")
         draft.append(
-            trials=conform(typed.join(numbered, "source_row"), SCHEMAS["trials"]),
+            trials=conform(trials, SCHEMAS["trials"]),
             trial_sources=numbered.select("trial_id", load_id, "source_row"),
         )
 
@@ -187,11 +182,21 @@ def _load_bridge(draft: Draft, staging: DataFrame, listing: Listing, rules: Load
     draft.append(**{listing.bridge: new_links})
 
 
-def _load_audit(before: ReadTable, added: ReadTable, tables: Collection[str]) -> DataFrame:
-    counts = {"rows_before": before, "rows_added": added}
+def _load_audit(draft: Draft, added: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows before, added and after, all counted in one aggregation."""
+    marks = []
+    for table, rows in added.items():
+        name = f"'{table}' AS table_name"
+        marks.append(rows.selectExpr(name, "true AS is_added"))
+        if (stored := draft.stored(table)) is not None:
+            marks.append(stored.selectExpr(name, "false AS is_added"))
+    every_table = F.explode(F.lit(list(added))).alias("table_name")
     return (
-        stack(integrity.row_counts(counts[it], tables).toDF("table_name", it) for it in counts)
+        stack([*marks, draft.spark.range(1, numPartitions=1).select(every_table)])
         .groupBy("table_name")
-        .agg(*(F.sum(it).alias(it) for it in counts))
-        .withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))
+        .agg(
+            F.count_if(~F.col("is_added")).alias("rows_before"),
+            F.count_if("is_added").alias("rows_added"),
+            F.count("is_added").alias("rows_after"),
+        )
     )

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from studymart.audits.integrity import row_counts
 from studymart.functions import dates
+from studymart.model import ReadTable
 from studymart.operators import sampling
 from studymart.operators.joins import skew_join
 from studymart.operators.keys import next_id
 from studymart.operators.ranking import count_by
 from studymart.operators.reshape import stack
-from studymart.plans import ingest, links, load, normalize, revisions
+from studymart.plans import corrections, ingest, inserts, links, load, normalize, refresh, revisions
 from studymart.plans.ingest import IngestRules, OnBadRecord
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.reports.dashboard import joined_names
@@ -28,8 +29,8 @@ from studymart.schemas import (
     STAGING,
     Listing,
 )
-from studymart.sources import exports
-from studymart.sources.tables import read_staging, read_table, working_copy
+from studymart.sources import catalog, exports
+from studymart.sources.tables import DataFolder, read_staging, read_table, working_copy
 from studymart.sources.warehouse import Release, scratch_warehouse
 
 SAMPLE_ROWS = 1000
@@ -39,7 +40,7 @@ _LINK_COUNTS = {"condition_links": CONDITIONS, "intervention_links": INTERVENTIO
 
 def validate_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage an archived export's good records, quarantine the bad, and count both per file."""
-    return _stage_archive(spark, data_dir).read("export_files").drop("rejected")
+    return _stage_archive(spark, data_dir).read("export_files").drop("rejected", "problem")
 
 
 def clean_raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def normalize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize all of staging, matching by name and title; show each trial's link counts."""
     release = load.rebuild_model(scratch_warehouse(spark), read_staging(spark, data_dir))
-    trials = _with_link_counts(_traced_trials(release), release)
+    trials = _with_link_counts(_traced_trials(release), release.read)
     return trials.select(
         "source_row", *ORGANIZATION_COLUMNS, "brief_title", *_LINK_COUNTS, "trial_id"
     )
@@ -146,7 +147,7 @@ def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     release = load.rebuild_model(warehouse, staging, load_id=load_id)
     totals = (
-        _with_link_counts(release.read("trials"), release)
+        _with_link_counts(release.read("trials"), release.read)
         .groupBy("organization_id")
         .agg(F.count("*").alias("trials"), *(F.sum(it).alias(it) for it in _LINK_COUNTS))
     )
@@ -156,7 +157,7 @@ def resume_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append staged trials of known organizations to a copy of the trials; show those added."""
-    warehouse = working_copy(spark, data_dir, "organizations", "trials")
+    warehouse = working_copy(spark, data_dir, "trials", reading=["organizations"])
     release = load.extend_model(warehouse, read_staging(spark, data_dir), STAGING, ["trials"])
     added = release.read("trial_sources").join(release.read("trials"), "trial_id")
     return added.select(
@@ -189,7 +190,7 @@ def incremental_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the valid pending links into a copy of the condition bridge, marking the new ones."""
-    warehouse = working_copy(spark, data_dir, "trials", "conditions", "trial_conditions")
+    warehouse = working_copy(spark, data_dir, "trial_conditions", reading=["trials", "conditions"])
     stored = warehouse.read("trial_conditions")
     added = links.append_links(warehouse, read_table(spark, data_dir, "pending_links"))
     return stored.selectExpr("*", "false AS is_new").union(added.selectExpr("*", "true"))
@@ -213,10 +214,47 @@ def trial_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_warehouse(spark).publish(status_history=periods).read("status_history")
 
 
+def revise_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each study's latest version into a copy of the model; show every trial afterwards."""
+    warehouse = working_copy(spark, data_dir, *MODEL_TABLES)
+    release = corrections.revise_model(warehouse, read_table(spark, data_dir, "staging_feed"))
+    revised = release.read("trial_revisions").drop("organization_id")
+    trials = release.read("trials").join(revised, "trial_id", "left")
+    return _with_link_counts(trials, lambda bridge: release.read(bridge).distinct()).selectExpr(
+        "trial_id",
+        "if(added, NULL, trial_id) AS stored_id",
+        "submission_id",
+        "brief_title",
+        "status",
+        "phase",
+        *_LINK_COUNTS,
+    )
+
+
+def enforce_model_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert the model and the pending links into an empty model; show what became of each key."""
+    folder = DataFolder(spark, data_dir)
+    offered = {table: folder.read(table) for table in MODEL_TABLES}
+    offered["trial_conditions"] = stack([offered["trial_conditions"], folder.read("pending_links")])
+    return inserts.insert(scratch_warehouse(spark), offered).outcomes
+
+
+def attach_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, attach it to a new database, and read its tables and view by name."""
+    location = working_copy(spark, data_dir, *MODEL_TABLES).root
+    database = refresh.attach_warehouse(spark, location, catalog.unused_database()).database
+    sizes = row_counts(lambda table: spark.table(f"{database}.{table}"), MODEL_TABLES)
+    activity = spark.table(f"{database}.{refresh.ACTIVITY_VIEW}").selectExpr(
+        f"'{refresh.ACTIVITY_VIEW}' AS object_name", "organization_name", "trials AS total"
+    )
+    return stack([activity, sizes.toDF("object_name", "total")])
+
+
 def _stage_archive(spark: SparkSession, data_dir: str, clean: bool = False) -> Release:
     draft = scratch_warehouse(spark).draft()
-    lines = exports.archived_lines(read_table(spark, data_dir, "export_lines"))
-    ingest.stage_lines(draft, lines, IngestRules(OnBadRecord.SKIP_RECORD, crlf=False, clean=clean))
+    chunks = exports.archived_chunks(read_table(spark, data_dir, "export_lines"))
+    rules = IngestRules(OnBadRecord.SKIP_RECORD, crlf=False, clean=clean)
+    ingest.stage_chunks(draft, chunks, rules)
     return draft.publish()
 
 
@@ -225,6 +263,7 @@ def _build(
 ) -> Release:
     draft = load.begin_rebuild(scratch_warehouse(spark))
     load.load_tables(draft, read_staging(spark, data_dir), tables, rules)
+    load.verify_load(draft, tables)
     return draft.publish()
 
 
@@ -256,8 +295,8 @@ def _traced_trials(release: Release) -> DataFrame:
     )
 
 
-def _with_link_counts(trials: DataFrame, release: Release) -> DataFrame:
+def _with_link_counts(trials: DataFrame, read: ReadTable) -> DataFrame:
     for name, listing in _LINK_COUNTS.items():
-        counts = count_by(release.read(listing.bridge), "trial_id", name=name)
+        counts = count_by(read(listing.bridge), "trial_id", name=name)
         trials = trials.join(counts, "trial_id", "left")
     return trials.fillna(0, list(_LINK_COUNTS))

@@ -12,7 +12,7 @@ from studymart.plans import ingest, load
 from studymart.plans.ingest import AS_DELIVERED, IngestRules
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules
 from studymart.reports import standard
-from studymart.schemas import STAGING
+from studymart.schemas import MODEL_TABLES, STAGING
 from studymart.session import in_parallel
 from studymart.sources import catalog
 from studymart.sources.scratch import scratch_scope
@@ -77,6 +77,21 @@ def publish_activity_view(spark: SparkSession, database: str) -> str:
     return view
 
 
+def attach_warehouse(spark: SparkSession, location: str, database: str) -> Warehouse:
+    """Make a published model's tables and the activity view readable by name in this session.
+
+    Nothing is copied or published, and attaching again only catches up with the latest release.
+    What is published through the returned warehouse shows in the views at once.
+    """
+    warehouse = Warehouse(spark, location, database)
+    release = warehouse.latest()
+    if missing := [table for table in MODEL_TABLES if table not in release]:
+        raise ValueError(f"{location} holds no complete model: it lacks {', '.join(missing)}")
+    warehouse.expose(release, release.tables)
+    publish_activity_view(spark, database)
+    return warehouse
+
+
 def _publish_with_reports(draft: Draft, model: Model) -> Release:
     def write(name: str) -> None:
         draft.replace(**{REPORT_PREFIX + name: standard.REPORTS[name](model)})

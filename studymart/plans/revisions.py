@@ -47,8 +47,8 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     New studies are stored under the next free `source_row` numbers, and feed rows that name no
     study go to `quarantined_submissions`. Returns every row of the resulting table with its
-    former `source_row`, the `submission_id` applied to it, and a `change_kind` of kept, unchanged,
-    updated or inserted.
+    former number as `stored_row`, the `submission_id` applied to it, and a `change_kind` of kept,
+    unchanged, updated or inserted.
     """
     draft = warehouse.draft()
     staging = draft.read(STAGING)
@@ -58,12 +58,13 @@ def apply_feed(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     first_free = next_id(staging, "source_row")
     new_rows = merged.where(is_new).drop("source_row")
     numbered = assign_ids(new_rows, ["submission_id"], "source_row", first_free)
+    rows = stack([merged.where(~is_new).withColumn("stored_row", F.col("source_row")), numbered])
     draft.replace(
-        **{STAGING: stack([merged.where(~is_new), numbered]).select(staging.columns)},
+        **{STAGING: rows.select(staging.columns)},
         quarantined_submissions=feed.where(~names_a_study()),
     )
     draft.publish()
-    return merged.select("source_row", "submission_id", "change_kind", *RECORD_COLUMNS)
+    return rows.select("source_row", "stored_row", "submission_id", "change_kind", *RECORD_COLUMNS)
 
 
 def _merge_versions(staging: DataFrame, winners: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the queries in this package return. The tests compare both.
 
-Generated ids are stated too, since the jobs assign them in a fixed order.
+Generated ids are stated in the order of their values. The jobs may hand the same ids out in another.
 """
 
 from studymart.functions.sql import PARSED_START, START_SHAPE, pieces_of
@@ -287,10 +287,13 @@ _CURRENT_VALUES = ", ".join(
 
 UPSERT_STAGING = f"""
 SELECT
-    source_row, submission_id,
+    coalesce(old.source_row, (SELECT coalesce(max(source_row), 0) FROM staging_trials)
+        + row_number() OVER (PARTITION BY old.source_row ORDER BY submission_id)) AS source_row,
+    old.source_row AS stored_row,
+    submission_id,
     CASE
         WHEN submission_id IS NULL THEN 'kept'
-        WHEN source_row IS NULL THEN 'inserted'
+        WHEN old.source_row IS NULL THEN 'inserted'
         WHEN {_ANY_CHANGE} THEN 'updated'
         ELSE 'unchanged'
     END AS change_kind,
@@ -327,3 +330,77 @@ SELECT
     count(*) AS submissions
 FROM numbered GROUP BY organization_full_name, brief_title, period_no, overall_status
 """
+
+REVISE_MODEL = f"""
+WITH source AS (SELECT submission_id AS source_row, * FROM ({LATEST_VERSIONS})), {_SOURCE_VALUES},
+all_conditions AS (
+    SELECT condition_name FROM conditions UNION ALL
+    (SELECT condition_name FROM listed_conditions EXCEPT SELECT condition_name FROM conditions)
+),
+all_interventions AS (
+    SELECT intervention_name, description FROM interventions UNION ALL (
+        SELECT intervention_name, description FROM listed_interventions
+        EXCEPT SELECT intervention_name, description FROM interventions
+    )
+),
+paired AS (
+    SELECT
+        trial_id AS stored_id, submission_id, coalesce(new.brief_title, old.brief_title) AS brief_title,
+        if(submission_id IS NULL, status, overall_status) AS status,
+        if(submission_id IS NULL, phase, phases) AS phase
+    FROM (FROM trials LEFT JOIN organizations USING (organization_id)) old
+    FULL JOIN source new
+        ON organization_name = organization_full_name AND old.brief_title = new.brief_title
+)
+SELECT
+    coalesce(stored_id, (SELECT coalesce(max(trial_id), 0) FROM trials)
+        + row_number() OVER (PARTITION BY stored_id ORDER BY submission_id)) AS trial_id,
+    *,
+""" + ", ".join(
+    f"""
+    if(
+        submission_id IS NULL,
+        (SELECT count(DISTINCT {kind}_id) FROM trial_{kind}s WHERE trial_id = stored_id),
+        (SELECT count(*) FROM all_{kind}s WHERE {kind}_name IN
+            (SELECT {kind}_name FROM listed_{kind}s WHERE source_row = submission_id))
+    ) AS {kind}_links
+    """
+    for kind in ("condition", "intervention")
+) + "FROM paired"
+
+ENFORCE_MODEL_KEYS = """
+WITH judged_trials AS (
+    SELECT trial_id, organization_id IS NULL
+        OR organization_id IN (SELECT organization_id FROM organizations) AS holds
+    FROM trials
+),
+stored_trials AS (SELECT trial_id FROM judged_trials WHERE holds),
+offers (table_name, key_1, key_2, has_null, holds) AS (
+    SELECT 'organizations', organization_id, NULL::BIGINT, organization_id IS NULL, true
+    FROM organizations
+    UNION ALL SELECT 'conditions', condition_id, NULL, condition_id IS NULL, true FROM conditions
+    UNION ALL SELECT 'interventions', intervention_id, NULL, intervention_id IS NULL, true
+    FROM interventions
+    UNION ALL SELECT 'trials', trial_id, NULL, trial_id IS NULL, holds FROM judged_trials
+    UNION ALL SELECT
+        'trial_conditions', trial_id, condition_id, trial_id IS NULL OR condition_id IS NULL,
+        trial_id IN (FROM stored_trials) AND condition_id IN (SELECT condition_id FROM conditions)
+    FROM (FROM trial_conditions UNION ALL FROM pending_links)
+    UNION ALL SELECT
+        'trial_interventions', trial_id, intervention_id,
+        trial_id IS NULL OR intervention_id IS NULL,
+        trial_id IN (FROM stored_trials)
+            AND intervention_id IN (SELECT intervention_id FROM interventions)
+    FROM trial_interventions
+)
+SELECT
+    table_name, key_1, key_2, count(*) AS offered,
+    CASE WHEN has_null THEN 'null_key' WHEN bool_or(holds) THEN 'inserted' ELSE 'missing_parent' END
+        AS outcome
+FROM offers GROUP BY table_name, key_1, key_2, has_null
+"""
+
+ATTACH_WAREHOUSE = """
+SELECT 'organization_activity' AS object_name, organization_name, count(*) AS total
+FROM trials JOIN organizations USING (organization_id) GROUP BY organization_name
+""" + "".join(f" UNION ALL SELECT '{table}', NULL, count(*) FROM {table}" for table in MODEL_TABLES)

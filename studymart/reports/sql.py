@@ -93,7 +93,7 @@ WITH admitted AS (
 )
 SELECT age_group, count(*) AS trials, count(*) FILTER (n = 1) AS exclusive_trials
 FROM (SELECT *, count(*) OVER (PARTITION BY trial_id) AS n FROM admitted WHERE age_group <> '')
-GROUP BY ALL
+GROUP BY ALL ORDER BY trials DESC, age_group
 """
 
 FILTER_MODEL = """

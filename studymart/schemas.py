@@ -86,6 +86,7 @@ PRIMARY_KEYS = {
     "trial_interventions": ("trial_id", "intervention_id"),
 }
 MODEL_TABLES = tuple(PRIMARY_KEYS)
+DIMENSIONS = ("organizations", "conditions", "interventions")
 
 
 class ForeignKey(NamedTuple):

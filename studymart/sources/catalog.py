@@ -15,9 +15,14 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{literal}'")
 
 
+def unused_database() -> str:
+    """A name that no database has yet."""
+    return f"studymart_{uuid4().hex[:12]}"
+
+
 def scratch_database(spark: SparkSession) -> str:
     """Create a uniquely named database in the checkpoint folder and return its name."""
-    database = f"studymart_{uuid4().hex[:12]}"
+    database = unused_database()
     create_database(spark, database, scratch_path(spark, "database"))
     return database
 

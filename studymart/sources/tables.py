@@ -64,8 +64,15 @@ def attach_tables(spark: SparkSession, data_dir: str, tables: Iterable[str]) ->
     return database
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    """A scratch warehouse with copies of some tables, so that a job leaves the originals alone."""
-    folder, warehouse = DataFolder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.publish(**{table: folder.read(table) for table in tables})
-    return warehouse
+def working_copy(
+    spark: SparkSession, data_dir: str, *changing: str, reading: Iterable[str] = ()
+) -> Warehouse:
+    """A scratch warehouse for a job that must leave the data folder alone.
+
+    It has copies of the tables that are `changing`, and refers to those the job is only `reading`.
+    """
+    folder, draft = DataFolder(spark, data_dir), scratch_warehouse(spark).draft()
+    draft.replace(**{table: folder.read(table) for table in changing})
+    for table in reading:
+        draft.refer(table, SCHEMAS[table].toDDL(), folder.path(table))
+    return draft.publish().warehouse

@@ -11,7 +11,7 @@ load, and a rerun replaces a table without overwriting or deleting anything.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from threading import Lock
@@ -27,6 +27,8 @@ from studymart.sources import catalog
 from studymart.sources.files import Folder
 from studymart.sources.scratch import scratch_path
 
+_RELEASE_FILE = "releases/{:010d}.json"
+
 _publishing = Lock()
 
 
@@ -85,15 +87,18 @@ class Warehouse:
         self.folder = Folder(spark, root)
         self.root = self.folder.path
         self.database = database
+        self._last_seen: Release | None = None
 
     def latest(self) -> Release:
-        """The newest release; an empty one if nothing has been published."""
-        text = self.folder.read_last("releases/*.json")
-        if text is None:
-            return Release(self)
-        saved = json.loads(text)
-        tables = {table: StoredTable(*entry) for table, entry in saved["tables"].items()}
-        return Release(self, saved["number"], tables, saved["batches"])
+        """The newest release; an empty one if nothing has been published.
+
+        The releases are listed only once. After that, it is enough to try the next numbers.
+        """
+        release = self._last_seen or self._parsed(self.folder.read_last("releases/*.json"))
+        while text := self.folder.read(_RELEASE_FILE.format(release.number + 1)):
+            release = self._parsed(text)
+        self._last_seen = release
+        return release
 
     def read(self, table: str) -> DataFrame:
         """A table of the newest release."""
@@ -114,8 +119,8 @@ class Warehouse:
         return draft.publish()
 
     def part_path(self, table: str, part: str) -> str:
-        """The folder of one part of a table."""
-        return f"{self.root}/tables/{table}/{part}"
+        """The folder of one part of a table. A part that lies elsewhere is named by its URI."""
+        return part if ":/" in part else f"{self.root}/tables/{table}/{part}"
 
     def read_parts(self, table: str, stored: StoredTable) -> DataFrame:
         """The rows in the given parts of a table."""
@@ -134,6 +139,13 @@ class Warehouse:
         catalog.create_database(self.spark, self.database, f"{self.root}/database")
         in_parallel(self.spark, [partial(point_view, table) for table in release.tables])
 
+    def _parsed(self, text: str | None) -> Release:
+        if text is None:
+            return Release(self)
+        saved = json.loads(text)
+        tables = {table: StoredTable(*entry) for table, entry in saved["tables"].items()}
+        return Release(self, saved["number"], tables, saved["batches"])
+
 
 class Draft:
     """Tables written for the next release, each at most once. Readers see none until `publish`."""
@@ -178,6 +190,25 @@ class Draft:
         self._replacing.update(tables)
         self.append(**tables)
 
+    def rewrite(self, table: str, rows: DataFrame, by: str, kept_parts: Sequence[str]) -> None:
+        """Replace all but some parts of a table, with one new part for each value of column `by`."""
+        self._replacing.add(table)
+        self._write(table, rows, by)
+        schema, (part,) = self._written[table]
+        names = self._warehouse.folder.names(f"tables/{table}/{part}/{by}=*")
+        parts = [*kept_parts, *(f"{part}/{name}" for name in names)]
+        if parts:
+            self._written[table] = StoredTable(schema, parts)
+        else:
+            # Without rows there is no file either, and SQL clients need one to learn the columns.
+            del self._written[table]
+            self._write(table, rows.drop(by).limit(0))
+
+    def refer(self, table: str, schema: str, uri: str) -> None:
+        """Take in a table that is only going to be read, leaving its files where they are."""
+        self._replacing.add(table)
+        self._written[table] = StoredTable(schema, [uri])
+
     def publish(self, last_batches: Mapping[str, int] | None = None) -> Release:
         """Make everything written visible at once, noting which batch of a stream it came from."""
         with _publishing:
@@ -189,7 +220,7 @@ class Draft:
             tables = {**latest.tables, **{table: self._outcome(table) for table in self._written}}
             batches = {**latest.last_batches, **(last_batches or {})}
             saved = json.dumps({"number": number, "tables": tables, "batches": batches}, indent=1)
-            self._warehouse.folder.create(f"releases/{number:010d}.json", saved)
+            self._warehouse.folder.create(_RELEASE_FILE.format(number), saved)
             release = Release(self._warehouse, number, tables, batches)
             if self._warehouse.database:
                 self._warehouse.expose(release, self._written)
@@ -203,12 +234,12 @@ class Draft:
         written = self._written[table]
         return StoredTable(written.schema, self._kept_parts(table) + written.parts)
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, *by: str) -> None:
         if table in self._written:
             raise ValueError(f"this draft has already written {table}")
         part = f"{self.base.number + 1:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(self._warehouse.part_path(table, part))
-        entry = StoredTable(rows.schema.toNullable().toDDL(), [part])
+        rows.write.parquet(self._warehouse.part_path(table, part), partitionBy=list(by) or None)
+        entry = StoredTable(rows.drop(*by).schema.toNullable().toDDL(), [part])
         if self._progress:
             marker = json.dumps([table, entry])
             self._warehouse.folder.create(f"{self._progress}/{table}.json", marker)

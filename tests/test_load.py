@@ -7,11 +7,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from studymart.audits.integrity import IntegrityError
-from studymart.plans import load, refresh
+from studymart.plans import load, normalize, queries, refresh
 from studymart.plans.normalize import ImpossibleDateError, LoadRules, Matching
 from studymart.reports import dashboard, standard
 from studymart.reports.staging import top_pairs
-from studymart.schemas import MODEL_TABLES, SCHEMAS
+from studymart.schemas import DIMENSIONS, INTERVENTIONS, MODEL_TABLES, SCHEMAS
+from studymart.session import shuffle_partitions
+from studymart.sources.scratch import materialize_all
 from studymart.sources.warehouse import Warehouse
 from tests.helpers import bag, rows_of, staging_table, table
 
@@ -43,6 +45,17 @@ def links(by_trial):
     return bag((trial, member) for trial, members in by_trial.items() for member in members)
 
 
+def ranks(release, dimension):
+    """Each id's place when the dimension is sorted by value, from 1 and with null first."""
+    rows = release.read(dimension)
+    return {row[0]: place for place, row in enumerate(rows.orderBy(rows.columns[1:]).collect(), 1)}
+
+
+def ranked_links(release, dimension):
+    rank = ranks(release, dimension)
+    return bag((trial, rank[member]) for trial, member in rows_of(release.read(f"trial_{dimension}")))
+
+
 def contents(release):
     return {name: bag(release.read(name)) for name in MODEL_TABLES}
 
@@ -62,21 +75,21 @@ def test_tables_have_their_declared_schemas(built):
         assert built.read(name).schema == SCHEMAS[name]
 
 
-def test_dimensions_hold_each_value_once_in_order(built):
-    def in_id_order(name):
-        rows = sorted(rows_of(built.read(name)))
-        assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
+def test_dimensions_hold_each_value_once_under_dense_ids(built):
+    def values(name):
+        rows = rows_of(built.read(name).orderBy(SCHEMAS[name].names[1:]))
+        assert sorted(row[0] for row in rows) == list(range(1, len(rows) + 1))
         return ["/".join(map(str, row[1:])) for row in rows]
 
-    assert in_id_order("organizations") == [
+    assert values("organizations") == [
         *("None/OTHER", "/OTHER", "Acme/INDUSTRY", "Clinic/None"),
         *("Lab/INDUSTRY", "Uni/NIH", "Uni/OTHER"),
     ]
-    assert in_id_order("conditions") == [
+    assert values("conditions") == [
         *("", "\tCOPD", "Asthma", "COPD", "Diabetes, Type 2"),
         *("Eczema", "Flu", "Gout", "Migraine", "asthma"),
     ]
-    assert in_id_order("interventions") == [
+    assert values("interventions") == [
         *("/d7", "Diet/d5", "DrugA/d1", "DrugM/d6"),
         *("DrugZ/d4", "Placebo/d1", "Placebo/d2", "Vaccine/None"),
     ]
@@ -84,17 +97,18 @@ def test_dimensions_hold_each_value_once_in_order(built):
 
 def test_a_name_with_two_classes_doubles_its_trials_and_a_null_name_has_none(built):
     trials = built.read("trials").join(built.read("trial_sources"), "trial_id").orderBy("trial_id")
-    rows = trials.collect()
+    rows, rank = trials.collect(), ranks(built, "organizations")
+    sponsors = sorted((row.source_row, rank[row.organization_id]) for row in rows)
     assert [row.source_row for row in rows] == [1, 2, 3, 3, 4, 4, 6, 7, 8, 9, 11]
-    assert [row.organization_id for row in rows] == [3, 3, 6, 7, 6, 7, 4, 4, 5, 5, 2]
+    assert [sponsor for _, sponsor in sponsors] == [3, 3, 6, 7, 6, 7, 4, 4, 5, 5, 2]
     assert [row.start_date for row in rows] == [date(2020, 3, 1), date(2020, 2, 29)] + [None] * 9
 
 
 def test_trials_of_one_title_share_their_lists(built):
-    assert bag(built.read("trial_conditions")) == links(
+    assert ranked_links(built, "conditions") == links(
         {1: [3, 4, 5], 2: [3, 6], 3: [1, 7], 4: [1, 7], 7: [3, 4, 5], 9: [2, 10], 10: [2, 10]}
     )
-    assert bag(built.read("trial_interventions")) == links(
+    assert ranked_links(built, "interventions") == links(
         {1: [2, 3, 6, 7], 2: [6, 7], 3: [8], 4: [8], 7: [2, 3, 6, 7], 9: [1], 10: [1], 11: [3]}
     )
 
@@ -102,7 +116,7 @@ def test_trials_of_one_title_share_their_lists(built):
 def test_findings_and_checks_are_published_with_the_model(built):
     assert sorted(row.source_row for row in built.read("rows_without_trial").collect()) == [5, 10]
     assert rows_of(built.read("impossible_dates")) == [(4, "Uni", "Delta", "2019-02-30")]
-    assert [row.passed for row in built.read("key_checks").collect()] == [True] * 11
+    assert rows_of(built.read("key_checks").select("passed", "scope")) == [(True, "all rows")] * 11
     assert ("trial_conditions", 0, 16, 16) in rows_of(built.read("load_audit"))
 
 
@@ -160,13 +174,14 @@ def test_an_exact_load_continues_the_stored_ids_and_happens_once(spark, built, w
     extended = load.extend_model(warehouse, export, "april", rules=rules)
     before, after = contents(built), contents(extended)
     assert all(before[name] <= after[name] for name in MODEL_TABLES)
+    id_of = {row[1:]: row[0] for name in DIMENSIONS for row in before[name]}
     assert {name: sorted(after[name] - before[name]) for name in MODEL_TABLES} == {
         "organizations": [],
-        "trials": [(12, "Alpha", *[None] * 8, 6)],
+        "trials": [(12, "Alpha", *[None] * 8, id_of["Uni", "NIH"])],
         "conditions": [(11, "Acne")],
         "interventions": [],
-        "trial_conditions": [(12, 7), (12, 11)],
-        "trial_interventions": [(12, 7)],
+        "trial_conditions": [(12, id_of["Flu",]), (12, 11)],
+        "trial_interventions": [(12, id_of["Placebo", "d2"])],
     }
     assert load.extend_model(warehouse, export, "april", rules=rules).number == extended.number
 
@@ -192,3 +207,33 @@ def test_strict_dates_stop_the_load(staging, warehouse):
     with pytest.raises(ImpossibleDateError, match="row 4 starts on 2019-02-30"):
         load.rebuild_model(warehouse, staging, LoadRules(strict_dates=True))
     assert warehouse.latest().number == 0
+
+
+def test_parsing_dates_sets_the_impossible_ones_aside_even_if_strict(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    monkeypatch.setattr(queries, "scratch_warehouse", lambda _: warehouse)
+    with pytest.raises(ImpossibleDateError):
+        queries.parse_partial_date(spark, awkward_dir, strict=True)
+    set_aside = {row.start_date for row in warehouse.read("impossible_dates").collect()}
+    assert set_aside == {"2021-02-29", "2020-13", "2020-00", "2020-01-00", "0000-01-01"}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("hot", ["interventions", "brief_title"])
+def test_the_links_of_a_hot_name_or_title_are_shared_by_all_tasks(spark, hot, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    own = F.col("id").cast("string")
+    texts = dict.fromkeys(["brief_title", "interventions", "intervention_description"], own)
+    texts[hot] = F.when(F.col("id") % 20 == 0, "Placebo").otherwise(own)
+    records = session.range(60_000, numPartitions=8).withColumns(texts)
+    tables = materialize_all(
+        records,
+        records.selectExpr("id AS trial_id", "brief_title"),
+        records.selectExpr("id AS intervention_id", "interventions AS intervention_name"),
+    )
+    made = normalize.links_by_title(*tables, INTERVENTIONS)
+    per_task = [count for _, count in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000 * 3_000 + 57_000
+    assert max(per_task) < 3 * sum(per_task) / shuffle_partitions(session)

@@ -32,14 +32,32 @@ RANKED = [
     "top_interventions",
     "top_condition_intervention_pairs",
     "staging_to_top_pairs",
+    "trials_by_age_group",
+    "sort_desc",
+    "limit_rows",
+    "top_k",
 ]
 
+GENERATED_IDS = {
+    "build_organizations": ["organization_id"],
+    "build_conditions": ["condition_id"],
+    "build_interventions": ["intervention_id"],
+    "build_trials": ["trial_id", "organization_id"],
+    "build_trial_conditions": ["trial_id", "condition_id"],
+    "build_trial_interventions": ["trial_id", "intervention_id"],
+    "normalize_staging": ["trial_id"],
+    "merge_organizations": ["organization_id"],
+    "merge_interventions": ["intervention_id"],
+    "stream_condition_dimension": ["condition_id"],
+}
+
 
 def compare_selected(request, spark, data_dir):
     """Start the comparisons that the selected tests of the requesting class will wait for."""
 
     def compare(name):
-        assert_matches_sql(QUERIES[name](spark, data_dir), STATED[name], data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, STATED[name], data_dir, GENERATED_IDS.get(name, ()))
 
     tests = [test for test in request.session.items if test.cls is request.cls]
     names = [test.callspec.params["name"] for test in tests]

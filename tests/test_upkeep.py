@@ -2,9 +2,25 @@
 
 from datetime import UTC, datetime
 
-from studymart.plans import links, revisions
-from studymart.schemas import INTERVENTIONS, STAGING
-from tests.helpers import bag, staging_table, table
+import pytest
+
+from studymart.audits.reconciliation import reconcile
+from studymart.plans import corrections, links, revisions
+from studymart.schemas import INTERVENTIONS, MODEL_TABLES, STAGING
+from tests.helpers import bag, rows_of, staging_table, table
+
+ALPHA = {"organization_full_name": "Acme", "brief_title": "Alpha", "conditions": "Flu; Acne"}
+
+
+@pytest.fixture
+def small_model(spark, warehouse):
+    rows = {
+        "organizations": [(5, "Acme", "INDUSTRY")],
+        "trials": [{"trial_id": 1, "brief_title": "Alpha", "organization_id": 5}, (2, "Orphan")],
+        "conditions": [(1, "Flu"), (2, "Gout")],
+        "trial_conditions": [(1, 1), (1, 2), (2, 2)],
+    }
+    return warehouse.publish(**{it: table(spark, it, rows.get(it, [])) for it in MODEL_TABLES})
 
 
 def test_offered_links_are_added_once_and_invalid_ones_are_refused(spark, warehouse):
@@ -70,3 +86,26 @@ def test_the_feed_updates_and_inserts_staging_rows_once(spark, warehouse):
         staging = warehouse.read(STAGING).select("source_row", "brief_title", "overall_status")
         assert bag(staging) == bag([(1, "Old", "COMPLETED"), (2, "Other", None), (3, "New", None)])
         assert bag(warehouse.read("quarantined_submissions").select("submission_id")) == bag([(4,)])
+
+
+def test_revising_corrects_trials_and_links_and_then_changes_nothing(spark, warehouse, small_model):
+    versions = [
+        {"submission_id": 1, **ALPHA, "start_date": "2026-03"},
+        {"submission_id": 2, **ALPHA, "brief_title": "Beta", "conditions": "Gout"},
+    ]
+    feed = table(spark, "staging_feed", versions)
+    first, second = (corrections.revise_model(warehouse, feed) for _ in range(2))
+    assert first.number == small_model.number + 1
+    trials = first.read("trials").selectExpr("trial_id", "organization_id", "string(start_date)")
+    assert bag(trials) == bag([(1, 5, "2026-03-01"), (2, None, None), (3, 6, None)])
+    assert bag(first.read("trial_conditions")) == bag([(1, 1), (1, 3), (2, 2), (3, 2)])
+    assert all(bag(first.read(name)) == bag(second.read(name)) for name in MODEL_TABLES)
+
+
+def test_reconciling_lists_what_differs_and_what_belongs_to_no_study(spark, warehouse, small_model):
+    staging = staging_table(spark, ALPHA, {**ALPHA, "brief_title": "New"}, {"brief_title": "Lost"})
+    release = reconcile(staging, small_model.model(), warehouse)
+    differences = release.read("study_differences").select("brief_title", "value", "side")
+    assert bag(differences) == bag([("Alpha", "Acne", "export"), ("Alpha", "Gout", "model")])
+    assert rows_of(release.read("rows_without_study")) == [(3, None, "Lost")]
+    assert rows_of(release.read("trials_without_study")) == [(2, None, "Orphan")]

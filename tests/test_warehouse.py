@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from studymart.plans.refresh import publish_activity_view
+from studymart.plans.refresh import attach_warehouse, publish_activity_view
 from studymart.schemas import MODEL_TABLES, SCHEMAS, STAGING
 from studymart.sources import catalog, scratch
-from studymart.sources.tables import read_table
+from studymart.sources.tables import read_table, working_copy
 from studymart.sources.warehouse import ConflictError, Warehouse
 from tests.helpers import bag, rows_of, table
 
@@ -97,6 +97,35 @@ def test_the_activity_view_follows_later_releases(spark, tmp_path):
     assert rows_of(spark.table(view)) == [("Acme", 2)]
 
 
+def test_a_published_model_is_attached_to_a_fresh_database_without_publishing(spark, warehouse):
+    trial = {"trial_id": 1, "organization_id": 1}
+    warehouse.publish(trials=table(spark, "trials", [trial]))
+    with pytest.raises(ValueError, match="lacks organizations, conditions"):
+        attach_warehouse(spark, warehouse.root, "attached")
+    rows = {"organizations": [(1, "Acme", None)], "trials": [trial]}
+    published = warehouse.publish(**{it: table(spark, it, rows.get(it, [])) for it in MODEL_TABLES})
+
+    later = spark.newSession()
+    for _ in range(2):
+        attached = attach_warehouse(later, warehouse.root, "attached")
+        assert rows_of(later.table("attached.organization_activity")) == [("Acme", 1)]
+    assert all(later.table(f"attached.{name}").schema == SCHEMAS[name] for name in MODEL_TABLES)
+    assert warehouse.latest() == published
+
+    draft = attached.draft()
+    draft.append(trials=table(later, "trials", [{**trial, "trial_id": 2}]))
+    draft.publish()
+    assert rows_of(later.table("attached.organization_activity")) == [("Acme", 2)]
+
+
+def test_a_working_copy_does_not_copy_what_is_only_read(spark, awkward_dir):
+    copy = working_copy(spark, awkward_dir, "trials", reading=["conditions"])
+    for name, is_original in [("trials", False), ("conditions", True)]:
+        original = read_table(spark, awkward_dir, name)
+        assert (copy.read(name).inputFiles() == original.inputFiles()) == is_original
+        assert bag(copy.read(name)) == bag(original)
+
+
 def test_catalog_tables_start_empty_and_the_view_shows_rows_appended_later(spark):
     database = catalog.scratch_database(spark)
     catalog.create_tables(spark, database)
