@@ -7,33 +7,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from studymart.plans import ingest, load, normalize
+from studymart.plans import ingest, inserts, load, normalize
 from studymart.plans.ingest import AS_DELIVERED, IngestRules
 from studymart.schemas import CONDITIONS, Listing
 from studymart.sources import exports
 from studymart.sources.scratch import materialize
+from studymart.sources.tables import BATCH_BYTES
 from studymart.sources.warehouse import Draft, Warehouse
-from studymart.streaming.redelivery import first_deliveries
-from studymart.streaming.sink import publish_stream
+from studymart.streaming.sink import first_deliveries, publish_stream
 
 
 def ingest_exports(
     folder: str,
     warehouse: Warehouse,
     rules: IngestRules = AS_DELIVERED,
-    max_files: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each CSV file that arrives in a folder to staging, once. Files must arrive whole.
+    """Append each CSV file that arrives in a folder to staging, once.
 
-    A malformed file is reported in `export_files` and doesn't end the stream.
+    Files must arrive whole, with all their parts; until then, start their name with _ or a dot. A
+    malformed file is reported in `export_files` and doesn't end the stream.
     """
 
-    def stage(draft: Draft, text: DataFrame) -> None:
-        ingest.stage_lines(draft, exports.locate_lines(text, folder), rules)
+    def stage(draft: Draft, arrivals: DataFrame) -> None:
+        if (known := draft.stored("export_files")) is not None:
+            arrivals = arrivals.join(known, "file_name", "left_anti")
+        if paths := [path for (path,) in arrivals.select("path").distinct().collect()]:
+            ingest.stage_chunks(draft, exports.read_chunks(draft.spark, folder, paths), rules)
 
-    text = exports.stream_text(warehouse.spark, folder, max_files)
-    return publish_stream(text, warehouse, "exports", stage, every=every)
+    arrivals = exports.arriving_files(warehouse.spark, folder, batch_bytes)
+    return publish_stream(arrivals, warehouse, "exports", stage, every=every)
+
+
+def insert_rows(
+    rows: DataFrame, warehouse: Warehouse, table: str, strict: bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Insert arriving rows into a model table, holding them to its keys as `inserts` does."""
+
+    def insert(draft: Draft, batch: DataFrame) -> None:
+        inserts.insert_into_draft(draft, {table: batch}, strict)
+
+    return publish_stream(rows, warehouse, f"inserts_into_{table}", insert, every=every)
 
 
 def extend_dimension(
@@ -42,7 +57,7 @@ def extend_dimension(
     """Give each newly listed name the next free id. Ids already given never change."""
 
     def extend(draft: Draft, batch: DataFrame) -> None:
-        load.load_tables(draft, batch, [listing.dimension])
+        load.load_batch(draft, batch, listing.dimension)
 
     lists = feed.select(listing.dimension, *listing.details.values())
     return publish_stream(lists, warehouse, listing.dimension, extend, every=every)
@@ -57,7 +72,7 @@ def link_by_title(
     """
 
     def link(draft: Draft, batch: DataFrame) -> None:
-        load.load_tables(draft, batch, [listing.bridge])
+        load.load_batch(draft, materialize(batch), listing.bridge)
 
     lists = feed.select("brief_title", listing.dimension, *listing.details.values())
     return publish_stream(lists, warehouse, listing.bridge, link, every=every)

@@ -7,41 +7,48 @@ from pyspark.sql.streaming import StreamingQuery
 from studymart.functions.dates import utc_day
 from studymart.operators.ranking import count_by, sum_by
 from studymart.operators.reshape import stack
+from studymart.plans.normalize import organization_values
 from studymart.plans.revisions import latest_versions, recency
-from studymart.schemas import STUDY_KEY
+from studymart.schemas import ORGANIZATION_COLUMNS, STUDY_KEY
+from studymart.sources.buckets import DEFAULT_BUCKETS, TouchedBuckets
 from studymart.sources.scratch import materialize
-from studymart.sources.warehouse import Draft, Release, Warehouse
-from studymart.streaming.redelivery import first_deliveries
-from studymart.streaming.sink import publish_stream
+from studymart.sources.warehouse import Draft, Warehouse
+from studymart.streaming.sink import first_deliveries, publish_stream
 
 LATE_AFTER_HOURS = 168
 MICROSECONDS_PER_HOUR = 3_600_000_000
 
-# Superseded versions are cleared out once this many batches have been appended.
-COMPACT_AFTER_BATCHES = 32
-
 _STATUS_GROUP = ("organization_class", "overall_status")
 
 
 def track_organization_activity(
-    staging: DataFrame, warehouse: Warehouse, every: str | None = None
+    staging: DataFrame,
+    warehouse: Warehouse,
+    buckets: int = DEFAULT_BUCKETS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `organization_trials` at the trials per name that a full load by name would make.
 
-    The state is a row count per name and class, so a class seen late multiplies earlier rows too.
+    `organization_rows` counts the rows per name and class, so a class seen late multiplies earlier
+    rows too. In both tables a batch reads and rewrites only the buckets of its own names.
     """
 
-    def store(draft: Draft, counts: DataFrame) -> None:
+    def upsert(draft: Draft, batch: DataFrame) -> None:
+        arrivals = materialize(count_by(batch, *ORGANIZATION_COLUMNS, name="rows"))
+        touched = TouchedBuckets(draft, arrivals, ["organization_name"], buckets)
+        stored = touched.stored("organization_rows")
+        both = arrivals if stored is None else stack([arrivals, stored])
+        counts = sum_by(both, *ORGANIZATION_COLUMNS, name="rows")
         activity = (
-            counts.groupBy(F.col("organization_full_name").alias("organization_name"))
+            counts.groupBy("organization_name")
             .agg(F.sum("rows").alias("staging_rows"), F.count("*").alias("classes"))
             .withColumn("trials", F.col("staging_rows") * F.col("classes"))
         )
-        draft.replace(organization_trials=activity)
+        touched.replace("organization_rows", counts)
+        touched.replace("organization_trials", activity)
 
-    named = staging.where(F.col("organization_full_name").isNotNull())
-    counts = count_by(named, "organization_full_name", "organization_class", name="rows")
-    return publish_stream(counts, warehouse, "organization_trials", store, "complete", every)
+    named = organization_values(staging).dropna(subset="organization_name")
+    return publish_stream(named, warehouse, "organization_trials", upsert, every=every)
 
 
 def track_daily_submissions(
@@ -76,43 +83,35 @@ def track_daily_submissions(
 def track_current_status(
     feed: DataFrame,
     warehouse: Warehouse,
-    compact_after: int = COMPACT_AFTER_BATCHES,
+    buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each study's current version, and `status_counts` at the studies per class and status.
+    """Keep `study_versions` at each study's current version, and count those in `status_counts`.
 
-    A batch writes only the versions that supersede a stored one and moves the counts by those.
-    Read the versions with `current_versions`.
+    A batch reads and rewrites only the buckets of its own studies, and moves the counts per class
+    and status by the versions that it supersedes.
     """
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        stored = draft.stored("study_versions")
-        changes = _superseding(materialize(latest_versions(batch)), stored)
+        arrivals = materialize(latest_versions(batch))
+        touched = TouchedBuckets(draft, arrivals, STUDY_KEY, buckets)
+        stored = touched.stored("study_versions")
+        stored = arrivals.limit(0) if stored is None else stored
+        changes = _superseding(arrivals, stored)
         draft.replace(status_counts=_moved_counts(draft.stored("status_counts"), changes))
-        versions = changes.select(batch.columns)
-        if stored is not None and len(draft.base.folders("study_versions")) >= compact_after:
-            draft.replace(study_versions=latest_versions(stack([stored, versions])))
-        else:
-            draft.append(study_versions=versions)
+        current = stored.join(changes, list(STUDY_KEY), "left_anti")
+        touched.replace("study_versions", stack([changes.select(batch.columns), current]))
 
     return publish_stream(feed, warehouse, "study_versions", upsert, every=every)
 
 
-def current_versions(release: Release) -> DataFrame:
-    """One row per study: the version that `track_current_status` holds to be current."""
-    return latest_versions(release.read("study_versions"))
-
-
-def _superseding(arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _superseding(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     """Arrivals newer than their study's stored version, with that version's group as `vacated`."""
-    stored = arrivals.limit(0) if stored is None else stored
-    study = list(STUDY_KEY)
-    narrow = stored.select(*study, "submitted_at", "submission_id", *_STATUS_GROUP)
-    former = latest_versions(narrow.join(arrivals, study, "left_semi")).select(
-        *study, recency().alias("former_recency"), F.struct(*_STATUS_GROUP).alias("vacated")
+    former = stored.select(
+        *STUDY_KEY, recency().alias("former_recency"), F.struct(*_STATUS_GROUP).alias("vacated")
     )
     is_newer = F.col("former_recency").isNull() | (recency() > F.col("former_recency"))
-    return materialize(arrivals.join(former, study, "left").where(is_newer))
+    return materialize(arrivals.join(former, list(STUDY_KEY), "left").where(is_newer))
 
 
 def _moved_counts(counts: DataFrame | None, changes: DataFrame) -> DataFrame:

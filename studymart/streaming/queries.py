@@ -46,7 +46,7 @@ def stream_condition_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the links that revised records imply to a copy of the bridge; show those added."""
-    warehouse = working_copy(spark, data_dir, "trials", "conditions", "trial_conditions")
+    warehouse = working_copy(spark, data_dir, "trial_conditions", reading=["trials", "conditions"])
     stored = warehouse.read("trial_conditions")
     loads.link_by_title(_feed(spark, data_dir), warehouse).awaitTermination()
     return unseen_keys(warehouse.read("trial_conditions"), stored)
@@ -54,7 +54,7 @@ def stream_title_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trial_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each submission, once, into typed trial rows with their stored organization."""
-    warehouse = working_copy(spark, data_dir, "organizations")
+    warehouse = working_copy(spark, data_dir, reading=["organizations"])
     loads.look_up_trials(_feed(spark, data_dir), warehouse).awaitTermination()
     trials = stack([warehouse.read("submitted_trials"), warehouse.read("unmatched_submissions")])
     return trials.select(

@@ -1,4 +1,4 @@
-"""Exactly-once publishing of micro-batches to a warehouse."""
+"""Exactly once: dropping redelivered rows, and publishing each micro-batch to a warehouse."""
 
 from collections.abc import Callable
 
@@ -9,6 +9,11 @@ from studymart.sources.scratch import scratch_scope
 from studymart.sources.warehouse import Draft, Warehouse
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each `submission_id` once. A copy may come at any time, so no watermark expires the ids."""
+    return feed.dropDuplicates(["submission_id"])
+
+
 def publish_stream(
     rows: DataFrame,
     warehouse: Warehouse,

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the streams hold once everything has arrived.
 
-The tests compare both. New condition ids are stated as one single batch would assign them.
+The tests compare both. New condition ids are stated in the order of their names.
 """
 
 from studymart.functions.sql import PARSED_START, pieces_of

@@ -11,9 +11,9 @@ from studymart.operators.keys import unseen_keys
 from studymart.plans.sql import LATEST_VERSIONS
 from studymart.schemas import STAGING
 from studymart.sources.tables import read_table, stream_table
-from studymart.sources.warehouse import Draft
+from studymart.sources.warehouse import Draft, Warehouse
 from studymart.streaming import loads, monitors, sql
-from tests.helpers import assert_matches_sql, bag, csv_record, rows_of
+from tests.helpers import arrow_table, assert_matches_sql, bag, csv_record, rows_of
 
 
 def crash(start_stream, after_publishing):
@@ -76,13 +76,37 @@ def test_daily_submissions(replay, warehouse, awkward_dir):
 
 
 def test_current_status(replay, warehouse, awkward_dir):
-    replay(partial(monitors.track_current_status, compact_after=2), "staging_feed")
+    replay(monitors.track_current_status, "staging_feed")
     assert_matches_sql(warehouse.read("status_counts"), sql.STREAM_CURRENT_STATUS, awkward_dir)
 
-    current = monitors.current_versions(warehouse.latest()).select("submission_id", "conditions")
+    current = warehouse.read("study_versions").select("submission_id", "conditions")
     stated = f"SELECT submission_id, conditions FROM ({LATEST_VERSIONS})"
     assert_matches_sql(current, stated, awkward_dir)
-    assert warehouse.read("study_versions").count() == current.count()
+
+
+@pytest.mark.parametrize(
+    ("track", "kept"),
+    [
+        (monitors.track_current_status, "study_versions"),
+        (monitors.track_organization_activity, "organization_trials"),
+    ],
+)
+def test_a_small_batch_is_upserted_into_its_own_bucket_only(spark, tmp_path, track, kept):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), database=f"with_{kept}")
+    (tmp_path / "staging_feed.parquet").mkdir()
+    files = []
+    for batch, sponsors in enumerate([range(100), [7]]):
+        versions = [
+            {"submission_id": batch, "organization_full_name": f"Lab {n}", "brief_title": "Alpha"}
+            for n in sponsors
+        ]
+        path = tmp_path / "staging_feed.parquet" / f"{batch}.parquet"
+        pq.write_table(arrow_table("staging_feed", versions), path)
+        track(stream_table(spark, str(tmp_path), "staging_feed"), warehouse).awaitTermination()
+        assert spark.table(f"with_{kept}.{kept}").columns == warehouse.read(kept).columns
+        assert spark.table(f"with_{kept}.{kept}").count() == 100
+        files.append(set(warehouse.read(kept).inputFiles()))
+    assert len(files[0]) > 10 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
 
 
 def test_condition_dimension(replay, warehouse, awkward_dir):
@@ -125,9 +149,19 @@ def test_each_export_file_is_loaded_once_and_a_bad_one_does_not_end_the_stream(w
         path.write_text("\n".join(["header", *deliveries[number]]))
         os.utime(path, (number, number))
 
-    run_with_crashes(deliver, partial(loads.ingest_exports, str(folder), warehouse, max_files=1))
+    run_with_crashes(deliver, partial(loads.ingest_exports, str(folder), warehouse, batch_bytes=1))
     staged = warehouse.read(STAGING).select("source_row", "file_name", "record_no", "full_title")
     expected = [(1, "0.csv", 1), (2, "0.csv", 2), (3, "2.csv", 1)]
     assert bag(staged) == bag((*row, "two\nlines") for row in expected)
     rejected = warehouse.read("export_files").where("rejected")
     assert rows_of(rejected.select("file_name")) == [("1.csv",)]
+
+
+def test_a_batch_limit_does_not_cut_a_file_that_comes_in_parts(warehouse, tmp_path):
+    parts = tmp_path / "exports" / "file_name=[large].csv"
+    parts.mkdir(parents=True)
+    for number, line in enumerate(["header", *csv_record({"full_title": "two\nlines"}).split("\n")]):
+        (parts / f"{number}.csv").write_text(line + "\n")
+    loads.ingest_exports(str(parts.parent), warehouse, batch_bytes=1).awaitTermination()
+    staged = warehouse.read(STAGING).select("file_name", "full_title")
+    assert rows_of(staged) == [("[large].csv", "two\nlines")]
