@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ DESIGN = (
     "standard_age",
     "organization_class",
 )
-# The registry's codes make a few dozen traits; the limit only keeps stray values out of the model.
-MAX_TRAITS = 1000
+# Every value is hashed to a feature. The registry's few dozen codes are unlikely to share one.
+HASHED_FEATURES = 2**16
 # Precision of the Gaussian prior on each coefficient; its pull fades as the data grows.
 PRIOR_PRECISION = 5.0
 
@@ -68,7 +68,7 @@ def _design_risks(training: DataFrame, designs: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to fit; Laplace's rule gives a flat risk.
         return designs.withColumn("risk", F.lit(((stopped or 0) + 1) / ((trials or 0) + 2)))
 
-    traits = CountVectorizer(inputCol="design", outputCol="features", vocabSize=MAX_TRAITS)
+    traits = HashingTF(inputCol="design", outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
         weightCol="trials", regParam=PRIOR_PRECISION / trials, standardization=False, tol=1e-4
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = date(2020, 1, 1)
+VOTE_SCALE = 1_000_000_000
 
 
 class Predictions(NamedTuple):
@@ -25,6 +26,11 @@ def evaluated(name: str, rows: DataFrame, **quality: float | None) -> Prediction
     return Predictions(rows, quality)
 
 
+def whole_votes(value: Column) -> Column:
+    """A value in units of 1 / `VOTE_SCALE`. Sums of whole numbers don't depend on the row order."""
+    return F.rint(VOTE_SCALE * value).cast("long")
+
+
 def started_before(cutoff: date) -> Column:
     """Whether a trial is known to have started before the cutoff. Never null."""
     return F.coalesce(F.col("start_date") < cutoff, F.lit(False))

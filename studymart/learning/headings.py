@@ -8,24 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.text import named_items, words
-from studymart.learning.evaluation import Predictions, evaluated
+from studymart.learning.evaluation import VOTE_SCALE, Predictions, evaluated, whole_votes
 from studymart.operators.joins import skew_join
-from studymart.operators.ranking import count_by, leader, sum_by
+from studymart.operators.ranking import count_by, leader, sum_by, top_k_per_group
+from studymart.operators.reshape import stack
 from studymart.schemas import COMPLETED
 from studymart.sources.scratch import materialize, materialize_all
 
-# Imagined records without the heading that each term starts from, so rare terms count for less.
+# Imagined records with the usual headings that each term starts from, so rare terms count for less.
 PRIOR_RECORDS = 3
-# A rule must raise a heading's likelihood by this much. Hence a term has only a few rules.
-MIN_ADDED_CONFIDENCE = 0.05
-# Votes are whole numbers, so that their sum doesn't depend on the order of the rows.
-VOTE_SCALE = 1_000_000
+# A term speaks for the headings that it favours most, so that its join to the records stays linear.
+FAVOURITES = 3
 
 
 def suggest_subject_headings(staging: DataFrame) -> Predictions:
     """Suggest one heading for every row other than the completed ones that have headings.
 
-    Returns source_row and suggested_heading. A row that no rule fits gets the commonest heading.
+    Returns source_row and suggested_heading. A heading scores its base rate plus the votes of the
+    row's terms, and the commonest one is always in the running.
     """
     headings = named_items("medical_subject_headings")
     in_training = F.col("overall_status").eqNullSafe(COMPLETED) & (F.size(headings) > 0)
@@ -35,20 +35,23 @@ def suggest_subject_headings(staging: DataFrame) -> Predictions:
     )
 
     given = training.select(F.explode("headings").alias("heading"))
-    base_rates = given.groupBy("heading").agg((F.count("*") / training.count()).alias("base_rate"))
+    share = (F.count("*") / training.count()).alias("base_rate")
+    base_rates = materialize(given.groupBy("heading").agg(share))
+    heading, rate = base_rates.agg(leader("heading", "base_rate"), F.max("base_rate")).first()
+    commonest = {"heading": F.lit(heading).cast("string"), "base_rate": F.lit(rate or 0.0)}
+
     terms = others.select("source_row", F.explode("terms").alias("term"))
-    votes = skew_join(terms, materialize(_rules(training, base_rates)), "term")
+    votes = skew_join(terms, materialize(_rules(training, base_rates, commonest)), "term")
+    score = F.col("base_rate") + F.cbrt(F.zeroifnull(F.sum("vote")) / VOTE_SCALE)
     winners = (
-        sum_by(votes, "source_row", "heading", name="vote")
+        stack([votes, others.select("source_row").withColumns(commonest)])
+        .groupBy("source_row", "heading", "base_rate")
+        .agg(score.alias("score"))
         .groupBy("source_row")
-        .agg(leader("heading", "vote").alias("winner"))
+        .agg(leader("heading", "score").alias("suggested_heading"))
     )
 
-    commonest = base_rates.agg(leader("heading", "base_rate")).scalar()
-    suggestion = F.coalesce("winner", commonest).alias("suggested_heading")
-    rows = materialize(
-        others.join(winners, "source_row", "left").select("source_row", suggestion, "headings")
-    )
+    rows = materialize(winners.join(others.drop("terms"), "source_row"))
     is_hit = F.array_contains("headings", F.col("suggested_heading")).cast("int")
     indexed, hit_rate = rows.where(F.size("headings") > 0).agg(F.count("*"), F.avg(is_hit)).first()
     suggestions = rows.drop("headings")
@@ -62,15 +65,26 @@ def _terms() -> Column:
     return F.array_union(names, words(text))
 
 
-def _rules(training: DataFrame, base_rates: DataFrame) -> DataFrame:
-    """(term, heading, vote) wherever the term makes the heading clearly more likely than usual."""
+def _rules(training: DataFrame, base_rates: DataFrame, commonest: dict[str, Column]) -> DataFrame:
+    """Every term's `vote` on its favourite headings, and on the commonest, which it may oppose.
+
+    A vote is the cube of what the term adds to the heading's base rate, so that one telling term
+    outweighs many vague ones.
+    """
     occurrences = training.select(F.explode("terms").alias("term"), "headings")
-    records = count_by(occurrences, "term", name="records")
     pairs = occurrences.select("term", F.explode("headings").alias("heading"))
-    together = materialize(count_by(pairs, "term", "heading", name="together"))
-    rules = skew_join(skew_join(together, records, "term"), base_rates, "heading", probe=together)
-
-    confidence = F.col("together") / (F.col("records") + PRIOR_RECORDS)
-    vote = F.ceil(VOTE_SCALE * F.pow(confidence, 3)).alias("vote")
-    telling = rules.where(confidence - F.col("base_rate") >= MIN_ADDED_CONFIDENCE)
-    return telling.select("term", "heading", vote)
+    records, together = materialize_all(
+        count_by(occurrences, "term", name="records"),
+        count_by(pairs, "term", "heading", name="together"),
+    )
+    seen = skew_join(skew_join(together, records, "term"), base_rates, "heading", probe=together)
+    unseen = records.withColumns({**commonest, "together": F.lit(0)})
+    rule = ("term", "heading", "base_rate")
+    added = f"(together - records * base_rate) / (records + {PRIOR_RECORDS})"
+    rules = sum_by(stack([seen, unseen]), *rule, "records", name="together").select(
+        *rule, whole_votes(F.pow(F.expr(added), 3)).alias("vote")
+    )
+    is_commonest = F.col("heading") == commonest["heading"]
+    ranked = rules.withColumn("priority", F.struct(is_commonest, "vote"))
+    kept = top_k_per_group(ranked, ["term"], "priority", "heading", FAVOURITES + 1)
+    return kept.select(*rule, "vote")

@@ -1,37 +1,45 @@
-"""A trial's primary purpose, inferred from the words of its titles."""
+"""A trial's primary purpose, inferred from the words of its titles by naive Bayes.
+
+The model is a table of (word, purpose) counts that is joined to the titles, so it holds every
+word however many there are. Rare words are not dropped, but count for less.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.text import words
-from studymart.learning.evaluation import DEFAULT_CUTOFF, Predictions, evaluated, started_before
-from studymart.sources.scratch import materialize
+from studymart.learning.evaluation import (
+    DEFAULT_CUTOFF,
+    Predictions,
+    evaluated,
+    started_before,
+    whole_votes,
+)
+from studymart.operators.joins import skew_join
+from studymart.operators.ranking import count_by, leader
+from studymart.operators.reshape import stack
+from studymart.sources.scratch import materialize, materialize_all
 
-# Rarer words are mostly names of drugs and diseases, which add noise rather than evidence.
-MIN_WORD_SHARE = 0.005
-# Every title gets this word, so that the vocabulary is never empty.
-_TITLE_MARK = "<title>"
+# Keeps the estimate of how much a word tells away from "nothing" and "everything".
+MIN_AGREEMENT, MAX_AGREEMENT = 0.01, 0.9
 
 
 def fill_primary_purpose(trials: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Predictions:
     """Predict a purpose for every trial other than those that had one before the cutoff.
 
     Returns trial_id, the stored primary_purpose and predicted_purpose, which is null only if there
-    is nothing to learn from. Naive Bayes needs one pass to train and no shuffle to predict.
+    is nothing to learn from.
     """
-    title_words = words(F.concat_ws(" ", "brief_title", "full_title"))
     titled = trials.select(
         "trial_id",
         "primary_purpose",
-        F.array_append(title_words, _TITLE_MARK).alias("words"),
+        F.array_distinct(words(F.concat_ws(" ", "brief_title", "full_title"))).alias("words"),
         (F.col("primary_purpose").isNotNull() & started_before(cutoff)).alias("in_training"),
     )
-    predicted = _classify(titled.where("in_training"), titled.where("NOT in_training"))
-    rows = materialize(predicted.select("trial_id", "primary_purpose", "predicted_purpose"))
+    training = titled.where("in_training").selectExpr("primary_purpose AS purpose", "words")
+    rows = materialize(_classify(training, titled.where("NOT in_training")))
 
     is_right = (F.col("primary_purpose") == F.col("predicted_purpose")).cast("int")
     known, accuracy = rows.agg(F.count("primary_purpose"), F.avg(is_right)).first()
@@ -39,14 +47,42 @@ def fill_primary_purpose(trials: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> Pr
 
 
 def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
-    purposes = StringIndexer(inputCol="primary_purpose", outputCol="label").fit(training)
-    if not purposes.labels:
-        return others.withColumn("predicted_purpose", F.lit(None).cast("string"))
-    vocabulary = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=MIN_WORD_SHARE, binary=True
-    ).fit(training)
-    classifier = NaiveBayes().fit(vocabulary.transform(purposes.transform(training)))
-    names = IndexToString(
-        inputCol="prediction", outputCol="predicted_purpose", labels=purposes.labels
+    """Add up each purpose's prior and the votes of a title's words.
+
+    A word's counts start from some imagined trials with the usual mix of purposes. Relative to
+    those, a purpose that it was never seen with gets no vote, so that pair needs no row.
+    """
+    uses = training.select(F.explode("words").alias("word"), "purpose")
+    counts, priors = materialize_all(
+        count_by(uses, "word", "purpose", name="trials"),
+        training.groupBy("purpose").agg((F.count("*") / training.count()).alias("prior")),
+    )
+    imagined = _imagined_trials(counts, priors) * F.col("prior")
+    vote = whole_votes(F.log1p(F.col("trials") / imagined))
+    rules = materialize(skew_join(counts, priors, "purpose").withColumn("vote", vote))
+
+    trial = ["trial_id", "primary_purpose"]
+    commonest, its_prior = priors.agg(leader("purpose", "prior"), F.max("prior")).first()
+    fallback = {"purpose": F.lit(commonest).cast("string"), "prior": F.lit(its_prior or 1.0)}
+    votes = skew_join(others.select(*trial, F.explode("words").alias("word")), rules, "word")
+    return (
+        stack([votes, others.select(trial).withColumns(fallback)])
+        .groupBy(*trial, "purpose", "prior")
+        .agg((F.zeroifnull(F.sum("vote")) + whole_votes(F.log("prior"))).alias("score"))
+        .groupBy(trial)
+        .agg(leader("purpose", "score").alias("predicted_purpose"))
+    )
+
+
+def _imagined_trials(counts: DataFrame, priors: DataFrame) -> float:
+    """Few if two trials that share a word tend to share their purpose, and many if they don't."""
+    by_word = counts.groupBy("word").agg(
+        F.expr("sum(trials * (trials - 1D)) AS alike"), F.expr("double(sum(trials)) AS uses")
+    )
+    agreeing, by_chance = (
+        stack([by_word.where("uses > 1"), priors])
+        .selectExpr("nvl(avg(alike / uses / (uses - 1)), 1)", "nvl(sum(prior * prior), 1)")
+        .first()
     )
-    return names.transform(classifier.transform(vocabulary.transform(others)))
+    agreement = (agreeing - by_chance) / (1 - by_chance) if by_chance < 1 else 1
+    return 1 / min(max(agreement, MIN_AGREEMENT), MAX_AGREEMENT) - 1

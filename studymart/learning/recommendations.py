@@ -23,8 +23,6 @@ from studymart.sources.scratch import materialize
 
 # Interest in the field at large, as a number of imagined conditions in each history.
 GENERAL_INTEREST = 3.0
-# Rough areas will do: late merges only move rare conditions, which are seldom recommended.
-AREA_MIN_GAIN = 0.1
 # The candidates of an organization with a huge history are listed by several tasks.
 SLOTS_PER_CHUNK = 10_000
 
@@ -38,7 +36,7 @@ def recommend_conditions(model: Model, k: int = 10, cutoff: date = DEFAULT_CUTOF
     earlier = model["trials"].where(started_before(cutoff))
     history = materialize(studied_conditions(model, earlier).drop("trials"))
     links = model.linked_trials(CONDITIONS, earlier.select("trial_id"))
-    areas = basket_communities(links, min_gain=AREA_MIN_GAIN)
+    areas = basket_communities(links)
     conditions = materialize(
         count_by(history, "condition_id", name="reach")
         .join(areas.toDF("condition_id", "area"), "condition_id", "left")

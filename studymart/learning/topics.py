@@ -8,41 +8,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.functions.text import NULL_WORDS, words
-from studymart.operators.communities import basket_communities
+from studymart.operators.communities import basket_communities, rarity
 from studymart.operators.joins import skew_join
 from studymart.operators.ordering import assign_ids
-from studymart.operators.ranking import count_by, leader, top_k_per_group
+from studymart.operators.ranking import count_by, leader, sum_by, top_k_per_group
 from studymart.sources.scratch import materialize
 
-# A word in more of the records than this is phrasing that all themes share, like "change in".
-MAX_RECORD_SHARE = 0.2
-MIN_RECORDS = 2
 LABEL_WORDS = 5
+# Weights are whole numbers, so that their sums don't depend on the order of the rows.
+WEIGHT_SCALE = 1_000
 
 
-def outcome_topics(staging: DataFrame, max_record_share: float = MAX_RECORD_SHARE) -> DataFrame:
-    """Assign each staging row to the theme that most of its outcome words belong to.
+def outcome_topics(staging: DataFrame) -> DataFrame:
+    """Assign each staging row to the theme that holds most of the weight of its outcome words.
 
-    Returns source_row, topic_id (1 is the largest theme), topic_words (its commonest words) and
-    topic_share (the share of the row's theme words that are in it). The last three are null for a
-    row without any theme word.
+    A word weighs the square of its rarity, so phrasing that all themes share decides little.
+    Returns source_row, topic_id (1 is the largest theme), topic_words (its most typical words) and
+    topic_share (its share of the row's weight). The last three are null for a row without words.
     """
     texts = staging.where(~F.trim("outcome_measure").isin(*NULL_WORDS))
     word = F.explode(F.array_distinct(words("outcome_measure"))).alias("word")
     mentions = materialize(texts.select("source_row", word))
-    vocabulary = materialize(
-        count_by(mentions, "word", name="records")
-        .where(F.col("records").between(MIN_RECORDS, max_record_share * texts.count()))
-        .withColumn("item", F.xxhash64("word"))
+    weight = F.ceil(WEIGHT_SCALE * F.pow(rarity(F.col("records"), texts.count()), 2))
+    vocabulary = count_by(mentions, "word", name="records").withColumns(
+        {"item": F.xxhash64("word"), "weight": weight, "mass": weight * F.col("records")}
     )
-    telling = skew_join(mentions, vocabulary, "word").select("source_row", "item")
-    themes = materialize(vocabulary.join(basket_communities(telling), "item"))
-    topics = _described_topics(themes)
+    communities = basket_communities(mentions.select("source_row", F.xxhash64("word")))
+    grouped = vocabulary.join(communities, "item", "left")
+    themes = materialize(grouped.withColumn("community", F.coalesce("community", "item")))
+    topics = materialize(_described_topics(themes))
 
-    topic_of_word = skew_join(themes, topics, "community").select("word", "topic_id")
-    votes = count_by(skew_join(mentions, topic_of_word, "word"), "source_row", "topic_id", name="n")
-    assigned = votes.groupBy("source_row").agg(
-        leader("topic_id", "n").alias("topic_id"), (F.max("n") / F.sum("n")).alias("topic_share")
+    topic_of_word = skew_join(themes, topics, "community").select("word", "topic_id", "weight")
+    votes = skew_join(mentions, topic_of_word, "word")
+    assigned = (
+        sum_by(votes, "source_row", "topic_id", name="weight")
+        .groupBy("source_row")
+        .agg(
+            leader("topic_id", "weight").alias("topic_id"),
+            (F.max("weight") / F.sum("weight")).alias("topic_share"),
+        )
     )
     labelled = skew_join(materialize(assigned), topics, "topic_id")
     return (
@@ -53,12 +57,12 @@ def outcome_topics(staging: DataFrame, max_record_share: float = MAX_RECORD_SHAR
 
 
 def _described_topics(themes: DataFrame) -> DataFrame:
-    """Each word community with its number by size and its commonest words."""
+    """Each word community with its number by size and its most typical words."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = (
-        top_k_per_group(themes, ["community"], "records", "word", LABEL_WORDS)
+        top_k_per_group(themes, ["community"], "mass", "word", LABEL_WORDS)
         .groupBy("community")
         .agg(F.array_join(in_order, ", ").alias("topic_words"))
     )
-    sizes = themes.groupBy("community").agg((-F.sum("records")).alias("smallness"))
+    sizes = themes.groupBy("community").agg((-F.sum("mass")).alias("smallness"))
     return assign_ids(labels.join(sizes, "community"), ["smallness", "topic_words"], "topic_id")

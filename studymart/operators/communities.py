@@ -1,96 +1,77 @@
 """Densely linked groups of items, by a parallel Louvain method (Blondel et al., 2008)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.operators.joins import skew_join
-from studymart.operators.ranking import count_by, sum_by
+from studymart.operators.ordering import range_blocks, with_previous
+from studymart.operators.ranking import sum_by
 from studymart.operators.reshape import stack
 from studymart.sources.scratch import materialize, materialize_all
 
-# A basket with more items than this joins the graph as a node, not as ties between its items.
-LARGEST_CLIQUE = 16
-# What one basket adds to an item's degree. Whole numbers keep sums, and so results, repeatable.
-BASKET_WEIGHT = 10_000
-SWEEPS_PER_LEVEL = 2
+# Sweeps and levels alike go on until one adds less modularity than this.
 MIN_MODULARITY_GAIN = 0.01
-# A hub has this share of all weight, so there are at most ten, and dwarfs the average node.
-HUB_SHARE = 0.1
-HUB_MEAN_DEGREES = 10
+# Weights are whole numbers, which keeps sums, and so results, repeatable.
+WEIGHT_SCALE = 1_000
 
 
-def basket_communities(entries: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
+def basket_communities(entries: DataFrame) -> DataFrame:
     """Group items that share baskets. `entries` are distinct (basket, item) rows, with id items.
 
     Returns each `item` that shares a basket with another, and its group's lowest item as
     `community`.
     """
-    entries = materialize(entries.toDF("basket", "item"))
-    labels = louvain(_ties(entries), min_gain).toDF("item", "label")
-    labels = materialize(labels.join(entries.select("item").distinct(), "item", "left_semi"))
+    labels = louvain(_ties(materialize(entries.toDF("basket", "item")))).toDF("item", "label")
     lowest = labels.groupBy("label").agg(F.min("item").alias("community"))
     return skew_join(labels, lowest, "label").select("item", "community")
 
 
+def rarity(holders: Column, baskets: int) -> Column:
+    """How much it tells that a basket holds an item: next to nothing if nearly all baskets do."""
+    return F.log((baskets + 1) / holders)
+
+
 def _ties(entries: DataFrame) -> DataFrame:
-    """Weighted edges in both directions, a bounded number of them for each entry."""
-    sizes = count_by(entries, "basket", name="size").where(F.col("size") > 1)
-    sized = skew_join(entries, sizes, "basket").withColumnRenamed("item", "node")
-
-    small = sized.where(F.col("size") <= LARGEST_CLIQUE)
-    cliques = (
-        small.groupBy("basket", "size")
-        .agg(F.collect_list("node").alias("nodes"))
-        .withColumn("node", F.explode("nodes"))
-        .withColumn("neighbour", F.explode("nodes"))
-        .where(F.col("node") != F.col("neighbour"))
-        .selectExpr("node", "neighbour", f"{BASKET_WEIGHT} div (size - 1) AS weight")
-    )
-    spokes = sized.where(F.col("size") > LARGEST_CLIQUE).select(
-        "node",
-        F.xxhash64(F.lit("basket"), "basket").alias("neighbour"),
-        F.lit(BASKET_WEIGHT).alias("weight"),
+    """Weighted edges in both directions, from one ring through each basket in a hashed order.
+
+    A ring has as many edges as items, however wide the basket, and on average ties all its pairs
+    alike. A tie weighs the product of its items' rarities, so that an item that turns up everywhere
+    does not draw all others into one community.
+    """
+    baskets = entries.select("basket").distinct().count()
+    rarities = entries.groupBy("item").agg(rarity(F.count("*"), baskets).alias("rarity"))
+    drawn = skew_join(entries, rarities, "item").withColumn("lot", F.xxhash64("basket", "item"))
+    rings, member = range_blocks(drawn, ["basket", "lot"]), F.struct("item", "rarity")
+
+    steps = with_previous(rings, ["basket"], "item", "rarity").select(member, "previous")
+    ends = rings.groupBy("basket").agg(F.min_by(member, "lot"), F.max_by(member, "lot"))
+    pairs = steps.union(ends.drop("basket")).toDF("a", "b").where("a.item <> b.item")
+    ties = pairs.selectExpr(
+        "stack(2, a.item, b.item, b.item, a.item) AS (node, neighbour)",
+        f"greatest(ceil({WEIGHT_SCALE} * a.rarity * b.rarity), 1) AS weight",
     )
-    ties = stack([cliques, spokes, spokes.toDF("neighbour", "node", "weight")])
     return sum_by(ties, "node", "neighbour", name="weight")
 
 
-def louvain(edges: DataFrame, min_gain: float = MIN_MODULARITY_GAIN) -> DataFrame:
+def louvain(edges: DataFrame) -> DataFrame:
     """Label each `node` with a `community` so that modularity is high.
 
     `edges` are (node, neighbour, weight) rows, in both directions and without loops. Nodes move
-    to their best neighbouring community, communities then become the nodes of a smaller graph,
-    and so on until a level adds less than `min_gain`. A last sweep on the full graph corrects
-    early mistakes.
+    to their best neighbouring community until they have settled, communities then become the nodes
+    of a smaller graph, and so on. A last settling on the full graph corrects early mistakes.
     """
     edges = materialize(edges)
     nodes = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    all_weight, mean_degree = nodes.selectExpr("nvl(sum(degree), 1)", "nvl(avg(degree), 1)").first()
-
-    # All nodes move at once, so a hub would draw everything into one community. It is placed last.
-    hub_degree = max(HUB_SHARE * all_weight, HUB_MEAN_DEGREES * mean_degree)
-    hubs = [hub.node for hub in nodes.where(F.col("degree") > hub_degree).collect()]
-    if not hubs:
-        merged = _merge_in_levels(nodes, edges, all_weight, min_gain)
-        return _sweep(merged, edges, all_weight).select("node", "community")
-
-    others = edges.where(~F.col("node").isin(hubs) & ~F.col("neighbour").isin(hubs))
-    settled = louvain(others, min_gain)
-    labels = nodes.join(settled, "node", "left").withColumn(
-        "community", F.coalesce("community", "node")
-    )
-    latecomers = _sweep(labels, edges, all_weight).join(settled, "node", "left_anti")
-    return settled.union(latecomers.select("node", "community"))
+    all_weight = nodes.selectExpr("nvl(sum(degree), 1)").first()[0]
+    merged = _merge_in_levels(nodes, edges, all_weight)
+    return _settle(merged, edges, all_weight).select("node", "community")
 
 
-def _merge_in_levels(
-    nodes: DataFrame, edges: DataFrame, all_weight: float, min_gain: float
-) -> DataFrame:
+def _merge_in_levels(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
     level, level_edges = nodes.withColumn("community", F.col("node")), edges
     best, best_modularity = level, -1.0
     while True:
-        for _ in range(SWEEPS_PER_LEVEL):
-            level = _sweep(level, level_edges, all_weight)
+        level = _settle(level, level_edges, all_weight)
         moves = level.selectExpr("node AS community", "community AS merged")
         moved = skew_join(best, moves, "community")
         labels = moved.selectExpr("node", "degree", "merged AS community")
@@ -101,26 +82,52 @@ def _merge_in_levels(
         if gain > 0:
             best, best_modularity = labels, modularity
         # Further merging can win no more than the weight that is still cut.
-        if min(gain, cut) < min_gain:
+        if min(gain, cut) < MIN_MODULARITY_GAIN:
             return best
 
 
+def _settle(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
+    """Sweep until the moves promise too little, or those before them have delivered too little.
+
+    Both are needed, because moves that are made at once can undo each other.
+    """
+    reached = -1.0
+    while True:
+        moved = _sweep(nodes, edges, all_weight)
+        sums = moved.selectExpr("nvl(sum(home_fit), 0)", "nvl(sum(best_fit), 0)").first()
+        present, promised = (total / all_weight for total in sums)
+        if present - reached < MIN_MODULARITY_GAIN:
+            return nodes
+        nodes, reached = moved.select(nodes.columns), present
+        if promised - present < MIN_MODULARITY_GAIN:
+            return nodes
+
+
 def _sweep(nodes: DataFrame, edges: DataFrame, all_weight: float) -> DataFrame:
-    """Move all nodes at once, each to the community where it adds most modularity."""
+    """Move all nodes at once, each to the community that it fits best.
+
+    A node's fit is its ties to a community less those expected by chance. But for a constant, the
+    `home_fit` of all nodes adds up to the modularity before the moves.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     members = skew_join(nodes, volumes, "community")
     neighbours = members.selectExpr("node AS neighbour", "community", "volume")
     staying = members.selectExpr("node", "community", "volume", "0 AS weight")
     ties = stack([skew_join(edges, neighbours, "neighbour"), staying])
     options = sum_by(ties, "node", "community", "volume", name="weight")
-    movers = members.selectExpr("node", "degree", "community AS home", "volume AS home_volume")
+    movers = members.selectExpr("node", "degree", "community AS home")
 
     # Two nodes could swap places for ever, so a node joins only what is heavier than itself.
     may_join = "volume > degree OR (volume = degree AND community <= home)"
-    gain = f"weight - degree / {all_weight}D * (volume - if(community = home, degree, 0))"
-    best = f"max_by(community, struct({gain}, community = home, community)) AS community"
+    fit = f"weight - degree / {all_weight}D * (volume - if(community = home, degree, 0))"
     allowed = skew_join(options, movers, "node", probe=edges).where(may_join)
-    return materialize(allowed.groupBy("node", "degree").agg(F.expr(best)))
+    return materialize(
+        allowed.groupBy("node", "degree").agg(
+            F.expr(f"max_by(community, struct({fit}, community = home, community)) AS community"),
+            F.expr(f"max({fit}) AS best_fit"),
+            F.expr(f"max({fit}) FILTER (WHERE community = home) AS home_fit"),
+        )
+    )
 
 
 def _coarsen(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,15 +1,15 @@
-"""What a model is scored against never reaches it, and it copes with very little to learn from."""
+"""What a model is scored against never reaches it, and it copes with lopsided or scant data."""
 
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from studymart.learning import early_stop, headings, purpose, recommendations, segments
+from studymart.learning import early_stop, headings, purpose, recommendations, segments, topics
 from studymart.learning.evaluation import DEFAULT_CUTOFF, started_before
 from studymart.model import Model
 from studymart.sources.tables import read_model, read_staging
-from tests.helpers import bag, rows_of, table
+from tests.helpers import bag, rows_of, staging_table, table
 
 
 @pytest.fixture
@@ -87,3 +87,53 @@ def test_trials_that_are_all_alike_can_be_learned_from(model):
         ("SCREENING",)
     }
     assert set(bag(segments.cluster_organizations(alike).select("segment", "distance"))) == {(0, 0)}
+
+
+def test_each_of_600_rare_words_can_settle_a_purpose(spark):
+    purposes = ["TREATMENT"] * 7 + ["PREVENTION", "PREVENTION", "SCREENING"]
+    trials = [
+        {
+            "trial_id": n,
+            "brief_title": f"A study of drug{n % 600}",
+            "primary_purpose": purposes[n % 10],
+            "start_date": date(2010 if n < 6_000 else 2022, 1, 1),
+        }
+        for n in range(7_200)
+    ]
+    filled = purpose.fill_primary_purpose(table(spark, "trials", trials))
+    assert filled.quality == {"trials_with_purpose": 1_200, "accuracy": 1.0}
+
+
+def test_a_heading_on_nearly_all_rows_yields_only_to_plain_evidence(spark):
+    def record(n):
+        is_marked = n % 100 < 3
+        return {
+            "brief_title": f"Trial of drug{n % 211} in {'mice' if is_marked else 'adults'}",
+            "medical_subject_headings": "Animals" if is_marked else "Humans",
+            "overall_status": "COMPLETED" if n < 4_000 else "RECRUITING",
+        }
+
+    suggested = headings.suggest_subject_headings(staging_table(spark, *map(record, range(6_000))))
+    assert suggested.quality == {"indexed_rows": 2_000, "hit_rate": 1.0}
+
+
+def test_four_equally_large_themes_are_all_found(spark):
+    themes = ["pain relief scale", "sleep hours nightly", "blood pressure mmhg", "tumour size scan"]
+    records = [{"outcome_measure": f"Change in {themes[n % 4]}"} for n in range(400)]
+    found = topics.outcome_topics(staging_table(spark, *records))
+    by_theme = set(bag(found.select(F.col("source_row") % 4, "topic_id")))
+    assert sorted(topic for _, topic in by_theme) == [1, 2, 3, 4]
+
+
+def test_each_of_1500_attribute_values_informs_the_risk(spark):
+    trials = [
+        {
+            "trial_id": n,
+            "phase": f"PHASE {n % 1_500}",
+            "status": "TERMINATED" if n % 2 else "COMPLETED",
+            "start_date": date(2010 if n < 6_000 else 2022, 1, 1),
+        }
+        for n in range(7_500)
+    ]
+    model = Model(lambda name: table(spark, name, trials if name == "trials" else []))
+    assert early_stop.predict_early_stop(model).quality["area_under_roc"] > 0.99
