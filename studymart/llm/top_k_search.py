@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studymart.session import shuffle_partitions
 from studymart.sources.scratch import materialize, materialize_all
 
 Pack = dict[str, np.ndarray]
@@ -72,7 +73,7 @@ class _Grid:
 
     def __init__(self, packs: DataFrame):
         count, size, longest = packs.agg(F.count("*"), F.sum("bytes"), F.max("length")).first()
-        partitions = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(packs.sparkSession)
         self.longest: float = longest or 0.0
         self._lanes = max(min(count, partitions), math.ceil((size or 1) / LANE_BYTES))
         lane = F.pmod(F.xxhash64("pack"), self._lanes)
