@@ -62,6 +62,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({field: held[name][field] for field in fields}).drop(name)
 
 
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The fields of the first column, a struct, with the other columns in place of namesakes."""
+    packed, *added = rows.columns
+    kept = [name for name in rows.schema[packed].dataType.names if name.lower() not in added]
+    return rows.select(*(rows[packed][name].alias(name) for name in kept), *added)
+
+
 def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Cut flat values into one list for each pair of neighbouring bounds."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

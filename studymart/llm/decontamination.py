@@ -50,10 +50,7 @@ def find_contamination(
     row is searched by itself, repeated or not. The added columns replace any of the same names.
     Either table may be empty.
     """
-    found = _search(docs, items, window, percent, text, part_bytes)
-    added = [name for name in found.columns if name != "row"]
-    kept = [name for name in docs.columns if name.lower() not in added]
-    return found.select(*(F.col("row")[name].alias(name) for name in kept), *added)
+    return unpacked(_search(docs, items, window, percent, text, part_bytes))
 
 
 def drop_contaminated(

@@ -14,8 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studymart.llm.batches import with_fields
-from studymart.operators.ordering import continue_numbering, range_blocks, within_block
+from studymart.llm.batches import unpacked
+from studymart.operators.ordering import assign_ids
 
 LEVELS = ("region", "rack", "shard")
 
@@ -58,15 +58,13 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
     that share a key, be it null, share a shard, and each gets a slot of its own. The four columns
     replace any of the same names. An empty table stays empty.
     """
-    row = F.struct("*")
-    placed = docs.select(placement(key, tree).alias("at"), docs[key].alias("key"), row.alias("row"))
+    row = F.struct("*").alias("row")
+    placed = docs.select(placement(key, tree).alias("at"), docs[key].alias("key"), row)
     ordered = placed.select("at.*", "key", F.xxhash64(F.to_json("row")).alias("tie"), "row")
-    blocks = range_blocks(ordered, ["shard", "key", "tie"])
-    counted = blocks.withColumn("local", F.row_number().over(within_block(["shard"])))
-    numbered = continue_numbering(counted, ["shard"], "local", "number")
-    kept = [name for name in docs.columns if name.lower() not in (*LEVELS, "slot")]
-    slot = (F.col("number") - 1).alias("slot")
-    return numbered.select(*(F.col("row")[name].alias(name) for name in kept), *LEVELS, slot)
+    numbered = assign_ids(ordered, ["shard", "key", "tie"], "number")
+    firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
+    slotted = numbered.join(F.broadcast(firsts), "shard").withColumn("slot", F.expr("number - first"))
+    return unpacked(slotted.select("row", *LEVELS, "slot"))
 
 
 def write_shards(docs: DataFrame, tree: Sequence[Shard], path: str, key: str = "doc_id") -> None:

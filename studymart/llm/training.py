@@ -13,8 +13,14 @@ def in_fold(key: Column | str, folds: int, fold: int) -> Column:
 
 
 def sample_ids(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, chosen by a hash of their unique `id`, so fit to be broadcast."""
-    return materialize(rows.orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    """At most `max_rows` rows, chosen by a hash of their unique `id`, so fit to be broadcast.
+
+    Only about twice as many low lots as are needed go on to the one task that picks the lowest.
+    """
+    rows, lot = materialize(rows), F.xxhash64("id")
+    share = (2 * max_rows + 100) / max(rows.count(), 1)
+    likely = rows.where(lot / 2.0**64 + 0.5 <= share)
+    return materialize(likely.orderBy(lot, "id").limit(max_rows))
 
 
 def sample_labels(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
