@@ -23,24 +23,26 @@ from studymart.llm.words import ALPHANUMERIC, Words, utf8
 THRESHOLD = 0.7
 MAX_TRAINING_ROWS = 8_000
 
-# Kinds of bytes whose shares of a text are statistics of its structure.
-BYTE_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    string.punctuation,
-    ".,;:",
-    "!?",
-    "|\t",
-    "#$%&*+=@^_~",
-    "()[]{}<>/\\",
-    " ",
-    "\n",
-)
-STATISTICS = len(BYTE_KINDS) + 4
-# Shares are taken as if a text were this much longer, so that a very short one proves nothing.
-PRIOR_BYTES, PRIOR_WORDS = 60, 10
-
-STATISTIC_PENALTY, HASHED_PENALTY = 1e-4, 3e-2
+# Kinds of bytes and of words, each with roughly its share in ordinary prose.
+BYTE_KINDS = {
+    string.ascii_uppercase: 0.03,
+    string.digits: 0.01,
+    string.punctuation: 0.03,
+    ".,;:": 0.025,
+    "!?": 0.0,
+    "|\t": 0.0,
+    "#$%&*+=@^_~": 0.0,
+    "()[]{}<>/\\": 0.0,
+    " ": 0.15,
+    "\n": 0.005,
+}
+WORD_KINDS = {"short": 0.35, "overlong": 0.0, "doubled": 0.0, "tripled": 0.0}
+STATISTICS = len(BYTE_KINDS) + len(WORD_KINDS)
+# Shares are taken as if this much ordinary prose followed, so that one odd sign proves little.
+PRIOR_BYTES, PRIOR_WORDS = 20, 10
+SMALL_SHARE = 0.02
+
+STATISTIC_PENALTY, HASHED_PENALTY = 3e-4, 3e-2
 
 
 @dataclass(frozen=True)
@@ -142,24 +144,26 @@ class QualityClassifier:
 
 
 def structure_statistics(texts: pa.Array, words: Words) -> np.ndarray:
-    """Shares of each text: of the `BYTE_KINDS`, and of short, long, doubled and recurring words.
-
-    They are put on a scale that is linear for small shares and logarithmic for large ones.
-    """
+    """How far each text's shares of the `BYTE_KINDS` and `WORD_KINDS` exceed the usual ones."""
     origins, data = utf8(texts)
     codes = 256 * owners_of(origins) + np.frombuffer(data, np.uint8)
     histograms = np.bincount(codes, minlength=256 * len(texts)).reshape(-1, 256)
-    byte_counts = [histograms[:, list(kind.encode())].sum(axis=1) for kind in BYTE_KINDS]
+    statistics = [
+        _excess(histograms[:, list(kind.encode())].sum(axis=1), origins, PRIOR_BYTES, usual)
+        for kind, usual in BYTE_KINDS.items()
+    ]
 
     owners, hashes, sizes = owners_of(words.bounds), words.hashes(), words.ends - words.starts
     doubled = np.flatnonzero((hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]))
-    word_counts = [
-        np.bincount(owners[chosen], minlength=len(texts))
-        for chosen in (sizes <= 3, sizes > 20, doubled)
-    ]
-    distinct_triples = np.diff(words.shingle_sets(3)[0])
-    word_counts.append(np.maximum(words.counts - 2 - distinct_triples, 0))
-
-    byte_shares = np.array(byte_counts) / (np.diff(origins) + PRIOR_BYTES)
-    word_shares = np.array(word_counts) / (words.counts + PRIOR_WORDS)
-    return np.log1p(20 * np.vstack([byte_shares, word_shares]).T)
+    tripled = doubled[1:][np.diff(doubled) == 1]
+    found = {"short": sizes <= 3, "overlong": sizes > 20, "doubled": doubled, "tripled": tripled}
+    for kind, usual in WORD_KINDS.items():
+        counts = np.bincount(owners[found[kind]], minlength=len(texts))
+        statistics.append(_excess(counts, words.bounds, PRIOR_WORDS, usual))
+    return np.column_stack(statistics)
+
+
+def _excess(counts: np.ndarray, bounds: np.ndarray, prior: int, usual: float) -> np.ndarray:
+    """The excess share, on a scale that is linear while it is small and logarithmic beyond."""
+    shares = (counts + prior * usual) / (np.diff(bounds) + prior)
+    return np.log1p(np.maximum(shares - usual, 0) / (usual + SMALL_SHARE))
