@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm.arrays import bounds_of, ranges
-from studymart.llm.batches import ROW_BYTES, lists, over_texts, valid_text
+from studymart.llm.batches import ROW_BYTES, lists, over_texts, unpacked, valid_text
 from studymart.llm.words import ALPHANUMERIC, Words
 from studymart.llm.wu_manber import WuManber
 from studymart.sources.scratch import materialize

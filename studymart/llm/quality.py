@@ -75,7 +75,7 @@ class FeatureSpace:
         return Features.dense(structure_statistics(texts, words)).beside(hashed, STATISTICS)
 
     def penalties(self) -> np.ndarray:
-        """Each feature's L2 penalty. Hashed features are many and seldom seen, so theirs is high."""
+        """Each feature's L2 penalty: high for the hashed ones, which are many and seldom seen."""
         hashed = self.word_buckets + self.metadata_buckets
         return np.repeat([STATISTIC_PENALTY, HASHED_PENALTY], [STATISTICS, hashed])
 

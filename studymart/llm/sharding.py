@@ -62,9 +62,10 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], key: str = "doc_id") -
     placed = docs.select(placement(key, tree).alias("at"), docs[key].alias("key"), row)
     ordered = placed.select("at.*", "key", F.xxhash64(F.to_json("row")).alias("tie"), "row")
     numbered = assign_ids(ordered, ["shard", "key", "tie"], "number")
+    # One row per shard, so no larger than the tree.
     firsts = numbered.groupBy("shard").agg(F.min("number").alias("first"))
-    slotted = numbered.join(F.broadcast(firsts), "shard").withColumn("slot", F.expr("number - first"))
-    return unpacked(slotted.select("row", *LEVELS, "slot"))
+    slotted = numbered.join(F.broadcast(firsts), "shard")
+    return unpacked(slotted.selectExpr("row", *LEVELS, "number - first AS slot"))
 
 
 def write_shards(docs: DataFrame, tree: Sequence[Shard], path: str, key: str = "doc_id") -> None:

@@ -134,7 +134,7 @@ class Signs:
 
 
 def _log_bayes_factor(toxic, clean, base_rate: float):
-    """How much likelier these counts, as arrays or columns, are for a telling term than by chance."""
+    """How much likelier counts, as arrays or columns, are for a telling term than by chance."""
     for_toxic = math.log(TELLING_PRECISION / base_rate)
     for_clean = math.log((1 - TELLING_PRECISION) / (1 - base_rate))
     return toxic * for_toxic + clean * for_clean

@@ -46,8 +46,8 @@ def test_the_search_matches_comparing_every_position(length, alphabet):
 @pytest.mark.parametrize("part_bytes", [2**20, 1200])
 def test_odd_documents_and_items_in_one_pass_or_several(spark, part_bytes):
     long, other = words(1, 40), words(2, 13)
-    items = [(9, " ".join(long)), (10, " ".join(long[20:])), (10, "Short, Ünique ITEM"), (3, "word")]
-    items += [(3, "word"), (None, " ".join(other)), (4, None), (5, "?!")]
+    items = [(9, " ".join(long)), (10, " ".join(long[20:])), (10, "Short, Ünique ITEM")]
+    items += [(3, "word"), (3, "word"), (None, " ".join(other)), (4, None), (5, "?!")]
     texts = [*ODD_TEXTS, "short Ünique item!", "short ünique item", "word", " ".join(other)]
     texts += map(" ".join, [long[:12], long[12:], long[:13] + words(3, 247), words(4, 248) + other])
     texts += [" ".join(words(5, 50_000)) + " " + "--".join(long).upper()]

@@ -1,4 +1,4 @@
-"""The prefiltered scan finds what full scans find. All credentials here are made up for the test."""
+"""The prefiltered scan finds what full scans find. All credentials are made up for the tests."""
 
 import re
 import string
@@ -14,8 +14,9 @@ from studymart.llm.secret_scan import Scanner, redact_secrets, scan_secrets
 from tests.helpers import bag, frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, stored
 
+NAMES = "password|passwd|secret|token|api_?key"
 FULL_SCANS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", r"(AKIA[A-Z0-9]+)", 20),
     ("hex", r"([0-9a-f]+)", 24),
 ]

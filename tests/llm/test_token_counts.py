@@ -32,7 +32,12 @@ def tokens_before(encoder, text: str, position: int, rule: Crossing) -> float:
 
 @pytest.mark.parametrize(
     ("rule", "expected"),
-    [("earlier", [2, 0]), ("later", [1, 1]), ("majority", [1, 1]), ("proportional", [4 / 3, 2 / 3])],
+    [
+        ("earlier", [2, 0]),
+        ("later", [1, 1]),
+        ("majority", [1, 1]),
+        ("proportional", [4 / 3, 2 / 3]),
+    ],
 )
 def test_each_rule_on_a_boundary_two_characters_into_a_token(spark, ranks, rule, expected):
     docs = frame(spark, WITH_SPANS, [(0, "Hello world", [("a", 0, 7), ("b", 7, 11)])])
