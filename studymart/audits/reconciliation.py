@@ -54,7 +54,7 @@ def _facts(records: DataFrame, trials: DataFrame, model: Model) -> DataFrame:
         listed = rows.where(_NAMES_A_STUDY).select(*_STUDY, F.lit(kind), value, F.lit(is_staged))
         return listed.toDF(*_STUDY, "kind", "value", "is_staged")
 
-    found = [mentions(records, "status", "status", True), mentions(trials, "status", "status", False)]
+    found = [mentions(rows, "status", "status", rows is records) for rows in (records, trials)]
     for listing in LISTINGS:
         kind, name = listing.dimension, listing.name_column
         staged = listed_values(records, listing, *_STUDY).where(F.col(name) != "")

@@ -173,7 +173,8 @@ SELECT
     organization_name, brief_title,
     coalesce(staged.n, 0) AS staging_rows, coalesce(stored.n, 0) AS stored_trials,
     staging_rows > 0 AND stored_trials > 0
-        AND list_sort(staged.statuses) IS DISTINCT FROM list_sort(stored.statuses) AS status_changed,
+        AND list_sort(staged.statuses) IS DISTINCT FROM list_sort(stored.statuses)
+        AS status_changed,
     {},
     CASE
         WHEN stored_trials = 0 THEN 'new'
@@ -187,7 +188,8 @@ WHERE organization_name IS NOT NULL AND brief_title IS NOT NULL
 """.format(
     ", ".join(
         f"""coalesce(len(list_distinct(list_filter(
-            {own}.{kind}, lambda it: it <> '' AND NOT list_contains(coalesce({other}.{kind}, []), it)
+            {own}.{kind},
+            lambda it: it <> '' AND NOT list_contains(coalesce({other}.{kind}, []), it)
         ))), 0) AS {kind}_{change}"""
         for kind in ("conditions", "interventions")
         for change, own, other in (("added", "staged", "stored"), ("dropped", "stored", "staged"))

@@ -42,7 +42,9 @@ class Insertion(NamedTuple):
     checks: DataFrame
 
 
-def insert(warehouse: Warehouse, offered: Mapping[str, DataFrame], strict: bool = False) -> Insertion:
+def insert(
+    warehouse: Warehouse, offered: Mapping[str, DataFrame], strict: bool = False
+) -> Insertion:
     """Insert rows into model tables, as one release that also holds the `insert_checks`.
 
     If `strict`, one refused row raises `IntegrityError` instead, and the model stays as it was.

@@ -1,6 +1,6 @@
 """DuckDB SQL that states what the queries in this package return. The tests compare both.
 
-Generated ids are stated in the order of their values. The jobs may hand the same ids out in another.
+Generated ids are stated in the order of their values. The jobs may hand them out in another.
 """
 
 from studymart.functions.sql import PARSED_START, START_SHAPE, pieces_of
@@ -345,7 +345,8 @@ all_interventions AS (
 ),
 paired AS (
     SELECT
-        trial_id AS stored_id, submission_id, coalesce(new.brief_title, old.brief_title) AS brief_title,
+        trial_id AS stored_id, submission_id,
+        coalesce(new.brief_title, old.brief_title) AS brief_title,
         if(submission_id IS NULL, status, overall_status) AS status,
         if(submission_id IS NULL, phase, phases) AS phase
     FROM (FROM trials LEFT JOIN organizations USING (organization_id)) old

@@ -29,8 +29,8 @@ _LISTING = "path string, modificationTime timestamp, length long, content binary
 _PARTS_FOLDER = r"\Afile_name=([^/]*)/"
 _COMPRESSED = r"\.(?:gz|bz2|zst|zstd|deflate|lz4|snappy)\z"
 # Counts run from the start of the split. A line is `odd` if the quotes up to its end are.
-_CHUNK = """split long, lines_before long, odd_before long, quotes_before long, first_is_odd boolean,
-    line_count long, odd_count long, quotes long, bytes long,
+_CHUNK = """split long, lines_before long, odd_before long, quotes_before long,
+    first_is_odd boolean, line_count long, odd_count long, quotes long, bytes long,
     lines array<string>, odd array<boolean>, line_ids array<long>"""
 
 

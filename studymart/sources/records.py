@@ -99,7 +99,7 @@ def _fragments(chunks: DataFrame, crlf: bool) -> DataFrame:
     placed = chunks.withColumn("phase", F.coalesce("phase", "first_is_odd")).selectExpr(
         "*",
         "zeroifnull(earlier_lines) + lines_before AS line_offset",
-        "zeroifnull(earlier_records) + if(phase, odd_before, lines_before - odd_before) AS first_no",
+        "if(phase, odd_before, lines_before - odd_before) AS records_before",
         f"if(lost_mark AND lines_before = 0, '{csv.BYTE_ORDER_MARK}', '') AS mark",
         "filter(sequence(1, size(odd)), n -> n = size(odd) OR odd[n - 1] = phase) AS ends",
     )
@@ -107,7 +107,7 @@ def _fragments(chunks: DataFrame, crlf: bool) -> DataFrame:
     fragments = placed.selectExpr(
         "file_name",
         f"""inline(transform(ends, (stop, k) -> struct(
-            first_no + k AS record_no,
+            zeroifnull(earlier_records) + records_before + k AS record_no,
             coalesce(line_ids[{start}], line_offset + {start} + 1) AS text_line,
             stop - {start} AS line_count,
             k = 0 AND line_offset > 0 AND (quotes_before % 2 = 1) <> phase AS starts_quoted,

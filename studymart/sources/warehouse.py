@@ -191,7 +191,7 @@ class Draft:
         self.append(**tables)
 
     def rewrite(self, table: str, rows: DataFrame, by: str, kept_parts: Sequence[str]) -> None:
-        """Replace all but some parts of a table, with one new part for each value of column `by`."""
+        """Replace all but some parts of a table, with a new part for each value of column `by`."""
         self._replacing.add(table)
         self._write(table, rows, by)
         schema, (part,) = self._written[table]

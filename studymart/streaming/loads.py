@@ -41,7 +41,11 @@ def ingest_exports(
 
 
 def insert_rows(
-    rows: DataFrame, warehouse: Warehouse, table: str, strict: bool = False, every: str | None = None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    strict: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Insert arriving rows into a model table, holding them to its keys as `inserts` does."""
 

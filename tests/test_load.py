@@ -52,8 +52,8 @@ def ranks(release, dimension):
 
 
 def ranked_links(release, dimension):
-    rank = ranks(release, dimension)
-    return bag((trial, rank[member]) for trial, member in rows_of(release.read(f"trial_{dimension}")))
+    rank, bridge = ranks(release, dimension), release.read(f"trial_{dimension}")
+    return bag((trial, rank[member]) for trial, member in rows_of(bridge))
 
 
 def contents(release):

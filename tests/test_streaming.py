@@ -160,7 +160,8 @@ def test_each_export_file_is_loaded_once_and_a_bad_one_does_not_end_the_stream(w
 def test_a_batch_limit_does_not_cut_a_file_that_comes_in_parts(warehouse, tmp_path):
     parts = tmp_path / "exports" / "file_name=[large].csv"
     parts.mkdir(parents=True)
-    for number, line in enumerate(["header", *csv_record({"full_title": "two\nlines"}).split("\n")]):
+    record = csv_record({"full_title": "two\nlines"})
+    for number, line in enumerate(["header", *record.split("\n")]):
         (parts / f"{number}.csv").write_text(line + "\n")
     loads.ingest_exports(str(parts.parent), warehouse, batch_bytes=1).awaitTermination()
     staged = warehouse.read(STAGING).select("file_name", "full_title")

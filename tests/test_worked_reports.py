@@ -87,7 +87,8 @@ def test_concentration_merges_sponsors_of_one_name(model):
 
 def test_a_late_submission_splits_a_status_period(periods):
     days = ("day(valid_from)", "day(valid_to)")
-    assert bag(periods.selectExpr("brief_title", "period_no", "status", *days, "submissions")) == bag(
+    shown = periods.selectExpr("brief_title", "period_no", "status", *days, "submissions")
+    assert bag(shown) == bag(
         [
             ("Alpha", 1, "RECRUITING", 1, 11, 2),
             ("Alpha", 2, "SUSPENDED", 11, 21, 1),
