@@ -94,14 +94,29 @@ def encode(docs: DataFrame, ranks: Ranks, text: str = "text") -> DataFrame:
 
     def make_kernel() -> Kernel:
         codec = Codec(ranks)
+        return lambda texts: [_id_lists([codec.encode(it) for it in texts.to_pylist()])]
 
-        def token_ids(texts: pa.Array) -> list[pa.Array]:
+    return with_fields(docs, over_texts(make_kernel, "token_ids array<int>", text))
+
+
+def round_trip(text: Column | str, ranks: Ranks) -> Column:
+    """`encode` a text and `decode` its ids again, with one copy of the vocabulary per task.
+
+    The struct has `token_ids`, the same ids `packed` as little-endian unsigned 32-bit integers,
+    which is how trainers read them, and the `decoded` bytes.
+    """
+
+    def make_kernel() -> Kernel:
+        codec = Codec(ranks)
+
+        def both_ways(texts: pa.Array) -> tuple:
             encoded = [codec.encode(it) for it in texts.to_pylist()]
-            return [lists(bounds_of([len(ids) for ids in encoded]), np.concatenate(encoded))]
+            packed = [ids.astype("<u4").tobytes() for ids in encoded]
+            return _id_lists(encoded), packed, [codec.decode(ids.tolist()) for ids in encoded]
 
-        return token_ids
+        return both_ways
 
-    return with_fields(docs, over_texts(make_kernel, "token_ids array<int>", text))
+    return over_texts(make_kernel, "token_ids array<int>, packed binary, decoded binary", text)
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -123,3 +138,7 @@ def decode(token_ids: Column | str, ranks: Ranks) -> Column:
             yield pa.array(texts, pa.binary())
 
     return F.arrow_udf(decoded, "binary")(token_ids)
+
+
+def _id_lists(encoded: list[np.ndarray]) -> pa.Array:
+    return lists(bounds_of([len(ids) for ids in encoded]), np.concatenate(encoded))

@@ -3,13 +3,11 @@
 Long values come as digests, so that two runs can be compared row by row.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.llm import byte_bpe, sharding
+from studymart.llm.batches import with_fields
 from studymart.llm.corpus import is_held_out, read_benchmark, read_corpus, training_labels
 from studymart.llm.decontamination import find_contamination
 from studymart.llm.license_scan import scan_licenses
@@ -98,17 +96,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the decoded bytes."""
-
-    def digests(token_ids: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in token_ids)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    ranks = byte_bpe.load_ranks()
-    return byte_bpe.encode(_texts(spark, data_dir), ranks).select(
+    coded = byte_bpe.round_trip("text", byte_bpe.load_ranks())
+    return with_fields(_texts(spark, data_dir), coded).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
