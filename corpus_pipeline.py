@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.llm import byte_bpe
+from studymart.llm.batches import unused_name
 from studymart.llm.corpus import read_benchmark, read_corpus, training_labels
 from studymart.llm.decontamination import drop_contaminated
 from studymart.llm.near_duplicates import drop_near_duplicates
@@ -43,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the values of secrets and correct `n_chars`. Rows without secrets stay as they are."""
+    """Replace the values of secrets and correct `n_chars`. Other rows stay as they are."""
     return redact_secrets(docs, length_column="n_chars")
 
 
@@ -52,14 +53,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one. The three columns replace any of the same names.
     """
-    ranks = byte_bpe.load_ranks()
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    return byte_bpe.encode(docs, ranks).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": byte_bpe.decode("token_ids", ranks) == text,
-        }
-    )
+    name = unused_name()
+    coded = F.col(name)
+    added = {
+        "token_ids": coded["token_ids"],
+        "n_tokens": F.size(coded["token_ids"]).cast("long"),
+        "round_trips": coded["decoded"] == F.coalesce("text", F.lit("")).cast("binary"),
+    }
+    encoded = docs.withColumn(name, byte_bpe.round_trip("text", byte_bpe.load_ranks()))
+    return encoded.withColumns(added).drop(name)
 
 
 STAGES = [
