@@ -92,8 +92,8 @@ def _search(
 
 def _parts(items: DataFrame, part_bytes: int) -> Iterator[dict[str, list]]:
     """The distinct items in at least one part, each of a size that was measured beforehand."""
-    named = items.toDF("id", "text")
-    distinct = named.select(F.col("id").cast("string"), valid_text("text").alias("text")).distinct()
+    named = items.select(items[0].cast("string"), valid_text(items[1])).toDF("id", "text")
+    distinct = named.distinct()
     size = distinct.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     count = math.ceil(size / part_bytes)
     for number in range(count):

@@ -83,18 +83,19 @@ class FactorizationMachine:
         examples: pa.Table,
         penalties: np.ndarray,
         rank: int,
+        prior: float = 0.5,
         steps: int = 400,
         step_size: float = 0.1,
     ) -> Self:
         """Minimize the log loss on rows of `FEATURE_FIELDS` and a `target` from 0 to 1.
 
         Each feature has its own L2 penalty. The same examples in the same order give the same
-        model, and none give a model that scores everything one half.
+        model. It starts from scoring everything `prior`, and stays there if there are none.
         """
         width = len(penalties)
         spread = 0.01 if len(examples) else 0.0
         start = np.random.default_rng(0).normal(0, spread, (rank, width))
-        model = cls(np.zeros(1), np.zeros(width), start)
+        model = cls(np.log([prior / (1 - prior)]), np.zeros(width), start)
         parameters = (model.bias, model.weights, model.factors)
         averages = [(np.zeros_like(it), np.zeros_like(it)) for it in parameters]
 

@@ -21,6 +21,7 @@ from studymart.llm.training import sample_labels, sampled_documents
 from studymart.llm.words import ALPHANUMERIC, Words, utf8
 
 THRESHOLD = 0.7
+PRESUMED_GOOD = 0.9
 MAX_TRAINING_ROWS = 8_000
 
 # Kinds of bytes and of words, each with roughly its share in ordinary prose.
@@ -105,7 +106,7 @@ class QualityClassifier:
         """Learn from at most `max_rows` documents with `labels`, given as (id, 0 or 1).
 
         Only their features are collected, at most one value for each column of the space. Without
-        any usable label, every score is one half.
+        any usable label, every score is `PRESUMED_GOOD`, so nothing is rejected.
         """
         metadata = space.metadata_of(docs).alias("metadata")
         inputs = docs.select(docs[id_column].alias("id"), docs[text].alias("text"), metadata)
@@ -119,7 +120,8 @@ class QualityClassifier:
             F.xxhash64("id").alias("lot"), "columns", "values", F.col("label").alias("target")
         )
         shuffled = examples.toArrow().sort_by("lot")
-        return cls(space, FactorizationMachine.fit(shuffled, space.penalties(), rank))
+        machine = FactorizationMachine.fit(shuffled, space.penalties(), rank, PRESUMED_GOOD)
+        return cls(space, machine)
 
     def classify(
         self, docs: DataFrame, threshold: float = THRESHOLD, text: str = "text"

@@ -59,7 +59,8 @@ def test_odd_documents_and_items_in_one_pass_or_several(spark, part_bytes):
 
 def test_passages_are_runs_of_hit_words_and_replace_their_namesake(spark):
     docs = documents(spark, ["a b c x a b", "a b"]).selectExpr("*", "0 AS passages", "1 AS row")
-    found = find_contamination(docs, frame(spark, ITEMS, [(1, "a b c")]), window=2)
+    items = frame(spark, ITEMS, [(1, "a b c")]).selectExpr("*", "2 AS id")
+    found = find_contamination(docs, items, window=2)
     spans = [[tuple(it.values()) for it in row] for row in by_id(found, "passages")]
     assert spans == [[(0, 3), (4, 6)], [(0, 2)]]
     assert by_id(found, "row") == [1, 1]

@@ -69,10 +69,10 @@ def test_metadata_can_decide(spark):
     assert by_id(fitted.classify(docs, threshold=0.5), "predicted") == [0, 1, 0] * 30
 
 
-def test_without_labels_every_score_is_one_half(spark):
+def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [prose(0, 50), None])
     fitted = QualityClassifier.fit(docs, frame(spark, LABELS, []))
-    assert by_id(fitted.classify(docs), "score") == [0.5, 0.5]
+    assert by_id(fitted.classify(docs), "score") == pytest.approx([0.9, 0.9])
 
 
 def test_the_sample_is_bounded_and_holds_only_usable_labels(spark):
