@@ -10,32 +10,51 @@ from studymart.plans import normalize
 from studymart.schemas import LISTINGS, RECORD_COLUMNS, STUDY_KEY
 from studymart.sources.scratch import materialize
 
+HEAD_CHARACTERS = 64
+
 
 def column_profile(staging: DataFrame) -> DataFrame:
-    """Per text column: gaps, padding, variety, longest value and commonest value, in one scan."""
-    cells = staging.unpivot([], list(RECORD_COLUMNS), "column_name", "value")
-    frequencies = count_by(cells, "column_name", "value", name="rows")
+    """Per text column: gaps, padding, variety, longest value and commonest value.
+
+    Long texts stay out of the shuffle. Values are counted by their digest, and a second scan looks
+    at only those that begin as the commonest does.
+    """
+    value, rows = F.col("value"), F.col("rows")
+    cells = staging.unpivot([], list(RECORD_COLUMNS), "column_name", "value").withColumns(
+        {
+            "head": F.left(value, F.lit(HEAD_CHARACTERS)),
+            "length": F.length(value),
+            "is_padded": value.startswith(" ") | value.endswith(" "),
+        }
+    )
+    digest = F.when(F.col("length") > HEAD_CHARACTERS, fingerprint("value")).alias("digest")
+    frequencies = count_by(cells, "column_name", "head", "length", "is_padded", digest, name="rows")
     every_column = staging.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(RECORD_COLUMNS))).alias("column_name")
     )
-    value, rows = F.col("value"), F.col("rows")
     kinds = {
-        "null_rows": value.isNull(),
-        "empty_rows": value == "",
-        "padded_rows": value.startswith(" ") | value.endswith(" "),
+        "null_rows": F.col("head").isNull(),
+        "empty_rows": F.col("length") == 0,
+        "padded_rows": F.col("is_padded"),
     }
-    return (
+    profile = materialize(
         stack([frequencies, every_column])
         .groupBy("column_name")
         .agg(
             *(F.sum(F.when(holds, rows)).alias(kind) for kind, holds in kinds.items()),
-            F.count(value).alias("distinct_values"),
-            F.max(F.length(value)).alias("max_length"),
-            leader("value", "rows").alias("top_value"),
-            F.max(F.when(value.isNotNull(), rows)).alias("top_value_rows"),
+            F.count("head").alias("distinct_values"),
+            F.max("length").alias("max_length"),
+            leader("head", "rows").alias("head"),
         )
-        .fillna(0, [*kinds, "top_value_rows"])
     )
+    finalists = cells.join(F.broadcast(profile), ["column_name", "head"], "left_semi")
+    commonest = (
+        count_by(finalists, "column_name", "value", name="rows")
+        .groupBy("column_name")
+        .agg(leader("value", "rows").alias("top_value"), F.max(rows).alias("top_value_rows"))
+    )
+    described = profile.drop("head").join(commonest, "column_name", "left")
+    return described.fillna(0, [*kinds, "top_value_rows"])
 
 
 def repeated_rows(staging: DataFrame) -> DataFrame:
