@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.model import ReadTable
 from studymart.operators.reshape import stack
-from studymart.schemas import FOREIGN_KEYS, PRIMARY_KEYS, ForeignKey
+from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, ForeignKey
 
 log = logging.getLogger(__name__)
 
 PrimaryKeys = Mapping[str, Sequence[str]]
 
+# A key's role: it belongs to a checked row or to another. Roles from 0 on number the foreign keys.
+_OWN, _OTHER = -1, -2
+
 
 class IntegrityError(RuntimeError):
     """Tables break their declared keys and were not published."""
@@ -48,21 +50,18 @@ def primary_key_violations(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
     )
 
 
-def foreign_key_violations(
-    read: ReadTable, keys: Sequence[ForeignKey], read_parent: ReadTable | None = None
-) -> DataFrame:
+def foreign_key_violations(read: ReadTable, keys: Sequence[ForeignKey]) -> DataFrame:
     """Non-null ids without a parent row: table_name, column_name, missing_id, row_count.
 
     Parents and children are counted per id in one aggregation, so a very common id is no burden.
     """
-    read_parent = read_parent or read
     parents = sorted({(key.parent, key.column) for key in keys})
 
     def ids(rows: DataFrame, parent: str, column: str, key_no: int) -> DataFrame:
         parent_no = parents.index((parent, column))
         return rows.select(F.lit(parent_no), column, F.lit(key_no)).toDF("parent", "id", "key_no")
 
-    offered = [ids(read_parent(parent), parent, column, -1) for parent, column in parents]
+    offered = [ids(read(parent), parent, column, -1) for parent, column in parents]
     used = [ids(read(key.table), key.parent, key.column, n) for n, key in enumerate(keys)]
     uses = ", ".join(
         f"struct('{key.table}', '{key.column}', id, count_if(key_no = {n}))"
@@ -106,38 +105,41 @@ def foreign_key_name(key: ForeignKey) -> str:
 def key_report(
     checked: Mapping[str, DataFrame], other_rows: Callable[[str], DataFrame | None]
 ) -> DataFrame:
-    """Pass or fail for every key of the model tables that the `checked` rows are written to.
+    """Hold the `checked` rows of some model tables to all their keys, in one aggregation.
 
-    `other_rows` gives the rest of a table, if it has any. Those rows count as repeats and parents
-    but are not checked themselves, which the report's `scope` says. Only those whose keys the
-    checked rows mention are counted, so a small write to a large table shuffles little.
+    Returns table_name, check_name, scope, checked_rows, violating_rows and passed. `other_rows`
+    gives the rest of a table, if it has any. Those rows count as repeats and parents but are not
+    checked themselves, which the `scope` says. Only those whose keys the checked rows mention are
+    counted, so a small write to a large table shuffles little.
     """
-    other_rows = cache(other_rows)
-    primary = {table: key for table, key in PRIMARY_KEYS.items() if table in checked}
     foreign = [key for key in FOREIGN_KEYS if key.table in checked]
-
-    def with_mentioned(table: str, *mentioning: str) -> DataFrame:
-        key = list(PRIMARY_KEYS[table])
-        mentioned = stack(checked[it].select(key) for it in mentioning)
-        own = checked[table].select(key) if table in checked else mentioned.limit(0)
-        if other_rows(table) is None:
-            return own
-        return own.union(other_rows(table).select(key).join(mentioned.distinct(), key, "left_semi"))
-
-    def parents(table: str) -> DataFrame:
-        return with_mentioned(table, *(key.table for key in foreign if key.parent == table))
-
-    repeated = primary_key_violations(lambda table: with_mentioned(table, table), primary)
-    reports = [primary_key_report(repeated, primary)]
-    if foreign:
-        dangling = foreign_key_violations(checked.get, foreign, parents)
-        reports.append(foreign_key_report(dangling, foreign))
-
-    in_part = [table for table in checked if other_rows(table) is not None]
-    names = [primary_key_name(table, primary[table]) for table in in_part]
-    names += [foreign_key_name(key) for key in foreign if key.table in in_part]
-    scope = F.when(F.col("check_name").isin(names), "written rows only").otherwise("all rows")
-    return stack(reports).withColumn("scope", scope)
+    entries, lines = [], []
+    for number, (table, key) in enumerate(PRIMARY_KEYS.items()):
+        children = [it.table for it in foreign if it.parent == table]
+        mentioning = [table, *children] if table in checked else children
+        others = other_rows(table) if mentioning else None
+        if others is not None:
+            mentioned = stack(checked[it].select(*key) for it in mentioning).distinct()
+            relevant = others.join(mentioned, list(key), "left_semi")
+            entries.append(_key_entries(relevant, {_OTHER: table}))
+        if table in checked:
+            references = {role: it for role, it in enumerate(foreign) if it.table == table}
+            parents = {role: it.parent for role, it in references.items()}
+            entries.append(_key_entries(checked[table], {_OWN: table, **parents}))
+            scope = "all rows" if others is None else "written rows only"
+            lines += _report_lines(number, references, scope)
+
+    counts = [f"count_if(role = {_OWN}) AS own", "count_if(role < 0) AS present"]
+    counts += [f"count_if(role = {role}) AS uses_{role}" for role in range(len(foreign))]
+    return (
+        stack(entries)
+        .groupBy("table_no", "key_1", "key_2")
+        .agg(*map(F.expr, counts))
+        .selectExpr(f"array({', '.join(lines)}) AS lines")
+        .selectExpr("inline(lines)")
+        .toDF("table_name", "check_name", "scope", "checked_rows", "violating_rows")
+        .selectExpr("*", "violating_rows = 0 AS passed")
+    )
 
 
 def require_passed(report: DataFrame) -> None:
@@ -157,6 +159,30 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [line.check_name for line in lines if not line.passed]
 
 
+def _key_entries(rows: DataFrame, tables: Mapping[int, str]) -> DataFrame:
+    """For each role, every row's key of that role's table. A single key's second part is 0."""
+    entries = []
+    for role, table in tables.items():
+        first, second, *_ = (*PRIMARY_KEYS[table], "0L")
+        entries.append(f"{MODEL_TABLES.index(table)}, {first}, {second}, {role}")
+    listed = f"stack({len(entries)}, {', '.join(entries)})"
+    return rows.selectExpr(f"{listed} AS (table_no, key_1, key_2, role)")
+
+
+def _report_lines(table_no: int, references: Mapping[int, ForeignKey], scope: str) -> list[str]:
+    """The aggregates of `key_report` for one table's primary key and its references by role."""
+    table, is_own = MODEL_TABLES[table_no], f"table_no = {table_no} AND own > 0"
+    is_broken = f"{is_own} AND (present > 1 OR key_1 IS NULL OR key_2 IS NULL)"
+    violating = {primary_key_name(table, PRIMARY_KEYS[table]): f"if({is_broken}, present, 0)"}
+    for role, key in references.items():
+        violating[foreign_key_name(key)] = f"if(present = 0 AND key_1 IS NOT NULL, uses_{role}, 0)"
+    checked = f"nvl(sum(if({is_own}, own, 0)), 0)"
+    return [
+        f"struct('{table}', '{name}', '{scope}', {checked}, nvl(sum({rows}), 0))"
+        for name, rows in violating.items()
+    ]
+
+
 def _numbered_keys(read: ReadTable, keys: PrimaryKeys) -> DataFrame:
     """All keys, tagged with their table's number, which is far cheaper to shuffle than its name."""
     return stack(

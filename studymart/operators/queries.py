@@ -61,8 +61,8 @@ def join_on_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_lateral(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored trial with every intervention name that a staging row of its title lists."""
-    trials = read_table(spark, data_dir, "trials")
-    return normalize.names_by_title(read_staging(spark, data_dir), trials, INTERVENTIONS)
+    listed = normalize.title_names(read_staging(spark, data_dir), INTERVENTIONS)
+    return normalize.names_by_title(read_table(spark, data_dir, "trials"), listed)
 
 
 def join_on_token(spark: SparkSession, data_dir: str) -> DataFrame:

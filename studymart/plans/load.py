@@ -10,7 +10,7 @@ hold. Beside the model it leaves:
 """
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from studymart.audits import integrity
 from studymart.operators.keys import new_members, next_id, unseen_keys
 from studymart.operators.ordering import assign_ids
-from studymart.operators.reshape import stack
 from studymart.plans import normalize
 from studymart.plans.normalize import DEFAULT_RULES, LoadRules, Matching
 from studymart.schemas import (
@@ -32,7 +31,7 @@ from studymart.schemas import (
     conform,
 )
 from studymart.session import in_parallel
-from studymart.sources.scratch import scratch_scope
+from studymart.sources.scratch import materialize, scratch_scope
 from studymart.sources.warehouse import Draft, Release, Warehouse
 
 log = logging.getLogger(__name__)
@@ -106,11 +105,28 @@ def load_tables(
         values = normalize.listed_values(staging, listing, rules=rules)
         _load_dimension(draft, listing.dimension, values)
 
-    names = [partial(load_names, listing) for listing in LISTINGS if listing.dimension in tables]
+    def list_titles(listing: Listing) -> None:
+        titled[listing.bridge] = materialize(normalize.title_names(staging, listing, rules))
+
+    def load_bridge(listing: Listing) -> None:
+        dimension = draft.read(listing.dimension)
+        if rules.matching == Matching.EXACT:
+            sources = draft.added("trial_sources")
+            links = normalize.links_by_row(staging, sources, dimension, listing, rules)
+        else:
+            names = normalize.names_by_title(draft.read("trials"), titled[listing.bridge])
+            links = normalize.links_by_name(names, dimension, listing)
+        draft.append(**{listing.bridge: unseen_keys(links, draft.stored(listing.bridge))})
+
+    titled: dict[str, DataFrame] = {}
+    bridges = [it for it in LISTINGS if it.bridge in tables and not draft.has_written(it.bridge)]
+    steps = [load_sponsors_and_trials]
+    steps += [partial(load_names, listing) for listing in LISTINGS if listing.dimension in tables]
+    if rules.matching == Matching.NAME:
+        steps += [partial(list_titles, listing) for listing in bridges]
     with scratch_scope(draft.spark):
-        in_parallel(draft.spark, [load_sponsors_and_trials, *names])
-    bridges = [listing for listing in LISTINGS if listing.bridge in tables]
-    in_parallel(draft.spark, [partial(_load_bridge, draft, staging, it, rules) for it in bridges])
+        in_parallel(draft.spark, steps)
+        in_parallel(draft.spark, [partial(load_bridge, listing) for listing in bridges])
 
 
 def verify_load(draft: Draft, tables: Collection[str] = MODEL_TABLES) -> None:
@@ -119,9 +135,10 @@ def verify_load(draft: Draft, tables: Collection[str] = MODEL_TABLES) -> None:
     Only the added rows are held to the keys, so an old flaw doesn't block every new load.
     """
     added = {table: draft.added(table) for table in tables}
-    report = integrity.key_report(added, draft.stored)
-    draft.replace(key_checks=report, load_audit=_load_audit(draft, added))
-    integrity.require_passed(draft.read("key_checks"))
+    draft.replace(key_checks=integrity.key_report(added, draft.stored))
+    key_checks = draft.read("key_checks")
+    integrity.require_passed(key_checks)
+    draft.replace(load_audit=_load_audit(draft, key_checks, tables))
 
 
 def load_batch(draft: Draft, records: DataFrame, table: str) -> None:
@@ -169,34 +186,11 @@ def _load_trials(draft: Draft, staging: DataFrame, rules: LoadRules, knows_all_n
     in_parallel(draft.spark, [write_trials, write_findings])
 
 
-def _load_bridge(draft: Draft, staging: DataFrame, listing: Listing, rules: LoadRules) -> None:
-    if draft.has_written(listing.bridge):
-        return
-    dimension = draft.read(listing.dimension)
-    if rules.matching == Matching.EXACT:
-        sources = draft.added("trial_sources")
-        links = normalize.links_by_row(staging, sources, dimension, listing, rules)
-    else:
-        links = normalize.links_by_title(staging, draft.read("trials"), dimension, listing, rules)
-    new_links = unseen_keys(conform(links, SCHEMAS[listing.bridge]), draft.stored(listing.bridge))
-    draft.append(**{listing.bridge: new_links})
-
-
-def _load_audit(draft: Draft, added: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's rows before, added and after, all counted in one aggregation."""
-    marks = []
-    for table, rows in added.items():
-        name = f"'{table}' AS table_name"
-        marks.append(rows.selectExpr(name, "true AS is_added"))
-        if (stored := draft.stored(table)) is not None:
-            marks.append(stored.selectExpr(name, "false AS is_added"))
-    every_table = F.explode(F.lit(list(added))).alias("table_name")
-    return (
-        stack([*marks, draft.spark.range(1, numPartitions=1).select(every_table)])
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("is_added")).alias("rows_before"),
-            F.count_if("is_added").alias("rows_added"),
-            F.count("is_added").alias("rows_after"),
-        )
-    )
+def _load_audit(draft: Draft, key_checks: DataFrame, tables: Collection[str]) -> DataFrame:
+    """Each table's rows before, added and after. The key checks have counted those added."""
+    primary = key_checks.where("check_name LIKE 'primary%'")
+    audit = primary.selectExpr("table_name", "0L AS rows_before", "checked_rows AS rows_added")
+    if extended := [table for table in tables if draft.stored(table) is not None]:
+        before = integrity.row_counts(draft.stored, extended).selectExpr("*", "0L")
+        audit = audit.union(before).groupBy("table_name").sum().toDF(*audit.columns)
+    return audit.selectExpr("*", "rows_before + rows_added AS rows_after")

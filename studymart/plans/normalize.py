@@ -142,28 +142,13 @@ def links_per_trial(staging: DataFrame, listing: Listing) -> DataFrame:
     return skew_join(pairs, rows_of_name, name, probe=listed).select(*pairs.columns, "links")
 
 
-def names_by_title(
-    records: DataFrame, trials: DataFrame, listing: Listing, rules: LoadRules = DEFAULT_RULES
-) -> DataFrame:
-    """Each `trial_id` once with every name that a record with its title lists.
+def names_by_title(trials: DataFrame, titled_names: DataFrame) -> DataFrame:
+    """Each `trial_id` once with every name that `title_names` has for its title.
 
-    Records are reduced to distinct (title, name) first, so that m records and m trials of one
-    title never meet as m * m rows.
+    Since those are distinct, m records and m trials of one title never meet as m * m rows.
     """
     titled = trials.select("trial_id", "brief_title")
-    named = fan_out_join(titled, title_names(records, listing, rules), "brief_title")
-    return named.select("trial_id", listing.name_column)
-
-
-def links_by_title(
-    records: DataFrame,
-    trials: DataFrame,
-    dimension: DataFrame,
-    listing: Listing,
-    rules: LoadRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Link each trial to every dimension row of its `names_by_title`."""
-    return links_by_name(names_by_title(records, trials, listing, rules), dimension, listing)
+    return fan_out_join(titled, titled_names, "brief_title").drop("brief_title")
 
 
 def links_by_name(names: DataFrame, dimension: DataFrame, listing: Listing) -> DataFrame:

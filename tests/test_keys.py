@@ -78,6 +78,6 @@ def test_a_small_write_is_checked_against_only_the_stored_keys_it_mentions(spark
     }
     report = key_report(checked, {"conditions": stored.read("conditions")}.get)
     assert "BroadcastHashJoin" in plan_text(report) and "SortMergeJoin" not in plan_text(report)
-    assert bag(report.drop("check_name")) == bag(
-        [(2, False, "written rows only"), (0, True, "all rows")]
+    assert bag(report.drop("check_name", "passed")) == bag(
+        [("conditions", "written rows only", 2, 2), ("organizations", "all rows", 1, 0)]
     )

@@ -228,12 +228,13 @@ def test_the_links_of_a_hot_name_or_title_are_shared_by_all_tasks(spark, hot, br
     texts = dict.fromkeys(["brief_title", "interventions", "intervention_description"], own)
     texts[hot] = F.when(F.col("id") % 20 == 0, "Placebo").otherwise(own)
     records = session.range(60_000, numPartitions=8).withColumns(texts)
-    tables = materialize_all(
-        records,
+    titled, trials, dimension = materialize_all(
+        normalize.title_names(records, INTERVENTIONS),
         records.selectExpr("id AS trial_id", "brief_title"),
         records.selectExpr("id AS intervention_id", "interventions AS intervention_name"),
     )
-    made = normalize.links_by_title(*tables, INTERVENTIONS)
+    names = normalize.names_by_title(trials, titled)
+    made = normalize.links_by_name(names, dimension, INTERVENTIONS)
     per_task = [count for _, count in made.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 3_000 * 3_000 + 57_000
     assert max(per_task) < 3 * sum(per_task) / shuffle_partitions(session)
