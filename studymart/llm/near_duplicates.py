@@ -6,8 +6,9 @@ No step lists the pairs of a bucket or holds a whole bucket, however many copies
 2. Sets that share a band bucket gather around a hub, the most central set of their fullest
    bucket. A hub's followers are cut into blocks of bounded weight, and each block is settled in
    one task, together with the hub. That unites the bulk of any family in linear time.
-3. Buckets that still span several blocks and several classes are unsettled. Their members visit
-   the other blocks in which an exact bound on the overlap leaves room for a link.
+3. Buckets that still span several blocks and several classes are unsettled. Their members meet the
+   exact centre of their crowd, if they are in one, and then the other blocks in which an exact
+   bound on the overlap still leaves room for a link.
 4. The links, at most one for each visit, are closed into connected components.
 """
 
@@ -54,7 +55,7 @@ def duplicate_classes(
 
     texts = versions.groupBy("doc").agg(F.max_by("text", "text_hash").alias("text"))
     settled = _settle_blocks(_followers(sets, block_weight).join(texts, "doc"), similarity)
-    links = settled.select("doc", "label").union(_links_between_blocks(settled, similarity))
+    links = settled.select("doc", "label").union(_further_links(settled, similarity, block_weight))
 
     components = connected_components(links).toDF("doc", "component")
     classes = sets.join(components, "doc", "left").select(
@@ -154,29 +155,69 @@ def _settle_blocks(followers: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(_unite_in_tiles(visits, similarity).where("tile = block").drop("tile"))
 
 
-def _links_between_blocks(settled: DataFrame, similarity: Similarity) -> DataFrame:
-    """The (doc, label) links that come from letting two blocks meet in a tile."""
+def _further_links(settled: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
+    """The (doc, label) links that come from letting sets of different blocks meet."""
     members = settled.select("doc", "block", "label", F.explode("buckets").alias("bucket"))
     open_buckets = members.groupBy("bucket").agg(_is_mixed()).where("mixed")
     waiting = skew_join(members.select("doc", "bucket"), open_buckets, "bucket", "left_semi")
     unsettled = materialize(settled.drop("buckets").join(waiting, "doc", "left_semi"))
 
     keys = materialize(_leading_shingles(unsettled, similarity))
-    contested = keys.groupBy("shingle").agg(_is_mixed()).where("mixed")
-    hosts = keys.groupBy("shingle", F.col("block").alias("host")).agg(
+    links = unsettled.select("doc", "label").limit(0)
+
+    crowded = _contested(keys).where(F.col("holders") * SET_WEIGHT > block_weight)
+    if not crowded.isEmpty():
+        met = _unite_in_tiles(_visits_to_leaders(keys, crowded).join(unsettled, "doc"), similarity)
+        links = materialize(met.select("doc", "label"))
+        adopted = links.groupBy("doc").agg(F.max("label").alias("adopted"))
+        relabelled = keys.join(adopted, "doc", "left")
+        keys = materialize(relabelled.withColumn("label", F.coalesce("adopted", "label")))
+
+    visits = _visits_to_blocks(keys).join(unsettled, "doc")
+    return links.union(_unite_in_tiles(visits, similarity).select("doc", "label"))
+
+
+def _contested(keys: DataFrame) -> DataFrame:
+    """The leading shingles that span blocks and classes, each with its roomiest set as `leader`."""
+    leader = F.max(F.struct("room", "doc", "label")).alias("leader")
+    holders = F.count("*").alias("holders")
+    return keys.groupBy("shingle").agg(holders, leader, _is_mixed()).where("mixed")
+
+
+def _visits_to_leaders(keys: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Let each set meet the leader of its most crowded shingle, unless they share a label.
+
+    Sketches cannot tell a family's original from its closest copies, so the hub may be one of
+    those. The few sets that link only to the original would then have to meet the whole family.
+    """
+    aims = (
+        skew_join(keys, crowded, "shingle")
+        .where("label <> leader.label")
+        .groupBy("doc", "block")
+        .agg(F.max(F.struct("holders", "leader.doc"))["doc"].alias("leader"))
+    )
+    return aims.selectExpr(
+        "explode(array(doc, leader)) AS doc", "xxhash64(block, leader) AS tile"
+    ).distinct()
+
+
+def _visits_to_blocks(keys: DataFrame) -> DataFrame:
+    """Let each set meet the blocks that may hold a partner under one of its leading shingles."""
+    open_keys = skew_join(keys, _contested(keys), "shingle")
+    is_led = F.expr("label = leader.label AS is_led")
+    hosts = open_keys.groupBy("shingle", F.col("block").alias("host"), is_led).agg(
         F.min("label").alias("low"),
         F.max("label").alias("high"),
         F.min("size").alias("smallest"),
         F.max("room").alias("roomiest"),
     )
-    visits = (
-        skew_join(keys, hosts.join(contested, "shingle", "left_semi"), "shingle")
+    return (
+        skew_join(keys, hosts, "shingle")
         .where("host <> block AND (low <> label OR high <> label)")
         .where("smallest <= room AND size <= roomiest")
         .selectExpr("doc", "xxhash64(least(block, host), greatest(block, host)) AS tile")
         .distinct()
     )
-    return _unite_in_tiles(visits.join(unsettled, "doc"), similarity).select("doc", "label")
 
 
 def _leading_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:

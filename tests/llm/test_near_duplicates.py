@@ -73,7 +73,7 @@ def test_equal_registers_and_the_estimate_follow_the_similarity(size, start, end
     assert estimate[0] == pytest.approx(similarity, abs=0.04)
 
 
-@pytest.mark.parametrize(("percent", "block_weight"), [(80, 2_000_000), (85, 100_000)])
+@pytest.mark.parametrize(("percent", "block_weight"), [(80, 2_000_000), (85, 10_000)])
 def test_families_match_brute_force_in_few_blocks_or_many(stressed_spark, percent, block_weight):
     texts = families()
     docs = documents(stressed_spark, texts)
