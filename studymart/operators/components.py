@@ -81,7 +81,10 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
             nodes = ids[first_seen]
             yield pa.record_batch({"node": nodes, "winner": nodes[root]})
 
-    drawn = edges.selectExpr("*", f"xxhash64({step}, node)", f"xxhash64({step}, neighbour)")
+    # The more edges a task sees, the further one step shrinks the graph, so tasks are kept full.
+    per_batch = int(edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    filled = edges.coalesce(1 + edges.count() // (BATCHES_PER_CHUNK * max(per_batch, 1)))
+    drawn = filled.selectExpr("*", f"xxhash64({step}, node)", f"xxhash64({step}, neighbour)")
     offers = drawn.mapInArrow(local_winners, "node long, winner long")
     lowest = F.expr(f"min_by(winner, xxhash64({step}, winner)) AS target")
     return materialize(offers.groupBy("node").agg(lowest))

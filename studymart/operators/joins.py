@@ -101,7 +101,8 @@ class _KeyHashes:
 @lru_cache(maxsize=64)
 def _grids_by_input(keys: _KeyHashes) -> Grids:
     """Sample a table's keys once, however many joins use them. Any grids give the right rows."""
-    counts = keys.rows.sample(PROBE_FRACTION, seed=0).rollup(_HASH).count()
+    tasks = math.ceil(PROBE_FRACTION * keys.tiles / TILES_PER_PARTITION)
+    counts = keys.rows.sample(PROBE_FRACTION, seed=0).rollup(_HASH).count().coalesce(tasks)
     frequent = dict(counts.orderBy(F.desc("count"), _HASH).take(keys.tiles + 1))
     per_tile = max(frequent.pop(None, 0) / keys.tiles, MIN_SIGHTINGS)
     return {key: (math.ceil(n / per_tile), 1) for key, n in frequent.items() if n > per_tile}
