@@ -28,6 +28,8 @@ from studymart.sources.scratch import materialize
 # A set weighs its shingles and this much more, which also bounds the number of sets in a block.
 SET_WEIGHT = 1_000
 BLOCK_WEIGHT = 2_000_000
+# The work in a block grows with the square of its sets, so it gets about this many of a bucket.
+BUCKET_SETS_PER_BLOCK = 48
 
 
 def duplicate_classes(
@@ -119,21 +121,22 @@ def _followers(sets: DataFrame, block_weight: int) -> DataFrame:
     loads = entries.groupBy("bucket").agg(
         F.count("*").alias("members"), F.sum(F.col("size") + SET_WEIGHT).alias("load")
     )
-    shared = materialize(loads.where("members > 1").drop("members"))
     candidates = materialize(
-        skew_join(entries.drop("size"), shared, "bucket")
+        skew_join(entries.drop("size"), loads.where("members > 1"), "bucket")
         .groupBy("doc")
         .agg(
             F.collect_list("bucket").alias("buckets"),
             F.sum("load").alias("reach"),
+            F.max("members").alias("crowd"),
             F.max(F.struct("load", "bucket"))["bucket"].alias("bucket"),
         )
     )
+    slices = f"ceil(greatest(best.reach / {block_weight}, best.crowd / {BUCKET_SETS_PER_BLOCK}))"
     hubs = (
-        candidates.select(F.explode("buckets").alias("bucket"), "reach", "doc")
+        candidates.select(F.explode("buckets").alias("bucket"), "reach", "doc", "crowd")
         .groupBy("bucket")
-        .agg(F.max(F.struct("reach", "doc")).alias("best"))
-        .selectExpr("bucket", "best.doc AS hub", f"ceil(best.reach / {block_weight}) AS slices")
+        .agg(F.max(F.struct("reach", "doc", "crowd")).alias("best"))
+        .selectExpr("bucket", "best.doc AS hub", f"{slices} AS slices")
     )
     return skew_join(candidates, hubs, "bucket").drop("bucket")
 
