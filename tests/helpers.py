@@ -76,7 +76,8 @@ def assert_matches_sql(
 ) -> None:
     """Require the same column names, column types and rows as the SQL gives.
 
-    The `generated_ids` may be handed out in another order, but must be the same ids, one for one.
+    The `generated_ids` may be handed out in another order, but must correspond one to one. The
+    first must also be the same set of ids; the others may refer to only a part of their table.
     """
     fixed = [name for name in result.columns if name not in generated_ids]
     with duck(data_dir) as connection:
@@ -92,7 +93,9 @@ def assert_matches_sql(
             assert got[: len(fixed)] == tuple(near[: len(fixed)])
     for column in range(len(fixed), len(result.columns)):
         pairs = {(got[column], wanted[column]) for got, wanted in zip(actual, expected)}
-        assert len(dict(pairs)) == len(pairs) and set(dict(pairs).values()) == set(dict(pairs))
+        given, stated_ids = ({pair[side] for pair in pairs} for side in (0, 1))
+        assert len(given) == len(stated_ids) == len(pairs)
+        assert given == stated_ids or column > len(fixed)
 
 
 def plan_text(rows: DataFrame) -> str:
