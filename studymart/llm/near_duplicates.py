@@ -15,11 +15,12 @@ No step lists the pairs of a bucket or holds a whole bucket, however many copies
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.llm import set_sketch
 from studymart.llm.batches import lists, over_texts, valid_text, with_fields
+from studymart.llm.prefix_filter import leading_shingles
 from studymart.llm.similarity import Similarity
 from studymart.operators.components import connected_components
 from studymart.operators.joins import skew_join
@@ -165,7 +166,7 @@ def _further_links(settled: DataFrame, similarity: Similarity, block_weight: int
     waiting = skew_join(members.select("doc", "bucket"), open_buckets, "bucket", "left_semi")
     unsettled = materialize(settled.drop("buckets").join(waiting, "doc", "left_semi"))
 
-    keys = materialize(_leading_shingles(unsettled, similarity))
+    keys = materialize(leading_shingles(unsettled, similarity))
     links = unsettled.select("doc", "label").limit(0)
 
     crowded = _contested(keys).where(F.col("holders") * SET_WEIGHT > block_weight)
@@ -223,38 +224,6 @@ def _visits_to_blocks(keys: DataFrame) -> DataFrame:
     )
 
 
-def _leading_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's shingles that could be the rarest it shares with a partner yet to be found.
-
-    Two sets share at most their rarest common shingle and all commoner ones. So a shingle leaves
-    `room` only for partners up to some size, and most leave none. Shingles that occur in only one
-    class or block are shared with no such partner and do not count.
-    """
-
-    def kernel(texts: pa.Array) -> tuple:
-        bounds, shingles = similarity.sets(texts)
-        return np.diff(bounds), lists(bounds, shingles.view(np.int64))
-
-    full_set = over_texts(lambda: kernel, "size long, shingles array<long>", "text")
-    entries = materialize(
-        with_fields(unsettled, full_set).select(
-            "doc", "block", "label", "size", F.explode("shingles").alias("shingle")
-        )
-    )
-    counts = entries.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest"), _is_mixed()
-    )
-    commonest_first = Window.partitionBy("doc").orderBy(F.desc("holders"), "shingle")
-    overlap, percent = F.row_number().over(commonest_first).cast("long"), similarity.percent
-    return (
-        skew_join(entries, counts.where("mixed"), "shingle")
-        .withColumn("overlap", overlap)
-        .withColumn("room", F.expr(f"overlap * {100 + percent} DIV {percent} - size"))
-        .where(f"100 * overlap >= {percent} * size AND smallest <= room")
-        .select("shingle", "doc", "block", "label", "size", "room")
-    )
-
-
 def _is_mixed() -> Column:
     return F.expr("min(label) < max(label) AND min(block) < max(block) AS mixed")
 
