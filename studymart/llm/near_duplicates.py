@@ -24,6 +24,7 @@ from studymart.llm.prefix_filter import leading_shingles
 from studymart.llm.similarity import Similarity
 from studymart.operators.components import connected_components
 from studymart.operators.joins import skew_join
+from studymart.operators.reshape import spread
 from studymart.sources.scratch import materialize
 
 # A set weighs its shingles and this much more, which also bounds the number of sets in a block.
@@ -236,4 +237,4 @@ def _unite_in_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
         labels = similarity.unite(tile["text"].combine_chunks(), tile["label"].to_numpy())
         return tile.set_column(tile.column_names.index("label"), tile.field("label"), [labels])
 
-    return visits.groupBy("tile").applyInArrow(unite, visits.schema)
+    return spread(visits, "tile").groupBy("tile").applyInArrow(unite, visits.schema)
