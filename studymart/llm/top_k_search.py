@@ -26,8 +26,8 @@ BINS = 2048
 QUERIES_PER_PACK, CANDIDATES_PER_PACK = 256, 4096
 # One task holds about this much of the candidates while the queries stream past.
 LANE_BYTES = 64 * 2**20
-# Below this squared length, scores and their differences fit a signed 64-bit integer.
-MAX_SQUARED_LENGTH = 4e18
+# Up to this size, scores and their differences fit a signed 64-bit integer.
+MAX_SCORE = 4 * 10**18
 
 _NEIGHBOURS = "query long, query_id long, vec_id long, score long"
 _HISTOGRAM = "query long, bin long, count long"
@@ -43,8 +43,9 @@ def top_k_neighbours(
     than k others gets them all. Repeated rows count as often as they occur, on either side.
 
     A shorter vector counts as padded with zeros, so an empty one scores 0. A row takes no part if
-    its id or vector is null, a component is null or not finite, or the vector is so large that a
-    score could overflow. Further columns are ignored, and either table may be empty.
+    its id or vector is null, a component is null or not finite, or its very length exceeds
+    `MAX_SCORE`. Scores beyond that size count as that size. Further columns are ignored, and
+    either table may be empty.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be at least 1, and bins at least 2")
@@ -53,7 +54,7 @@ def top_k_neighbours(
         _packed(_quantized(candidates, scale), CANDIDATES_PER_PACK),
     )
     grid = _Grid(packs)
-    bound = F.ceil(F.col("length") * grid.longest * (1 + 1e-9))
+    bound = F.ceil(F.least(F.col("length") * grid.longest * (1 + 1e-9), F.lit(MAX_SCORE)))
     searching = asked.withColumns({"low": -bound, "high": bound, "wanted": F.lit(k).cast("long")})
     located = searching.limit(0)
     while not searching.isEmpty():
@@ -98,7 +99,7 @@ class _Grid:
 def _quantized(rows: DataFrame, scale: int) -> DataFrame:
     given = rows.select(rows[0].cast("long").alias("id"), rows[1].cast("array<double>").alias("x"))
     squared = F.aggregate("x", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * scale) + 1, 2))
-    usable = given.dropna(subset="id").where(squared < MAX_SQUARED_LENGTH)
+    usable = given.dropna(subset="id").where(F.sqrt(squared) < MAX_SCORE)
     vector = F.transform("x", lambda x: F.floor(x * scale))
     return usable.select("id", vector.alias("vector"), F.sqrt(squared).alias("length"))
 
@@ -130,10 +131,13 @@ def _unpacked(pack: pa.BinaryScalar) -> Pack:
 def _scores(queries: Pack, candidates: Pack) -> np.ndarray:
     """The exact products, with the lowest possible score where the ids are equal."""
     width = min(queries["vector"].shape[1], candidates["vector"].shape[1])
-    # Doubles multiply much faster, and hold every integer up to 2^53.
-    kind = float if queries["length"].max() * candidates["length"].max() < 2**53 else np.int64
-    left, right = (side["vector"][:, :width].astype(kind) for side in (queries, candidates))
-    scores = (left @ right.T).astype(np.int64)
+    left, right = queries["vector"][:, :width], candidates["vector"][:, :width].T
+    # Doubles multiply much faster, and are exact up to 2^53.
+    rounded = np.clip(left.astype(float) @ right.astype(float), -MAX_SCORE, MAX_SCORE)
+    scores = rounded.astype(np.int64)
+    if queries["length"].max() * candidates["length"].max() >= 2**53:
+        exact = np.clip(left @ right, -MAX_SCORE, MAX_SCORE)
+        scores = np.where(abs(scores) < MAX_SCORE, exact, scores)
     scores[queries["id"][:, None] == candidates["id"]] = np.iinfo(np.int64).min
     return scores
 

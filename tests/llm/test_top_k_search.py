@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from studymart.llm import queries, sql
-from studymart.llm.top_k_search import top_k_neighbours
+from studymart.llm.top_k_search import MAX_SCORE, top_k_neighbours
 from tests.helpers import bag, frame
 from tests.llm.texts import stated
 
@@ -49,6 +49,13 @@ def test_odd_vectors(spark, k):
     assert bag(top_k_neighbours(clashing, clashing, k)) == bag(brute_force(usable, usable, k))
 
 
+def test_a_huge_vector_scores_exactly_wherever_its_score_fits(spark):
+    rows = [(0, [3e9 + 0.001]), (1, [0.999]), (2, [5e9]), (3, [-5e9])]
+    found = top_k_neighbours(frame(spark, VECTORS, rows[:1]), frame(spark, VECTORS, rows))
+    exact = 3_072_000_000_001 * 1022
+    assert bag(found) == bag([(0, 1, 2, MAX_SCORE), (0, 2, 1, exact), (0, 3, 3, -MAX_SCORE)])
+
+
 def test_no_queries_or_no_other_candidates_give_no_rows(spark):
     none, one = frame(spark, VECTORS, []), frame(spark, VECTORS, [(1, [1.0])])
     for sides in [(none, one), (one, none), (one, one)]:
