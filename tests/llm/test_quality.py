@@ -1,5 +1,6 @@
 """The factorization machine learns interactions, and the classifier tells prose from junk."""
 
+import zlib
 from itertools import combinations
 
 import numpy as np
@@ -7,11 +8,12 @@ import pyarrow as pa
 import pytest
 
 from studymart.llm import queries
+from studymart.llm.corpus import training_labels
 from studymart.llm.factorization import FactorizationMachine, Features
 from studymart.llm.quality import FeatureSpace, QualityClassifier
 from studymart.llm.training import sample_labels
 from tests.helpers import bag, frame
-from tests.llm.texts import ODD_TEXTS, by_id, documents, held_out_accuracy, junk, prose
+from tests.llm.texts import ODD_TEXTS, by_id, documents, held_out_accuracy, junk, prose, stored
 
 LABELS = "doc_id long, label int"
 
@@ -82,6 +84,13 @@ def test_the_sample_is_bounded_and_holds_only_usable_labels(spark):
     assert sample_labels(docs, frame(spark, LABELS, given), 1).count() == 1
 
 
+@pytest.mark.parametrize(("label", "folds", "fold"), [("quality", 4, 2), ("toxic", 3, 1)])
+def test_held_out_labels_are_never_offered_for_training(spark, medium_dir, label, folds, fold):
+    given = stored(medium_dir, "labels", label).items()
+    allowed = [(key, it) for key, it in given if zlib.crc32(str(key).encode()) % folds != fold]
+    assert bag(training_labels(spark, medium_dir, label)) == bag(allowed)
+
+
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_dir):
     scores = queries.quality_scores(spark, medium_dir)
     assert min(held_out_accuracy(scores, medium_dir, "quality", folds=4, fold=2)) >= 0.97
