@@ -5,7 +5,7 @@ import pytest
 from studymart.cli import main
 from studymart.queries import QUERIES
 from studymart.schemas import STAGING
-from tests.helpers import csv_record, rows_of
+from tests.helpers import csv_record, rows_of, write_data_folder
 
 RECORD = {
     "organization_full_name": "Acme",
@@ -36,13 +36,19 @@ def test_the_whole_job_can_be_rerun_and_then_queried(spark, exports, warehouse,
     assert rows_of(spark.read.parquet(output)) == [("Flu", 2), ("Gout", 2)]
 
 
-def test_the_job_can_be_run_step_by_step(exports, warehouse):
+def test_the_job_can_be_run_step_by_step(exports, warehouse, tmp_path):
     main(["stage", exports, warehouse.root])
     main(["rebuild", warehouse.root, "--sample", "1", "--matching", "exact"])
     main(["extend", warehouse.root, "--load-id", "all rows"])
     main(["reports", warehouse.root, warehouse.root])
     assert rows_of(warehouse.read("report_total_trials")) == [(3,)]
 
+    revised = {"staging_feed": [{"submission_id": 1, **RECORD, "conditions": "Flu"}]}
+    main(["revise", write_data_folder(tmp_path, revised), warehouse.root])
+    main(["reconcile", warehouse.root])
+    differences = rows_of(warehouse.read("study_differences"))
+    assert differences == [("Acme", "Alpha", "conditions", "Gout", "export")]
+
 
 def test_every_query_is_listed_with_one_line_of_purpose(capsys):
     main(["list"])

@@ -4,10 +4,11 @@ from datetime import UTC, date, datetime
 
 import pytest
 
+from studymart.audits.staging import column_profile
 from studymart.model import Model
 from studymart.plans.revisions import status_periods
 from studymart.reports import dashboard, sponsors, trends
-from tests.helpers import bag, rows_of, table
+from tests.helpers import bag, rows_of, staging_table, table
 
 TRIAL_COLUMNS = ("trial_id", "organization_id", "study_type", "phase", "start_date")
 TRIALS = [
@@ -102,3 +103,10 @@ def test_a_late_submission_splits_a_status_period(periods):
 def test_transitions_average_the_days_before_a_move(periods):
     expected = [("RECRUITING", "SUSPENDED", 2, 7.5), ("SUSPENDED", "RECRUITING", 1, 10.0)]
     assert bag(trends.status_transitions(periods)) == bag(expected)
+
+
+def test_the_profile_tells_apart_long_values_that_begin_alike(spark):
+    start = "the same long opening " * 10
+    texts = [f"{start}c", f"{start}b", f"{start}c", f"{start}b", f"{start}a ", "", None]
+    profile = column_profile(staging_table(spark, *({"full_title": text} for text in texts)))
+    assert ("full_title", 1, 1, 1, 4, len(start) + 2, f"{start}b", 2) in rows_of(profile)
