@@ -21,6 +21,8 @@ from studymart.llm.batches import Kernel, over_texts, unused_name, with_fields
 # reads as 0, so that a run of them is a keyword too.
 LOWER_CASE = bytes(range(256)).lower()
 HEX_AS_ZEROS = bytes.maketrans(b"123456789abcdef", b"0" * 15)
+# Keywords are gathered for this much of a text at a time. In a hex dump, every place has one.
+WINDOW_CHARACTERS = 2**16
 
 _SECRETS = """secrets array<struct<
     kind: string, start: long, end: long, value_start: long, checksummed: boolean>>"""
@@ -92,8 +94,9 @@ class Secret(NamedTuple):
 class Scanner:
     """One task's automata and patterns."""
 
-    def __init__(self, detectors: Sequence[Detector] = DETECTORS):
-        self._detectors = detectors
+    def __init__(self, detectors: Sequence[Detector] = DETECTORS, window: int = WINDOW_CHARACTERS):
+        self._detectors, self._window = detectors, window
+        self._overlap = max((len(word) for it in detectors for word in it.keywords), default=0)
         self._patterns = [re.compile(detector.pattern, re.ASCII) for detector in detectors]
         self._automata = defaultdict(ahocorasick.Automaton)
         for number, detector in enumerate(detectors):
@@ -105,15 +108,11 @@ class Scanner:
 
     def find(self, text: str) -> list[Secret]:
         """The secrets by start, then in the order of the detectors."""
-        found, resume = [], [0] * len(self._detectors)
-        for start, number in sorted(self._keyword_hits(text)):
-            if start < resume[number] or not (match := self._patterns[number].match(text, start)):
-                continue
-            resume[number] = match.end()
-            detector, value = self._detectors[number], match["value"]
-            check = detector.checksum
+        found = []
+        for detector, match in self._matches(text):
+            value, check = match["value"], detector.checksum
             if len(value) >= detector.min_length and (check is None or check(value)):
-                at = (start, match.end(), match.start("value"))
+                at = (*match.span(), match.start("value"))
                 found.append(Secret(detector.kind, *at, checksummed=check is not None))
         return found
 
@@ -126,12 +125,25 @@ class Scanner:
             done = max(done, end)
         return "".join(pieces) + text[done:] if pieces else None
 
-    def _keyword_hits(self, text: str) -> Iterator[tuple[int, int]]:
-        one_byte_each = text.encode("ascii", "replace")
-        for view, automaton in self._automata.items():
-            for last, users in automaton.iter(one_byte_each.translate(view).decode("ascii")):
+    def _matches(self, text: str) -> Iterator[tuple[Detector, re.Match]]:
+        """Each detector's leftmost matches that don't overlap, in the order of `find`."""
+        resume = [0] * len(self._detectors)
+        for first in range(0, len(text), self._window):
+            end = first + self._window
+            views = {detector.view for detector, at in zip(self._detectors, resume) if at < end}
+            for start, number in sorted(self._keyword_hits(text, first, views)):
+                if start >= resume[number] and (match := self._patterns[number].match(text, start)):
+                    resume[number] = match.end()
+                    yield self._detectors[number], match
+
+    def _keyword_hits(self, text: str, first: int, views: set[bytes]) -> Iterator[tuple[int, int]]:
+        """The start and detector number of the keywords that begin in the window at `first`."""
+        window = text[first : first + self._window + self._overlap].encode("ascii", "replace")
+        for view in views & self._automata.keys():
+            for last, users in self._automata[view].iter(window.translate(view).decode("ascii")):
                 for length, number in users:
-                    yield last + 1 - length, number
+                    if (offset := last + 1 - length) < self._window:
+                        yield first + offset, number
 
 
 def scan_secrets(

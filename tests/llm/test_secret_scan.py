@@ -2,6 +2,7 @@
 
 import re
 import string
+import tracemalloc
 import zlib
 from hashlib import sha256
 
@@ -46,6 +47,25 @@ def test_the_prefilter_loses_and_invents_nothing(text):
     assert [secret[:3] for secret in Scanner().find(text)] == full_scan(text)
 
 
+@given(st.lists(st.sampled_from(PIECES), max_size=40).map("".join), st.integers(1, 40))
+@settings(deadline=None, database=None, max_examples=1000)
+def test_findings_do_not_depend_on_where_the_windows_end(text, window):
+    text = f"{text} {'0a' * 30} {text} api_key = {text}"
+    assert [secret[:3] for secret in Scanner(window=window).find(text)] == full_scan(text)
+
+
+def test_a_hex_dump_takes_little_more_memory_than_its_text():
+    dump = "0123456789abcdef" * 500_000
+    tracemalloc.start()
+    try:
+        found = Scanner().find(dump)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [secret[:3] for secret in found] == [("hex", 0, len(dump))]
+    assert peak < 3 * len(dump)
+
+
 def test_a_dropped_match_hides_one_that_starts_inside_it():
     assert Scanner().find("token=token: abcdefgh") == []
 
