@@ -26,8 +26,10 @@ CHUNK_CHARACTERS = 16_384
 # How these vocabularies split a text; no token reaches beyond a match.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A character after which a match ends, whatever lies further left or right: the last one before
-# white space, and a letter or digit before punctuation.
-_BEFORE_SAFE_CUT = re.compile(r"\S(?=[ \t\r\n])|[^\W_](?=[!-/:-@\[-`{-~。，、])")
+# white space, a letter or digit before punctuation, and a letter before a digit, as in hex dumps.
+_BEFORE_SAFE_CUT = re.compile(
+    r"\S(?=[ \t\r\n])|[^\W_](?=[!-/:-@\[-`{-~。，、])|[A-Za-z](?=[0-9])"
+)
 
 
 def load_ranks(name: str = DEFAULT_RANK_FILE, folder: str | None = None) -> Ranks:

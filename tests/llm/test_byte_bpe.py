@@ -28,7 +28,7 @@ def test_cutting_at_every_safe_place_changes_no_id(cutting_everywhere, library_e
 
 
 def test_long_texts_are_cut_with_or_without_spaces():
-    for text in (prose(0, 2000), "東京は首都です。" * 500):
+    for text in (prose(0, 2000), "東京は首都です。" * 500, "0123456789abcdef" * 500):
         chunks = list(safe_chunks(text, 100))
         assert "".join(chunks) == text and max(map(len, chunks)) < 120
 
