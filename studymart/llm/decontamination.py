@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.llm.arrays import bounds_of, ranges
+from studymart.llm.arrays import bounds_of, owners_of, ranges
 from studymart.llm.batches import ROW_BYTES, lists, over_texts, unpacked, valid_text
 from studymart.llm.words import ALPHANUMERIC, Words
 from studymart.llm.wu_manber import WuManber
@@ -133,7 +133,8 @@ class _Searcher:
             rows = np.searchsorted(words.bounds, starts, side="right") - 1
             within_text = starts + table.length <= words.bounds[rows + 1]
             spans.append([starts[within_text], starts[within_text] + table.length])
-            for row, pattern in set(zip(rows[within_text], patterns[within_text])):
+            met = np.unique((rows * len(source_bounds) + patterns)[within_text])
+            for row, pattern in zip(*np.divmod(met, len(source_bounds))):
                 items[row].update(sources[source_bounds[pattern] : source_bounds[pattern + 1]])
 
         numbers = np.array([item for found in items for item in found], np.int64)
@@ -143,11 +144,15 @@ class _Searcher:
 
 def _hit_runs(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple:
     """For each text, the number of words that the spans cover, and the runs that these form."""
-    opened, closed = (np.bincount(edge, minlength=bounds[-1] + 1) for edge in (starts, ends))
-    hit = np.flatnonzero(np.cumsum(opened - closed))
-    rows = np.searchsorted(bounds, hit, side="right") - 1
-    firsts = np.flatnonzero(np.diff(hit + rows, prepend=-2) > 1)
-    run_starts = hit[firsts] - bounds[rows[firsts]]
-    run_ends = run_starts + np.diff(firsts, append=len(hit))
-    runs = pa.StructArray.from_arrays([run_starts, run_ends], ["start", "end"])
-    return np.diff(np.searchsorted(hit, bounds)), lists(np.searchsorted(hit[firsts], bounds), runs)
+    starts, ends = np.sort(starts), np.sort(ends)
+    begins_text = np.zeros(bounds[-1] + 1, bool)
+    begins_text[bounds] = True
+    # A run ends where all spans so far have ended, unless the next one goes on in the same text.
+    is_break = np.ones(len(starts) + 1, bool)
+    is_break[1:-1] = starts[1:] + begins_text[starts[1:]] > ends[:-1]
+    starts, ends = starts[is_break[:-1]], ends[is_break[1:]]
+
+    run_bounds = np.searchsorted(starts, bounds)
+    origins = bounds[owners_of(run_bounds)]
+    runs = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+    return np.diff(bounds_of(ends - starts)[run_bounds]), lists(run_bounds, runs)

@@ -1,11 +1,15 @@
 """Wu-Manber search (1994) for many patterns of one length, over integer symbols."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from studymart.llm.arrays import hash_rows
 
 # Each stretch of the text has a cursor of its own, and all cursors advance together.
 STRETCH = 256
+# Windows are copied to be compared, so a long text is searched this many places at a time.
+SEGMENT = 2**18
 
 
 class WuManber:
@@ -33,20 +37,25 @@ class WuManber:
         found = [np.zeros((2, 0), np.int64)]
         if len(symbols) >= self.length:
             windows = np.lib.stride_tricks.sliding_window_view(symbols, self.length)
-            starts = self._unskipped(windows)
-            keys = self._bucket_keys(windows[starts])
-            entry, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
-            untried = entry < end
-            while untried.any():
-                starts, entry, end = starts[untried], entry[untried], end[untried]
-                tested = self._by_bucket[entry]
-                is_equal = (windows[starts] == self._patterns[tested]).all(axis=1)
-                found.append(np.stack([starts[is_equal], tested[is_equal]]))
-                entry += 1
-                untried = ~is_equal & (entry < end)
+            for first in range(0, len(windows), SEGMENT):
+                stops = first + self._unskipped(windows[first : first + SEGMENT])
+                found += self._confirmed(windows, stops)
         starts, patterns = np.concatenate(found, axis=1)
         return starts, patterns
 
+    def _confirmed(self, windows: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+        """Compare windows with the patterns of their buckets; yield starts and pattern numbers."""
+        keys = self._bucket_keys(windows[starts])
+        entry, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
+        untried = entry < end
+        while untried.any():
+            starts, entry, end = starts[untried], entry[untried], end[untried]
+            tested = self._by_bucket[entry]
+            is_equal = (windows[starts] == self._patterns[tested]).all(axis=1)
+            yield np.stack([starts[is_equal], tested[is_equal]])
+            entry += 1
+            untried = ~is_equal & (entry < end)
+
     def _unskipped(self, windows: np.ndarray) -> np.ndarray:
         """The windows that end as some pattern does, as far as the shift table can tell."""
         cursors = np.arange(0, len(windows), STRETCH)

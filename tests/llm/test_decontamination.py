@@ -7,7 +7,7 @@ import pytest
 
 from studymart.llm import queries, sql
 from studymart.llm.decontamination import drop_contaminated, find_contamination
-from studymart.llm.wu_manber import WuManber
+from studymart.llm.wu_manber import SEGMENT, WuManber
 from tests.helpers import bag, frame
 from tests.llm.texts import ODD_TEXTS, by_id, documents, stated, words
 
@@ -43,6 +43,21 @@ def test_the_search_matches_comparing_every_position(length, alphabet):
     assert not len(WuManber(patterns).search(text[: length - 1])[0])
 
 
+def test_occurrences_around_the_end_of_a_segment_are_each_found_once():
+    text = np.zeros(2 * SEGMENT + 5, np.int64)
+    text[SEGMENT - 4 : SEGMENT + 4] = text[-3:] = 1
+    starts, _ = WuManber(np.array([[1, 1, 1]])).search(text)
+    assert sorted(starts) == [*range(SEGMENT - 4, SEGMENT + 2), len(text) - 3]
+
+
+def test_nested_and_adjoining_occurrences_form_one_passage_within_each_text(spark):
+    texts = ["a b c d b", "", "b x b", "a b c d", "x"]
+    docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    found = find_contamination(docs, frame(spark, ITEMS, [(1, "a b c d"), (2, "b")]))
+    spans = [[tuple(it.values()) for it in row] for row in by_id(found, "passages")]
+    assert spans == [[(0, 5)], [], [(0, 1), (2, 3)], [(0, 4)], []]
+
+
 @pytest.mark.parametrize("part_bytes", [2**20, 1200])
 def test_odd_documents_and_items_in_one_pass_or_several(spark, part_bytes):
     long, other = words(1, 40), words(2, 13)
