@@ -4,28 +4,30 @@ There are many headings and ever more names, so the model is a table of (term, h
 is joined to the records, not a matrix that one machine would have to hold.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studymart.functions.text import named_items, words
 from studymart.learning.evaluation import VOTE_SCALE, Predictions, evaluated, whole_votes
 from studymart.operators.joins import skew_join
-from studymart.operators.ranking import count_by, leader, sum_by, top_k_per_group
+from studymart.operators.ranking import count_by, leader, sum_by, top_k, top_k_per_group
 from studymart.operators.reshape import stack
 from studymart.schemas import COMPLETED
 from studymart.sources.scratch import materialize, materialize_all
 
 # Imagined records with the usual headings that each term starts from, so rare terms count for less.
 PRIOR_RECORDS = 3
-# A term speaks for the headings that it favours most, so that its join to the records stays linear.
-FAVOURITES = 3
 
 
-def suggest_subject_headings(staging: DataFrame) -> Predictions:
+def suggest_subject_headings(staging: DataFrame, favourites: int = 3) -> Predictions:
     """Suggest one heading for every row other than the completed ones that have headings.
 
     Returns source_row and suggested_heading. A heading scores its base rate plus the votes of the
     row's terms, and the commonest one is always in the running.
+
+    A first pass counts only each term's `favourites`, which keeps the join linear in the terms. It
+    settles the rows where the other votes cannot matter, and close calls are counted in full. So
+    that number changes the cost and never the result.
     """
     headings = named_items("medical_subject_headings")
     in_training = F.col("overall_status").eqNullSafe(COMPLETED) & (F.size(headings) > 0)
@@ -37,19 +39,17 @@ def suggest_subject_headings(staging: DataFrame) -> Predictions:
     given = training.select(F.explode("headings").alias("heading"))
     share = (F.count("*") / training.count()).alias("base_rate")
     base_rates = materialize(given.groupBy("heading").agg(share))
-    heading, rate = base_rates.agg(leader("heading", "base_rate"), F.max("base_rate")).first()
-    commonest = {"heading": F.lit(heading).cast("string"), "base_rate": F.lit(rate or 0.0)}
-
-    terms = others.select("source_row", F.explode("terms").alias("term"))
-    votes = skew_join(terms, materialize(_rules(training, base_rates, commonest)), "term")
-    score = F.col("base_rate") + F.cbrt(F.zeroifnull(F.sum("vote")) / VOTE_SCALE)
-    winners = (
-        stack([votes, others.select("source_row").withColumns(commonest)])
-        .groupBy("source_row", "heading", "base_rate")
-        .agg(score.alias("score"))
-        .groupBy("source_row")
-        .agg(leader("heading", "score").alias("suggested_heading"))
-    )
+    leading = [*top_k(base_rates, "base_rate", 2).collect(), (None, 0.0), (None, 0.0)]
+    (heading, rate), (_, second_rate) = leading[:2]
+    commonest = {"heading": F.lit(heading).cast("string"), "base_rate": F.lit(rate)}
+    is_commonest = F.col("heading") == commonest["heading"]
+    rules = materialize(_rules(training, base_rates, commonest))
+
+    strongest = materialize(_strongest(rules, favourites, is_commonest, second_rate))
+    clear = materialize(_clear_winners(_tallies(others, strongest, commonest), is_commonest))
+    close_calls = _tallies(others.join(clear, "source_row", "left_anti"), rules, commonest)
+    decided = close_calls.groupBy("source_row").agg(leader("heading", "score"))
+    winners = clear.union(decided).toDF("source_row", "suggested_heading")
 
     rows = materialize(winners.join(others.drop("terms"), "source_row"))
     is_hit = F.array_contains("headings", F.col("suggested_heading")).cast("int")
@@ -66,7 +66,7 @@ def _terms() -> Column:
 
 
 def _rules(training: DataFrame, base_rates: DataFrame, commonest: dict[str, Column]) -> DataFrame:
-    """Every term's `vote` on its favourite headings, and on the commonest, which it may oppose.
+    """Every term's `vote` on all headings that it favours, and on the commonest in any case.
 
     A vote is the cube of what the term adds to the heading's base rate, so that one telling term
     outweighs many vague ones.
@@ -84,7 +84,53 @@ def _rules(training: DataFrame, base_rates: DataFrame, commonest: dict[str, Colu
     rules = sum_by(stack([seen, unseen]), *rule, "records", name="together").select(
         *rule, whole_votes(F.pow(F.expr(added), 3)).alias("vote")
     )
-    is_commonest = F.col("heading") == commonest["heading"]
+    return rules.where((F.col("vote") > 0) | (F.col("heading") == commonest["heading"]))
+
+
+def _strongest(
+    rules: DataFrame, favourites: int, is_commonest: Column, second_rate: float
+) -> DataFrame:
+    """Each term's votes on the commonest heading and on its favourites, and a bound for the rest.
+
+    The bound is a vote for the null heading: the strongest of the others, at the highest base rate
+    that any of them can have.
+    """
     ranked = rules.withColumn("priority", F.struct(is_commonest, "vote"))
-    kept = top_k_per_group(ranked, ["term"], "priority", "heading", FAVOURITES + 1)
-    return kept.select(*rule, "vote")
+    is_named = F.col("place") <= favourites + 1
+    return top_k_per_group(ranked, ["term"], "priority", "heading", favourites + 2).select(
+        "term",
+        F.when(is_named, F.col("heading")).alias("heading"),
+        F.when(is_named, F.col("base_rate")).otherwise(second_rate).alias("base_rate"),
+        "vote",
+    )
+
+
+def _tallies(rows: DataFrame, rules: DataFrame, commonest: dict[str, Column]) -> DataFrame:
+    """Each row's `votes` and `score` for the commonest heading and for those its terms vote on."""
+    terms = rows.select("source_row", F.explode("terms").alias("term"))
+    return (
+        stack([skew_join(terms, rules, "term"), rows.select("source_row").withColumns(commonest)])
+        .groupBy("source_row", "heading", "base_rate")
+        .agg(F.zeroifnull(F.sum("vote")).alias("votes"))
+        .withColumn("score", _score(F.col("votes")))
+    )
+
+
+def _clear_winners(tallies: DataFrame, is_commonest: Column) -> DataFrame:
+    """The rows, with their heading, whose leader no rival could catch with all uncounted votes."""
+    row, is_bound = Window.partitionBy("source_row"), F.col("heading").isNull()
+    uncounted = F.sum(F.when(is_bound, F.col("votes"))).over(row)
+    may_gain = F.zeroifnull(F.when(~is_bound & ~is_commonest, uncounted))
+    best = F.max(F.when(~is_bound, F.col("score"))).over(row)
+    return (
+        tallies.withColumn("contends", _score(F.col("votes") + may_gain) >= best)
+        .where("contends")
+        .groupBy("source_row")
+        .agg(F.max("heading").alias("heading"), F.count("*").alias("contenders"))
+        .where("contenders = 1")
+        .drop("contenders")
+    )
+
+
+def _score(votes: Column) -> Column:
+    return F.col("base_rate") + F.cbrt(votes / VOTE_SCALE)

@@ -117,6 +117,22 @@ def test_a_heading_on_nearly_all_rows_yields_only_to_plain_evidence(spark):
     assert suggested.quality == {"indexed_rows": 2_000, "hit_rate": 1.0}
 
 
+def test_the_second_choice_of_many_terms_wins_however_few_favourites_come_first(stressed_spark):
+    terms = ["alpha", "beta", "gamma", "delta", "omega", "sigma"]
+    indexed = [(term, f"{term}; {'Shared' if n else ''}") for term in terms for n in range(10)]
+    indexed += [("plain", "Humans")] * 500
+    records = [
+        {"brief_title": title, "medical_subject_headings": given, "overall_status": "COMPLETED"}
+        for title, given in indexed
+    ]
+    asked = [{"brief_title": title} for title in (" ".join(terms), "alpha", "unheard", None)]
+    staging = staging_table(stressed_spark, *records, *asked)
+    for favourites in (0, 1, 50):
+        suggested = headings.suggest_subject_headings(staging, favourites).rows
+        in_order = [row.suggested_heading for row in sorted(suggested.collect())]
+        assert in_order == ["Shared", "alpha", "Humans", "Humans"]
+
+
 def test_four_equally_large_themes_are_all_found(spark):
     themes = ["pain relief scale", "sleep hours nightly", "blood pressure mmhg", "tumour size scan"]
     records = [{"outcome_measure": f"Change in {themes[n % 4]}"} for n in range(400)]
