@@ -13,7 +13,6 @@ from studymart.model import ReadTable
 from studymart.operators import sampling
 from studymart.operators.joins import skew_join
 from studymart.operators.keys import next_id
-from studymart.operators.ranking import count_by
 from studymart.operators.reshape import stack
 from studymart.plans import corrections, ingest, inserts, links, load, normalize, refresh, revisions
 from studymart.plans.ingest import IngestRules, OnBadRecord
@@ -296,7 +295,10 @@ def _traced_trials(release: Release) -> DataFrame:
 
 
 def _with_link_counts(trials: DataFrame, read: ReadTable) -> DataFrame:
-    for name, listing in _LINK_COUNTS.items():
-        counts = count_by(read(listing.bridge), "trial_id", name=name)
-        trials = trials.join(counts, "trial_id", "left")
-    return trials.fillna(0, list(_LINK_COUNTS))
+    """Add each trial's links of both kinds, which are counted in one aggregation."""
+    marks = stack(
+        read(listing.bridge).select("trial_id", F.lit(True).alias(name))
+        for name, listing in _LINK_COUNTS.items()
+    )
+    counts = marks.groupBy("trial_id").agg(*(F.count(name).alias(name) for name in _LINK_COUNTS))
+    return trials.join(counts, "trial_id", "left").fillna(0, list(_LINK_COUNTS))
