@@ -26,7 +26,8 @@ def star_edges(memberships: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("neighbour"), F.max("node").alias("highest"))
         .where(F.col("neighbour") < F.col("highest"))
     )
-    return skew_join(members, lowest, "group").select("node", "neighbour")
+    # Spark would estimate `lowest` as the larger side, and broadcast the members instead.
+    return skew_join(members, materialize(lowest), "group").select("node", "neighbour")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

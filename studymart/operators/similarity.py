@@ -32,7 +32,8 @@ def one_edit_edges(names: DataFrame) -> DataFrame:
     )
     # A 128-bit digest keeps the shuffle at a fixed size per cut, however long the name.
     digest = F.struct(*(F.xxhash64(F.lit(half), "head", "tail").alias(half) for half in "ab"))
-    return star_edges(cuts.select(digest, "id"))
+    # Unless written out, the cuts look no larger to Spark than the names, and get broadcast.
+    return star_edges(materialize(cuts.select(digest.alias("digest"), "id")))
 
 
 def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1) -> DataFrame:

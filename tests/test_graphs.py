@@ -11,7 +11,7 @@ from studymart.operators.components import connected_components, star_edges
 from studymart.operators.similarity import one_edit_edges, similar_sets
 from studymart.sources.scratch import materialize
 from tests.brute_force import edit_distance, exact_pagerank, lowest_reachable
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_text, rows_of
 
 
 @pytest.mark.parametrize("edges_seen_at_once", [1, 10_000])
@@ -50,6 +50,14 @@ def test_one_edit_edges_connect_exactly_the_names_one_edit_apart(spark):
     assert lowest_reachable(edges) == lowest_reachable(near)
 
 
+def test_only_the_shared_cuts_of_a_small_table_of_names_are_broadcast(spark):
+    names = spark.range(2_000).selectExpr("id", "sha2(string(id % 1999), 256) || id % 2 AS name")
+    edges = one_edit_edges(materialize(names))
+    _, broadcast_side = plan_text(edges).split("BroadcastExchange")
+    assert "Generate" not in broadcast_side and "neighbour" in broadcast_side
+    assert set(rows_of(edges)) == {(0, 0), (1_999, 0)}
+
+
 def test_pagerank_with_a_hub_spread_over_slots(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "EDGES_PER_SLOT", 10)
     weights = {(0, n): 1 + n % 3 for n in range(100)} | {(500, 500): 10**6}
