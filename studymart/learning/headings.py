@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from studymart.functions.text import named_items, words
 from studymart.learning.evaluation import VOTE_SCALE, Predictions, evaluated, whole_votes
+from studymart.learning.votes import tally_votes
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import count_by, leader, sum_by, top_k, top_k_per_group
-from studymart.operators.reshape import stack
+from studymart.operators.reshape import portioned, stack
 from studymart.schemas import COMPLETED
 from studymart.sources.scratch import materialize, materialize_all
 
@@ -46,8 +47,10 @@ def suggest_subject_headings(staging: DataFrame, favourites: int = 3) -> Predict
     rules = materialize(_rules(training, base_rates, commonest))
 
     strongest = materialize(_strongest(rules, favourites, is_commonest, second_rate))
-    clear = materialize(_clear_winners(_tallies(others, strongest, commonest), is_commonest))
-    close_calls = _tallies(others.join(clear, "source_row", "left_anti"), rules, commonest)
+    first_pass = _tallies(others, strongest, commonest, favourites + 2)
+    clear = materialize(_clear_winners(first_pass, is_commonest))
+    unsettled = materialize(others.drop("headings").join(clear, "source_row", "left_anti"))
+    close_calls = _tallies(unsettled, rules, commonest, base_rates.count(), packed=False)
     decided = close_calls.groupBy("source_row").agg(leader("heading", "score"))
     winners = clear.union(decided).toDF("source_row", "suggested_heading")
 
@@ -77,11 +80,14 @@ def _rules(training: DataFrame, base_rates: DataFrame, commonest: dict[str, Colu
         count_by(occurrences, "term", name="records"),
         count_by(pairs, "term", "heading", name="together"),
     )
-    seen = skew_join(skew_join(together, records, "term"), base_rates, "heading", probe=together)
+    size = together.count()
+    counted = skew_join(together, records, "term", size=size)
+    seen = skew_join(counted, base_rates, "heading", probe=together, size=size)
     unseen = records.withColumns({**commonest, "together": F.lit(0)})
     rule = ("term", "heading", "base_rate")
     added = f"(together - records * base_rate) / (records + {PRIOR_RECORDS})"
-    rules = sum_by(stack([seen, unseen]), *rule, "records", name="together").select(
+    candidates = portioned(stack([seen, unseen]), size, "term", "heading")
+    rules = sum_by(candidates, *rule, "records", name="together").select(
         *rule, whole_votes(F.pow(F.expr(added), 3)).alias("vote")
     )
     return rules.where((F.col("vote") > 0) | (F.col("heading") == commonest["heading"]))
@@ -105,15 +111,17 @@ def _strongest(
     )
 
 
-def _tallies(rows: DataFrame, rules: DataFrame, commonest: dict[str, Column]) -> DataFrame:
+def _tallies(
+    rows: DataFrame,
+    rules: DataFrame,
+    commonest: dict[str, Column],
+    headings_per_term: int,
+    packed: bool = True,
+) -> DataFrame:
     """Each row's `votes` and `score` for the commonest heading and for those its terms vote on."""
-    terms = rows.select("source_row", F.explode("terms").alias("term"))
-    return (
-        stack([skew_join(terms, rules, "term"), rows.select("source_row").withColumns(commonest)])
-        .groupBy("source_row", "heading", "base_rate")
-        .agg(F.zeroifnull(F.sum("vote")).alias("votes"))
-        .withColumn("score", _score(F.col("votes")))
-    )
+    terms = rows.select("source_row", "terms")
+    tallies = tally_votes(terms, rules, commonest, headings_per_term, packed)
+    return tallies.withColumn("score", _score(F.col("votes")))
 
 
 def _clear_winners(tallies: DataFrame, is_commonest: Column) -> DataFrame:

@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studymart.operators.reshape import spread, stack
-from studymart.session import shuffle_partitions
+from studymart.operators.reshape import fits_one_task, spread, stack, task_count
 
 # The rows and columns of tiles for each hot key, indexed by the key's hash.
 Grids = Mapping[int, tuple[int, int]]
@@ -38,6 +37,7 @@ def skew_join(
     *,
     match_nulls: bool = False,
     probe: DataFrame | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Join `many`, in which a key may be very frequent, to `few`. The rows are a plain join's.
 
@@ -48,6 +48,7 @@ def skew_join(
 
     `how` is inner, left, left_semi or left_anti. With `match_nulls`, null equals null. If `many`
     is costly to compute, `probe` names a cheaper DataFrame with about the same key frequencies.
+    Given its `size` in rows, a shuffled join gets enough tasks for each to sort a bounded share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of the smaller side")
@@ -57,13 +58,17 @@ def skew_join(
         # Structs are equal when their fields are equal or both null.
         key = F.struct(*keys)
         many, few = many.withColumn(_KEY, key), few.withColumn(_KEY, key).drop(*keys)
-        return skew_join(many, few, _KEY, how, probe=probe.select(key.alias(_KEY))).drop(_KEY)
+        probe = probe.select(key.alias(_KEY))
+        return skew_join(many, few, _KEY, how, probe=probe, size=size).drop(_KEY)
 
-    grids = {} if _fits_broadcast(few) else _grids_by_input(_KeyHashes.of(probe, keys))
-    if not grids:
+    if fits_broadcast(few):
         return many.join(few, keys, how)
-    left, right = _tiled(many, few, keys, grids)
-    return left.join(right, [*keys, _ROW, _COLUMN], how).drop(_ROW, _COLUMN)
+    if grids := _grids_by_input(_KeyHashes.of(probe, keys, size)):
+        many, few = _tiled(many, few, keys, grids)
+        keys += [_ROW, _COLUMN]
+    if fits_one_task(size):
+        return many.join(few, keys, how).drop(_ROW, _COLUMN)
+    return _merged(many, few, keys, size, how)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -73,7 +78,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     all to one task. Here the left side is dealt out if the right one can be broadcast. Otherwise
     both sides are counted, and each key gets as many tiles as its share of the output deserves.
     """
-    if _fits_broadcast(right):
+    if fits_broadcast(right):
         return spread(left, *left.columns).join(F.broadcast(right), key)
     left, right = left.dropna(subset=key), right.dropna(subset=key)
     tile = [key]
@@ -93,9 +98,9 @@ class _KeyHashes:
     rows: DataFrame = field(compare=False)
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "_KeyHashes":
+    def of(cls, rows: DataFrame, keys: Sequence[str], size: int) -> "_KeyHashes":
         hashes = rows.select(F.xxhash64(*keys).alias(_HASH))
-        return cls(hashes.semanticHash(), _input_bytes(rows), _tile_count(rows), hashes)
+        return cls(hashes.semanticHash(), _input_bytes(rows), _tile_count(rows, size), hashes)
 
 
 @lru_cache(maxsize=64)
@@ -145,11 +150,19 @@ def _tiled(
     return placed(left, _ROW, _COLUMN), placed(right, _COLUMN, _ROW)
 
 
-def _tile_count(rows: DataFrame) -> int:
-    return TILES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+def _merged(left: DataFrame, right: DataFrame, keys: list[str], size: int, how: str) -> DataFrame:
+    """A sort-merge join over as many tasks as `size` rows need."""
+    tasks = task_count(left.sparkSession, size)
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right.hint("merge"), keys, how).drop(_ROW, _COLUMN)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _tile_count(rows: DataFrame, size: int = 0) -> int:
+    return TILES_PER_PARTITION * task_count(rows.sparkSession, size)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all that `rows` is computed from is within Spark's broadcast limit."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return _input_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 

@@ -1,14 +1,18 @@
 """Turning lists into rows, and several tables into one."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studymart.functions.text import LIST_SEPARATOR, split_list
 from studymart.session import shuffle_partitions
 
+# Sorting or grouping this many narrow rows takes a task a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def explode_list(
     rows: DataFrame,
@@ -41,3 +45,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by their input, and would leave such a step to too few of them.
     """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def fits_one_task(size: int) -> bool:
+    """Whether `size` rows are so few that it does not matter how Spark divides them."""
+    return size <= ROWS_PER_TASK
+
+
+def task_count(spark: SparkSession, size: int) -> int:
+    """The shuffle partitions, or as many more as it takes to hold `size` rows."""
+    return max(shuffle_partitions(spark), math.ceil(size / ROWS_PER_TASK))
+
+
+def portioned(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Deal rows out ahead of a step that holds `size` rows in all, so that each task has few.
+
+    Grouping by the keys then needs no further shuffle. No key may be very frequent.
+    """
+    if fits_one_task(size):
+        return rows
+    return rows.repartition(task_count(rows.sparkSession, size), *keys)
