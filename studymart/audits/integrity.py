@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studymart.model import ReadTable
-from studymart.operators.reshape import stack
+from studymart.operators.ranking import count_by
+from studymart.operators.reshape import portioned, stack
 from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, ForeignKey
 
 log = logging.getLogger(__name__)
@@ -111,9 +112,13 @@ def key_report(
     gives the rest of a table, if it has any. Those rows count as repeats and parents but are not
     checked themselves, which the `scope` says. Only those whose keys the checked rows mention are
     counted, so a small write to a large table shuffles little.
+
+    References are counted where they are read, since one id may be very common. Primary keys are
+    not: nearly all differ, so that would only make a task hold every key that it reads.
     """
     foreign = [key for key in FOREIGN_KEYS if key.table in checked]
-    entries, lines = [], []
+    sizes = dict(row_counts(checked.get, checked).collect())
+    entries, lines, size = [], [], sum(sizes.values())
     for number, (table, key) in enumerate(PRIMARY_KEYS.items()):
         children = [it.table for it in foreign if it.parent == table]
         mentioning = [table, *children] if table in checked else children
@@ -121,18 +126,22 @@ def key_report(
         if others is not None:
             mentioned = stack(checked[it].select(*key) for it in mentioning).distinct()
             relevant = others.join(mentioned, list(key), "left_semi")
-            entries.append(_key_entries(relevant, {_OTHER: table}))
+            size += sum(sizes[it] for it in mentioning)
+            entries.append(_key_entries(relevant, table, _OTHER))
         if table in checked:
             references = {role: it for role, it in enumerate(foreign) if it.table == table}
-            parents = {role: it.parent for role, it in references.items()}
-            entries.append(_key_entries(checked[table], {_OWN: table, **parents}))
+            entries.append(_key_entries(checked[table], table, _OWN))
+            for role, reference in references.items():
+                used = count_by(checked[table], reference.column, name="uses")
+                entries.append(_key_entries(used, reference.parent, role, copies="uses"))
             scope = "all rows" if others is None else "written rows only"
             lines += _report_lines(number, references, scope)
 
-    counts = [f"count_if(role = {_OWN}) AS own", "count_if(role < 0) AS present"]
-    counts += [f"count_if(role = {role}) AS uses_{role}" for role in range(len(foreign))]
+    roles = {"own": f"role = {_OWN}", "present": "role < 0"}
+    roles |= {f"uses_{role}": f"role = {role}" for role in range(len(foreign))}
+    counts = [f"sum(if({has_role}, copies, 0)) AS {name}" for name, has_role in roles.items()]
     return (
-        stack(entries)
+        portioned(stack(entries), size, "key_1", "key_2")
         .groupBy("table_no", "key_1", "key_2")
         .agg(*map(F.expr, counts))
         .selectExpr(f"array({', '.join(lines)}) AS lines")
@@ -159,14 +168,11 @@ def failed_checks(report: DataFrame) -> list[str]:
     return [line.check_name for line in lines if not line.passed]
 
 
-def _key_entries(rows: DataFrame, tables: Mapping[int, str]) -> DataFrame:
-    """For each role, every row's key of that role's table. A single key's second part is 0."""
-    entries = []
-    for role, table in tables.items():
-        first, second, *_ = (*PRIMARY_KEYS[table], "0L")
-        entries.append(f"{MODEL_TABLES.index(table)}, {first}, {second}, {role}")
-    listed = f"stack({len(entries)}, {', '.join(entries)})"
-    return rows.selectExpr(f"{listed} AS (table_no, key_1, key_2, role)")
+def _key_entries(rows: DataFrame, table: str, role: int, copies: str = "1L") -> DataFrame:
+    """Every row's key of a table, in the given role. A single key's second part is 0."""
+    first, second, *_ = (*PRIMARY_KEYS[table], "0L")
+    entries = rows.selectExpr(str(MODEL_TABLES.index(table)), str(role), copies, first, second)
+    return entries.toDF("table_no", "role", "copies", "key_1", "key_2")
 
 
 def _report_lines(table_no: int, references: Mapping[int, ForeignKey], scope: str) -> list[str]:

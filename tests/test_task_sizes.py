@@ -1,12 +1,15 @@
 """Large steps get more tasks as their input grows, and give the same rows when they do."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from studymart.audits.integrity import key_report
 from studymart.learning import headings
 from studymart.operators import reshape
 from studymart.operators.joins import skew_join
-from tests.helpers import bag, staging_table
+from tests.helpers import bag, plan_text, staging_table
 
 ROWS_PER_TASK = 200
 
@@ -56,3 +59,24 @@ def test_votes_on_headings_are_summed_in_small_tasks(session, monkeypatch, broad
     expected = [(n, f"heading {n % 3}") for n in range(31, 331)]
     assert bag(suggested) == bag([*expected, (331, "heading 0")])
     assert most_in_a_task(tallies[0]) < ROWS_PER_TASK
+
+
+def test_many_keys_are_dealt_out_before_they_are_counted(session):
+    links = session.range(2_000).selectExpr("id % 1995 AS trial_id", "7L AS condition_id")
+    checked = {
+        "conditions": session.range(10).toDF("condition_id"),
+        "trials": session.range(2, 1_992).selectExpr("id AS trial_id", "1L AS organization_id"),
+        "trial_conditions": links,
+    }
+    report = key_report(checked, {}.get)
+    assert re.search(r"hashpartitioning\(key_1#\w+, key_2#\w+, 20\)", plan_text(report))
+    assert bag(report.select("check_name", "checked_rows", "violating_rows")) == bag(
+        [
+            ("primary key trials(trial_id)", 1_990, 0),
+            ("foreign key trials(organization_id)", 1_990, 1_990),
+            ("primary key conditions(condition_id)", 10, 0),
+            ("primary key trial_conditions(trial_id, condition_id)", 2_000, 10),
+            ("foreign key trial_conditions(trial_id)", 2_000, 7),
+            ("foreign key trial_conditions(condition_id)", 2_000, 0),
+        ]
+    )
