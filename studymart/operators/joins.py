@@ -82,10 +82,11 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return spread(left, *left.columns).join(F.broadcast(right), key)
     left, right = left.dropna(subset=key), right.dropna(subset=key)
     tile = [key]
-    if grids := _grids_by_output(left, right, key):
+    grids, size = _grids_by_output(left, right, key)
+    if grids:
         left, right = _tiled(left, right, [key], grids)
         tile += [_ROW, _COLUMN]
-    return spread(left, *tile).join(spread(right, *tile), tile).drop(_ROW, _COLUMN)
+    return _merged(left, right, tile, size, "inner")
 
 
 @dataclass(frozen=True)
@@ -113,13 +114,14 @@ def _grids_by_input(keys: _KeyHashes) -> Grids:
     return {key: (math.ceil(n / per_tile), 1) for key, n in frequent.items() if n > per_tile}
 
 
-def _grids_by_output(left: DataFrame, right: DataFrame, key: str) -> Grids:
-    """Grids of nearly square tiles, which repeat the fewest rows."""
+def _grids_by_output(left: DataFrame, right: DataFrame, key: str) -> tuple[Grids, int]:
+    """Grids of nearly square tiles, which repeat the fewest rows, and the rows of both sides."""
     sides = {"n_left": left, "n_right": right}
     marks = stack(it.select(F.xxhash64(key), F.lit(1)).toDF(_HASH, n) for n, it in sides.items())
     sizes = marks.groupBy(_HASH).agg(*(F.count(side).alias(side) for side in sides))
     output = F.expr("sum(double(n_left) * n_right) AS output")
-    outputs = sizes.rollup(_HASH).agg(output, *map(F.sum, sides)).where("output > 0")
+    outputs = sizes.rollup(_HASH).agg(output, *map(F.sum, sides))
+    outputs = outputs.where(f"output > 0 OR {_HASH} IS NULL")
     tiles = _tile_count(left)
     largest = outputs.orderBy(F.desc("output"), _HASH).take(tiles + 1)
 
@@ -129,7 +131,7 @@ def _grids_by_output(left: DataFrame, right: DataFrame, key: str) -> Grids:
         if deserved > 1:
             rows = math.ceil(min(math.sqrt(deserved * n_left / n_right), deserved))
             grids[key_hash] = (rows, math.ceil(deserved / rows))
-    return grids
+    return grids, sum(largest[0][2:]) if largest else 0
 
 
 def _tiled(

@@ -9,6 +9,7 @@ from studymart.audits.integrity import key_report
 from studymart.learning import headings
 from studymart.operators import reshape
 from studymart.operators.joins import skew_join
+from studymart.plans import normalize
 from tests.helpers import bag, plan_text, staging_table
 
 ROWS_PER_TASK = 200
@@ -80,3 +81,11 @@ def test_many_keys_are_dealt_out_before_they_are_counted(session):
             ("foreign key trial_conditions(condition_id)", 2_000, 0),
         ]
     )
+
+
+def test_titles_are_matched_in_small_tasks(session):
+    trials = session.range(2_000).selectExpr("id AS trial_id", "string(id) AS brief_title")
+    titled = trials.selectExpr("brief_title", "string(trial_id % 5) AS condition_name")
+    names = normalize.names_by_title(trials, titled)
+    assert bag(names) == bag((n, str(n % 5)) for n in range(2_000))
+    assert most_in_a_task(names) < ROWS_PER_TASK
