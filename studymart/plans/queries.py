@@ -271,8 +271,9 @@ def _build_bridge(spark: SparkSession, data_dir: str, listing: Listing) -> DataF
     origin = ("source_row", "organization_class")
     trials = _traced_trials(release).select("trial_id", *origin)
     bridge, dimension = release.read(listing.bridge), release.read(listing.dimension)
-    traced = skew_join(bridge, trials, "trial_id")
-    return skew_join(traced, dimension, listing.id_column, probe=bridge).select(
+    size = bridge.count()
+    traced = skew_join(bridge, trials, "trial_id", size=size)
+    return skew_join(traced, dimension, listing.id_column, probe=bridge, size=size).select(
         *bridge.columns, *origin, listing.name_column, *listing.details
     )
 

@@ -9,8 +9,9 @@ from studymart.audits.integrity import key_report
 from studymart.learning import headings
 from studymart.operators import reshape
 from studymart.operators.joins import skew_join
-from studymart.plans import normalize
-from tests.helpers import bag, plan_text, staging_table
+from studymart.plans import normalize, queries
+from studymart.schemas import STAGING
+from tests.helpers import bag, plan_text, staging_table, write_data_folder
 
 ROWS_PER_TASK = 200
 
@@ -89,3 +90,16 @@ def test_titles_are_matched_in_small_tasks(session):
     names = normalize.names_by_title(trials, titled)
     assert bag(names) == bag((n, str(n % 5)) for n in range(2_000))
     assert most_in_a_task(names) < ROWS_PER_TASK
+
+
+def test_the_links_of_a_bridge_are_described_in_small_tasks(session, tmp_path):
+    alike = {"organization_full_name": "Acme", "interventions": "Placebo"}
+    records = [
+        {"source_row": n, "brief_title": str(n), "intervention_description": str(n), **alike}
+        for n in range(50)
+    ]
+    folder = write_data_folder(tmp_path, {STAGING: records})
+    links = queries.build_trial_interventions(session, folder)
+    expected = [(row, str(text)) for row in range(50) for text in range(50)]
+    assert bag(links.select("source_row", "description")) == bag(expected)
+    assert most_in_a_task(links) < 3 * ROWS_PER_TASK
