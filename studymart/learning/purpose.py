@@ -17,6 +17,7 @@ from studymart.learning.evaluation import (
     started_before,
     whole_votes,
 )
+from studymart.learning.votes import tally_votes
 from studymart.operators.joins import skew_join
 from studymart.operators.ranking import count_by, leader
 from studymart.operators.reshape import stack
@@ -62,13 +63,13 @@ def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
     rules = materialize(skew_join(counts, priors, "purpose").withColumn("vote", vote))
 
     trial = ["trial_id", "primary_purpose"]
-    commonest, its_prior = priors.agg(leader("purpose", "prior"), F.max("prior")).first()
+    summary = priors.agg(leader("purpose", "prior"), F.max("prior"), F.count("*"))
+    commonest, its_prior, purposes = summary.first()
     fallback = {"purpose": F.lit(commonest).cast("string"), "prior": F.lit(its_prior or 1.0)}
-    votes = skew_join(others.select(*trial, F.explode("words").alias("word")), rules, "word")
+    titles = materialize(others.select(*trial, F.col("words").alias("terms")))
     return (
-        stack([votes, others.select(trial).withColumns(fallback)])
-        .groupBy(*trial, "purpose", "prior")
-        .agg((F.zeroifnull(F.sum("vote")) + whole_votes(F.log("prior"))).alias("score"))
+        tally_votes(titles, rules.withColumnRenamed("word", "term"), fallback, purposes)
+        .withColumn("score", F.col("votes") + whole_votes(F.log("prior")))
         .groupBy(trial)
         .agg(leader("purpose", "score").alias("predicted_purpose"))
     )

@@ -1,17 +1,18 @@
 """Large steps get more tasks as their input grows, and give the same rows when they do."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from studymart.audits.integrity import key_report
-from studymart.learning import headings
+from studymart.learning import headings, purpose
 from studymart.operators import reshape
 from studymart.operators.joins import skew_join
 from studymart.plans import normalize, queries
 from studymart.schemas import STAGING
-from tests.helpers import bag, plan_text, staging_table, write_data_folder
+from tests.helpers import bag, plan_text, staging_table, table, write_data_folder
 
 ROWS_PER_TASK = 200
 
@@ -103,3 +104,23 @@ def test_the_links_of_a_bridge_are_described_in_small_tasks(session, tmp_path):
     expected = [(row, str(text)) for row in range(50) for text in range(50)]
     assert bag(links.select("source_row", "description")) == bag(expected)
     assert most_in_a_task(links) < 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_votes_on_purposes_are_summed_in_small_tasks(session, broadcast_limit):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    purposes = ["PREVENTION", "SCREENING", "TREATMENT"]
+    trials = [
+        {
+            "trial_id": n,
+            "brief_title": f"Study of {purposes[n % 3]}",
+            "primary_purpose": purposes[n % 3],
+            "start_date": date(2010 if n < 30 else 2022, 1, 1),
+        }
+        for n in range(330)
+    ]
+    filled = purpose.fill_primary_purpose(table(session, "trials", [*trials, {"trial_id": 330}]))
+    expected = [(n, purposes[n % 3]) for n in range(30, 331)]
+    assert bag(filled.rows.drop("primary_purpose")) == bag(expected)
+    written_per_task = bag(filled.rows.select(F.input_file_name()))
+    assert len(purposes) * max(written_per_task.values()) < ROWS_PER_TASK
