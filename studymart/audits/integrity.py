@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studymart.model import ReadTable
 from studymart.operators.ranking import count_by
-from studymart.operators.reshape import portioned, stack
+from studymart.operators.reshape import fits_one_task, portioned, stack
 from studymart.schemas import FOREIGN_KEYS, MODEL_TABLES, PRIMARY_KEYS, ForeignKey
 
 log = logging.getLogger(__name__)
@@ -110,8 +110,8 @@ def key_report(
 
     Returns table_name, check_name, scope, checked_rows, violating_rows and passed. `other_rows`
     gives the rest of a table, if it has any. Those rows count as repeats and parents but are not
-    checked themselves, which the `scope` says. Only those whose keys the checked rows mention are
-    counted, so a small write to a large table shuffles little.
+    checked themselves, which the `scope` says. A small write counts only those whose keys it
+    mentions, and so shuffles little. For a large one, picking them out would cost more than that.
 
     References are counted where they are read, since one id may be very common. Primary keys are
     not: nearly all differ, so that would only make a task hold every key that it reads.
@@ -124,9 +124,14 @@ def key_report(
         mentioning = [table, *children] if table in checked else children
         others = other_rows(table) if mentioning else None
         if others is not None:
-            mentioned = stack(checked[it].select(*key) for it in mentioning).distinct()
-            relevant = others.join(mentioned, list(key), "left_semi")
-            size += sum(sizes[it] for it in mentioning)
+            mentions = sum(sizes[it] for it in mentioning)
+            if fits_one_task(mentions):
+                mentioned = stack(checked[it].select(*key) for it in mentioning).distinct()
+                relevant = others.join(mentioned, list(key), "left_semi")
+                size += mentions
+            else:
+                relevant = others.dropna(subset=list(key))
+                size += others.count()
             entries.append(_key_entries(relevant, table, _OTHER))
         if table in checked:
             references = {role: it for role, it in enumerate(foreign) if it.table == table}

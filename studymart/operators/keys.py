@@ -13,8 +13,18 @@ def next_id(stored: DataFrame | None, id_column: str) -> int:
 
 
 def unseen_keys(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The rows that a table lacks, where a row is a key: never null and unique on both sides."""
-    return rows if stored is None else rows.join(stored, rows.columns, "left_anti")
+    """The rows that a table lacks, where a row is a key: never null and unique on both sides.
+
+    Rows whose first id is above all stored ones, such as the links of new trials, cannot be there
+    yet and are not shuffled to look.
+    """
+    if stored is None:
+        return rows
+    first = rows.columns[0]
+    highest = stored.agg(F.max(first)).first()[0]
+    is_above = F.col(first) > F.lit(highest)
+    in_doubt = rows.where(~is_above.eqNullSafe(True))
+    return rows.where(is_above).union(in_doubt.join(stored, rows.columns, "left_anti"))
 
 
 def new_members(values: DataFrame, stored: DataFrame | None, id_column: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studymart.audits import integrity
+from studymart.operators.joins import fits_broadcast
 from studymart.operators.keys import new_members, next_id, unseen_keys
 from studymart.operators.ordering import assign_ids
 from studymart.plans import normalize
@@ -115,6 +116,8 @@ def load_tables(
             links = normalize.links_by_row(staging, sources, dimension, listing, rules)
         else:
             names = normalize.names_by_title(draft.read("trials"), titled[listing.bridge])
+            # A shuffled join counts its sides first, which would match the titles a second time.
+            names = names if fits_broadcast(dimension) else materialize(names)
             links = normalize.links_by_name(names, dimension, listing)
         draft.append(**{listing.bridge: unseen_keys(links, draft.stored(listing.bridge))})
 

@@ -10,9 +10,10 @@ from studymart.audits.integrity import key_report
 from studymart.learning import headings, purpose
 from studymart.operators import reshape
 from studymart.operators.joins import skew_join
+from studymart.operators.keys import unseen_keys
 from studymart.plans import normalize, queries
 from studymart.schemas import STAGING
-from tests.helpers import bag, plan_text, staging_table, table, write_data_folder
+from tests.helpers import bag, frame, plan_text, staging_table, table, write_data_folder
 
 ROWS_PER_TASK = 200
 
@@ -124,3 +125,22 @@ def test_votes_on_purposes_are_summed_in_small_tasks(session, broadcast_limit):
     assert bag(filled.rows.drop("primary_purpose")) == bag(expected)
     written_per_task = bag(filled.rows.select(F.input_file_name()))
     assert len(purposes) * max(written_per_task.values()) < ROWS_PER_TASK
+
+
+def test_a_large_write_meets_the_stored_keys_without_a_join(session):
+    ids = session.range(-1, 2_000).selectExpr("nullif(id, -1) AS condition_id")
+    stored = ids.where("condition_id < 1003 OR condition_id IS NULL")
+    written = ids.where("condition_id >= 1000 OR condition_id IS NULL")
+    report = key_report({"conditions": written}, {"conditions": stored}.get)
+    assert "Join" not in plan_text(report)
+    assert bag(report.select("checked_rows", "violating_rows")) == bag([(1_001, 3 * 2 + 1)])
+
+
+def test_links_above_all_stored_ids_skip_the_lookup(session):
+    ddl = "trial_id long, condition_id long"
+    offered = [(1, 1), (1, 2), (5, 1), (5, 2), (6, 1), (None, 1)]
+    links, stored = frame(session, ddl, offered), frame(session, ddl, [(1, 1), (5, 2), (None, 1)])
+    unseen = unseen_keys(links, stored)
+    assert re.search(r"Union\n.*Scan", plan_text(unseen))
+    assert bag(unseen) == bag([(1, 2), (5, 1), (6, 1), (None, 1)])
+    assert bag(unseen_keys(links, stored.limit(0))) == bag(offered)
